@@ -1,6 +1,7 @@
 -- uses: build_documents
 WITH entries AS (
-    SELECT build_id, file_name, unnest(json_keys(document, '$.nodes')) AS node_id, unnest(document -> '$.nodes.*') AS node
+    SELECT build_id, file_name,
+        unnest(json_keys(document, '$.nodes')) AS node_id, unnest(document -> '$.nodes.*') AS node
     FROM build_documents
     UNION ALL
     SELECT build_id, file_name, NULL, unnest(document -> '$.results[*]') FROM build_documents

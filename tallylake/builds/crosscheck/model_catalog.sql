@@ -28,4 +28,5 @@ SELECT models.* EXCLUDE file, coalesce(row_count, 0) AS row_count, coalesce(test
         concat(layer, ':', model_name), '(Staging:stg|Intermediate:int|Marts:(dim|fct|mart))_[a-z_]+') AS name_ok
 FROM models
 LEFT JOIN sizes USING (build_id, node_id)
-LEFT JOIN (SELECT build_id, node_id, list(test ORDER BY test) AS tests FROM tested GROUP BY ALL) USING (build_id, node_id)
+LEFT JOIN (SELECT build_id, node_id, list(test ORDER BY test) AS tests FROM tested GROUP BY ALL)
+    USING (build_id, node_id)

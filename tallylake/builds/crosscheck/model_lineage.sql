@@ -10,7 +10,8 @@ edges AS (
 reaches AS (
     SELECT * FROM edges
     UNION
-    SELECT r.build_id, r.node_id, e.parent FROM reaches r JOIN edges e ON e.build_id = r.build_id AND e.node_id = r.parent
+    SELECT r.build_id, r.node_id, e.parent
+    FROM reaches r JOIN edges e ON e.build_id = r.build_id AND e.node_id = r.parent
 ),
 blocked AS (
     SELECT r.build_id, r.node_id FROM reaches r

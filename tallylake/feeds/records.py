@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.json_values import array_at, json_type, object_at, parse_numbers_as_text, parse_strictly
-from tallylake.functions.sql import literal, lookup, named, once
+from tallylake.functions.sql import literal, lookup, named, once, record
 from tallylake.functions.text import file_suffix
 from tallylake.sources.folders import IS_VISIBLE, read_folder
 from tallylake.sources.formats import DEFAULT_FORMAT, FORMATS, FormatOptions
@@ -51,11 +51,11 @@ class _Dialect:
     def records(self, content: str) -> str:
         return f"array_remove(regexp_extract_all({content}, {self._record}, 1), '')"
 
-    def values(self, record: str) -> str:
+    def values(self, line: str) -> str:
         quote = literal(self.quote)
         is_quoted = f"startswith(field, {quote}) AND endswith(field, {quote}) AND length(field) > 1"
         inner = f"replace(substr(field, 2, length(field) - 2), {literal(self.quote * 2)}, {quote})"
-        fields = f"regexp_extract_all({literal(self.separator)} || {record}, {self._field}, 1)"
+        fields = f"regexp_extract_all({literal(self.separator)} || {line}, {self._field}, 1)"
         return f"transform({fields}, field -> nullif(if({is_quoted}, {inner}, field), ''))"
 
 
@@ -85,24 +85,24 @@ def read_records(feeds: DataFrame, options: FormatOptions = FormatOptions()) ->
         .select("*", *named(names=f"coalesce({names}, array())"))
         .select("path", "file_format", "names", *named(piece=f"explode(array_prepend({body}, STRING(NULL)))"))
     )
-    parsed = f"""
-        named_struct(
-            'values', {delimited(lambda dialect: dialect.values("piece"))},
-            'typed', if({IS_DELIMITED}, NULL, {parse_strictly("piece")}),
-            'spelled', if({IS_DELIMITED}, NULL, {parse_numbers_as_text("piece")}))"""
+    parsed = record(
+        values=delimited(lambda dialect: dialect.values("piece")),
+        typed=f"if({IS_DELIMITED}, NULL, {parse_strictly('piece')})",
+        spelled=f"if({IS_DELIMITED}, NULL, {parse_numbers_as_text('piece')})",
+    )
     return split.select("*", *named(parsed=once(parsed))).selectExpr("path", "file_format", f"inline({_records()})")
 
 
 def _records() -> str:
     """The records in one piece of a file. Only a JSON array holds more than one."""
 
-    def record(status: str, raw_record: str = "STRING(NULL)", fields: str = "array()") -> str:
-        return f"named_struct('status', '{status}', 'raw_record', {raw_record}, 'fields', {fields})"
+    def row(status: str, raw_record: str = "STRING(NULL)", fields: str = "array()") -> str:
+        return record(status=literal(status), raw_record=raw_record, fields=fields)
 
     def field(name: str, text: str, kind: str = "STRING(NULL)") -> str:
-        return f"named_struct('name', {name}, 'json_type', {kind}, 'text', {text})"
+        return record(name=name, json_type=kind, text=text)
 
-    header = record("header", fields=f"transform(array_compact(names), name -> {field('name', 'STRING(NULL)')})")
+    header = row("header", fields=f"transform(array_compact(names), name -> {field('name', 'STRING(NULL)')})")
     cells = f"zip_with(names, parsed.values, (name, value) -> {field('name', 'value')})"
     member = field("member.key", "try_cast(spelling AS STRING)", json_type("member.value"))
     members = f"""
@@ -114,14 +114,14 @@ def _records() -> str:
             if(file_format = 'json', {array_at("parsed.spelled")}, array(parsed.spelled)),
             (typed, spelled) -> if(
                 {object_at("typed")} IS NULL,
-                {record("bad", "if(file_format = 'json', to_json(typed), piece)")},
-                {record("good", fields=members)}))"""
+                {row("bad", "if(file_format = 'json', to_json(typed), piece)")},
+                {row("good", fields=members)}))"""
     return f"""
         CASE
             WHEN piece IS NULL THEN array({header})
-            WHEN NOT {IS_DELIMITED} THEN coalesce({objects}, array({record("bad", "piece")}))
-            WHEN size(parsed.values) != size(names) THEN array({record("bad", "piece")})
-            ELSE array({record("good", fields=f"filter({cells}, cell -> cell.name IS NOT NULL)")})
+            WHEN NOT {IS_DELIMITED} THEN coalesce({objects}, array({row("bad", "piece")}))
+            WHEN size(parsed.values) != size(names) THEN array({row("bad", "piece")})
+            ELSE array({row("good", fields=f"filter({cells}, cell -> cell.name IS NOT NULL)")})
         END"""
 
 

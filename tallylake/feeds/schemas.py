@@ -8,9 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallylake.feeds.records import IS_DELIMITED
-from tallylake.functions.sql import literal, lookup, named, quoted
+from tallylake.functions.sql import literal, lookup, named, quoted, record
 from tallylake.functions.text import DECIMAL_PATTERN, as_boolean, as_double, as_integer, as_timestamp, matches
-from tallylake.operators.relational import distinct_with_copies
 from tallylake.storage import write_table
 
 ACCOUNT_SCHEMA = {
@@ -42,7 +41,7 @@ def _field_statistics(records: DataFrame) -> DataFrame:
     Each file also has a row with a null ``field_name``, where ``filled`` counts its good records and ``different``
     their rows in the input. That saves reading the files a second time.
     """
-    marker = "named_struct('name', STRING(NULL), 'json_type', STRING(NULL), 'text', if(status = 'good', '', NULL))"
+    marker = record(name="STRING(NULL)", json_type="STRING(NULL)", text="if(status = 'good', '', NULL)")
     return (
         records.selectExpr("path", "file_format", "copies", f"inline(array_append(fields, {marker}))")
         .select("path", "copies", "text", *named(field_name="name", value_type=_VALUE_TYPE))
@@ -76,8 +75,13 @@ def infer_schemas(records: DataFrame) -> DataFrame:
 
 def validate(records: DataFrame, declared: Mapping[str, str] = ACCOUNT_SCHEMA) -> DataFrame:
     """Per file: missing fields, which make it invalid; extra fields, mistyped numbers, nulls and duplicates."""
-    canonical = "if(status = 'good', sort_array(filter(fields, field -> field.text IS NOT NULL)), fields)"
-    distinct = distinct_with_copies(records.select("path", "file_format", "status", *named(fields=canonical)))
+    # Records are compared on their non-null fields, so that absent equals null. The others still supply names.
+    blanks = "array_distinct(flatten(collect_set(filter(fields, field -> field.text IS NULL))))"
+    distinct = (
+        records.select("*", *named(filled="sort_array(filter(fields, field -> field.text IS NOT NULL))"))
+        .groupBy("path", "file_format", "status", "filled")
+        .agg(*named(copies="count(*)", fields=f"filled || {blanks}"))
+    )
     names = f"array({', '.join(map(literal, sorted(declared)))})"
     expected = lookup("field_name", dict(declared))
     mistyped = f"{expected} IN ('INTEGER', 'FLOAT') AND data_type NOT IN ('INTEGER', {expected})"

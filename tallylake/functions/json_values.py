@@ -11,9 +11,9 @@ def parse_strictly(text: str) -> str:
     ``try_parse_json`` stops after the first value and ignores what follows. Parsing the text inside an array,
     followed by its own hash, shows whether the parser got to the end of it.
     """
-    pair = f"try_cast(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']')) AS ARRAY<VARIANT>)"
-    complete = f"try_cast(get(pair, 1) AS BIGINT) = xxhash64({text})"
-    return f"transform(array({pair}), pair -> if({complete}, get(pair, 0), NULL))[0]"
+    pair = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    complete = f"try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})"
+    return f"transform(array({pair}), pair -> if({complete}, try_variant_get(pair, '$[0]', 'variant'), NULL))[0]"
 
 
 def parse_numbers_as_text(text: str) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -13,6 +14,16 @@ def named(**definitions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in definitions.items()]
 
 
+def record(**fields: object) -> str:
+    """A struct from ``name="SQL expression"``."""
+    return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"
+
+
+def as_rows(records: Iterable[str]) -> str:
+    """A generator that turns each input row into one row per ``record``."""
+    return f"inline(array({', '.join(records)}))"
+
+
 def quoted(name: str) -> str:
     """Any column name as an identifier."""
     return "`" + name.replace("`", "``") + "`"

@@ -4,6 +4,8 @@
 change of clocks. These forms never do.
 """
 
+from datetime import UTC, datetime
+
 EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 MICROSECOND = "INTERVAL '0.000001' SECOND"
 
@@ -11,7 +13,12 @@ DATE_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_PATTERN = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def seconds(count: str | int) -> str:
+def utc_now() -> datetime:
+    """The current time as the tables hold times: in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def seconds(count: str | float) -> str:
     return f"(INTERVAL '1' SECOND * {count})"
 
 

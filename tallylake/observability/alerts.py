@@ -27,25 +27,30 @@ _BREACH = f"""
 def evaluate_rules(points: DataFrame, rules: DataFrame) -> OrderedGroups:
     """Stored usable points under every enabled rule of their metric, with ``firing`` and ``was_firing``.
 
-    Rules differ in period and number of points, which window frames cannot. So each point is also made to leave
-    when the period has passed, and running counts tell how many of the latest points are in time and in breach.
+    Rules differ in period and number of points, which window frames cannot. So each breach is also made to leave
+    when the period has passed, and running counts tell how many are left since the last point without a breach.
     """
-    enabled = rules.where("enabled").drop("enabled")
-    watched = join_small_or_salted(points, enabled, ["metric_name"])
-    leaves_at = f"ts + {seconds('evaluation_period')} + {MICROSECOND}"
-    steps = watched.select(
+    watched = join_small_or_salted(points, rules.where("enabled").drop("enabled"), ["metric_name"])
+    arrival = "struct(ts AS at, true AS arrives)"
+    departure = f"struct(ts + {seconds('evaluation_period')} + {MICROSECOND} AS at, false AS arrives)"
+    steps = watched.select("*", *named(breach=_BREACH)).selectExpr(
         *points.columns,
         "rule_id",
         "severity",
-        *named(needed="greatest(datapoints_to_alarm, 1)", breach=_BREACH),
-        F.expr(f"inline(array(struct(ts AS at, 1 AS arrives), struct({leaves_at} AS at, 0 AS arrives)))"),
+        "breach",
+        "greatest(datapoints_to_alarm, 1) AS needed",
+        f"inline(if(breach, array({arrival}, {departure}), array({arrival})))",
     )
     return (
-        OrderedGroups.of(steps, ["rule_id", "worker_id"], ["at", "arrives", "point_id"])
-        .scan(position=running_sum("arrives"), gone=running_sum("1 - arrives"), points=group_sum("arrives"))
-        .where("arrives = 1")
-        .scan(last_calm=running_max("if(breach, 0, position)"))
-        .derive(firing="position - greatest(gone, last_calm) >= needed")
+        OrderedGroups.of(steps, ["worker_id", "rule_id"], ["at", "arrives", "point_id"])
+        .scan(
+            breaches=running_sum("INT(breach AND arrives)"),
+            all_breaches=group_sum("INT(breach AND arrives)"),
+            too_old=running_sum("INT(NOT arrives)"),
+        )
+        .where("arrives")
+        .scan(interrupted=running_max("if(breach, 0, breaches)"))
+        .derive(firing="breaches - greatest(too_old, interrupted) >= needed")
         .scan(before=previous("struct(firing, ts)"))
         .derive(was_firing="coalesce(before.firing, false)")
     )
@@ -54,7 +59,7 @@ def evaluate_rules(points: DataFrame, rules: DataFrame) -> OrderedGroups:
 def episodes(points: DataFrame, rules: DataFrame) -> DataFrame:
     """Each alert from its first firing point to the next point that does not fire; silence resolves nothing."""
     turns = evaluate_rules(materialize(usable_points(points)), rules).where("firing != was_firing")
-    triggers = turns.scan(resolution=following("struct(position, ts)")).rows.where("firing")
+    triggers = turns.scan(resolution=following("struct(breaches - INT(breach) AS breaches, ts)")).rows.where("firing")
     return triggers.selectExpr(
         "rule_id",
         "point_id AS trigger_point_id",
@@ -62,12 +67,23 @@ def episodes(points: DataFrame, rules: DataFrame) -> DataFrame:
         "severity",
         "ts AS triggered_at",
         "value AS trigger_value",
-        "coalesce(resolution.position, points + 1) - position AS firing_points",
+        "coalesce(resolution.breaches, all_breaches) - breaches + 1 AS firing_points",
         "resolution.ts AS resolved_at",
         "if(resolution IS NULL, 'active', 'resolved') AS status",
     )
 
 
+def with_acknowledgements(alerts: DataFrame, acknowledgements: DataFrame) -> DataFrame:
+    """Add who first acknowledged each alert and when; an active alert then has the status ``acknowledged``.
+
+    An acknowledgement has ``rule_id``, ``trigger_point_id``, ``acknowledged_at`` and ``acknowledged_by``.
+    """
+    alert = ["rule_id", "trigger_point_id"]
+    first = acknowledgements.groupBy(*alert).agg(*named(first="min(struct(acknowledged_at, acknowledged_by))"))
+    status = "if(status = 'active' AND acknowledged_at IS NOT NULL, 'acknowledged', status)"
+    return alerts.join(first.select(*alert, "first.*"), alert, "left").withColumn("status", F.expr(status))
+
+
 def severity_summary(alerts: DataFrame, rules: DataFrame) -> DataFrame:
     """Active and resolved alerts for every severity that has a rule, with the latest resolution times."""
     alerts = materialize(alerts.select("severity", "worker_id", "triggered_at", "resolved_at"))

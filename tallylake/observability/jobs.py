@@ -29,6 +29,11 @@ def function_call_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.function_calls(read_table(spark, data_dir, "run_logs"))
 
 
+def error_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged errors by component, operation and type, with the runs they hit and their latest message."""
+    return logs.error_digest(read_table(spark, data_dir, "run_logs"))
+
+
 def model_build_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model build's attempts, duration, rows and worst quality metric."""
     return logs.model_builds(read_table(spark, data_dir, "run_logs"))
@@ -59,6 +64,12 @@ def metric_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.dashboard(read_table(spark, data_dir, "metric_points"))
 
 
+def metric_history(spark: SparkSession, data_dir: str, hours: float = 1) -> DataFrame:
+    """Every metric point of the last hour, for the charts behind the dashboard."""
+    history = metrics.recent_history(read_table(spark, data_dir, "metric_points"), hours)
+    return history.select("point_id", "worker_id", "metric_name", "unit", "ts", "value")
+
+
 def metric_trailing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """At every metric point, the statistics of its series over the preceding five minutes."""
     return metrics.trailing_stats(read_table(spark, data_dir, "metric_points"))

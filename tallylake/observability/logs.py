@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tallylake.functions.json_values import boolean_at, integer_at, number_at, parse_strictly, string_at
 from tallylake.functions.numbers import percent
-from tallylake.functions.sql import literal, named, once
+from tallylake.functions.sql import as_rows, literal, named, once, record
 from tallylake.functions.text import as_timestamp, matches
 from tallylake.functions.times import CLOCK_PATTERN, DATE_PATTERN, seconds_between
 from tallylake.operators.ordered import OrderedGroups, following
@@ -47,10 +47,9 @@ _IS_EVENT = "ts IS NOT NULL AND event_type IS NOT NULL"
 def _typed_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     values = {"timestamp": string_at("document", ".timestamp"), "event_type": string_at("document", ".event_type")}
     values |= {field: TYPED_FIELDS.get(field, string_at)("document", f".{field}") for field in fields}
-    event = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
     return (
         lines.select("line_id", "line", *named(document=once(parse_strictly("line"))))
-        .selectExpr("line_id", "line", f"inline(array(named_struct({event})))")
+        .selectExpr("line_id", "line", as_rows([record(**values)]))
         .select("line_id", *named(ts=once(as_timestamp("timestamp", TIMESTAMP_PATTERN))), "event_type", *fields, "line")
     )
 
@@ -110,7 +109,7 @@ def summarize_runs(lines: DataFrame) -> DataFrame:
         *named(
             ended_at="last_end.ts",
             duration_seconds=seconds_between("started_at", "last_end.ts"),
-            status="CASE WHEN last_end IS NULL THEN 'unfinished' WHEN last_end.success THEN 'succeeded' ELSE 'failed' END",
+            status="if(last_end IS NULL, 'unfinished', if(last_end.success, 'succeeded', 'failed'))",
         ),
         "tables_loaded",
         "records_loaded",
@@ -152,7 +151,26 @@ def function_calls(lines: DataFrame) -> DataFrame:
         "ts AS started_at",
         "ended_at",
         f"{seconds_between('ts', 'ended_at')} AS duration_seconds",
-        "CASE next_type WHEN 'function_end' THEN 'completed' WHEN 'error' THEN 'failed' ELSE 'unfinished' END AS outcome",
+        "if(ended_at IS NULL, 'unfinished', if(next_type = 'error', 'failed', 'completed')) AS outcome",
+    )
+
+
+def error_digest(lines: DataFrame) -> DataFrame:
+    """Logged errors by component, operation and type: how often, in how many runs, when, and the latest message."""
+    group = ["component", "operation", "error_type"]
+    return (
+        events(lines, [*group, "run_id", "error_message"], ["error"])
+        .fillna("unknown", group)
+        .groupBy(*group)
+        .agg(
+            *named(
+                errors="count(*)",
+                runs="count(DISTINCT run_id)",
+                first_seen="min(ts)",
+                last_seen="max(ts)",
+                latest_message="max_by(error_message, struct(ts, line_id))",
+            )
+        )
     )
 
 

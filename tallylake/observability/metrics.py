@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallylake.functions.numbers import is_finite, spread
-from tallylake.functions.sql import named
+from tallylake.functions.sql import literal, named
 from tallylake.functions.times import seconds
 from tallylake.operators.ordered import OrderedGroups, running_sum
 from tallylake.operators.quantiles import exact_quantiles
@@ -47,7 +50,17 @@ def dashboard(points: DataFrame, recent_seconds: int = RECENT_SECONDS) -> DataFr
         )
     )
     medians = exact_quantiles(marked, SERIES, "recent", {"recent_median": 0.5})
-    return series.join(medians, list(SERIES), "left").select(*series.columns[:-2], "recent_median", *series.columns[-2:])
+    columns = [*series.columns[:-2], "recent_median", "recent_sum", "recent_std"]
+    return series.join(medians, list(SERIES), "left").select(*columns)
+
+
+def recent_history(points: DataFrame, hours: float = 1, metrics: Sequence[str] = ()) -> DataFrame:
+    """The points, with unit and tags, of the last ``hours`` before the newest; of all metrics unless some are named."""
+    finite = points.where(is_finite("value"))
+    # As a literal, the start of the span lets Parquet skip all older row groups.
+    start = finite.agg(*named(start=f"max(ts) - {seconds(3600 * hours)}")).first().start
+    chosen = finite.where(F.col("metric_name").isin(list(metrics))) if metrics else finite
+    return chosen.where(f"ts >= {literal(start)}").dropDuplicates(["point_id"])
 
 
 def trailing_stats(points: DataFrame, window_seconds: int = RECENT_SECONDS) -> DataFrame:

@@ -9,10 +9,10 @@ import traceback
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.functions.times import utc_now
 from tallylake.storage import write_text
 
 
@@ -32,7 +32,7 @@ class RunLog:
         environment: str = "production",
     ):
         correlation_id = uuid.uuid4().hex[:12]
-        self.run_id = run_id or f"run_{datetime.now(UTC):%Y%m%d_%H%M%S}_{correlation_id[:6]}"
+        self.run_id = run_id or f"run_{utc_now():%Y%m%d_%H%M%S}_{correlation_id[:6]}"
         self.success = True
         self._spark = spark
         self._path = f"{folder}/{self.run_id}-{correlation_id}.jsonl"
@@ -55,7 +55,7 @@ class RunLog:
         self.flush()
 
     def event(self, event_type: str, level: str = "info", **fields: object) -> None:
-        timestamp = f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%S.%f}Z"
+        timestamp = f"{utc_now():%Y-%m-%dT%H:%M:%S.%f}Z"
         event = {"timestamp": timestamp, "level": level, "event_type": event_type, **self._context, **fields}
         with self._lock:
             self._lines.append(json.dumps(event, default=str) + "\n")

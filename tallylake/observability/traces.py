@@ -53,7 +53,8 @@ def call_trees(spans: DataFrame) -> DataFrame:
     if load.hot_keys is None:
         return apply_in_bins(distinct, ["trace_id"], load.blocks, _resolve_in_task, _TREE)
     small, large = (join_null_safe(distinct, load.hot_keys, ["trace_id"], how) for how in ("anti", "semi"))
-    return apply_in_bins(small, ["trace_id"], load.blocks, _resolve_in_task, _TREE).unionByName(_resolve_by_joins(large))
+    resolved = apply_in_bins(small, ["trace_id"], load.blocks, _resolve_in_task, _TREE)
+    return resolved.unionByName(_resolve_by_joins(large))
 
 
 def _resolve_in_task(spans: pa.Table) -> pa.Table:

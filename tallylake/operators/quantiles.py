@@ -13,29 +13,21 @@ from tallylake.storage import materialize
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def exact_quantiles(
-    frame: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], interpolate: bool = True
-) -> DataFrame:
+def exact_quantiles(frame: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
     """One row per group that has a non-null value, with a column per named fraction.
 
-    Fraction p lies at position p * (n - 1) of the sorted values. Between two values the result is interpolated
-    linearly, or, with ``interpolate`` off, is the lower one in its own type.
+    Fraction p lies at position p * (n - 1) of the sorted values, interpolated linearly between two of them.
     """
     counts = (
         frame.where(f"{quoted(value)} IS NOT NULL")
         .groupBy(*map(quoted, keys), *named(_value=quoted(value)))
         .agg(*named(_copies="count(*)"))
     )
-    return quantiles_of_counts(materialize(counts), keys, "_value", "_copies", fractions, interpolate)
+    return quantiles_of_counts(materialize(counts), keys, "_value", "_copies", fractions)
 
 
 def quantiles_of_counts(
-    counts: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    copies: str,
-    fractions: Mapping[str, float],
-    interpolate: bool = True,
+    counts: DataFrame, keys: Sequence[str], value: str, copies: str, fractions: Mapping[str, float]
 ) -> DataFrame:
     """The same from a stored table that has each value of a group once, with the number of its copies."""
     ranked = OrderedGroups.of(counts, keys, [value]).scan(_through=running_sum(copies), _total=group_sum(copies))
@@ -43,8 +35,6 @@ def quantiles_of_counts(
     def quantile(fraction: float) -> str:
         position = f"({literal(float(fraction))} * (_total - 1))"
         lower, upper = (f"min(if(_through > {side}({position}), {value}, NULL))" for side in ("floor", "ceil"))
-        if not interpolate:
-            return lower
         between = f"{lower} + (DOUBLE({upper}) - {lower}) * max({position} % 1)"
         return f"if({lower} = {upper}, DOUBLE({lower}), {between})"
 

@@ -33,6 +33,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def by_table(results: Mapping[str, DataFrame]) -> DataFrame:
+    """Results for several tables as one frame that starts with ``table_name``."""
+    return union_all(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in results.items())
+
+
 def latest(frame: DataFrame, column: str) -> Column:
     """The greatest value of a column as a scalar subquery. Reports take it as "now", so reruns agree."""
     return frame.agg(F.max(column)).scalar()

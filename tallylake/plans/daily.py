@@ -76,5 +76,5 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
     """Monthly totals of the published fact table, for reconciling with the source systems."""
     measures = ("sold_quantity", "foc_quantity", "sold_transactions", "foc_transactions")
     sums = {measure: f"sum({measure})" for measure in measures}
-    facts = warehouse.table("fct_transactions")
-    return facts.groupBy("period_key").agg(*named(fact_rows="count(*)", customers="count(DISTINCT customer_id)", **sums))
+    totals = named(fact_rows="count(*)", customers="count(DISTINCT customer_id)", **sums)
+    return warehouse.table("fct_transactions").groupBy("period_key").agg(*totals)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
 from tallylake.functions.sql import literal, named
+from tallylake.functions.times import utc_now
 from tallylake.plans.daily import check_prerequisites, raw_layer_stages
 from tallylake.plans.stages import RunSettings, run_stages
 from tallylake.segmentation.model import fit_named_clusters
@@ -34,7 +34,7 @@ def learn_personas(warehouse: Warehouse, period_key: int) -> None:
         *named(
             period_key=str(period_key),
             cluster_id="if(total_sold_transactions > 0, cluster_id, NULL)",
-            assigned_at=literal(datetime.now(UTC).replace(tzinfo=None)),
+            assigned_at=literal(utc_now()),
         ),
     )
     record_personas(warehouse, clusters.select("*", *named(persona=persona_name(names=model.personas))))

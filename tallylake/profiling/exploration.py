@@ -15,15 +15,15 @@ The per-column sections all come from a single count of each column's values.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallylake.functions.numbers import is_finite, ratio
-from tallylake.functions.sql import literal, named, quoted
+from tallylake.functions.numbers import is_finite, ratio, spread
+from tallylake.functions.sql import as_rows, literal, named, quoted, record
 from tallylake.operators.quantiles import quantiles_of_counts
 from tallylake.operators.relational import union_all
 from tallylake.operators.skew import first_per_group
@@ -53,11 +53,12 @@ def explore(rows: DataFrame, bins: int = 10, frequent: int = 10) -> DataFrame:
     numbers = counts.where(is_finite("number")).select("column_name", "number", "copies")
     ranges = materialize(
         numbers.groupBy("column_name").agg(
-            *named(low="min(number)", high="max(number)", mean="sum(number * copies) / sum(copies)")
+            *named(low="min(number)", high="max(number)", size="sum(copies)", mean="sum(number * copies) / size")
         )
     )
     # One row per column, so the size of this broadcast is bounded by the schema.
     centred = numbers.join(F.broadcast(ranges), "column_name")
+    complete = {column.column_name for column in ranges.where(f"size = {rows.count()}").collect()}
     sections = [
         lambda: _entries("overview", profile_table(rows).withColumn("column_name", F.lit("*"))),
         lambda: _entries("statistics", _cardinality(counts)),
@@ -66,7 +67,7 @@ def explore(rows: DataFrame, bins: int = 10, frequent: int = 10) -> DataFrame:
         lambda: _histograms(centred, bins),
         lambda: _frequent_values(counts, frequent),
         lambda: _missing_patterns(rows),
-        *([lambda: _correlations(rows, numeric)] if len(numeric) > 1 else []),
+        *([lambda: _correlations(rows, numeric, complete)] if len(numeric) > 1 else []),
     ]
     report = union_all(in_parallel(rows.sparkSession, lambda section: materialize(section()), sections))
     return report.unionByName(_warnings(report))
@@ -82,12 +83,11 @@ def _entries(section: str, wide: DataFrame) -> DataFrame:
 
 
 def _value_counts(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    cells = ", ".join(
-        f"named_struct('column_name', {literal(name)}, 'text', STRING({quoted(name)}), "
-        f"'number', DOUBLE({quoted(name) if name in numeric else 'NULL'}))"
-        for name in rows.columns
-    )
-    values = rows.selectExpr(f"inline(array({cells}))")
+    def cell(name: str) -> str:
+        number = quoted(name) if name in numeric else "NULL"
+        return record(column_name=literal(name), text=f"STRING({quoted(name)})", number=f"DOUBLE({number})")
+
+    values = rows.selectExpr(as_rows(map(cell, rows.columns)))
     return values.groupBy("column_name", "text", "number").agg(*named(copies="count(*)"))
 
 
@@ -143,14 +143,19 @@ def _missing_patterns(rows: DataFrame) -> DataFrame:
     return _section("missing_patterns", patterns, "if(pattern = '', '(complete)', pattern)", "count", "'*'")
 
 
-def _correlations(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    finite = rows.select(*named(**{name: f"if({is_finite(f'DOUBLE({quoted(name)})')}, {quoted(name)}, NULL)" for name in numeric}))
+def _correlations(rows: DataFrame, numeric: Sequence[str], complete: Set[str]) -> DataFrame:
+    """Each pair is judged on the rows where both are finite; ``complete`` columns are so in all rows."""
+    finite = rows.selectExpr(*(f"if({is_finite(f'DOUBLE({c})')}, {c}, NULL) AS {c}" for c in map(quoted, numeric)))
+
+    def deviation(column: str, partner: str) -> str:
+        paired = quoted(column) if partner in complete else f"if({quoted(partner)} IS NULL, NULL, {quoted(column)})"
+        return spread("stddev_pop", paired)
 
     def entry(first: str, second: str) -> str:
-        pair = f"{quoted(first)}, {quoted(second)}"
         # corr() raises an error for a constant column in ANSI mode.
-        coefficient = f"try_divide(regr_sxy({pair}), sqrt(regr_sxx({pair})) * sqrt(regr_syy({pair})))"
-        return f"named_struct('column_name', {literal(first)}, 'other', {literal(second)}, 'r', {coefficient})"
+        covariance = f"covar_pop({quoted(first)}, {quoted(second)})"
+        coefficient = f"try_divide({covariance}, {deviation(first, second)} * {deviation(second, first)})"
+        return record(column_name=literal(first), other=literal(second), r=coefficient)
 
     entries = finite.agg(*named(entries=f"array({', '.join(entry(*pair) for pair in combinations(numeric, 2))})"))
     return _section("correlation", entries.selectExpr("inline(entries)"), "other", "r")

@@ -5,28 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallylake.operators.relational import union_all
+from tallylake.operators.relational import by_table
 from tallylake.profiling.exploration import explore
 from tallylake.profiling.storage_advice import advise_types, narrowed
-from tallylake.profiling.tables import profile_columns, profile_table, sketch_columns
+from tallylake.profiling.tables import EXAMPLE_ROWS, profile_columns, profile_table, sketch_columns
 from tallylake.session import in_parallel, local_table
-from tallylake.sources.tables import CUSTOMERS, FOC, RAW_TABLES, SALES, read_table, table_path
+from tallylake.sources.tables import CUSTOMERS, FOC, RAW_TABLES, SALES, read_as_stored, read_table
 from tallylake.storage import materialize, new_folder, write_document, write_table
-from tallylake.warehouse import marts, views
-
-EXAMPLE_ROWS = 5
+from tallylake.warehouse.inputs import read_measures
+from tallylake.warehouse.marts import fact_table
 
 
 def _for_each_table(
     spark: SparkSession, data_dir: str, tables: Sequence[str], profile: Callable[[str, DataFrame], DataFrame]
 ) -> DataFrame:
-    def labelled(table: str) -> DataFrame:
-        rows = spark.read.parquet(table_path(data_dir, table))
-        return profile(table, rows).select(F.lit(table).alias("table_name"), "*")
-
-    return union_all(in_parallel(spark, labelled, tables))
+    profiles = in_parallel(spark, lambda table: profile(table, read_as_stored(spark, data_dir, table)), tables)
+    return by_table(dict(zip(tables, profiles)))
 
 
 def table_profile(
@@ -74,12 +69,12 @@ def storage_type_advice(
         advice = advise_types(rows)
         write_table(narrowed(rows, advice), output, f"{table}_compact")
         changes = [(column, current, advice[column], advice[column] != current) for column, current in rows.dtypes]
-        return local_table(spark, changes, "column_name string, current_type string, advised_type string, changed boolean")
+        schema = "column_name string, current_type string, advised_type string, changed boolean"
+        return local_table(spark, changes, schema)
 
     return _for_each_table(spark, data_dir, tables, compact)
 
 
 def exploratory_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributions, frequent values, correlations, patterns of missing data and warnings for the fact table."""
-    measures = marts.as_measures(views.read_transactions(spark, data_dir))
-    return explore(materialize(marts.fact_table(measures, read_table(spark, data_dir, CUSTOMERS))))
+    return explore(materialize(fact_table(read_measures(spark, data_dir), read_table(spark, data_dir, CUSTOMERS))))

@@ -25,6 +25,7 @@ def _candidates(column: str, data_type: T.DataType) -> dict[str, str]:
         return {
             name: f"min({column}) > {-(2 ** (bits - 1))}L AND max({column}) < {2 ** (bits - 1) - 1}L"
             for name, bits in INTEGER_BITS.items()
+            if bits < INTEGER_BITS.get(data_type.simpleString(), 64)
         }
     if isinstance(data_type, T.DoubleType):
         return {"float": f"max(abs(nanvl({column}, 0D))) <= {literal(_FLOAT_MAX)}"}
@@ -44,6 +45,20 @@ def advise_types(rows: DataFrame) -> dict[str, str]:
     return {row.column_name: row.advised_type for row in per_column(rows, advice).collect()}
 
 
+def suggestions(profile: DataFrame, row_count: int) -> DataFrame:
+    """What to try for each column that ``profile_columns`` found to hold a large share of its table's bytes."""
+    repeats = f"distinct_values < {CATEGORY_MAX_DISTINCT_SHARE * row_count}"
+    hints = {
+        "Store it as a category: few of its values differ": f"data_type = 'STRING' AND {repeats}",
+        "Decide on a default for its nulls": "data_type = 'STRING' AND null_count > 0",
+        "Check whether a narrower integer type holds it": "data_type = 'INTEGER'",
+        "Use single precision if that is exact enough": "data_type = 'FLOAT'",
+    }
+    applying = ", ".join(f"if({condition}, {literal(hint)}, NULL)" for hint, condition in hints.items())
+    large = profile.where("is_large")
+    return large.selectExpr("column_name", "size_pct", f"explode(array_compact(array({applying}))) AS suggestion")
+
+
 def narrowed(rows: DataFrame, advice: Mapping[str, str]) -> DataFrame:
     """The rows with the advised numeric types. Text stays text: Parquet encodes it by dictionary on its own."""
     numeric = {column: kind for column, kind in advice.items() if kind in (*INTEGER_BITS, "float")}

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tallylake.functions.numbers import percent
-from tallylake.functions.sql import literal, named, quoted
-from tallylake.operators.quantiles import QUARTILES, exact_quantiles
+from tallylake.functions.sql import literal, named, quoted, record
+from tallylake.operators.quantiles import QUARTILES
 from tallylake.operators.relational import distinct_with_copies
-from tallylake.session import local_table
 
 BYTES_PER_CELL = 8
 ESTIMATED_SIZE_MB = f"DOUBLE(row_count) * column_count * {BYTES_PER_CELL} / 1048576"
 LARGE_COLUMN_PCT = 10
+EXAMPLE_ROWS = 5
 
 # Type names that mean the same in every file format.
 PORTABLE_TYPES = {
@@ -27,23 +27,25 @@ PORTABLE_TYPES = {
     "ARRAY": T.ArrayType,
 }
 
-# Distinct counts have a standard error of 0.8% and quartiles a rank error of at most 0.1%.
-SKETCH_BITS = 14
-QUANTILE_ACCURACY = 1000
-_EXACT_IN_DOUBLE = 2**53
+# With these sizes, distinct counts have a standard error of 0.8% and quartiles a rank error below 0.1%.
+HLL_BITS = 14
+KLL_SIZE = 4000
 
 
 def portable_type(data_type: T.DataType) -> str:
     return next((name for name, kinds in PORTABLE_TYPES.items() if isinstance(data_type, kinds)), "STRING")
 
 
+def _comparable(column: str, data_type: T.DataType) -> str:
+    return f"to_json({column})" if portable_type(data_type) in ("OBJECT", "ARRAY") else column
+
+
 def per_column(rows: DataFrame, aggregates: Callable[[str, T.DataType], Mapping[str, str]]) -> DataFrame:
     """A row per column with its name, ``ordinal``, the table's ``row_count`` and the named aggregates."""
 
     def entry(ordinal: int, field: T.StructField) -> str:
-        values = {"column_name": literal(field.name), "ordinal": ordinal, "row_count": "count(*)"}
-        values |= aggregates(quoted(field.name), field.dataType)
-        return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in values.items())})"
+        values = aggregates(quoted(field.name), field.dataType)
+        return record(column_name=literal(field.name), ordinal=ordinal, row_count="count(*)", **values)
 
     entries = ", ".join(entry(ordinal, field) for ordinal, field in enumerate(rows.schema, start=1))
     return rows.agg(*named(entries=f"array({entries})")).selectExpr("inline(entries)")
@@ -51,16 +53,17 @@ def per_column(rows: DataFrame, aggregates: Callable[[str, T.DataType], Mapping[
 
 def profile_table(rows: DataFrame) -> DataFrame:
     """One row: the table's size, its null cells and its exact number of duplicate rows."""
+    comparable = rows.select(*named(**{f.name: _comparable(quoted(f.name), f.dataType) for f in rows.schema}))
     nulls = " + ".join(f"INT({quoted(column)} IS NULL)" for column in rows.columns)
-    return distinct_with_copies(rows, "_copies").agg(
-        *named(_rows="coalesce(sum(_copies), 0)", _nulls=f"coalesce(sum(_copies * ({nulls})), 0)", _distinct="count(*)")
-    ).select(
+    counts = named(rows="sum(_copies)", nulls=f"sum(_copies * ({nulls}))", different="count(*)")
+    totals = distinct_with_copies(comparable, "_copies").agg(*counts).fillna(0)
+    return totals.select(
         *named(
-            row_count="_rows",
+            row_count="rows",
             column_count=str(len(rows.columns)),
-            missing_cells="_nulls",
+            missing_cells="nulls",
             missing_pct=percent("missing_cells", "row_count * column_count"),
-            distinct_rows="_distinct",
+            distinct_rows="different",
             duplicate_rows="row_count - distinct_rows",
             duplicate_pct=percent("duplicate_rows", "row_count"),
             estimated_size_mb=ESTIMATED_SIZE_MB,
@@ -72,7 +75,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     """Each column's type, nulls, exact number of distinct values and share of the table's bytes."""
 
     def aggregates(column: str, data_type: T.DataType) -> dict[str, str]:
-        value = f"to_json({column})" if portable_type(data_type) in ("OBJECT", "ARRAY") else column
+        value = _comparable(column, data_type)
         is_text = value != column or isinstance(data_type, T.StringType | T.BinaryType)
         return {
             "data_type": literal(portable_type(data_type)),
@@ -98,32 +101,25 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 def sketch_columns(rows: DataFrame) -> DataFrame:
     """Each column's estimated distinct values and, for integers, its range and approximate quartiles.
 
-    Only fixed-size sketches are shuffled. They compute in doubles, so a column with integers beyond 2**53 gets
-    exact quartiles from a pass of its own.
+    Only sketches of fixed size are shuffled. The quartiles are values of the column, exact in all 64 bits.
     """
 
     def aggregates(column: str, data_type: T.DataType) -> dict[str, str]:
-        value = f"to_json({column})" if portable_type(data_type) in ("OBJECT", "ARRAY") else column
-        hashed = f"if({column} IS NULL, NULL, xxhash64({value}))"
-        fractions = ", ".join(map(literal, QUARTILES.values()))
+        hashed = f"if({column} IS NULL, NULL, xxhash64({_comparable(column, data_type)}))"
+        sketch = f"kll_sketch_agg_bigint({column}, {KLL_SIZE})"
         numbers = {
             "min_value": f"BIGINT(min({column}))",
-            "quartiles": f"percentile_approx(BIGINT({column}), array({fractions}), {QUANTILE_ACCURACY})",
+            **{name: f"kll_sketch_get_quantile_bigint({sketch}, {rank}D)" for name, rank in QUARTILES.items()},
             "max_value": f"BIGINT(max({column}))",
         }
+        is_integer = isinstance(data_type, T.IntegralType)
         return {
             "non_null": f"count({column})",
-            "distinct_estimate": f"least(hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_BITS})), count({column}))",
-            **(numbers if isinstance(data_type, T.IntegralType) else dict.fromkeys(numbers, "NULL")),
+            "distinct_estimate": f"least(hll_sketch_estimate(hll_sketch_agg({hashed}, {HLL_BITS})), count({column}))",
+            **{
+                name: f"if(count({column}) > 0, {number}, NULL)" if is_integer else "BIGINT(NULL)"
+                for name, number in numbers.items()
+            },
         }
 
-    def finished(found: T.Row) -> tuple:
-        quartiles = found.quartiles or [None] * len(QUARTILES)
-        if found.quartiles and max(-found.min_value, found.max_value) > _EXACT_IN_DOUBLE:
-            quartiles = exact_quantiles(rows, [], found.column_name, QUARTILES, interpolate=False).first()
-        return found.column_name, found.non_null, found.distinct_estimate, found.min_value, *quartiles, found.max_value
-
-    schema = """
-        column_name string, non_null bigint, distinct_estimate bigint,
-        min_value bigint, p25 bigint, p50 bigint, p75 bigint, max_value bigint"""
-    return local_table(rows.sparkSession, map(finished, per_column(rows, aggregates).collect()), schema)
+    return per_column(rows, aggregates).drop("ordinal", "row_count")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 from tallylake.functions.numbers import percent
-from tallylake.functions.sql import literal, lookup, named, quoted
+from tallylake.functions.sql import as_rows, literal, lookup, named, quoted, record
 from tallylake.functions.text import matches
-from tallylake.operators.relational import union_all
+from tallylake.operators.relational import by_table
 
 # The kinds of check, with the settings of which each needs at least one.
 KINDS = {
@@ -72,6 +72,7 @@ class Check:
 
 
 Suite = Mapping[str, Sequence[Check]]
+OpenTable = Callable[[str], DataFrame]
 
 
 def suite_from_config(config: Mapping[str, Sequence[Mapping[str, Any]]]) -> Suite:
@@ -128,41 +129,38 @@ def _orphan_rows(frame: DataFrame, column: str, parent: DataFrame) -> Column:
     return orphans.agg(F.expr("coalesce(sum(count), 0)")).scalar()
 
 
-def evaluate(frame: DataFrame, checks: Sequence[Check], parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """A row per check: ``kind``, ``column_name``, ``failing``, ``success`` and the table's ``row_count``.
+def evaluate(frame: DataFrame, checks: Sequence[Check], open_table: OpenTable | None = None) -> DataFrame:
+    """A row per check: ``kind``, ``category``, ``column_name``, ``failing``, ``success`` and ``row_count``.
 
-    A check on an absent column fails with null ``failing``; it is no error.
+    A check on an absent column fails with null ``failing``; it is no error. ``open_table`` gives the
+    parents of relationships.
     """
     aggregates, lookups = {}, {}
     for position, check in enumerate(checks):
         if check.kind == "relationships" and check.column in frame.columns:
-            lookups[f"failing_{position}"] = _orphan_rows(frame, check.column, (parents or {})[check.parent])
+            lookups[f"failing_{position}"] = _orphan_rows(frame, check.column, open_table(check.parent))
         else:
             aggregates[f"failing_{position}"] = f"BIGINT({_failing(check, frame.schema)})"
-    results = ", ".join(
-        f"struct({literal(check.kind)} AS kind, {literal(check.column)} AS column_name, failing_{position} AS failing)"
+    results = as_rows(
+        record(kind=literal(check.kind), column_name=literal(check.column), failing=f"failing_{position}")
         for position, check in enumerate(checks)
     )
     return (
         frame.agg(*named(row_count="count(*)", **aggregates))
         .withColumns(lookups)
-        .selectExpr(f"inline(array({results}))", "row_count")
-        .withColumn("success", F.expr("failing <=> 0"))
+        .selectExpr(results, "row_count")
+        .select("*", *named(success="failing <=> 0", category=lookup("kind", CATEGORIES, literal(OTHER_CATEGORY))))
     )
 
 
-def run_suite(tables: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
+def run_suite(open_table: OpenTable, suite: Suite) -> DataFrame:
     """The results of ``evaluate`` for every table of a suite, with ``table_name``."""
-    return union_all(
-        evaluate(tables[name], checks, tables).withColumn("table_name", F.lit(name))
-        for name, checks in suite.items()
-        if checks
-    )
+    return by_table({name: evaluate(open_table(name), suite[name], open_table) for name in suite if suite[name]})
 
 
-def summarize(results: DataFrame) -> DataFrame:
-    """Passed and failed checks and the success rate of each table."""
-    return results.groupBy("table_name").agg(
+def summarize(results: DataFrame, by: str = "table_name") -> DataFrame:
+    """Passed and failed checks and the success rate of each table, or of each ``category``."""
+    return results.groupBy(by).agg(
         *named(
             checks="count(*)",
             passed="count_if(success)",
@@ -173,13 +171,13 @@ def summarize(results: DataFrame) -> DataFrame:
     )
 
 
-def model_test_results(models: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
+def model_test_results(open_table: OpenTable, suite: Suite) -> DataFrame:
     """A suite's results as named, categorised tests that PASS or FAIL."""
-    return run_suite(models, suite).select(
+    return run_suite(open_table, suite).select(
         *named(
             model_name="table_name",
             test_name="kind || '_' || column_name",
-            category=lookup("kind", CATEGORIES, literal(OTHER_CATEGORY)),
+            category="category",
             failures="failing",
             status="if(success, 'PASS', 'FAIL')",
         )

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallylake.operators.relational import union_all
+from tallylake.operators.relational import by_table
 from tallylake.quality import checks, raw_layer
 from tallylake.quality.secrets import scan_files
 from tallylake.quality.suites import EXPECTED_ROWS, MODEL_TESTS, RAW_EXPECTATIONS
-from tallylake.sources.tables import CUSTOMERS, DECLARED_GRAIN, FOC, RAW_TABLES, SALES, read_as_stored, read_table, table_path
+from tallylake.sources.tables import CUSTOMERS, DECLARED_GRAIN, FOC, RAW_TABLES, SALES, read_as_stored, read_table
 from tallylake.storage import materialize, new_folder, write_table
 from tallylake.warehouse import marts, views
 
@@ -21,12 +21,8 @@ def validate_raw_layer(
     spark: SparkSession, data_dir: str, output: str | None = None, expected_rows: Mapping[str, int] = EXPECTED_ROWS
 ) -> DataFrame:
     """Check the raw tables against their agreed counts, columns and ranges, and publish the quality report."""
-    return raw_layer.validate_raw_tables(
-        spark,
-        lambda table: spark.read.parquet(table_path(data_dir, table)),
-        output or new_folder(spark, "validation"),
-        expected_rows,
-    )
+    output = output or new_folder(spark, "validation")
+    return raw_layer.validate_raw_tables(spark, partial(read_as_stored, spark, data_dir), output, expected_rows)
 
 
 def expectation_suite(
@@ -34,7 +30,7 @@ def expectation_suite(
 ) -> DataFrame:
     """Evaluate a suite of expectations; store every result and a summary per table, and return the results."""
     output = output or new_folder(spark, "expectations")
-    results = checks.run_suite(read_as_stored(spark, data_dir, suite), suite).selectExpr(
+    results = checks.run_suite(partial(read_as_stored, spark, data_dir), suite).selectExpr(
         "table_name", "kind AS expectation", "column_name", "failing", "success"
     )
     stored = write_table(results, output, "expectation_results")
@@ -54,7 +50,7 @@ def model_test_suite(spark: SparkSession, data_dir: str, suite: checks.Suite = M
         "int_customer_analytics": views.customer_analytics(customers, transactions),
         "fct_transactions": marts.fact_table(marts.as_measures(transactions), customers),
     }
-    return checks.model_test_results(models, suite)
+    return checks.model_test_results(lambda name: models[name], suite)
 
 
 def orphan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,31 +64,25 @@ def orphan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Split raw deliveries into an accepted and a quarantined partition in one pass; return the quarantine."""
-    judged = union_all(
-        raw_layer.with_rejection_reasons(read_table(spark, data_dir, table), goods)
-        for table, goods in views.GOODS.items()
-    ).withColumn("verdict", F.expr("if(size(reasons) = 0, 'accepted', 'quarantined')"))
-    stored = write_table(judged, output, "judged_deliveries", partition_by=["verdict"], rebalance=False)
-    return stored.where("verdict = 'quarantined'").drop("verdict")
+    """Write the acceptable raw deliveries and the quarantined ones with their reasons; return the quarantine."""
+    output = output or new_folder(spark, "quarantine")
+    accepted, rejected = raw_layer.split_deliveries({name: read_table(spark, data_dir, name) for name in views.GOODS})
+    write_table(accepted, output, "accepted_deliveries")
+    return write_table(rejected, output, "quarantined_deliveries")
 
 
 def quality_thresholds(spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 3, 9)) -> DataFrame:
     """Completeness, temporal consistency and freshness of each raw table against the acceptance thresholds."""
-    return union_all(
-        raw_layer.acceptance(rows, as_of).select(F.lit(table).alias("table_name"), "*")
-        for table, rows in read_as_stored(spark, data_dir, RAW_TABLES).items()
-    )
+    return by_table({name: raw_layer.acceptance(read_as_stored(spark, data_dir, name), as_of) for name in RAW_TABLES})
 
 
 def declared_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that break the quantity tables' declared grain of one row per customer, month and material."""
-    return union_all(
-        raw_layer.key_violations(read_table(spark, data_dir, table), DECLARED_GRAIN, goods.id_column).select(
-            F.lit(table).alias("table_name"), "*"
-        )
-        for table, goods in views.GOODS.items()
-    )
+    violations = {
+        name: raw_layer.key_violations(read_table(spark, data_dir, name), DECLARED_GRAIN, goods.id_column)
+        for name, goods in views.GOODS.items()
+    }
+    return by_table(violations)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.sql import literal, named, quoted
-from tallylake.functions.text import material_id
+from tallylake.functions.text import MATERIAL_PATTERN, matches
 from tallylake.functions.times import seconds_between
 from tallylake.operators.relational import union_all
 from tallylake.quality.checks import Check, evaluate
 from tallylake.quality.suites import EXPECTED_ROWS, REQUIRED_COLUMNS
 from tallylake.session import in_parallel, local_table
-from tallylake.sources.tables import CUSTOMERS, RAW_TABLES
+from tallylake.sources.tables import CUSTOMERS, DECLARED_GRAIN, RAW_TABLES
 from tallylake.storage import write_document
-from tallylake.warehouse.views import DEFAULT_RULES, MONTH_IS_VALID, BusinessRules, Goods
+from tallylake.warehouse.views import DEFAULT_RULES, GOODS, MONTH_IS_VALID, BusinessRules
 
 logger = logging.getLogger(__name__)
 
@@ -94,26 +94,30 @@ def acceptance(
     )
 
 
-def with_rejection_reasons(deliveries: DataFrame, goods: Goods, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
-    """Raw deliveries under common column names, with all ``reasons`` to reject each; empty for a good row."""
+def split_deliveries(
+    tables: Mapping[str, DataFrame], rules: BusinessRules = DEFAULT_RULES
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted rows of the quantity tables, and the others with all ``reasons`` to reject them."""
+    deliveries = union_all(
+        rows.select(
+            *named(transaction_type=literal(GOODS[table].transaction_type), transaction_id=GOODS[table].id_column),
+            *DECLARED_GRAIN,
+            *named(quantity=GOODS[table].quantity_column),
+            "loaded_at",
+        )
+        for table, rows in tables.items()
+    )
     demands = {
         "missing_customer": "customer_id IS NOT NULL",
         "bad_year": rules.year_is_valid,
         "bad_month": MONTH_IS_VALID,
-        "bad_material": f"{material_id('material_code')} IS NOT NULL",
-        "bad_quantity": f"{goods.quantity_column} > 0",
+        "bad_material": matches("trim(material_code)", MATERIAL_PATTERN),
+        "bad_quantity": "quantity > 0",
     }
+    is_valid = " AND ".join(demands.values())
     reasons = ", ".join(f"if({demand}, NULL, {literal(reason)})" for reason, demand in demands.items())
-    return deliveries.select(
-        *named(transaction_type=literal(goods.transaction_type), transaction_id=goods.id_column),
-        "customer_id",
-        "year",
-        "month",
-        "material_code",
-        *named(quantity=goods.quantity_column),
-        "loaded_at",
-        *named(reasons=f"array_compact(array({reasons}))"),
-    )
+    rejected = deliveries.where(f"({is_valid}) IS NOT TRUE")
+    return deliveries.where(is_valid), rejected.select("*", *named(reasons=f"array_compact(array({reasons}))"))
 
 
 def key_violations(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.sql import literal
+from tallylake.functions.sql import as_rows, literal, record
 from tallylake.storage import materialize
 
 # Keywords with the least length of a quoted value that makes their assignment a secret, and calls that run
@@ -24,13 +24,10 @@ def scan_files(files: DataFrame) -> DataFrame:
         keyword: rf"""(?i){keyword}\s*+=\s*+["'][^"']{{{length},}}+["']"""
         for keyword, length in SECRET_KEYWORDS.items()
     } | {call: rf"\Q{call}\E" for call in RISKY_CALLS}
-    counts = ", ".join(
-        f"struct({literal(finding)} AS finding, BIGINT(regexp_count(content, {literal(pattern)})) AS matches)"
+    counts = as_rows(
+        record(finding=literal(finding), matches=f"BIGINT(regexp_count(content, {literal(pattern)}))")
         for finding, pattern in patterns.items()
     )
-    findings = materialize(
-        files.where(f"NOT contains(content, {literal(EXEMPTION_MARK)})")
-        .selectExpr("path", f"inline(array({counts}))")
-        .where("matches > 0")
-    )
+    scanned = files.where(f"NOT contains(content, {literal(EXEMPTION_MARK)})")
+    findings = materialize(scanned.selectExpr("path", counts).where("matches > 0"))
     return findings.withColumn("scan_status", F.lit("FAILED" if findings.count() > TOLERATED_FINDINGS else "WARNING"))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallylake.functions.numbers import percent, ratio, spread
-from tallylake.functions.sql import literal, named
+from tallylake.functions.sql import as_rows, literal, named, record
 from tallylake.operators.skew import join_small_or_salted
 from tallylake.segmentation.features import BUSINESS_FEATURES, WEIGHTED_FOC_RATIO
 from tallylake.segmentation.model import SEED
@@ -76,13 +76,13 @@ def rank_clusters(members: DataFrame) -> DataFrame:
     """Each cluster's mean, rank, performance label and level on every business feature."""
 
     def entry(name: str) -> str:
-        levels = " ".join(f"WHEN {name} {test} THEN '{level}'" for test, level in zip(BANDS.get(name, ()), ("High", "Medium")))
-        band = f"CASE {levels} ELSE 'Low' END" if levels else "NULL"
-        return f"struct('{name}' AS feature, {name} AS mean_value, {name in LOWER_IS_BETTER} AS low_wins, {band} AS band)"
+        band = "NULL"
+        if name in BANDS:
+            high, medium = BANDS[name]
+            band = f"CASE WHEN {name} {high} THEN 'High' WHEN {name} {medium} THEN 'Medium' ELSE 'Low' END"
+        return record(feature=literal(name), mean_value=name, low_wins=literal(name in LOWER_IS_BETTER), band=band)
 
-    means = centroids(members, RANKED_FEATURES).selectExpr(
-        "cluster_id", f"inline(array({', '.join(map(entry, RANKED_FEATURES))}))"
-    )
+    means = centroids(members, RANKED_FEATURES).selectExpr("cluster_id", as_rows(map(entry, RANKED_FEATURES)))
     ranks = named(
         feature_rank="row_number() OVER (PARTITION BY feature ORDER BY mean_value DESC, cluster_id)",
         performance="""
@@ -160,9 +160,14 @@ def separation_by_period(members: DataFrame) -> DataFrame:
 
     Standardising a feature only divides its sums of squares by its variance, so one pass over the members will do.
     """
-    statistics = {"mean": "avg({0})", "variance": spread("var_pop", "{0}"), "low": "min({0})", "high": "max({0})"}
     entries = ", ".join(
-        f"struct('{name}' AS feature, {', '.join(f'DOUBLE({sql.format(name)}) AS {key}' for key, sql in statistics.items())})"
+        record(
+            feature=literal(name),
+            mean=f"avg({name})",
+            variance=spread("var_pop", name),
+            low=f"DOUBLE(min({name}))",
+            high=f"DOUBLE(max({name}))",
+        )
         for name in BUSINESS_FEATURES
     )
     whole = "OVER (PARTITION BY period_key, feature)"

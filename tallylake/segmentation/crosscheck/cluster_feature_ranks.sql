@@ -8,7 +8,8 @@ WITH ranked AS (
     GROUP BY cluster_id, feature
 )
 SELECT *,
-    ['Excellent', 'Good', 'Needs Improvement'][least(feature_rank, 3) * if(feature = 'foc_ratio', -1, 1)] AS performance,
+    ['Excellent', 'Good', 'Needs Improvement'][least(feature_rank, 3) * if(feature = 'foc_ratio', -1, 1)]
+        AS performance,
     ['Low', 'Medium', 'High'][1 + CASE feature
         WHEN 'avg_transaction_size' THEN (mean_value > 50)::INT + (mean_value > 100)::INT
         WHEN 'active_materials_count' THEN (mean_value > 2)::INT + (mean_value > 5)::INT

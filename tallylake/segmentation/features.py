@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.numbers import ratio, spread
-from tallylake.functions.sql import literal, named
+from tallylake.functions.sql import as_rows, literal, named, record
 from tallylake.operators.quantiles import QUARTILES, exact_quantiles
 from tallylake.profiling.tables import per_column
 from tallylake.session import local_table
@@ -68,8 +68,7 @@ def all_features(metrics: DataFrame, customers: DataFrame) -> DataFrame:
 
 def by_feature(features: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     """Rows of ``feature`` and ``value``."""
-    pairs = ", ".join(f"struct({literal(name)} AS feature, DOUBLE({name}) AS value)" for name in names)
-    return features.selectExpr(f"inline(array({pairs}))")
+    return features.selectExpr(as_rows(record(feature=literal(name), value=f"DOUBLE({name})") for name in names))
 
 
 def describe(features: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from tallylake.session import local_table
 from tallylake.sources.tables import CUSTOMERS, read_table
 from tallylake.storage import materialize, new_folder, write_document, write_table
 from tallylake.warehouse import persona_history, summary
-from tallylake.warehouse.jobs import marts_customer_summary, read_assignments, read_measures
+from tallylake.warehouse.inputs import read_assignments, read_measures
+from tallylake.warehouse.jobs import marts_customer_summary
 from tallylake.warehouse.persona_history import PERSONA_BY_CLUSTER
 from tallylake.warehouse.views import DEFAULT_RULES
 
@@ -122,6 +123,11 @@ def persona_assignment(spark: SparkSession, data_dir: str, output: str | None =
     return named_clusters
 
 
+def persona_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the personas that the current clusters would be named as: description, strategy, clusters and size."""
+    return personas.profile_personas(personas.name_clusters(_current_members(spark, data_dir)))
+
+
 def _current_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = persona_history.current(read_table(spark, data_dir, "cluster_history"), "cluster_id")
     customers = _own_features(spark, data_dir).join(latest, "customer_id", "left")

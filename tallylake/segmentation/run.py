@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.segmentation import personas
-from tallylake.segmentation.features import STRATEGIES, all_features, own_features, select_features
+from tallylake.segmentation.features import BUSINESS_FEATURES, STRATEGIES, all_features, own_features, select_features
 from tallylake.segmentation.kmeans import Points, refine
 from tallylake.segmentation.model import SEED, SegmentationModel
 from tallylake.segmentation.scaling import Scaler
@@ -47,6 +47,13 @@ def snapshot_features(snapshot: SummarySnapshot, with_top_materials: bool = Fals
     return materialize(derive(snapshot.by_material(), snapshot.rows))
 
 
+def score_snapshot(summary: DataFrame, model_folder: str, snapshot: date | None = None) -> DataFrame:
+    """The features, cluster and persona of a snapshot's customers under a saved model, which is not refitted."""
+    model = SegmentationModel.load(summary.sparkSession, model_folder)
+    needs_top_materials = not set(model.scaler.features) <= set(BUSINESS_FEATURES)
+    return model.score(snapshot_features(SummarySnapshot.load(summary, snapshot), needs_top_materials))
+
+
 def segment(summary: DataFrame, folder: str, settings: SegmentationSettings = SegmentationSettings()) -> DataFrame:
     """Cluster with the k of the best silhouette and return every customer's features, cluster and persona.
 
@@ -84,6 +91,6 @@ def segment(summary: DataFrame, folder: str, settings: SegmentationSettings = Se
         "clusters": [cluster.asDict() for cluster in clusters],
     }
     write_document(spark, f"{folder}/results.json", results)
-    findings = personas.executive_summary(personas.kpis(segments))
-    write_document(spark, f"{folder}/executive_summary.json", {"data": overview, "model": quality, "personas": findings})
+    findings = {"data": overview, "model": quality, "personas": personas.executive_summary(personas.kpis(segments))}
+    write_document(spark, f"{folder}/executive_summary.json", findings)
     return segments

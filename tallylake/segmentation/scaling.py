@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallylake.functions.numbers import spread
-from tallylake.functions.sql import literal, named
+from tallylake.functions.sql import as_rows, literal, named, record
 from tallylake.operators.quantiles import QUARTILES, exact_quantiles
 from tallylake.segmentation.features import by_feature
 
@@ -59,9 +59,8 @@ class Scaler:
 
 def scaled_values(features: DataFrame, standard: Scaler, robust: Scaler) -> DataFrame:
     """A row per customer and feature with its raw value and its value under both scalers."""
-    entries = ", ".join(
-        f"""struct({literal(name)} AS feature, DOUBLE(coalesce({name}, 0)) AS raw_value,
-            {by_deviation} AS standard_value, {by_quartiles} AS robust_value)"""
-        for name, by_deviation, by_quartiles in zip(standard.features, standard.scaled(), robust.scaled(), strict=True)
+    entries = (
+        record(feature=literal(name), raw_value=f"nvl(DOUBLE({name}), 0)", standard_value=first, robust_value=second)
+        for name, first, second in zip(standard.features, standard.scaled(), robust.scaled(), strict=True)
     )
-    return features.selectExpr("customer_id", f"inline(array({entries}))")
+    return features.selectExpr("customer_id", as_rows(entries))

@@ -94,7 +94,8 @@ def mean_silhouettes(points: Points, fits: Sequence[Fit]) -> list[float]:
     models = [fit.centres for fit in fits]
 
     def nearest(rows: pa.RecordBatch) -> np.ndarray:
-        return np.stack([squared_distances(matrix(rows["point"]), centres).argmin(axis=1) for centres in models], axis=1)
+        block = matrix(rows["point"])
+        return np.stack([squared_distances(block, centres).argmin(axis=1) for centres in models], axis=1)
 
     scores = probe_silhouettes(points.rows, points.sample(f"{PROBES} * weight / {points.customers}"), nearest)
     means = dict(scores.groupBy("clustering").agg(*named(mean="sum(weight * silhouette) / sum(weight)")).collect())

@@ -13,7 +13,8 @@ SELECT message_id, queue_name, priority, created_at,
     CASE WHEN completed_at IS NOT NULL THEN 'completed' WHEN retry_count > 3 THEN 'dead_letter'
         WHEN last_type = 'received' THEN 'processing' WHEN epoch(now - created_at) > 3600 THEN 'expired' ELSE 'pending'
     END AS status,
-    retry_count, coalesce(completed_at, dead_at) AS finished_at, epoch(completed_at - received_at) AS processing_seconds,
+    retry_count, coalesce(completed_at, dead_at) AS finished_at,
+    epoch(completed_at - received_at) AS processing_seconds,
     status = 'processing' AND epoch(now - last_at) > 30 AS overdue
 FROM messages
 WHERE created_at IS NOT NULL

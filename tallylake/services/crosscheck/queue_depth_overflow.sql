@@ -1,6 +1,7 @@
 -- uses: ordered_queue_events
 WITH depths AS (
-    SELECT *, sum((event_type = 'sent' OR event_type = 'failed' AND failures <= 3)::INT - (event_type = 'received')::INT)
+    SELECT *,
+        sum((event_type = 'sent' OR event_type = 'failed' AND failures <= 3)::INT - (event_type = 'received')::INT)
         OVER (PARTITION BY queue_name ORDER BY place)::BIGINT AS depth
     FROM ordered_queue_events
 )

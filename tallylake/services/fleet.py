@@ -63,11 +63,13 @@ def assign_requests(requests: DataFrame, checks: DataFrame) -> DataFrame:
 
     # Slots past the last request are never taken, so the slot table is no larger than the requests whatever the
     # weights are. It is spelled out in two steps to keep a huge weight from becoming a huge array.
+    last_slot = f"least(slots_through, {requests.count()}) - 1"
+    slots_of_part = f"sequence(part, least(part + {_SLOTS_PER_ROW - 1}, last))"
     slots = (
-        targets.select("worker_id", *named(first="slots_through - weight", last=f"least(slots_through, {requests.count()}) - 1"))
+        targets.select("worker_id", *named(first="slots_through - weight", last=last_slot))
         .where("first <= last")
         .select("worker_id", "last", *named(part=f"explode(sequence(first, last, {_SLOTS_PER_ROW}))"))
-        .select(*named(weighted_worker="worker_id", slot=f"explode(sequence(part, least(part + {_SLOTS_PER_ROW - 1}, last)))"))
+        .select(*named(weighted_worker="worker_id", slot=f"explode({slots_of_part})"))
     )
     numbered = OrderedGroups.of(requests.select("request_id", "client_id", "ts"), [], ["ts", "request_id"])
     placed = numbered.scan(number=ROW_NUMBER).rows.select(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,37 +29,33 @@ def _fold(checks: DataFrame, group: Sequence[str], threshold: int) -> DataFrame:
     """Add the count ``before`` and ``after`` each check; a group starts from its ``start`` column."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        failures = 0
+        current, failures = None, 0
         for batch in batches:
+            passes, starts, *keys = (batch[name].to_numpy(False).tolist() for name in ("passed", "start", *group))
             before, after = [], []
-            for opening, passed in zip(batch["opening"].to_pylist(), batch["passed"].to_pylist()):
-                failures = failures if opening is None else opening
+            for key, start, passed in zip(zip(*keys), starts, passes):
+                if key != current:
+                    current, failures = key, start
                 before.append(failures)
                 if not passed:
                     failures += 1
                 elif failures >= threshold:
                     failures = 0
                 after.append(failures)
-            yield batch.append_column("before", pa.array(before, "int64")).append_column("after", pa.array(after, "int64"))
+            yield batch.append_column("before", np.int64(before)).append_column("after", np.int64(after))
 
-    position = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(CHECK_ORDER)})"
-    ordered = checks.select("*", *named(opening=f"if({position} = 1, start, NULL)"))
-    schema = f"{ordered.schema.toNullable().toDDL()}, before bigint, after bigint"
-    return ordered.sortWithinPartitions(*group, *CHECK_ORDER).mapInArrow(count, schema).drop("opening")
+    ordered = checks.repartition(*group).sortWithinPartitions(*group, *CHECK_ORDER)
+    return ordered.mapInArrow(count, f"{checks.schema.toNullable().toDDL()}, before bigint, after bigint")
 
 
 def _block_starts(split: DataFrame, threshold: int) -> DataFrame:
     """The count at the start of each block of the split workers. Only one row per block is collected."""
-    trials = split.withColumnRenamed("start", "initial").select("*", *named(start=f"explode(sequence(0L, {threshold}))"))
+    trials = split.withColumnRenamed("start", "initial").selectExpr("*", f"explode(sequence(0L, {threshold})) start")
+    ends = (f"max_by(after, if(start = {start}, struct(ts, check_id), NULL))" for start in range(threshold + 1))
     blocks = (
         _fold(trials, ["worker_id", BLOCK, "start"], threshold)
         .groupBy("worker_id", BLOCK, "initial")
-        .agg(
-            F.array(
-                *(F.expr(f"max_by(after, if(start = {start}, struct(ts, check_id), NULL))") for start in range(threshold + 1))
-            ).alias("ends"),
-            *named(any_passed="bool_or(passed)"),
-        )
+        .agg(*named(ends=f"array({', '.join(ends)})", any_passed="bool_or(passed)"))
     )
     starts = []
     for worker_id, rows in groupby(sorted(blocks.collect()), key=lambda row: row.worker_id):
@@ -72,18 +69,18 @@ def _block_starts(split: DataFrame, threshold: int) -> DataFrame:
     return local_table(split.sparkSession, starts, f"worker_id bigint, {BLOCK} int, block_start bigint")
 
 
-def count_failures(checks: DataFrame, threshold: int = FAILURE_THRESHOLD, start: str = "0") -> DataFrame:
+def count_failures(checks: DataFrame, threshold: int = FAILURE_THRESHOLD, start: str = "0L") -> DataFrame:
     """The checks that have a result, with the worker's failure count ``before`` and ``after`` each.
 
     ``start`` is an expression for the count before the worker's first check.
     """
-    counted = checks.where("passed IS NOT NULL").select("worker_id", *CHECK_ORDER, "passed", *named(start=f"BIGINT({start})"))
+    counted = checks.where("passed IS NOT NULL").select("worker_id", *CHECK_ORDER, "passed", *named(start=start))
     workers = OrderedGroups.of(counted, ["worker_id"], CHECK_ORDER)
-    rows = workers.labelled
+    rows, block = workers.labelled, ["worker_id", BLOCK]
     if workers.has_split_groups:
         starts = F.broadcast(_block_starts(workers.split_groups().labelled, threshold))
-        rows = rows.join(starts, ["worker_id", BLOCK], "left").withColumn("start", F.coalesce("block_start", "start"))
-    return _fold(rows, ["worker_id", BLOCK], threshold).select("check_id", "worker_id", "ts", "before", "after")
+        rows = rows.join(starts, block, "left").withColumn("start", F.coalesce("block_start", "start"))
+    return _fold(rows, block, threshold).select("check_id", "worker_id", "ts", "before", "after")
 
 
 def transitions(checks: DataFrame, threshold: int = FAILURE_THRESHOLD) -> DataFrame:

@@ -20,12 +20,20 @@ def fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_request_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests spread over the available workers, in turn by weight and stickily by client."""
-    return fleet.assign_requests(read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "worker_checks"))
+    checks = read_table(spark, data_dir, "worker_checks")
+    return fleet.assign_requests(read_table(spark, data_dir, "request_log"), checks)
 
 
 def target_request_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and response times per worker, with the healthy workers ranked as targets."""
-    return requests.rank_targets(read_table(spark, data_dir, "request_log"), read_table(spark, data_dir, "worker_checks"))
+    checks = read_table(spark, data_dir, "worker_checks")
+    return requests.rank_targets(read_table(spark, data_dir, "request_log"), checks)
+
+
+def service_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole service at a glance: requests, failures, response time, current rate and worker health."""
+    checks = read_table(spark, data_dir, "worker_checks")
+    return requests.overview(read_table(spark, data_dir, "request_log"), checks)
 
 
 def request_running_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +57,11 @@ def queue_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return queues.statistics(message_states(spark, data_dir))
 
 
+def queue_processing_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each queue's mean processing time as it stood after every completed message."""
+    return queues.processing_trend(message_states(spark, data_dir))
+
+
 def queue_work_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per queue: the next batch by priority, the retained dead letters and the recent history."""
     return queues.work_lists(message_states(spark, data_dir))

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.sql import literal, named
 from tallylake.functions.times import hour_start, seconds, seconds_between
-from tallylake.operators.ordered import OrderedGroups, running_sum
+from tallylake.operators.ordered import ROW_NUMBER, OrderedGroups, running_sum
 from tallylake.operators.relational import latest, union_all
 from tallylake.operators.skew import first_per_group, salted_join
 from tallylake.storage import materialize
 
-EVENT_COLUMNS = "event_id bigint, message_id bigint, queue_name string, event_type string, ts timestamp_ntz, priority int"
+EVENT_COLUMNS = """
+    event_id bigint, message_id bigint, queue_name string, event_type string, ts timestamp_ntz, priority int"""
 EVENT_ORDER = ("ts", "event_id")
 STATUSES = ("pending", "processing", "completed", "expired", "dead_letter")
 
@@ -112,6 +113,23 @@ def statistics(messages: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> Dat
     )
 
 
+def processing_trend(messages: DataFrame) -> DataFrame:
+    """After each timed completion, the queue's count of them and its mean processing time so far."""
+    timed = messages.where("processing_seconds IS NOT NULL").select(
+        "message_id", "queue_name", "finished_at", "processing_seconds"
+    )
+    running = OrderedGroups.of(materialize(timed), ["queue_name"], ["finished_at", "message_id"]).scan(
+        processed=ROW_NUMBER, total=running_sum("processing_seconds")
+    )
+    return running.rows.select(*timed.columns, "processed", *named(running_avg_seconds="total / processed"))
+
+
+def completion_status(awaited: DataFrame, messages: DataFrame) -> DataFrame:
+    """For each awaited ``message_id`` its status, ``unknown`` if it was never sent, and whether to go on waiting."""
+    found = awaited.select("message_id").distinct().join(messages, "message_id", "left").fillna("unknown", ["status"])
+    return found.select("message_id", "status", *named(is_done="status NOT IN ('pending', 'processing')"))
+
+
 def work_lists(messages: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> DataFrame:
     """Per queue: the next batch by priority, the newest dead letters and the newest finished messages."""
     lists = {
@@ -141,7 +159,9 @@ def depth_by_hour(events: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> Da
     others = distinct.where("event_type != 'failed'").select(
         "*", *named(change="CASE event_type WHEN 'sent' THEN 1 WHEN 'received' THEN -1 ELSE 0 END")
     )
-    changes = others.unionByName(failures).select("queue_name", *EVENT_ORDER, "change", *named(is_sent="event_type = 'sent'"))
+    changes = others.unionByName(failures).selectExpr(
+        "queue_name", *EVENT_ORDER, "change", "event_type = 'sent' AS is_sent"
+    )
     return (
         OrderedGroups.of(changes, ["queue_name"], EVENT_ORDER, measured_on=distinct)
         .scan(depth=running_sum("change"))

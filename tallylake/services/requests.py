@@ -8,6 +8,7 @@ from tallylake.functions.numbers import ratio
 from tallylake.functions.sql import named
 from tallylake.functions.times import MICROSECOND, seconds
 from tallylake.operators.ordered import OrderedGroups, running_max, running_sum
+from tallylake.operators.relational import latest
 from tallylake.services.health import current_health
 from tallylake.storage import materialize
 
@@ -33,6 +34,17 @@ def rank_targets(requests: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
+def overview(requests: DataFrame, checks: DataFrame) -> DataFrame:
+    """One row for the whole service: all requests, those of the last minute, and healthy and unhealthy workers."""
+    recent = f"count_if(ts >= now - {seconds(RATE_SECONDS)})"
+    totals = requests.withColumn("now", latest(requests, "ts")).agg(
+        *named(**REQUEST_TOTALS, unrouted="count_if(worker_id IS NULL)", requests_last_minute=recent)
+    )
+    states = "struct(count_if(is_healthy) AS healthy_workers, count_if(NOT is_healthy) AS unhealthy_workers)"
+    workers = current_health(checks).agg(*named(workers=states)).scalar()
+    return totals.withColumn("workers", workers).select(*totals.columns, "workers.*")
+
+
 def running_load(requests: DataFrame) -> DataFrame:
     """At each request: its worker's requests in flight, their peak, the last minute's rate and the mean response.
 

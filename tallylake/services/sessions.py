@@ -14,7 +14,6 @@ from tallylake.functions.times import EPOCH, seconds
 from tallylake.operators.chains import reachable
 from tallylake.operators.ordered import ROW_NUMBER, OrderedGroups, previous, running_max, running_sum
 from tallylake.services.requests import SUCCEEDED
-from tallylake.storage import materialize
 
 SESSION_SECONDS = 3600
 IS_ROUTED = "client_id IS NOT NULL AND worker_id IS NOT NULL"
@@ -61,11 +60,8 @@ def label_sessions(requests: DataFrame, session_seconds: int = SESSION_SECONDS)
 
 def _walk(overrun: DataFrame, length: str) -> DataFrame:
     """The requests that open a session, among those past the first session of stays measured to fit a task."""
-    openers = f"""
-        aggregate(
-            requests,
-            slice(requests, 1, 1),
-            (opened, request) -> if(request.ts > element_at(opened, -1).ts + {length}, opened || array(request), opened))"""
+    step = f"if(request.ts > element_at(opened, -1).ts + {length}, opened || array(request), opened)"
+    openers = f"aggregate(requests, slice(requests, 1, 1), (opened, request) -> {step})"
     return (
         overrun.groupBy("stay_id")
         .agg(*named(requests="sort_array(collect_list(struct(ts, request_id)))"))
@@ -94,7 +90,7 @@ def _follow_links(overrun: DataFrame, length: str) -> DataFrame:
 
 def summarize_sessions(requests: DataFrame, session_seconds: int = SESSION_SECONDS) -> DataFrame:
     """One row per session with its requests and failures."""
-    labelled = label_sessions(requests.select("request_id", "client_id", "worker_id", "ts", "status_code"), session_seconds)
+    labelled = label_sessions(requests.select("client_id", "worker_id", *_ORDER, "status_code"), session_seconds)
     return labelled.groupBy("session_id", "client_id", "worker_id", "session_start").agg(
         *named(last_request_at="max(ts)", requests="count(*)", failures=f"count_if(NOT {SUCCEEDED})")
     )

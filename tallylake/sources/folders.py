@@ -42,7 +42,7 @@ def read_folder(spark: SparkSession, folder: str, options: FormatOptions = Forma
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     files = scan.selectExpr("path", "unix_millis(modificationTime) AS millis", "content")
     # The scan lists empty files but returns no row for them.
-    listed = local_table(spark, [(unquote(path),) for path in scan.inputFiles()], "path string")
+    listed = local_table(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in scan.inputFiles()], "path string")
     skipped = (row.path for row in listed.join(files, "path", "anti").toLocalIterator())
     empty = local_table(spark, [(path, modified_millis(spark, path), b"") for path in skipped], files.schema)
     return files.unionByName(empty).select(

@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.session import in_parallel
-
 CUSTOMERS = "raw_customer"
 SALES = "raw_sales_quantity"
 FOC = "raw_free_of_charge_quantity"
@@ -59,9 +55,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
-    """Tables with the columns and types found in their files, for jobs that examine those."""
-    return dict(in_parallel(spark, lambda name: (name, spark.read.parquet(table_path(data_dir, name))), names))
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns and types found in its files, for jobs that examine those."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:

@@ -48,7 +48,8 @@ class MetricWindows(_TimeWindows):
         metric_name string, window_start timestamp_ntz, point_count bigint, min_value double, max_value double,
         sum_value double, avg_value double, std_value double, median_value double"""
     keys = ("metric_name", "window_start")
-    window_starts = f"explode(transform(sequence(0, {WINDOW_MINUTES - 1}), age -> {minute_start('ts')} - {seconds('60 * age')}))"
+    window_starts = f"""
+        explode(array({", ".join(f"{minute_start('ts')} - {seconds(60 * age)}" for age in range(WINDOW_MINUTES))}))"""
     aggregates = {
         "point_count": "count(*)",
         "min_value": "min(value)",

@@ -73,8 +73,7 @@ def run_model_tests(warehouse: Warehouse, selection: Iterable[str] = (), log: Ru
     suite = MODEL_TESTS | DIMENSION_TESTS
 
     def run(model: str) -> None:
-        needed = {model, *(check.parent for check in suite[model] if check.parent)}
-        results = model_test_results({name: warehouse.table(name) for name in needed}, {model: suite[model]})
+        results = model_test_results(warehouse.table, {model: suite[model]})
         outcomes = [result.asDict() for result in results.collect()]
         write_document(warehouse.spark, f"{warehouse.reports}/model_tests/{model}.json", outcomes)
         for outcome in outcomes if log else ():

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.session import local_table
 from tallylake.sources.tables import CUSTOMERS, FOC, SALES
 
-RAW, STAGING, INTERMEDIATE, MARTS = LAYERS = ("Raw", "Staging", "Intermediate", "Marts")
+RAW, STAGING, INTERMEDIATE, MARTS = "Raw", "Staging", "Intermediate", "Marts"
 
 
 @dataclass(frozen=True)

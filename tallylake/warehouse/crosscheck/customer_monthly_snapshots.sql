@@ -1,5 +1,7 @@
 -- uses: monthly_totals
-WITH months AS (SELECT month::DATE AS snapshot_date FROM range(DATE '2020-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) m(month))
+WITH months AS (
+    SELECT month::DATE AS snapshot_date FROM range(DATE '2020-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) m(month)
+)
 SELECT customer_id, snapshot_date,
     sum(sold_quantity)::BIGINT AS total_sold_quantity,
     sum(foc_quantity)::BIGINT AS total_foc_quantity,

@@ -12,8 +12,8 @@ from tallylake.observability.run_log import RunLog
 from tallylake.quality.checks import Check, evaluate
 from tallylake.session import in_parallel, local_table
 from tallylake.sources.tables import CUSTOMERS, FOC, SALES, SCHEMAS, table_path
-from tallylake.sources.urls import open_source
-from tallylake.storage import read_document
+from tallylake.sources.urls import is_database, open_source
+from tallylake.storage import materialize, read_document
 from tallylake.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -21,16 +21,20 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Source:
-    """A named source and its raw table. It passes the gate if it has rows, as many as expected, and no null keys."""
+    """A named source and its raw table.
+
+    It passes the gate if it has at least ``min_rows``, as many as expected, and no nulls in the columns ``not_null``.
+    """
 
     name: str
     url: str
     target: str
     expected_rows: int | None = None
     not_null: Sequence[str] = ()
+    min_rows: int = 1
 
     def gate(self) -> list[Check]:
-        size = Check("row_count", minimum=self.expected_rows or 1, maximum=self.expected_rows)
+        size = Check("row_count", minimum=max(self.expected_rows or 0, self.min_rows), maximum=self.expected_rows)
         return [size, *(Check("not_null", column) for column in self.not_null)]
 
 
@@ -81,7 +85,8 @@ def ingest(warehouse: Warehouse, sources: Sequence[Source], log: RunLog) -> list
         except Exception as error:
             logger.warning("Source %s was not loaded: %s", source.name, error)
             log.error(f"ingest_{source.name}", error)
-            return LoadResult(source.name, source.target, "missing" if isinstance(error, FileNotFoundError) else "failed")
+            status = "missing" if isinstance(error, FileNotFoundError) else "failed"
+            return LoadResult(source.name, source.target, status)
 
     return in_parallel(warehouse.spark, attempt, sources)
 
@@ -89,6 +94,9 @@ def ingest(warehouse: Warehouse, sources: Sequence[Source], log: RunLog) -> list
 def _load(warehouse: Warehouse, source: Source, log: RunLog) -> LoadResult:
     with log.data_operation("extract", source.name) as extract:
         rows = open_source(warehouse.spark, source.url, SCHEMAS.get(source.target))
+        if is_database(source.url):
+            # A database may change at any time, and the rows that are loaded must be those that were checked.
+            rows = materialize(rows)
         verdicts = evaluate(rows, source.gate()).collect()
         extract["record_count"] = source_rows = verdicts[0].row_count
     failed = [f"{verdict.kind}({verdict.column_name})" for verdict in verdicts if not verdict.success]

@@ -22,27 +22,13 @@ from tallylake.warehouse.build import (
 from tallylake.warehouse.export import SAMPLE_ROWS, export_facts
 from tallylake.warehouse.incremental import IncrementalFacts
 from tallylake.warehouse.ingest import Source, folder_sources, ingestion_report, run_ingestion
+from tallylake.warehouse.inputs import open_warehouse, read_assignments, read_measures, read_transactions
 from tallylake.warehouse.store import Warehouse
 
 # The loads before the last booking month, those of that month, and everything that came later.
 CLOSING_CUTOFFS = (datetime(2024, 12, 1), datetime(2025, 1, 1), None)
 
 
-def read_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.as_measures(views.read_transactions(spark, data_dir))
-
-
-def read_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return persona_history.assignments(read_table(spark, data_dir, "cluster_history"))
-
-
-def open_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
-    """A warehouse whose raw layer is the data folder."""
-    warehouse = Warehouse(spark, root)
-    warehouse.link_raw_tables(data_dir)
-    return warehouse
-
-
 def ingest_raw_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land customers, sales, free goods and returns in the raw layer, and report what became of each source."""
     returns = Source("returns_qty", table_path(data_dir, "raw_returns_quantity"), "raw_returns_quantity")
@@ -62,12 +48,12 @@ def stg_transactions(spark: SparkSession, data_dir: str, output: str | None = No
 
 def int_transactions_unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current, valid version of every sold and free-of-charge transaction."""
-    return views.read_transactions(spark, data_dir)
+    return read_transactions(spark, data_dir)
 
 
 def int_customer_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's volume, frequency, median order sizes and dependence on free goods."""
-    return views.customer_analytics(read_table(spark, data_dir, CUSTOMERS), views.read_transactions(spark, data_dir))
+    return views.customer_analytics(read_table(spark, data_dir, CUSTOMERS), read_transactions(spark, data_dir))
 
 
 def dim_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

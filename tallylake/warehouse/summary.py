@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallylake.functions.sql import literal, named
+from tallylake.functions.sql import as_rows, literal, named, record
 from tallylake.functions.text import surrogate_key
 from tallylake.session import collect_at_most
 from tallylake.storage import materialize
@@ -98,11 +98,9 @@ class SummarySnapshot:
         present = set(self.rows.columns)
 
         def entry(material: int) -> str:
-            values = (
-                f"{column if (column := f'mat_{material}_{metric}') in present else absent} AS {metric}"
-                for metric, absent in METRICS.items()
-            )
-            return f"struct({material} AS material_id, {', '.join(values)})"
+            columns = {metric: f"mat_{material}_{metric}" for metric in METRICS}
+            found = {metric: column for metric, column in columns.items() if column in present}
+            return record(material_id=material, **(METRICS | found))
 
-        rows = self.rows.selectExpr("customer_id", f"inline(array({', '.join(map(entry, self.materials or [0]))}))")
+        rows = self.rows.selectExpr("customer_id", as_rows(map(entry, self.materials or [0])))
         return rows if self.materials else rows.where("false")

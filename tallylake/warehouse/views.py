@@ -12,12 +12,12 @@ from functools import cache
 from importlib.resources import files
 from string import Template
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallylake.functions.sql import literal
 from tallylake.functions.text import EMAIL_PATTERN, matches, material_id
 from tallylake.functions.times import period_date
-from tallylake.sources.tables import FOC, SALES, read_table
+from tallylake.sources.tables import FOC, SALES
 
 MONTH_IS_VALID = "month BETWEEN 1 AND 12"
 
@@ -108,8 +108,3 @@ def customer_analytics(
 ) -> DataFrame:
     """Each customer's volume, frequency, median order sizes and dependence on free goods."""
     return _apply("int_customer_analytics", rules, stg_customers=customers, int_transactions_unified=transactions)
-
-
-def read_transactions(spark: SparkSession, data_dir: str, rules: BusinessRules = DEFAULT_RULES) -> DataFrame:
-    """The current transactions of a data folder."""
-    return current_transactions(read_table(spark, data_dir, SALES), read_table(spark, data_dir, FOC), rules)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import zip_longest
 from pathlib import Path
 
 import duckdb
@@ -16,10 +18,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallylake.crosscheck import crosscheck_sql
+from tallylake.operators.skew import BLOCK_ROWS_SETTING, BROADCAST_ROWS_SETTING
 from tallylake.sources.tables import SCHEMAS
 
 START = datetime(2025, 3, 1)
 
+# Under these settings small groups count as too large for a task, and small tables as too large to broadcast.
+TINY_BLOCKS = {BLOCK_ROWS_SETTING: "12", BROADCAST_ROWS_SETTING: "1"}
+
 
 def at(seconds: float) -> datetime:
     return START + timedelta(seconds=seconds)
@@ -29,6 +35,21 @@ def given_data(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_duckdb(sql: str, data_dir: str | Path) -> list[dict]:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
@@ -64,10 +85,12 @@ def _equal(found: object, wanted: object) -> bool:
 def assert_same_rows(found: DataFrame | Iterable[Mapping], wanted: DataFrame | Iterable[Mapping]) -> None:
     """Equal as multisets of rows, with equal column names and doubles equal to nine digits."""
     found, wanted = sorted(as_dicts(found), key=_sort_key), sorted(as_dicts(wanted), key=_sort_key)
-    for ours, theirs in zip(found, wanted):
-        assert ours.keys() == theirs.keys(), f"columns {list(ours)} instead of {list(theirs)}"
-        assert all(_equal(ours[name], theirs[name]) for name in ours), f"{ours} instead of {theirs}"
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+    differences = [
+        (ours, theirs)
+        for ours, theirs in zip_longest(found, wanted, fillvalue={})
+        if ours.keys() != theirs.keys() or not all(_equal(ours[name], theirs[name]) for name in ours)
+    ]
+    assert not differences, f"{len(found)} rows found, {len(wanted)} wanted; first difference: {differences[0]}"
 
 
 def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
