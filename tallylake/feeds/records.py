@@ -9,15 +9,18 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.functions.json_values import array_at, json_type, object_at, parse_numbers_as_text, parse_strictly
-from tallylake.functions.sql import literal, lookup, named, once, record
+from tallylake.functions.sql import as_rows, literal, lookup, named, once, record
 from tallylake.functions.text import file_suffix
 from tallylake.sources.folders import IS_VISIBLE, read_folder
 from tallylake.sources.formats import DEFAULT_FORMAT, FORMATS, FormatOptions
 
 IS_DELIMITED = "file_format IN ('csv', 'tsv')"
+RECORDS_KEPT_TOGETHER = 1000
 
+_LINE_END = r"\r?\n"
 _TEXT_FORMATS = {suffix: name for suffix, name in FORMATS.items() if name != "parquet"}
 _COMPRESSION_SUFFIX = r"(?i)\.(gz|bz2|zst|lz4)\z"
 
@@ -66,63 +69,73 @@ def read_records(feeds: DataFrame, options: FormatOptions = FormatOptions()) ->
     whose fields are its header names. A field is ``name``, ``json_type`` and ``text``; a null value has null text.
     Only bad records keep their raw text, and they have no fields.
     """
+    # Parsing costs far more than moving the text, so the records of a large file are shared among tasks first.
+    pieces = _split_files(feeds, options).repartition("path", F.expr(f"position DIV {RECORDS_KEPT_TOGETHER}"))
+    parsed = record(
+        values=_by_dialect(options, lambda dialect: dialect.values("piece.text")),
+        typed=f"if(file_format = 'jsonl', {parse_strictly('piece.text')}, piece.typed)",
+        spelled=f"if(file_format = 'jsonl', {parse_numbers_as_text('piece.text')}, piece.spelled)",
+    )
+    header = f"transform(array_compact(names), name -> {_field('name', 'STRING(NULL)')})"
+    cells = f"zip_with(names, values, (name, value) -> {_field('name', 'value')})"
+    as_written = f"if({json_type('member.value')} IN ('INTEGER', 'FLOAT'), spelling, member.value)"
+    member = _field("member.key", f"try_cast({as_written} AS STRING)", json_type("member.value"))
+    fields = f"""
+        CASE
+            WHEN position = 0 THEN {header}
+            WHEN NOT {IS_DELIMITED} THEN zip_with(
+                map_entries({object_at("typed")}), map_values({object_at("spelled")}), (member, spelling) -> {member})
+            WHEN size(values) = size(names) THEN filter({cells}, cell -> cell.name IS NOT NULL)
+        END"""
+    return (
+        pieces.selectExpr("*", as_rows([parsed]))
+        .select("path", "file_format", "position", "piece", *named(fields=once(fields)))
+        .selectExpr(
+            "path",
+            "file_format",
+            "CASE WHEN position = 0 THEN 'header' WHEN fields IS NULL THEN 'bad' ELSE 'good' END AS status",
+            "if(fields IS NULL, coalesce(piece.text, to_json(piece.typed)), NULL) AS raw_record",
+            "coalesce(fields, array()) AS fields",
+        )
+    )
 
-    def delimited(expression: Callable[[_Dialect], str]) -> str:
-        csv, tsv = (expression(_Dialect(options.separator_for(name), options.quote)) for name in ("csv", "tsv"))
-        return f"CASE file_format WHEN 'csv' THEN {csv} WHEN 'tsv' THEN {tsv} END"
 
-    pieces = f"""
-        CASE file_format
-            WHEN 'json' THEN array_remove(array(content), '')
-            WHEN 'jsonl' THEN array_remove(split(content, '\\r?\\n'), '')
-            ELSE {delimited(lambda dialect: dialect.records("content"))}
-        END"""
-    first = delimited(lambda dialect: dialect.values("get(pieces, 0)"))
+def _field(name: str, text: str, kind: str = "STRING(NULL)") -> str:
+    return record(name=name, json_type=kind, text=text)
+
+
+def _by_dialect(options: FormatOptions, expression: Callable[[_Dialect], str]) -> str:
+    csv, tsv = (expression(_Dialect(options.separator_for(name), options.quote)) for name in ("csv", "tsv"))
+    return f"CASE file_format WHEN 'csv' THEN {csv} WHEN 'tsv' THEN {tsv} END"
+
+
+def _split_files(feeds: DataFrame, options: FormatOptions) -> DataFrame:
+    """Each file's header ``names`` with every ``piece`` of it, from ``position`` 1; position 0 stands for the file.
+
+    A piece is the text of a record or, for a valid JSON array, one parsed element.
+    """
+    parts = record(
+        texts=f"""
+            CASE file_format
+                WHEN 'json' THEN array_remove(array(content), '')
+                WHEN 'jsonl' THEN array_remove(split(content, {literal(_LINE_END)}), '')
+                ELSE {_by_dialect(options, lambda dialect: dialect.records("content"))}
+            END""",
+        typed=f"if(file_format = 'json', {array_at(parse_strictly('content'))}, NULL)",
+        spelled=f"if(file_format = 'json', {array_at(parse_numbers_as_text('content'))}, NULL)",
+    )
+    first = _by_dialect(options, lambda dialect: dialect.values("get(texts, 0)"))
     names = first if options.header else f"transform({first}, (value, position) -> '_c' || position)"
-    body = f"if({IS_DELIMITED} AND {options.header}, slice(pieces, 2, size(pieces)), pieces)"
-    split = (
-        feeds.select("path", "file_format", *named(pieces=once(pieces)))
+    body = f"if({IS_DELIMITED} AND {options.header}, slice(texts, 2, size(texts)), texts)"
+    pieces = f"""
+        coalesce(
+            zip_with(typed, spelled, (value, spelling) -> {record(text="NULL", typed="value", spelled="spelling")}),
+            transform({body}, text -> {record(text="text", typed="NULL", spelled="NULL")}))"""
+    return (
+        feeds.selectExpr("path", "file_format", as_rows([parts]))
         .select("*", *named(names=f"coalesce({names}, array())"))
-        .select("path", "file_format", "names", *named(piece=f"explode(array_prepend({body}, STRING(NULL)))"))
-    )
-    parsed = record(
-        values=delimited(lambda dialect: dialect.values("piece")),
-        typed=f"if({IS_DELIMITED}, NULL, {parse_strictly('piece')})",
-        spelled=f"if({IS_DELIMITED}, NULL, {parse_numbers_as_text('piece')})",
+        .selectExpr("path", "file_format", "names", f"posexplode(array(NULL) || {pieces}) AS (position, piece)")
     )
-    return split.select("*", *named(parsed=once(parsed))).selectExpr("path", "file_format", f"inline({_records()})")
-
-
-def _records() -> str:
-    """The records in one piece of a file. Only a JSON array holds more than one."""
-
-    def row(status: str, raw_record: str = "STRING(NULL)", fields: str = "array()") -> str:
-        return record(status=literal(status), raw_record=raw_record, fields=fields)
-
-    def field(name: str, text: str, kind: str = "STRING(NULL)") -> str:
-        return record(name=name, json_type=kind, text=text)
-
-    header = row("header", fields=f"transform(array_compact(names), name -> {field('name', 'STRING(NULL)')})")
-    cells = f"zip_with(names, parsed.values, (name, value) -> {field('name', 'value')})"
-    member = field("member.key", "try_cast(spelling AS STRING)", json_type("member.value"))
-    members = f"""
-        zip_with(
-            map_entries({object_at("typed")}), map_values({object_at("spelled")}), (member, spelling) -> {member})"""
-    objects = f"""
-        zip_with(
-            if(file_format = 'json', {array_at("parsed.typed")}, array(parsed.typed)),
-            if(file_format = 'json', {array_at("parsed.spelled")}, array(parsed.spelled)),
-            (typed, spelled) -> if(
-                {object_at("typed")} IS NULL,
-                {row("bad", "if(file_format = 'json', to_json(typed), piece)")},
-                {row("good", fields=members)}))"""
-    return f"""
-        CASE
-            WHEN piece IS NULL THEN array({header})
-            WHEN NOT {IS_DELIMITED} THEN coalesce({objects}, array({row("bad", "piece")}))
-            WHEN size(parsed.values) != size(names) THEN array({row("bad", "piece")})
-            ELSE array({row("good", fields=f"filter({cells}, cell -> cell.name IS NOT NULL)")})
-        END"""
 
 
 def account_for_records(records: DataFrame) -> DataFrame:

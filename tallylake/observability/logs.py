@@ -73,13 +73,13 @@ def events(lines: DataFrame, fields: Sequence[str], types: Sequence[str] = ()) -
 
 
 def publish_events(lines: DataFrame, folder: str) -> DataFrame:
-    """Parse every line once and write ``events``, ``error_log`` and ``quarantined_lines``; return the events."""
+    """Parse every line once and write ``log_events``, ``error_log`` and ``quarantined_lines``; return the events."""
     typed = _typed_lines(lines, (*EVENT_FIELDS, *ERROR_FIELDS))
     parsed = materialize(typed.select(*typed.columns[:-1], *named(line=f"if({_IS_EVENT}, NULL, line)")).distinct())
     found = parsed.where("line IS NULL").drop("line").select("*", *named(performance_tier=PERFORMANCE_TIER))
     write_table(parsed.where("line IS NOT NULL").select("line_id", "line"), folder, "quarantined_lines")
     write_table(found.where(matches("level", "(?i)error|critical")), folder, "error_log")
-    return write_table(found.drop(*ERROR_FIELDS), folder, "events")
+    return write_table(found.drop(*ERROR_FIELDS), folder, "log_events")
 
 
 def summarize_runs(lines: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.sql import quoted
+from tallylake.storage import materialize
 
 BLOCK_ROWS_SETTING = "spark.tallylake.blockRows"
 MIN_BLOCK_ROWS = 50_000
@@ -97,14 +98,15 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str =
     hot_keys = measure_load(many, keys).hot_keys
     if hot_keys is None:
         return join_null_safe(many, few, keys, how)
-    # The salt is random because a hot key may consist of identical rows, which no hash would separate.
-    dealt = join_null_safe(many, hot_keys, keys, "left").withColumns(
-        {"_salt": F.expr(f"INT(rand(0) * coalesce({HOT_BLOCKS}, 1))"), "_in_many": F.lit(True)}
-    )
+    # No hash would separate the identical rows of a hot key, so they are dealt out by position. Their salts are
+    # stored, because a task that is run again after an executor is lost must send every row where it went before.
+    salt = F.expr(f"INT(pmod(xxhash64(monotonically_increasing_id()), {HOT_BLOCKS}))")
+    hot = materialize(join_null_safe(many, hot_keys, keys).withColumn("_salt", salt).drop(HOT_BLOCKS))
+    dealt = hot.unionByName(join_null_safe(many, hot_keys, keys, "anti").withColumn("_salt", F.lit(0)))
     copied = join_null_safe(few, hot_keys, keys, "left").withColumn(
         "_salt", F.expr(f"explode(sequence(0, coalesce({HOT_BLOCKS}, 1) - 1))")
     )
-    joined = join_null_safe(dealt.drop(HOT_BLOCKS), copied, [*keys, "_salt"], how)
+    joined = join_null_safe(dealt.withColumn("_in_many", F.lit(True)), copied, [*keys, "_salt"], how)
     # A hot key is known to have rows in `many`, so a copy that met none of them is not an unmatched row.
     return joined.where(f"_in_many OR {HOT_BLOCKS} IS NULL").drop("_salt", "_in_many", HOT_BLOCKS)
 

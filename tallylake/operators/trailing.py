@@ -2,7 +2,7 @@
 
 Spark recomputes a sliding frame from scratch for each row, which is quadratic in a dense series, and gives the
 whole series to one task. Here dense series are cut into tiles one span long, each with a copy of the tile before
-it, and a tile of n rows takes O(n log n). A task has to hold two spans of one series, never the series.
+it, and a tile of n rows takes O(n log n). Tiles that are still too large for a task go to ``dense_tiles``.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ import pandas as pd
 import pyarrow as pa
 from pandas.api.indexers import BaseIndexer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallylake.functions.sql import named, quoted
 from tallylake.functions.times import epoch_micros
+from tallylake.operators.dense_tiles import dense_tile_statistics
 from tallylake.operators.skew import HOT_BLOCKS, apply_in_bins, join_null_safe, measure_load
 
 STATISTICS = """
@@ -80,16 +80,27 @@ def trailing_statistics(frame: DataFrame, keys: Sequence[str], ts: str, value: s
         statistics = _range_statistics(table[value].to_numpy(), starts, ends)
         return pa.table({name: table[name] for name in columns} | statistics).filter(table["_own"])
 
-    load = measure_load(frame, keys)
+    def in_tasks(tiles: DataFrame, blocks: int) -> DataFrame:
+        return apply_in_bins(tiles, group, blocks, summarize, f"{frame.schema.toNullable().toDDL()}, {STATISTICS}")
+
+    series = measure_load(frame, keys)
     timed = frame.select("*", *named(_micros=epoch_micros(quoted(ts))))
-    if load.hot_keys is None:
-        tiled = timed.withColumns({"_own": F.lit(True), "_tile": F.lit(0)})
-    else:
-        is_hot = f"{HOT_BLOCKS} IS NOT NULL"
-        tile = f"(_micros - pmod(_micros, {span})) DIV {span} + if(_own, 0, 1)"
-        tiled = (
-            join_null_safe(timed, load.hot_keys, keys, "left")
-            .select("*", *named(_own=f"explode(if({is_hot}, array(true, false), array(true)))"))
-            .select("*", *named(_tile=f"if({is_hot}, {tile}, 0)"))
-        )
-    return apply_in_bins(tiled, group, load.blocks, summarize, f"{frame.schema.toNullable().toDDL()}, {STATISTICS}")
+    if series.hot_keys is None:
+        return in_tasks(timed.select("*", *named(_own="true", _tile="0")), series.blocks)
+    tiled = _tile_hot_series(join_null_safe(timed, series.hot_keys, keys, "left"), span)
+    tiles = measure_load(tiled, group)
+    if tiles.hot_keys is None:
+        return in_tasks(tiled, tiles.blocks)
+    sparse, dense = (join_null_safe(tiled, tiles.hot_keys, group, how) for how in ("anti", "semi"))
+    result = in_tasks(sparse, tiles.blocks)
+    return result.union(dense_tile_statistics(dense, group, value, span).select(*map(quoted, result.columns)))
+
+
+def _tile_hot_series(rows: DataFrame, span: int) -> DataFrame:
+    is_hot = f"{HOT_BLOCKS} IS NOT NULL"
+    tile = f"(_micros - pmod(_micros, {span})) DIV {span} + if(_own, 0, 1)"
+    return (
+        rows.select("*", *named(_own=f"explode(if({is_hot}, array(true, false), array(true)))"))
+        .select("*", *named(_tile=f"if({is_hot}, {tile}, 0)"))
+        .drop(HOT_BLOCKS)
+    )

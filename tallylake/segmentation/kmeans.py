@@ -20,7 +20,8 @@ from tallylake.segmentation.scaling import Scaler
 from tallylake.storage import materialize
 
 CORESET_SIZE = 4096
-RESTARTS = 16
+RESTARTS = 20
+DRAWS_PER_CENTRE = 3
 MAX_PASSES = 300
 
 # A fit ends when no centre coordinate moves by more than this, in scaled units.
@@ -168,13 +169,15 @@ def _farthest_point(rows: DataFrame, centres: np.ndarray) -> list[float]:
 
 
 def _best_start(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ runs on the coreset."""
+    """The best of several k-means++ runs on the coreset. Each centre is the best of a few weighted draws."""
 
     def attempt() -> tuple[float, np.ndarray]:
-        chosen, appeal = [], weights
-        for _ in range(k):
-            chosen.append(np.searchsorted(appeal.cumsum(), random.random() * appeal.sum()).clip(max=len(sample) - 1))
-            appeal = weights * squared_distances(sample, sample[chosen]).min(axis=1)
+        chosen, gaps, appeal = [], np.full(len(sample), np.inf), weights
+        for draws in [1] + [DRAWS_PER_CENTRE] * (k - 1):
+            drawn = np.searchsorted(appeal.cumsum(), random.random(draws) * appeal.sum()).clip(max=len(sample) - 1)
+            options = np.minimum(gaps, squared_distances(sample[drawn], sample))
+            best = (options @ weights).argmin()
+            chosen, gaps, appeal = [*chosen, drawn[best]], options[best], weights * options[best]
         centres, cost = sample[chosen], np.inf
         while True:
             sums = _sums(sample, weights, centres)

@@ -23,20 +23,21 @@ class Playbook:
     recommendation: str
 
 
+# What each persona is like, the name of the sales strategy for it, and what that strategy asks for.
 PLAYBOOKS = {
     CHAMPIONS: Playbook(
         "Buy the most and need the fewest free goods to do so.",
-        "Retain and learn",
+        "Retain & Learn",
         "Keep them satisfied, and carry what works with them over to the other segments.",
     ),
     LOYALISTS: Playbook(
         "The large, dependable core that buys regularly.",
-        "Protect and optimise",
+        "Protect & Optimize",
         "Guard this base and offer it the materials it does not buy yet.",
     ),
     POTENTIALS: Playbook(
         "Have room to grow but lean heavily on free goods.",
-        "Develop",
+        "Develop & Improve Efficiency",
         "Tie free goods to paid orders and work on the size of those orders.",
     ),
     NOT_ACTIVE: Playbook(

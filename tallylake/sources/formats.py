@@ -32,23 +32,28 @@ _FULL_PRECISION = {
 
 @dataclass(frozen=True)
 class FormatOptions:
-    """How text files are laid out. Without a ``separator`` it is a tab for tsv and a comma otherwise."""
+    """How text files are laid out. Without a ``separator`` it is a tab for tsv and a comma otherwise.
+
+    Turn ``quoted_line_breaks`` off for delimited files that have none: only then can tasks share one large file.
+    """
 
     encoding: str = "UTF-8"
     separator: str | None = None
     quote: str = '"'
     header: bool = True
     compression: str | None = None
+    quoted_line_breaks: bool = True
 
     def separator_for(self, file_format: str) -> str:
         return self.separator or ("\t" if file_format == "tsv" else ",")
 
     def delimited(self, file_format: str) -> dict[str, object]:
-        """Reader and writer options under which quotes are doubled and backslashes and padding are kept."""
+        """Reader and writer options under which quotes are doubled and padding, backslashes and NUL are kept."""
         return {
             "sep": self.separator_for(file_format),
             "quote": self.quote,
             "escape": self.quote,
+            "charToEscapeQuoteEscaping": self.quote,
             "header": self.header,
             "encoding": self.encoding,
             "ignoreLeadingWhiteSpace": False,
@@ -76,7 +81,7 @@ def read_data(
     if file_format in ("json", "jsonl"):
         return reader.json(path, multiLine=file_format == "json", encoding=options.encoding, mode="FAILFAST")
     rows = reader.options(**options.delimited(file_format)).csv(
-        path, multiLine=True, inferSchema=not schema, enforceSchema=False, mode="FAILFAST"
+        path, multiLine=options.quoted_line_breaks, inferSchema=not schema, enforceSchema=False, mode="FAILFAST"
     )
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     return rows.withColumns({name: F.expr(f"nullif({quoted(name)}, '')") for name in texts})

@@ -77,7 +77,6 @@ class HeartbeatTimeouts(ReplayedTable):
         return self._judged(self._silences(rows), rows.select("ts"))
 
     def recompute(self, arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        stored = materialize(stored)
         since = materialize(arrived.groupBy("worker_id").agg(*named(since="min(ts)")))
         # Of the earlier heartbeats only one can change: the one whose silence the first arrival falls into.
         broken = join_small_or_salted(stored, since, ["worker_id"]).where(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.observability.run_log import RunLog
 from tallylake.quality.checks import Check, evaluate
 from tallylake.session import in_parallel, local_table
+from tallylake.sources.formats import FormatOptions
 from tallylake.sources.tables import CUSTOMERS, FOC, SALES, SCHEMAS, table_path
 from tallylake.sources.urls import is_database, open_source
 from tallylake.storage import materialize, read_document
@@ -32,6 +33,7 @@ class Source:
     expected_rows: int | None = None
     not_null: Sequence[str] = ()
     min_rows: int = 1
+    options: FormatOptions = FormatOptions()
 
     def gate(self) -> list[Check]:
         size = Check("row_count", minimum=max(self.expected_rows or 0, self.min_rows), maximum=self.expected_rows)
@@ -71,7 +73,10 @@ def configured_sources(spark: SparkSession, path: str, environment: str) -> list
     environments = read_document(spark, path)
     if environment not in environments:
         raise ValueError(f"{path} has no sources for the environment {environment!r}")
-    return [Source(name, **settings) for name, settings in environments[environment].items()]
+    return [
+        Source(name, **{**settings, "options": FormatOptions(**settings.get("options", {}))})
+        for name, settings in environments[environment].items()
+    ]
 
 
 def ingest(warehouse: Warehouse, sources: Sequence[Source], log: RunLog) -> list[LoadResult]:
@@ -93,7 +98,7 @@ def ingest(warehouse: Warehouse, sources: Sequence[Source], log: RunLog) -> list
 
 def _load(warehouse: Warehouse, source: Source, log: RunLog) -> LoadResult:
     with log.data_operation("extract", source.name) as extract:
-        rows = open_source(warehouse.spark, source.url, SCHEMAS.get(source.target))
+        rows = open_source(warehouse.spark, source.url, SCHEMAS.get(source.target), source.options)
         if is_database(source.url):
             # A database may change at any time, and the rows that are loaded must be those that were checked.
             rows = materialize(rows)

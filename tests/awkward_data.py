@@ -58,7 +58,7 @@ def _numbered(random: Random, id_column: str, rows: list[dict]) -> list[dict]:
 
 def _customers(random: Random) -> list[dict]:
     names = ["Ána", "  jo   an ", "", "   ", None, "\tTab\t", "O'Neil"]
-    companies = ['A, "B" \\ C', "two\nlines", "cr\r\nlf", "🧪 Labs", "", " ", None, "NULL", "#1", "ends\\", '""']
+    companies = ['A, "B" \\ C', "two\nlines", "cr\r\nlf", "🧪 Labs", "", " ", None, "NULL", "#1", "ends\\", '"\0']
     emails = ["a@b.co", " A.B@Mail.Example ", "a@b.co\n", "a @b.co", "é@b.co", "a@b", "", None]
     return [
         {

@@ -22,11 +22,11 @@ from tallylake.operators.ordered import (
 )
 from tallylake.operators.quantiles import exact_quantiles
 from tallylake.operators.relational import aggregate_by, map_chunks, merge, uniform_sample
-from tallylake.operators.skew import first_per_group, measure_load
+from tallylake.operators.skew import BLOCK_ROWS_SETTING, first_per_group, measure_load
 from tallylake.operators.trailing import trailing_statistics
 from tallylake.session import collect_at_most, local_table
 from tallylake.storage import read_document
-from tests.support import as_dicts, assert_same_rows, at, run_duckdb
+from tests.support import as_dicts, assert_same_rows, at, run_duckdb, settings
 
 
 @pytest.fixture(scope="module")
@@ -95,12 +95,14 @@ def test_exact_quantiles_equal_numpy(spark, tiny_blocks):
     assert_same_rows(found, wanted)
 
 
-def test_trailing_statistics_forget_a_huge_value_completely(spark, tiny_blocks):
+@pytest.mark.parametrize("block_rows", ["1000", "100", "30"], ids=["whole series", "tiles", "split tiles"])
+def test_trailing_statistics_forget_a_huge_value_completely(spark, block_rows):
     random = Random(2)
-    points = [(random.choice("aab"), at(random.randint(0, 90)), random.choice([0.1, 0.2, 0.7])) for _ in range(300)]
+    points = [(random.choice("aab"), at(random.randint(0, 90)), random.randint(1, 30) / 10) for _ in range(300)]
     points += [("a", at(3), 1e15), (None, at(3), 2.0)]
     rows = local_table(spark, points, "key string, ts timestamp_ntz, value double")
-    found = trailing_statistics(rows, ["key"], "ts", "value", 10).collect()
+    with settings(spark, {BLOCK_ROWS_SETTING: block_rows}):
+        found = trailing_statistics(rows, ["key"], "ts", "value", 10).collect()
     assert Counter(tuple(row[:3]) for row in found) == Counter(points)
     for row in found:
         window = [value for key, ts, value in points if key == row.key and 0 <= (row.ts - ts).total_seconds() <= 10]
