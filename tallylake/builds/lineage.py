@@ -7,7 +7,10 @@ large manifest is shared among tasks by slices of those bits, and Spark adds the
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import chain
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +20,7 @@ from pyspark.sql.types import StructType
 from tallylake.builds.artifacts import build_documents
 from tallylake.functions.json_values import object_at, string_at, strings_at
 from tallylake.functions.sql import named, once
+from tallylake.session import task_count
 
 MODELS_PER_SLICE = 4096
 
@@ -25,27 +29,35 @@ _SLICE_COUNTS = "build_id string, node_id string, upstream bigint, downstream bi
 Graph = Sequence[Sequence[int]]
 
 
-def _post_order(edges: Graph) -> list[int]:
-    """Nodes in an order in which each follows all it points to, except along cycles."""
-    order, seen, path = [], set(), [(None, iter(range(len(edges))))]
-    while path:
-        node = next((target for target in path[-1][1] if target not in seen), None)
-        if node is None:
-            order.append(path.pop()[0])
-        else:
-            seen.add(node)
-            path.append((node, iter(edges[node])))
-    return order[:-1]
-
-
-def _reach(edges: Graph, own_bit: Sequence[int]) -> list[int]:
-    """The union of the bits of all nodes that each node reaches. Only cycles need more than one sweep."""
-    order, reached, before = _post_order(edges), [0] * len(edges), None
-    while reached != before:
-        before = reached.copy()
-        for node in order:
-            for target in edges[node]:
-                reached[node] |= reached[target] | own_bit[target]
+def _depth_first(edges: Graph, roots: Iterable[int]) -> Iterator[list[int]]:
+    """For each root in turn, the nodes it reaches that no earlier root did, in post-order."""
+    seen: set[int] = set()
+    for root in (root for root in roots if root not in seen):
+        seen.add(root)
+        finished, path = [], [(root, iter(edges[root]))]
+        while path:
+            node = next((target for target in path[-1][1] if target not in seen), None)
+            if node is None:
+                finished.append(path.pop()[0])
+            else:
+                seen.add(node)
+                path.append((node, iter(edges[node])))
+        yield finished
+
+
+def _components(parents: Graph, children: Graph) -> list[list[int]]:
+    """The strongly connected components, parents first (Kosaraju's algorithm)."""
+    finished = [node for tree in _depth_first(children, range(len(children))) for node in tree]
+    return list(_depth_first(parents, reversed(finished)))
+
+
+def _reach(edges: Graph, components: Iterable[list[int]], own_bit: Sequence[int]) -> list[int]:
+    """The bits of all nodes that each node reaches; ``components`` must follow those they point to."""
+    reached = [0] * len(edges)
+    for component in components:
+        bits = reduce(or_, (reached[target] | own_bit[target] for node in component for target in edges[node]), 0)
+        for node in component:
+            reached[node] = bits
     return reached
 
 
@@ -53,14 +65,16 @@ def _count_slice(models: Sequence[dict], first: int, size: int) -> dict[str, lis
     index = {model["node_id"]: position for position, model in enumerate(models)}
     parents = [[index[name] for name in model["depends_on"] if name in index] for model in models]
     children: list[list[int]] = [[] for _ in models]
+    for node, above in enumerate(parents):
+        for parent in above:
+            children[parent].append(node)
+    components = _components(parents, children)
     levels: list[int | None] = [None] * len(models)
-    for node in _post_order(parents):
+    for node in chain.from_iterable(components):
         above = [levels[parent] for parent in parents[node]]
         levels[node] = None if None in above else max(above, default=-1) + 1
-        for parent in parents[node]:
-            children[parent].append(node)
     own_bit = [1 << (node - first) if first <= node < first + size else 0 for node in range(len(models))]
-    upstream, downstream = _reach(parents, own_bit), _reach(children, own_bit)
+    upstream, downstream = _reach(parents, components, own_bit), _reach(children, reversed(components), own_bit)
     return {
         "node_id": list(index),
         "upstream": [(bits & ~own).bit_count() for bits, own in zip(upstream, own_bit)],
@@ -91,7 +105,7 @@ def trace_lineage(files: DataFrame, models_per_slice: int = MODELS_PER_SLICE) ->
         .select("build_id", *named(models=once(models)))
         .where("size(models) > 0")
         .select("*", *named(first=f"explode(sequence(0, size(models) - 1, {models_per_slice}))"))
-        .repartition("build_id", "first")
+        .repartition(task_count(files.sparkSession), "build_id", "first")
     )
     return (
         slices.mapInArrow(count, _SLICE_COUNTS)

@@ -280,7 +280,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallylake").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(f"tallylake {args.command}")
+    spark = SparkSession.getActiveSession() or build_session(f"tallylake {args.command}", {"spark.log.level": "ERROR"})
     try:
         with scratch_space(spark):
             args.action(spark, args)

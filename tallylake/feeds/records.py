@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.json_values import array_at, json_type, object_at, parse_numbers_as_text, parse_strictly
 from tallylake.functions.sql import as_rows, literal, lookup, named, once, record
 from tallylake.functions.text import file_suffix
+from tallylake.session import task_count
 from tallylake.sources.folders import IS_VISIBLE, read_folder
 from tallylake.sources.formats import DEFAULT_FORMAT, FORMATS, FormatOptions
 
@@ -70,7 +71,8 @@ def read_records(feeds: DataFrame, options: FormatOptions = FormatOptions()) ->
     Only bad records keep their raw text, and they have no fields.
     """
     # Parsing costs far more than moving the text, so the records of a large file are shared among tasks first.
-    pieces = _split_files(feeds, options).repartition("path", F.expr(f"position DIV {RECORDS_KEPT_TOGETHER}"))
+    stretch = F.expr(f"position DIV {RECORDS_KEPT_TOGETHER}")
+    pieces = _split_files(feeds, options).repartition(task_count(feeds.sparkSession), "path", stretch)
     parsed = record(
         values=_by_dialect(options, lambda dialect: dialect.values("piece.text")),
         typed=f"if(file_format = 'jsonl', {parse_strictly('piece.text')}, piece.typed)",

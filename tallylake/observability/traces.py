@@ -11,7 +11,7 @@ from tallylake.functions.sql import named
 from tallylake.functions.times import seconds_between
 from tallylake.operators.chains import follow_to_roots
 from tallylake.operators.relational import latest
-from tallylake.operators.skew import apply_in_bins, join_null_safe, measure_load, salted_join
+from tallylake.operators.skew import LARGE_BLOCK_ROWS, apply_in_bins, join_null_safe, measure_load, salted_join
 from tallylake.storage import materialize
 
 _TREE = "span_id bigint, trace_id bigint, parent_service string, child_count bigint, root_span_id bigint, depth int"
@@ -49,7 +49,7 @@ def call_trees(spans: DataFrame) -> DataFrame:
     A trace that fits a task is resolved there, after one shuffle. Larger ones take the same steps as joins.
     """
     distinct = materialize(spans.select("span_id", "trace_id", "parent_span_id", "service_name").distinct())
-    load = measure_load(distinct, ["trace_id"])
+    load = measure_load(distinct, ["trace_id"], LARGE_BLOCK_ROWS)
     if load.hot_keys is None:
         return apply_in_bins(distinct, ["trace_id"], load.blocks, _resolve_in_task, _TREE)
     small, large = (join_null_safe(distinct, load.hot_keys, ["trace_id"], how) for how in ("anti", "semi"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.sql import named, quoted
-from tallylake.operators.skew import join_null_safe, measure_load
+from tallylake.operators.skew import KeyLoad, join_null_safe, measure_load
 from tallylake.storage import materialize
 
 BLOCK = "_block"
@@ -134,14 +134,13 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], measured_on: DataFrame | None = None
+        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], load: KeyLoad | None = None
     ) -> OrderedGroups:
         """Divide a frame into blocks.
 
-        It is read several times, so pass a stored table or a cheap view of one. Group sizes can instead be
-        ``measured_on`` a cheaper frame whose groups are at least as large.
+        It is read several times, so pass a stored table or a cheap view of one. Its ``load`` is measured unless given.
         """
-        load = measure_load(frame if measured_on is None else measured_on, keys)
+        load = load or measure_load(frame, keys)
         whole = frame.withColumn(BLOCK, F.lit(WHOLE))
         if not load.hot_blocks:
             return cls(whole, tuple(keys), tuple(order), False)

@@ -17,12 +17,15 @@ from tallylake.functions.sql import quoted
 from tallylake.storage import materialize
 
 BLOCK_ROWS_SETTING = "spark.tallylake.blockRows"
-MIN_BLOCK_ROWS = 50_000
+MIN_BLOCK_ROWS = 20_000
 MAX_BLOCK_ROWS = 2_000_000
 MAX_BLOCKS = 200_000
 BLOCKS_PER_CORE = 4
 SAMPLES_PER_BLOCK = 100
 
+# The least block for work that a task does in seconds, but that takes many shuffles once a group is split.
+LARGE_BLOCK_ROWS = 500_000
+
 BROADCAST_ROWS_SETTING = "spark.tallylake.broadcastRows"
 BROADCAST_ROWS = 500_000
 
@@ -32,10 +35,10 @@ MAP_SIDE_RANK_LIMIT = 1000
 HOT_BLOCKS = "_hot_blocks"
 
 
-def block_rows(spark: SparkSession, total_rows: int) -> int:
+def block_rows(spark: SparkSession, total_rows: int, at_least: int = MIN_BLOCK_ROWS) -> int:
     """How many rows of one key a task may take. No table has more than ``MAX_BLOCKS`` such blocks."""
     fair_share = total_rows // (BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    automatic = min(max(fair_share, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+    automatic = min(max(fair_share, at_least), MAX_BLOCK_ROWS)
     return max(int(spark.conf.get(BLOCK_ROWS_SETTING, None) or automatic), math.ceil(total_rows / MAX_BLOCKS))
 
 
@@ -53,11 +56,11 @@ class KeyLoad:
     hot_keys: DataFrame | None = None
 
 
-def measure_load(frame: DataFrame, keys: Sequence[str]) -> KeyLoad:
+def measure_load(frame: DataFrame, keys: Sequence[str], min_block_rows: int = MIN_BLOCK_ROWS) -> KeyLoad:
     """Count a frame and sample its keys. It is read twice, so pass a stored table or a cheap view of one."""
     spark = frame.sparkSession
     total = frame.count()
-    size = block_rows(spark, total)
+    size = block_rows(spark, total, min_block_rows)
     blocks = max(1, math.ceil(total / size))
     if blocks == 1:
         return KeyLoad(blocks)

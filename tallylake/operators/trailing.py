@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tallylake.functions.sql import named, quoted
 from tallylake.functions.times import epoch_micros
 from tallylake.operators.dense_tiles import dense_tile_statistics
-from tallylake.operators.skew import HOT_BLOCKS, apply_in_bins, join_null_safe, measure_load
+from tallylake.operators.skew import HOT_BLOCKS, LARGE_BLOCK_ROWS, apply_in_bins, join_null_safe, measure_load
 
 STATISTICS = """
     window_count bigint, window_min double, window_max double, window_sum double, window_avg double,
@@ -88,7 +88,7 @@ def trailing_statistics(frame: DataFrame, keys: Sequence[str], ts: str, value: s
     if series.hot_keys is None:
         return in_tasks(timed.select("*", *named(_own="true", _tile="0")), series.blocks)
     tiled = _tile_hot_series(join_null_safe(timed, series.hot_keys, keys, "left"), span)
-    tiles = measure_load(tiled, group)
+    tiles = measure_load(tiled, group, LARGE_BLOCK_ROWS)
     if tiles.hot_keys is None:
         return in_tasks(tiled, tiles.blocks)
     sparse, dense = (join_null_safe(tiled, tiles.hot_keys, group, how) for how in ("anti", "semi"))

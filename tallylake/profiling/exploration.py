@@ -3,7 +3,8 @@
 The report is one long table of ``section``, ``column_name``, ``item`` and ``value``:
 
 * ``overview``: rows, columns, missing cells and duplicate rows
-* ``statistics``: missing and distinct values of every column; moments, zeros and quantiles of the numeric ones
+* ``statistics``: missing and distinct values of every column; moments, zeros and quantiles of the numeric ones and
+  text lengths of the others
 * ``histogram``: rows per equal-width bin of each numeric column
 * ``frequent_values``: the most common values of each column
 * ``correlation``: Pearson's coefficient of two numeric columns, the second being the ``item``
@@ -38,6 +39,7 @@ WARNINGS = {
     "duplicate_rows": ("duplicate_rows", "value > 0"),
     "constant": ("distinct", "value = 1"),
     "unique": ("distinct_share", "value = 1"),
+    "imbalanced": ("commonest_share", "value > 0.9 AND value < 1"),
     "missing": ("missing_share", "value > 0.01"),
     "zeros": ("zero_share", "value > 0.1"),
     "not_finite": ("not_finite", "value > 0"),
@@ -79,7 +81,8 @@ def _section(name: str, rows: DataFrame, item: str, value: str, column: str = "c
 
 def _entries(section: str, wide: DataFrame) -> DataFrame:
     pairs = ", ".join(f"{literal(name)}, DOUBLE({quoted(name)})" for name in wide.columns if name != "column_name")
-    return _section(section, wide.selectExpr("column_name", f"explode(map({pairs}))"), "key", "value")
+    entries = wide.selectExpr("column_name", f"explode(map({pairs}))").where("value IS NOT NULL")
+    return _section(section, entries, "key", "value")
 
 
 def _value_counts(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
@@ -98,6 +101,9 @@ def _cardinality(counts: DataFrame) -> DataFrame:
             missing_share="missing / sum(copies)",
             distinct="count(text)",
             distinct_share=ratio("count(text)", "sum(copies) - missing"),
+            commonest_share=ratio("max(if(text IS NULL, 0, copies))", "sum(copies) - missing"),
+            min_length="min(if(number IS NULL, length(text), NULL))",
+            max_length="max(if(number IS NULL, length(text), NULL))",
             not_finite=f"sum(if(NOT {is_finite('number')}, copies, 0))",
         )
     )

@@ -27,10 +27,12 @@ from tallylake.warehouse.persona_history import PERSONA_BY_CLUSTER
 from tallylake.warehouse.views import DEFAULT_RULES
 
 
-def _own_features(spark: SparkSession, data_dir: str, snapshot: date | None = None) -> DataFrame:
-    customers = read_table(spark, data_dir, CUSTOMERS)
-    metrics = summary.material_metrics(read_measures(spark, data_dir), customers, snapshot)
-    return features.own_features(metrics, customers)
+def _own_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features_as_of(None, read_measures(spark, data_dir), read_table(spark, data_dir, CUSTOMERS))
+
+
+def _features_as_of(snapshot: date | None, measures: DataFrame, customers: DataFrame) -> DataFrame:
+    return features.own_features(summary.material_metrics(measures, customers, snapshot), customers)
 
 
 def _current_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,8 +190,9 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Fit and save a model on an earlier snapshot, then load it and score today's customers without refitting."""
     output = output or new_folder(spark, "model")
-    training = materialize(_own_features(spark, data_dir, trained_through).select(*BUSINESS_FEATURES))
+    measures, customers = materialize(read_measures(spark, data_dir)), read_table(spark, data_dir, CUSTOMERS)
+    training = materialize(_features_as_of(trained_through, measures, customers).select(*BUSINESS_FEATURES))
     fit_named_clusters(training).save(spark, output)
-    scored = SegmentationModel.load(spark, output).score(_own_features(spark, data_dir))
+    scored = SegmentationModel.load(spark, output).score(_features_as_of(None, measures, customers))
     coordinates = named(scaled_quantity="point[0]", scaled_foc_ratio="point[1]", scaled_transactions="point[2]")
     return scored.select("customer_id", *coordinates, "cluster_id", "centre", "distance", "persona")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from tallylake.functions.sql import literal, named
 from tallylake.segmentation.scaling import Scaler
+from tallylake.session import task_count
 from tallylake.storage import materialize
 
 CORESET_SIZE = 4096
@@ -145,7 +146,7 @@ def _means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _cluster_sums(rows: DataFrame, models: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """One pass over the points for all models. Each task returns one short row, and there is a task per core."""
+    """One pass over the points for all models. Each of a bounded number of tasks returns one short row."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -156,7 +157,7 @@ def _cluster_sums(rows: DataFrame, models: Sequence[np.ndarray]) -> list[np.ndar
         if total is not None:
             yield pa.record_batch({"sums": [total.ravel()]})
 
-    tasks = rows.select("point", "weight").coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = rows.select("point", "weight").coalesce(task_count(rows.sparkSession))
     total = matrix(tasks.mapInArrow(add_up, "sums array<double>").toArrow()["sums"]).sum(axis=0)
     bounds = np.cumsum([len(centres) for centres in models])
     return np.split(total.reshape(bounds[-1], -1), bounds[:-1])

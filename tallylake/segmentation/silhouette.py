@@ -21,6 +21,7 @@ PROBES = 6000
 PROBES_PER_CLUSTER = 1500
 MAX_PROBES = 500_000
 
+_POINTS_PER_TASK = 1_000_000
 _DISTANCES_AT_ONCE = 250_000
 
 # Gives rows their clusters: one column per clustering.
@@ -74,7 +75,8 @@ def probe_silhouettes(members: DataFrame, probes: DataFrame, label: Labeller) ->
     schema = """
         clustering bigint, probe bigint, cluster_id int, weight double, other_id int, members double, distance double"""
     probe = ["clustering", "probe", "cluster_id", "weight"]
-    tasks = members.repartition(members.sparkSession.sparkContext.defaultParallelism)
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    tasks = members.repartition(max(cores, members.count() // _POINTS_PER_TASK))
     return (
         (tasks if sample.num_rows else tasks.limit(0))
         .mapInArrow(sum_distances, schema)

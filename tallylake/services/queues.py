@@ -15,7 +15,7 @@ from tallylake.functions.sql import literal, named
 from tallylake.functions.times import hour_start, seconds, seconds_between
 from tallylake.operators.ordered import ROW_NUMBER, OrderedGroups, running_sum
 from tallylake.operators.relational import latest, union_all
-from tallylake.operators.skew import first_per_group, salted_join
+from tallylake.operators.skew import first_per_group, measure_load, salted_join
 from tallylake.storage import materialize
 
 EVENT_COLUMNS = """
@@ -163,7 +163,7 @@ def depth_by_hour(events: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> Da
         "queue_name", *EVENT_ORDER, "change", "event_type = 'sent' AS is_sent"
     )
     return (
-        OrderedGroups.of(changes, ["queue_name"], EVENT_ORDER, measured_on=distinct)
+        OrderedGroups.of(changes, ["queue_name"], EVENT_ORDER, measure_load(distinct, ["queue_name"]))
         .scan(depth=running_sum("change"))
         .rows.groupBy("queue_name", *named(hour_start=hour_start("ts")))
         .agg(

@@ -13,6 +13,7 @@ from tallylake.functions.sql import named
 from tallylake.functions.times import EPOCH, seconds
 from tallylake.operators.chains import reachable
 from tallylake.operators.ordered import ROW_NUMBER, OrderedGroups, previous, running_max, running_sum
+from tallylake.operators.skew import LARGE_BLOCK_ROWS, measure_load
 from tallylake.services.requests import SUCCEEDED
 
 SESSION_SECONDS = 3600
@@ -36,7 +37,7 @@ def label_sessions(requests: DataFrame, session_seconds: int = SESSION_SECONDS)
         .stored()
     )
     overrun = clients.rows.where(f"ts > stay.ts + {length}").selectExpr("stay.request_id AS stay_id", *_ORDER)
-    stays = OrderedGroups.of(overrun, ["stay_id"], _ORDER)
+    stays = OrderedGroups.of(overrun, ["stay_id"], _ORDER, measure_load(overrun, ["stay_id"], LARGE_BLOCK_ROWS))
     renewals = _walk(stays.whole_groups().rows, length)
     if stays.has_split_groups:
         renewals = renewals.unionByName(_follow_links(stays.split_groups().rows, length))

@@ -36,6 +36,11 @@ def build_session(app_name: str = "tallylake", settings: Mapping[str, str] | Non
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give work that is heavy on CPU. Adaptive execution would size them by their bytes."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A small frame from Python rows, passed as Arrow so that reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

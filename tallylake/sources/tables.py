@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.storage import exists
+
 CUSTOMERS = "raw_customer"
 SALES = "raw_sales_quantity"
 FOC = "raw_free_of_charge_quantity"
@@ -62,6 +64,8 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
     """A table as a stream of its files, including those added later."""
+    if not exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"No table {name} in {data_dir}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

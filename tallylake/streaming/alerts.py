@@ -69,13 +69,11 @@ class AlertNotifications(ReplayedTable):
             .groupBy(*SERIES)
             .agg(*named(open_rules="collect_list(if(state = 'triggered', rule_id, NULL))"))
         )
-        replay = materialize(since.join(still_open, list(SERIES), "left"))
         longest = self.rules.agg(*named(period="greatest(max(evaluation_period), 0)")).first().period
-        context_from = f"since - {seconds(longest)}"
-        points = join_small_or_salted(self.history_from(replay, context_from), replay, SERIES)
+        starts = since.select("*", *named(replay_from=f"since - {seconds(longest)}"))
+        points = self.replay(materialize(starts.join(still_open, list(SERIES), "left")), SERIES)
         was_open = "if(before.ts >= since, was_firing, coalesce(array_contains(open_rules, rule_id), false))"
-        evaluated = evaluate_rules(materialize(points.where(f"ts >= {context_from}").distinct()), self.rules)
-        turns = evaluated.rows.where(f"ts >= since AND firing != {was_open}")
+        turns = evaluate_rules(points, self.rules).rows.where(f"ts >= since AND firing != {was_open}")
         return known.where("ts >= since"), turns.select("*", *named(notification=_NOTIFICATION))
 
     def result(self) -> DataFrame:

@@ -12,11 +12,23 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylake.functions.sql import literal, named
+from tallylake.functions.sql import literal
+from tallylake.operators.skew import join_small_or_salted
 from tallylake.sources.versioned import AppendLog, UpsertTable
-from tallylake.storage import scratch_space
+from tallylake.storage import materialize, scratch_space
+
+
+def earliest(rows: DataFrame, time: str) -> str:
+    """The least time in a column as a literal, with which Parquet can skip all older files."""
+    return literal(rows.agg(F.min(time)).first()[0])
+
+
+def newest(times: DataFrame) -> str:
+    """The greatest ``ts`` as a literal: how far the stream's own clock has come."""
+    return literal(times.agg(F.max("ts")).first()[0])
 
 
 class MaintainedTable(ABC):
@@ -87,9 +99,11 @@ class ReplayedTable(MaintainedTable):
     def recompute(self, arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows that the new arrivals may have changed, and the rows that replace them."""
 
-    def history_from(self, bounds: DataFrame, start: str) -> DataFrame:
-        """The history from the least ``start`` in ``bounds`` on. As a literal, the bound makes Parquet skip the rest.
+    def history(self, start: str) -> DataFrame:
+        """The rows from a time on, including copies that came in different micro-batches."""
+        return self.log.read().where(f"ts >= {start}")
 
-        Copies that came in different micro-batches are still there.
-        """
-        return self.log.read().where(f"ts >= {literal(bounds.agg(*named(start=f'min({start})')).first().start)}")
+    def replay(self, starts: DataFrame, group: Sequence[str]) -> DataFrame:
+        """The distinct rows of each group in a stored table ``starts`` from its ``replay_from`` on, joined to it."""
+        rows = join_small_or_salted(self.history(earliest(starts, "replay_from")), starts, group)
+        return materialize(rows.where("ts >= replay_from").distinct())

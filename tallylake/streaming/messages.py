@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallylake.functions.sql import literal, named
+from tallylake.functions.sql import named
 from tallylake.functions.times import seconds
-from tallylake.operators.skew import join_small_or_salted
-from tallylake.services.queues import DEFAULT_POLICY, EVENT_COLUMNS, distinct_events, message_milestones
+from tallylake.services.queues import DEFAULT_POLICY, EVENT_COLUMNS, message_milestones
 from tallylake.storage import materialize
-from tallylake.streaming.maintained import ReplayedTable
+from tallylake.streaming.maintained import ReplayedTable, newest
 
 
 class MessageOutcomes(ReplayedTable):
@@ -35,8 +34,7 @@ class MessageOutcomes(ReplayedTable):
             .join(stored, "message_id", "left")
             .select("message_id", *named(replay_from="least(since, first_event_at)"))
         )
-        events = join_small_or_salted(self.history_from(touched, "replay_from"), touched, ["message_id"])
-        redone = self._summaries(materialize(distinct_events(events)))
+        redone = self._summaries(self.replay(touched, ["message_id"]))
         waiting = stored.where("outcome IS NULL").join(touched, "message_id", "anti")
         times = arrived.select("ts").union(stored.select("last_event_at"))
         old = stored.join(touched, "message_id", "semi").unionByName(waiting)
@@ -64,7 +62,7 @@ class MessageOutcomes(ReplayedTable):
 
     @staticmethod
     def _expired(messages: DataFrame, times: DataFrame) -> DataFrame:
-        is_due = f"expires_at < {literal(times.agg(*named(now='max(ts)')).first().now)}"
+        is_due = f"expires_at < {newest(times)}"
         return messages.select(
             *(name for name in messages.columns if name not in ("outcome", "outcome_at")),
             *named(outcome=f"if({is_due}, 'expired', outcome)", outcome_at=f"if({is_due}, expires_at, outcome_at)"),

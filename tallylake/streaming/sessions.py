@@ -37,9 +37,7 @@ class ClientSessions(ReplayedTable):
             )
         )
         reopened = known.where("opener < since").groupBy("client_id").agg(*named(opener="max(opener)"))
-        replay = materialize(
-            since.join(reopened, "client_id", "left").select("client_id", *named(first="coalesce(opener, since)"))
-        )
-        requests = join_small_or_salted(self.history_from(replay, "first.ts"), replay, ["client_id"])
-        sessions = summarize_sessions(materialize(requests.where("struct(ts, request_id) >= first").distinct()))
-        return join_small_or_salted(known, replay, ["client_id"]).where("opener >= first"), sessions
+        first = named(first="coalesce(opener, since)", replay_from="coalesce(opener, since).ts")
+        starts = materialize(since.join(reopened, "client_id", "left").select("client_id", *first))
+        requests = self.replay(starts, ["client_id"]).where("struct(ts, request_id) >= first")
+        return join_small_or_salted(known, starts, ["client_id"]).where("opener >= first"), summarize_sessions(requests)

@@ -11,7 +11,7 @@ from tallylake.functions.times import EPOCH, epoch_micros, minute_start, seconds
 from tallylake.operators.skew import join_small_or_salted
 from tallylake.services.requests import REQUEST_TOTALS
 from tallylake.storage import materialize
-from tallylake.streaming.maintained import MaintainedTable, ReplayedTable
+from tallylake.streaming.maintained import MaintainedTable, ReplayedTable, earliest
 
 WINDOW_MINUTES = 5
 MEDIAN_ACCURACY = 1000
@@ -32,9 +32,10 @@ class _TimeWindows(ReplayedTable):
     def recompute(self, arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         keys = list(self.keys)
         touched = materialize(self._in_windows(arrived).select(*keys).distinct())
-        rows = self._in_windows(self.history_from(touched, keys[-1]).distinct())
-        redone = join_small_or_salted(rows, touched, keys).groupBy(*keys).agg(*named(**self.aggregates))
-        return stored.join(touched, keys, "semi"), redone
+        start = earliest(touched, keys[-1])
+        rows = join_small_or_salted(self._in_windows(self.history(start)), touched, keys).distinct()
+        outdated = stored.where(f"{keys[-1]} >= {start}").join(touched, keys, "semi")
+        return outdated, rows.groupBy(*keys).agg(*named(**self.aggregates))
 
 
 class MetricWindows(_TimeWindows):

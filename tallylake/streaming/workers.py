@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallylake.functions.sql import literal, named
+from tallylake.functions.sql import named
 from tallylake.functions.times import seconds
 from tallylake.operators.ordered import OrderedGroups, following
 from tallylake.operators.skew import join_small_or_salted
 from tallylake.services.health import CHECK_ORDER, current_health
 from tallylake.storage import materialize
-from tallylake.streaming.maintained import ReplayedTable
+from tallylake.streaming.maintained import ReplayedTable, newest
 
 TIMEOUT_SECONDS = 15
 
@@ -45,8 +45,7 @@ class WorkerHealth(ReplayedTable):
                 ),
             )
         )
-        checks = join_small_or_salted(self.history_from(resume, "replay_from"), resume, ["worker_id"])
-        states = current_health(materialize(checks.where("ts >= replay_from").distinct()), start="earlier_failures")
+        states = current_health(self.replay(resume, ["worker_id"]), start="earlier_failures")
         continued = states.join(resume, "worker_id").select(
             "worker_id",
             "is_healthy",
@@ -82,15 +81,14 @@ class HeartbeatTimeouts(ReplayedTable):
         broken = join_small_or_salted(stored, since, ["worker_id"]).where(
             "last_seen < since AND coalesce(resumed_at >= since, true)"
         )
-        replay = materialize(
+        starts = materialize(
             since.join(broken.select("worker_id", "last_seen"), "worker_id", "left").select(
                 "worker_id", *named(replay_from="coalesce(last_seen, since)")
             )
         )
-        beats = join_small_or_salted(self.history_from(replay, "replay_from"), replay, ["worker_id"])
-        replayed = self._silences(materialize(beats.where("ts >= replay_from").distinct()))
+        replayed = self._silences(self.replay(starts, ["worker_id"]))
 
-        marked = join_small_or_salted(stored, replay, ["worker_id"], "left")
+        marked = join_small_or_salted(stored, starts, ["worker_id"], "left")
         is_replayed = "coalesce(last_seen >= replay_from, false)"
         waiting = marked.where(f"NOT timed_out AND NOT {is_replayed}").select(*replayed.columns)
         times = arrived.select("ts").union(stored.select("last_seen"))
@@ -116,5 +114,5 @@ class HeartbeatTimeouts(ReplayedTable):
 
     @staticmethod
     def _judged(silences: DataFrame, times: DataFrame) -> DataFrame:
-        now = literal(times.agg(*named(now="max(ts)")).first().now)
+        now = newest(times)
         return silences.select("*", *named(timed_out=f"is_running AND coalesce(resumed_at, {now}) > timed_out_at"))

@@ -13,7 +13,8 @@ from tallylake.functions.numbers import percent, ratio
 from tallylake.functions.sql import literal, named
 from tallylake.functions.text import surrogate_key
 from tallylake.functions.times import period_date
-from tallylake.operators.ordered import ROW_NUMBER, OrderedGroups, group_sum, previous, running_max
+from tallylake.operators.ordered import ROW_NUMBER, OrderedGroups, group_sum, running_sum
+from tallylake.operators.skew import join_small_or_salted
 from tallylake.storage import materialize
 from tallylake.warehouse import persona_history
 from tallylake.warehouse.persona_history import CHAMPIONS, NOT_ACTIVE
@@ -74,12 +75,12 @@ def customer_dimension(staged_customers: DataFrame, measures: DataFrame, assigne
             ),
         )
     )
-    ranked = (
-        OrderedGroups.of(customers, [], ["total_sold_quantity", "customer_id"])
-        .scan(position=ROW_NUMBER, customers=group_sum("1"), below=previous("total_sold_quantity"))
-        .scan(smaller=running_max("if(below < total_sold_quantity, position - 1, 0)"))
+    ties = materialize(customers.groupBy("total_sold_quantity").count())
+    totals = OrderedGroups.of(ties, [], ["total_sold_quantity"])
+    scores = totals.scan(through=running_sum("count"), customers=group_sum("count")).rows.select(
+        "total_sold_quantity", *named(score=ratio("through - count", "customers - 1"))
     )
-    return ranked.rows.select(*customers.columns, *named(score=ratio("smaller", "customers - 1")))
+    return join_small_or_salted(customers, scores, ["total_sold_quantity"])
 
 
 def material_dimension(measures: DataFrame) -> DataFrame:

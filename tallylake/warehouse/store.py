@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
+import threading
 from collections.abc import Sequence
 from string import Template
 
@@ -50,6 +51,7 @@ class Warehouse:
         self.rules = rules
         self.reports = f"{self.root}/reports"
         self.personas = UpsertTable(spark, f"{self.root}/personas", PERSONA_SCHEMA, ["customer_id", "period_key"])
+        self._schema_lock = threading.Lock()
         self._restore_catalog()
 
     def qualified(self, table: str) -> str:
@@ -135,7 +137,9 @@ class Warehouse:
 
     def _in_schema(self, table: str) -> str:
         layer = _layer(table)
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}_{layer} LOCATION {literal(f'{self.root}/{layer}')}")
+        location = literal(f"{self.root}/{layer}")
+        with self._schema_lock:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}_{layer} LOCATION {location}")
         return self.qualified(table)
 
     def _note(self, table: str, note: dict) -> None:

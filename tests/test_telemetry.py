@@ -87,6 +87,19 @@ def test_slicing_a_manifest_does_not_change_its_lineage(spark, awkward_dir):
     assert not sliced.where("in_cycle").isEmpty()
 
 
+def test_lineage_of_a_long_chain_that_ends_in_a_two_way_stretch(spark):
+    def model(number):
+        parents = [number - 1, number + 1] if number >= 3000 else [number - 1]
+        return {"resource_type": "model", "depends_on": {"nodes": list(map(str, parents))}}
+
+    manifest = json.dumps({"nodes": {str(number): model(number) for number in range(5000)}})
+    found = trace_lineage(frame(spark, "stored_files", [{"path": "builds/b/manifest.json", "content": manifest}]))
+    assert {int(row.node_id): row[2:] for row in found.collect()} == {
+        number: (number, 4999 - number, False, number) if number < 3000 else (4999, 1999, True, None)
+        for number in range(5000)
+    }
+
+
 def assignments(spark, weights):
     checks = [
         {"check_id": worker, "worker_id": worker, "ts": at(1), "status": "healthy", "weight": weight}
