@@ -13,7 +13,7 @@ from tallylake.operators.relational import latest, union_all
 from tallylake.operators.skew import first_per_group, join_small_or_salted
 from tallylake.session import in_parallel
 from tallylake.sources.tables import read_table, table_path
-from tallylake.storage import exists, materialize, read_document, write_document, write_table
+from tallylake.storage import add_note, latest_note, materialize, write_table
 
 
 @dataclass(frozen=True)
@@ -45,42 +45,39 @@ _RULES = {"metric_points": (retain_points, "ts"), "trace_spans": (retain_traces,
 
 
 class TelemetryStore:
-    """The tables ``metric_points`` and ``trace_spans`` in the folder ``telemetry`` under ``root``."""
+    """The tables ``metric_points`` and ``trace_spans`` in the folder ``telemetry`` under ``root``.
+
+    Each takes turns between two sides. Retention writes the rows to keep to the other side, switches over and only
+    then empties the old one, so it can be interrupted at any point without losing rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = f"{root}/telemetry"
 
     def read(self, table: str) -> DataFrame:
-        self._finish_replacement(table)
-        return read_table(self.spark, self.folder, table)
+        return read_table(self.spark, f"{self.folder}/{self._side(table)}", table)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self._finish_replacement(table)
-        rows.write.mode("append").parquet(table_path(self.folder, table))
+        rows.write.mode("append").parquet(table_path(f"{self.folder}/{self._side(table)}", table))
 
     def apply_retention(self, policy: RetentionPolicy = RetentionPolicy()) -> DataFrame:
         """Leave exactly the rows to be kept in both tables, and report kept, expired and trimmed rows per day."""
 
         def apply(table: str) -> DataFrame:
             retain, ts = _RULES[table]
+            old_side, new_side = ("a", "b") if self._side(table) == "a" else ("b", "a")
             marked, kept = retain(self.read(table), policy)
-            staged = write_table(kept, f"{self.folder}/staged", table)
-            report = materialize(_daily_report(table, marked, staged, ts))
-            write_document(self.spark, self._note(table), {"replacing": True})
-            self._finish_replacement(table)
+            stored = write_table(kept, f"{self.folder}/{new_side}", table)
+            report = materialize(_daily_report(table, marked, stored, ts))
+            add_note(self.spark, f"{self.folder}/sides/{table}", {"side": new_side})
+            write_table(stored.limit(0), f"{self.folder}/{old_side}", table)
             return report
 
         return union_all(in_parallel(self.spark, apply, _RULES))
 
-    def _finish_replacement(self, table: str) -> None:
-        """Copy the staged rows over the table. The note makes the next user of the table redo an interrupted copy."""
-        if exists(self.spark, self._note(table)) and read_document(self.spark, self._note(table))["replacing"]:
-            write_table(read_table(self.spark, f"{self.folder}/staged", table), self.folder, table)
-            write_document(self.spark, self._note(table), {"replacing": False})
-
-    def _note(self, table: str) -> str:
-        return f"{self.folder}/staged/{table}.json"
+    def _side(self, table: str) -> str:
+        return latest_note(self.spark, f"{self.folder}/sides/{table}").get("side", "a")
 
 
 def _daily_report(table: str, marked: DataFrame, kept: DataFrame, ts: str) -> DataFrame:

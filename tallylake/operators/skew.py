@@ -114,9 +114,14 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str =
     return joined.where(f"_in_many OR {HOT_BLOCKS} IS NULL").drop("_salt", "_in_many", HOT_BLOCKS)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Count a narrow stored table and tell whether it may be broadcast."""
+    return table.count() <= int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None) or BROADCAST_ROWS)
+
+
 def join_small_or_salted(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left lookup in a narrow stored table: broadcast if it is counted as small, else salted."""
-    if few.count() <= int(many.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None) or BROADCAST_ROWS):
+    if is_small(few):
         return join_null_safe(many, F.broadcast(few), keys, how)
     return salted_join(many, few, keys, how)
 

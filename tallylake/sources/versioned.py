@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.functions.sql import named
-from tallylake.operators.skew import first_per_group
-from tallylake.session import local_table
-from tallylake.storage import exists, matching_paths, overwrite_parquet, write_text
+from tallylake.operators.skew import first_per_group, is_small
+from tallylake.session import collect_at_most, local_table
+from tallylake.storage import exists, matching_paths, materialize, overwrite_parquet, write_text
 
 DELETED = "is_deleted"
 SNAPSHOT_EVERY = 24
+MAX_PARTITIONS = 100_000
 
 _VERSION = "table_version"
 _MARKER = "_COMMITTED"
@@ -102,6 +103,22 @@ class UpsertTable:
         changes = differences.select(*named(row="coalesce(new, old)", **{DELETED: "new IS NULL"}))
         self.write(version, changes.select("row.*", DELETED))
 
+    def with_stored(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """Add to rows with distinct keys the struct ``stored``: the table's row for their key, or null.
+
+        Only the partitions that the rows belong to are read, and for few rows the table is not shuffled.
+        """
+        if not self.changes.versions():
+            return rows.withColumn("stored", F.lit(None).cast(self.snapshots.schema))
+        rows, stored = materialize(rows), self.read(before)
+        for column in self.changes.partition_by:
+            partitions = collect_at_most(rows.select(column).distinct(), MAX_PARTITIONS, "partitions")
+            stored = stored.where(F.col(column).isin([partition[column] for partition in partitions]))
+        if is_small(rows):
+            stored = stored.join(F.broadcast(rows.select(*self.keys)), self.keys, "semi")
+        packed = stored.select(*self.keys, F.struct(*self.snapshots.schema.names).alias("stored"))
+        return rows.join(packed, self.keys, "left")
+
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that a step numbered ``before`` started from."""
 

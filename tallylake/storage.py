@@ -10,7 +10,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
@@ -126,7 +126,7 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 
 
 def write_document(spark: SparkSession, location: str, document: Any) -> None:
-    """Write a report, a model or a progress note as one JSON file."""
+    """Write a report or a model as one JSON file."""
     write_text(spark, location, json.dumps(document, indent=2, ensure_ascii=False, default=str))
 
 
@@ -139,3 +139,16 @@ def read_document(spark: SparkSession, location: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+def add_note(spark: SparkSession, folder: str, note: dict) -> None:
+    """Record a new state in a folder of numbered notes. Unlike a rewritten file, a crash cannot destroy the old one."""
+    write_document(spark, f"{folder}/{len(matching_paths(spark, f'{folder}/*.json')):08}.json", note)
+
+
+def latest_note(spark: SparkSession, folder: str) -> dict:
+    """The last note that was written completely; empty if there is none."""
+    for path in reversed(matching_paths(spark, f"{folder}/*.json")):
+        with suppress(ValueError):
+            return read_document(spark, path)
+    return {}

@@ -28,12 +28,8 @@ class MessageOutcomes(ReplayedTable):
         return self._expired(self._summaries(rows), rows.select("ts"))
 
     def recompute(self, arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        touched = materialize(
-            arrived.groupBy("message_id")
-            .agg(*named(since="min(ts)"))
-            .join(stored, "message_id", "left")
-            .select("message_id", *named(replay_from="least(since, first_event_at)"))
-        )
+        messages = self.table.with_stored(arrived.groupBy("message_id").agg(*named(since="min(ts)")))
+        touched = materialize(messages.select("message_id", *named(replay_from="least(since, stored.first_event_at)")))
         redone = self._summaries(self.replay(touched, ["message_id"]))
         waiting = stored.where("outcome IS NULL").join(touched, "message_id", "anti")
         times = arrived.select("ts").union(stored.select("last_event_at"))

@@ -31,20 +31,15 @@ class WorkerHealth(ReplayedTable):
         return current_health(rows)
 
     def recompute(self, arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        resume = materialize(
-            arrived.groupBy("worker_id")
-            .agg(*named(since="min(ts)"))
-            .join(stored, "worker_id", "left")
-            .select(
-                "worker_id",
-                *named(
-                    earliest="least(since, first_check)",
-                    replay_from="if(since > last_check, since, earliest)",
-                    earlier_failures="if(since > last_check, failures, 0)",
-                    earlier_times="if(since > last_check, times_unhealthy, 0)",
-                ),
-            )
+        workers = self.table.with_stored(arrived.groupBy("worker_id").agg(*named(since="min(ts)")))
+        in_order = "since > stored.last_check"
+        starts = named(
+            earliest="least(since, stored.first_check)",
+            replay_from=f"if({in_order}, since, earliest)",
+            earlier_failures=f"if({in_order}, stored.failures, 0)",
+            earlier_times=f"if({in_order}, stored.times_unhealthy, 0)",
         )
+        resume = materialize(workers.select("worker_id", *starts))
         states = current_health(self.replay(resume, ["worker_id"]), start="earlier_failures")
         continued = states.join(resume, "worker_id").select(
             "worker_id",

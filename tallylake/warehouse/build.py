@@ -18,10 +18,13 @@ from tallylake.warehouse.catalog import MODELS, select_models
 from tallylake.warehouse.store import Warehouse
 
 
+def _with_personas(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    return persona_history.with_persona_in_force(facts, warehouse.personas.read())
+
+
 def _fct_transactions(warehouse: Warehouse) -> DataFrame:
     measures = marts.as_measures(warehouse.table("int_transactions_unified"))
-    facts = marts.fact_table(measures, warehouse.table("stg_customers"))
-    return persona_history.with_persona_in_force(facts, warehouse.personas.read())
+    return _with_personas(warehouse, marts.fact_table(measures, warehouse.table("stg_customers")))
 
 
 def _dim_customers(warehouse: Warehouse) -> DataFrame:
@@ -76,8 +79,9 @@ def run_model_tests(warehouse: Warehouse, selection: Iterable[str] = (), log: Ru
         results = model_test_results(warehouse.table, {model: suite[model]})
         outcomes = [result.asDict() for result in results.collect()]
         write_document(warehouse.spark, f"{warehouse.reports}/model_tests/{model}.json", outcomes)
-        for outcome in outcomes if log else ():
-            log.event("test_execution", **outcome)
+        if log:
+            for outcome in outcomes:
+                log.event("test_execution", **outcome)
 
     in_parallel(warehouse.spark, run, (model for model in select_models(selection, False) if model in suite))
 
@@ -107,6 +111,14 @@ def record_personas(warehouse: Warehouse, assigned: DataFrame) -> None:
 
 
 def refresh_persona_marts(warehouse: Warehouse, log: RunLog | None = None) -> None:
-    """Rebuild the marts that show personas; the customer dimension only if this warehouse has one."""
+    """Bring the marts that show personas up to date; the customer dimension only if this warehouse has one.
+
+    A published fact table gets its personas anew without being summed again, so its totals cannot change.
+    """
+    if warehouse.has("fct_transactions"):
+        facts = warehouse.table("fct_transactions").drop("persona_period", "persona")
+        warehouse.publish_table("fct_transactions", _with_personas(warehouse, facts))
+    else:
+        build_models(warehouse, ["fct_transactions"], log=log)
     dimension = ["dim_customers"] if warehouse.has("dim_customers") else []
-    build_models(warehouse, ["fct_transactions", "marts_persona_status_change", *dimension], log=log)
+    build_models(warehouse, ["marts_persona_status_change", *dimension], with_upstream=False, log=log)

@@ -33,14 +33,13 @@ class TransactionLedger:
 
     def apply(self, version: int, staged: DataFrame) -> DataFrame:
         """Upsert staged deliveries and return their effect as signed measures. Stale deliveries have none."""
-        keys = self.table.keys
         fields = (*FACT_GRAIN, "quantity")
         booking = ", ".join(f"max_by({field}, loaded_at) AS {field}" for field in fields)
-        arrived = staged.groupBy(*keys).agg(
+        arrived = staged.groupBy(*self.table.keys).agg(
             *named(booking=f"if(max_by(is_valid, loaded_at), struct({booking}), NULL)", loaded_at="max(loaded_at)")
         )
-        known = self.table.read(before=version).select(*keys, *named(known_at="loaded_at", replaced="booking"))
-        self.table.write(version, arrived.join(known, keys, "left").where("known_at IS NULL OR loaded_at > known_at"))
+        newer = self.table.with_stored(arrived, before=version).where("stored IS NULL OR loaded_at > stored.loaded_at")
+        self.table.write(version, newer.select("*", *named(replaced="stored.booking")))
 
         changes = self.table.changes.read([version])
         added, taken_back = (
@@ -53,9 +52,8 @@ class TransactionLedger:
 def adjusted_totals(totals: UpsertTable, version: int, differences: DataFrame) -> DataFrame:
     """The rows of ``totals`` that signed measures change; those left without transactions are marked deleted."""
     net = totals_by(differences, *totals.keys).where(" OR ".join(f"{name} != 0" for name in MEASURES))
-    stored = totals.read(before=version).select(*totals.keys, *named(stored=f"struct({', '.join(MEASURES)})"))
     return (
-        net.join(stored, totals.keys, "left")
+        totals.with_stored(net, before=version)
         .select(*totals.keys, *named(**{name: f"{name} + coalesce(stored.{name}, 0)" for name in MEASURES}))
         .select("*", *named(**{DELETED: "sold_transactions + foc_transactions = 0"}))
     )

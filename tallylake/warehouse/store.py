@@ -18,7 +18,7 @@ from tallylake.profiling.tables import ESTIMATED_SIZE_MB
 from tallylake.session import local_table
 from tallylake.sources.tables import RAW_TABLES, SCHEMAS, table_path
 from tallylake.sources.versioned import UpsertTable
-from tallylake.storage import absolute, exists, matching_paths, new_folder, read_document, write_document, write_table
+from tallylake.storage import absolute, add_note, exists, latest_note, matching_paths, new_folder, overwrite_parquet
 from tallylake.warehouse.catalog import DERIVED, MODELS, RAW, model_descriptions
 from tallylake.warehouse.views import DEFAULT_RULES, BusinessRules, model_sql
 
@@ -68,14 +68,23 @@ class Warehouse:
     def link_raw_tables(self, data_dir: str) -> None:
         """Use the raw tables of a data folder where they lie, without copying them."""
         for table in RAW_TABLES:
-            self._publish_location(table, table_path(data_dir, table), SCHEMAS[table], ())
+            location = absolute(self.spark, table_path(data_dir, table))
+            if not exists(self.spark, location):
+                raise FileNotFoundError(f"No table {table} in {data_dir}")
+            self._publish_location(table, location, SCHEMAS[table], ())
 
     def publish_table(self, table: str, rows: DataFrame) -> None:
-        """Create or replace a table. One that the catalogue does not list goes to the raw layer."""
-        folder = f"{self.root}/{_layer(table)}"
+        """Create or replace a table. One that the catalogue does not list goes to the raw layer.
+
+        A table takes turns between two folders and is switched over when the new rows are complete. Until then,
+        and after a failure, readers have the old ones; ``rows`` may be derived from those.
+        """
+        in_use = latest_note(self.spark, self._notes(table)).get("layout", {}).get("location")
+        folders = [f"{self.root}/{_layer(table)}/{table}/{side}" for side in "ab"]
+        location = folders[in_use == folders[0]]
         partition_by = MODELS[table].partition_by if table in MODELS else ()
-        stored = write_table(rows, folder, table, partition_by)
-        self._publish_location(table, table_path(folder, table), stored.schema.toDDL(), partition_by)
+        overwrite_parquet(rows, location, partition_by)
+        self._publish_location(table, location, rows.schema.toNullable().toDDL(), partition_by)
 
     def publish_view(self, model: str) -> None:
         self._register_view(model)
@@ -116,9 +125,7 @@ class Warehouse:
         )
 
     def _publish_location(self, table: str, location: str, columns: str, partition_by: Sequence[str]) -> None:
-        if not exists(self.spark, location):
-            raise FileNotFoundError(location)
-        layout = {"location": absolute(self.spark, location), "columns": columns, "partition_by": partition_by}
+        layout = {"location": location, "columns": columns, "partition_by": partition_by}
         self._register_table(table, **layout)
         self._note(table, {"kind": "table", "layout": layout})
 
@@ -142,16 +149,17 @@ class Warehouse:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}_{layer} LOCATION {location}")
         return self.qualified(table)
 
+    def _notes(self, table: str) -> str:
+        return f"{self.root}/published/{table}"
+
     def _note(self, table: str, note: dict) -> None:
-        write_document(self.spark, f"{self.root}/published/{table}.json", note)
+        add_note(self.spark, self._notes(table), note)
 
     def _restore_catalog(self) -> None:
-        notes = {
-            path.rpartition("/")[2].removesuffix(".json"): read_document(self.spark, path)
-            for path in matching_paths(self.spark, f"{self.root}/published/*.json")
-        }
+        folders = matching_paths(self.spark, self._notes("*"))
+        notes = {folder.rpartition("/")[2]: latest_note(self.spark, folder) for folder in folders}
         for table, note in notes.items():
-            if note["kind"] == "table" and not self.has(table):
+            if note.get("kind") == "table" and not self.has(table):
                 self._register_table(table, **note["layout"])
         for model in DERIVED:
             if notes.get(model) == {"kind": "view"} and not self.has(model):

@@ -66,19 +66,18 @@ def test_retention_leaves_the_kept_rows_and_a_second_run_removes_nothing(store):
     assert totals(store.apply_retention(policy)) == {"metric_points": (2, 0, 0), "trace_spans": (3, 0, 0)}
 
 
-def test_an_interrupted_replacement_loses_no_rows(store, monkeypatch):
-    write_table = retention.write_table
-
-    def dies_after_clearing(rows, folder, table):
-        if folder != store.folder:
-            return write_table(rows, folder, table)
-        write_table(rows.limit(0), folder, table)
-        raise OSError("lost in the middle of the copy")
+def test_interrupted_retention_loses_no_rows(store, monkeypatch):
+    def crash(*_):
+        raise OSError("lost before the switch")
 
+    before = stored_ids(store)
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(retention, "write_table", dies_after_clearing)
+        patch.setattr(retention, "add_note", crash)
         store.apply_retention()
+    assert stored_ids(store) == before
+    store.apply_retention()
     assert stored_ids(store) == [[2, 3, 4, 5], [2, 4, 5]]
+    assert store.spark.read.parquet(f"{store.folder}/*/metric_points.parquet").count() == 4
 
 
 def test_slicing_a_manifest_does_not_change_its_lineage(spark, awkward_dir):

@@ -97,6 +97,16 @@ def test_a_new_session_finds_what_was_published_but_not_what_was_dropped(spark,
         export_facts(forget(warehouse), str(tmp_path))
 
 
+def test_a_failed_replacement_leaves_the_published_table(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.publish_table("raw_numbers", spark.range(2))
+    warehouse.publish_table("raw_numbers", warehouse.table("raw_numbers").selectExpr("id + 10 AS id"))
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.publish_table("raw_numbers", spark.range(2).selectExpr("INT(raise_error('made-up failure')) AS id"))
+    (tmp_path / "published/raw_numbers/00000002.json").write_text('{"kind": "dro')
+    assert sorted(row.id for row in Warehouse(spark, str(tmp_path), "again").table("raw_numbers").collect()) == [10, 11]
+
+
 def test_reset_goes_on_after_a_failure_and_spares_other_warehouses(spark, awkward_dir):
     warehouse, other = open_warehouse(spark, awkward_dir), open_warehouse(spark, awkward_dir)
     build.build_models(other, ["stg_customers"])
