@@ -26,6 +26,7 @@ from tallylake.observability.retention import RetentionPolicy, TelemetryStore
 from tallylake.plans.daily import run_daily
 from tallylake.plans.end_to_end import run_end_to_end
 from tallylake.plans.stages import RunSettings
+from tallylake.profiling.exploration import explore
 from tallylake.quality.checks import run_suite, suite_from_config
 from tallylake.quality.raw_layer import validate_raw_tables
 from tallylake.quality.suites import EXPECTED_ROWS
@@ -141,6 +142,13 @@ def _describe(spark: SparkSession, args: Arguments) -> None:
     print(json.dumps(describe_table(_warehouse(spark, args), args.table), indent=2, default=str))
 
 
+def _explore(spark: SparkSession, args: Arguments) -> None:
+    """Store a table's exploratory report and show its warnings."""
+    warehouse = _warehouse(spark, args)
+    report = write_table(explore(warehouse.table(args.table)), warehouse.reports, f"{args.table}_exploration")
+    _show(report.where("section IN ('overview', 'warning')"), "section", "column_name")
+
+
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Run the daily job from sources to marts, or resume it by its run id."""
     totals = run_daily(_warehouse(spark, args), _sources(spark, args), args.history, _settings(RunSettings, args))
@@ -248,6 +256,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_build, warehouse)("select", nargs="*", metavar="LAYER_OR_MODEL")
     command(_reset, warehouse)("select", nargs="*", metavar="LAYER_OR_MODEL")
     command(_describe, warehouse)("table")
+    command(_explore, warehouse)("table")
     command(_daily, warehouse, sources, staged)("--history", help="the URL of past cluster assignments")
     command(_end_to_end, warehouse, sources, staged)
     command(_merge_facts, warehouse)("--before", type=datetime.fromisoformat, help="leave out loads from then on")

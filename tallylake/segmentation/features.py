@@ -54,8 +54,8 @@ def own_features(metrics: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def all_features(metrics: DataFrame, customers: DataFrame) -> DataFrame:
-    """``own_features`` plus each customer's quantity and transactions of the three best-selling materials."""
-    metrics = materialize(metrics)
+    """``own_features`` plus quantity and transactions of the three best-selling materials among these customers."""
+    metrics = materialize(metrics.join(customers.select("customer_id"), "customer_id"))
     volumes = metrics.groupBy("material_id").agg(F.sum("total_sold_quantity").alias("volume"))
     best = volumes.orderBy(F.desc("volume"), "material_id").take(TOP_MATERIALS)
     top = {rank: row.material_id for rank, row in enumerate(best, start=1)}

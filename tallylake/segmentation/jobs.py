@@ -32,7 +32,7 @@ def _own_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _features_as_of(snapshot: date | None, measures: DataFrame, customers: DataFrame) -> DataFrame:
-    return features.own_features(summary.material_metrics(measures, customers, snapshot), customers)
+    return features.own_features(summary.material_metrics(measures, snapshot), customers)
 
 
 def _current_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def _current_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's volume, frequency, variety, concentration, dependence on free goods and top materials."""
     customers = read_table(spark, data_dir, CUSTOMERS)
-    return features.all_features(summary.material_metrics(read_measures(spark, data_dir), customers), customers)
+    return features.all_features(summary.material_metrics(read_measures(spark, data_dir)), customers)
 
 
 def feature_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,9 @@ RESTARTS = 20
 DRAWS_PER_CENTRE = 3
 MAX_PASSES = 300
 
+# A restart is judged once an iteration lowers its cost by less than this share.
+RESTART_GAIN = 5e-4
+
 # A fit ends when no centre coordinate moves by more than this, in scaled units.
 TOLERANCE = 1e-5
 SWEEP_TOLERANCE = 1e-2
@@ -179,11 +182,16 @@ def _best_start(sample: np.ndarray, weights: np.ndarray, k: int, random: np.rand
             options = np.minimum(gaps, squared_distances(sample[drawn], sample))
             best = (options @ weights).argmin()
             chosen, gaps, appeal = [*chosen, drawn[best]], options[best], weights * options[best]
-        centres, cost = sample[chosen], np.inf
+        return settle(sample[chosen], RESTART_GAIN)
+
+    def settle(centres: np.ndarray, least_gain: float) -> tuple[float, np.ndarray]:
+        cost = np.inf
         while True:
             sums = _sums(sample, weights, centres)
-            if sums[:, 1].sum() >= cost:
+            cost, earlier_cost = sums[:, 1].sum(), cost
+            if cost >= earlier_cost * (1 - least_gain):
                 return cost, centres
-            centres, cost = _means(sums, centres), sums[:, 1].sum()
+            centres = _means(sums, centres)
 
-    return min((attempt() for _ in range(RESTARTS)), key=lambda outcome: outcome[0])[1]
+    _, winner = min((attempt() for _ in range(RESTARTS)), key=lambda outcome: outcome[0])
+    return settle(winner, 0)[1]

@@ -154,16 +154,14 @@ def work_lists(messages: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> Dat
 def depth_by_hour(events: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> DataFrame:
     """Each queue's backlog per hour, and the messages sent while it was full. A retried failure rejoins the queue."""
     distinct = materialize(distinct_events(events))
-    retried = _first_failures(distinct, policy.max_retries).select("event_id", *named(change="1"))
-    failures = distinct.where("event_type = 'failed'").join(retried, "event_id", "left").fillna({"change": 0})
-    others = distinct.where("event_type != 'failed'").select(
-        "*", *named(change="CASE event_type WHEN 'sent' THEN 1 WHEN 'received' THEN -1 ELSE 0 END")
-    )
-    changes = others.unionByName(failures).selectExpr(
-        "queue_name", *EVENT_ORDER, "change", "event_type = 'sent' AS is_sent"
+    # A retry is a step of its own right after its failure, which saves joining the two.
+    arrival = "CASE event_type WHEN 'sent' THEN 1 WHEN 'received' THEN -1 ELSE 0 END"
+    changes = union_all(
+        rows.select("queue_name", *EVENT_ORDER, *named(change=change, is_sent="event_type = 'sent'"))
+        for rows, change in ((distinct, arrival), (_first_failures(distinct, policy.max_retries), "1"))
     )
     return (
-        OrderedGroups.of(changes, ["queue_name"], EVENT_ORDER, measure_load(distinct, ["queue_name"]))
+        OrderedGroups.of(changes, ["queue_name"], [*EVENT_ORDER, "change"], measure_load(distinct, ["queue_name"]))
         .scan(depth=running_sum("change"))
         .rows.groupBy("queue_name", *named(hour_start=hour_start("ts")))
         .agg(

@@ -27,7 +27,7 @@ _MARKER = "_COMMITTED"
 
 
 class AppendLog:
-    """Rows appended in numbered steps. Each step has its own files, so time filters skip the old ones."""
+    """Rows appended in numbered steps, each of which can be read on its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -48,9 +48,8 @@ class AppendLog:
         overwrite_parquet(rows.to(self.schema), self._folder(version), self.partition_by)
         write_text(self.spark, f"{self._folder(version)}/{_MARKER}", "")
 
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given steps, by default of all."""
-        return self.read_with_version(self.versions() if versions is None else versions).select(*self.schema.names)
+    def read(self, versions: Sequence[int]) -> DataFrame:
+        return self.read_with_version(versions).select(*self.schema.names)
 
     def read_with_version(self, versions: Sequence[int]) -> DataFrame:
         schema = StructType([*self.schema]).add(_VERSION, "long")

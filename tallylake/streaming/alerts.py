@@ -15,6 +15,7 @@ from tallylake.observability.metrics import POINT_COLUMNS, SERIES
 from tallylake.operators.skew import join_small_or_salted
 from tallylake.sources.versioned import DELETED
 from tallylake.storage import exists, materialize, write_text
+from tallylake.streaming.history import History
 from tallylake.streaming.maintained import ReplayedTable
 
 logger = logging.getLogger(__name__)
@@ -54,13 +55,13 @@ class AlertNotifications(ReplayedTable):
             self._deliver(changes.where(f"NOT {DELETED} AND notification = 'triggered'").drop(DELETED))
             write_text(self.spark, delivered, "")
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        turns = evaluate_rules(rows, self.rules).rows.where("firing != was_firing")
+    def compute(self, history: History) -> DataFrame:
+        turns = evaluate_rules(history.arrived, self.rules).rows.where("firing != was_firing")
         return turns.select("*", *named(notification=_NOTIFICATION))
 
-    def recompute(self, arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Replay each series from its earliest arrival, with one evaluation period of earlier points as context."""
-        since = materialize(arrived.groupBy(*SERIES).agg(*named(since="min(ts)")))
+        since = materialize(history.arrived.groupBy(*SERIES).agg(*named(since="min(ts)")))
         known = materialize(join_small_or_salted(stored, since, SERIES))
         still_open = (
             known.where("ts < since")
@@ -71,7 +72,7 @@ class AlertNotifications(ReplayedTable):
         )
         longest = self.rules.agg(*named(period="greatest(max(evaluation_period), 0)")).first().period
         starts = since.select("*", *named(replay_from=f"since - {seconds(longest)}"))
-        points = self.replay(materialize(starts.join(still_open, list(SERIES), "left")), SERIES)
+        points = history.replay(materialize(starts.join(still_open, list(SERIES), "left")), SERIES)
         was_open = "if(before.ts >= since, was_firing, coalesce(array_contains(open_rules, rule_id), false))"
         turns = evaluate_rules(points, self.rules).rows.where(f"ts >= since AND firing != {was_open}")
         return known.where("ts >= since"), turns.select("*", *named(notification=_NOTIFICATION))

@@ -12,23 +12,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylake.functions.sql import literal
-from tallylake.operators.skew import join_small_or_salted
 from tallylake.sources.versioned import AppendLog, UpsertTable
-from tallylake.storage import materialize, scratch_space
-
-
-def earliest(rows: DataFrame, time: str) -> str:
-    """The least time in a column as a literal, with which Parquet can skip all older files."""
-    return literal(rows.agg(F.min(time)).first()[0])
-
-
-def newest(times: DataFrame) -> str:
-    """The greatest ``ts`` as a literal: how far the stream's own clock has come."""
-    return literal(times.agg(F.max("ts")).first()[0])
+from tallylake.storage import scratch_space
+from tallylake.streaming.history import History
 
 
 class MaintainedTable(ABC):
@@ -77,33 +65,20 @@ class ReplayedTable(MaintainedTable):
 
     history_columns: str
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.log = AppendLog(spark, f"{folder}/history", self.history_columns)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.changes.has(batch_id):
             return
-        self.log.write(batch_id, batch.select(*self.log.schema.names).distinct())
-        arrived = self.log.read([batch_id])
-        if self.log.versions() == [batch_id]:
-            self.table.write(batch_id, self.compute(arrived))
+        log = AppendLog(self.spark, f"{self.folder}/history", self.history_columns)
+        history = History.extended(log, batch, batch_id)
+        if batch_id == 0:
+            self.table.write(batch_id, self.compute(history))
         else:
-            self.table.replace(batch_id, *self.recompute(arrived, self.table.read(before=batch_id)))
+            self.table.replace(batch_id, *self.recompute(history, self.table.read()))
 
     @abstractmethod
-    def compute(self, rows: DataFrame) -> DataFrame:
-        """The result for a whole history of distinct rows. The first micro-batch, often a backfill, needs no more."""
+    def compute(self, history: History) -> DataFrame:
+        """The result for the first micro-batch, which is often a backfill and has nothing to be merged with."""
 
     @abstractmethod
-    def recompute(self, arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows that the new arrivals may have changed, and the rows that replace them."""
-
-    def history(self, start: str) -> DataFrame:
-        """The rows from a time on, including copies that came in different micro-batches."""
-        return self.log.read().where(f"ts >= {start}")
-
-    def replay(self, starts: DataFrame, group: Sequence[str]) -> DataFrame:
-        """The distinct rows of each group in a stored table ``starts`` from its ``replay_from`` on, joined to it."""
-        rows = join_small_or_salted(self.history(earliest(starts, "replay_from")), starts, group)
-        return materialize(rows.where("ts >= replay_from").distinct())

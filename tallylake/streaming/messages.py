@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from tallylake.functions.sql import named
+from tallylake.functions.sql import literal, named
 from tallylake.functions.times import seconds
 from tallylake.services.queues import DEFAULT_POLICY, EVENT_COLUMNS, message_milestones
 from tallylake.storage import materialize
-from tallylake.streaming.maintained import ReplayedTable, newest
+from tallylake.streaming.history import History
+from tallylake.streaming.maintained import ReplayedTable
 
 
 class MessageOutcomes(ReplayedTable):
@@ -24,17 +27,17 @@ class MessageOutcomes(ReplayedTable):
         retry_count bigint, expires_at timestamp_ntz, first_event_at timestamp_ntz, last_event_at timestamp_ntz"""
     keys = ("message_id",)
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        return self._expired(self._summaries(rows), rows.select("ts"))
+    def compute(self, history: History) -> DataFrame:
+        return self._expired(self._summaries(history.arrived), history.clock)
 
-    def recompute(self, arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        messages = self.table.with_stored(arrived.groupBy("message_id").agg(*named(since="min(ts)")))
+    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        messages = self.table.with_stored(history.arrived.groupBy("message_id").agg(*named(since="min(ts)")))
         touched = materialize(messages.select("message_id", *named(replay_from="least(since, stored.first_event_at)")))
-        redone = self._summaries(self.replay(touched, ["message_id"]))
-        waiting = stored.where("outcome IS NULL").join(touched, "message_id", "anti")
-        times = arrived.select("ts").union(stored.select("last_event_at"))
-        old = stored.join(touched, "message_id", "semi").unionByName(waiting)
-        return old, self._expired(redone.unionByName(waiting), times)
+        redone = self._summaries(history.replay(touched, ["message_id"]))
+        due = stored.where(f"outcome IS NULL AND expires_at < {literal(history.clock)}")
+        expiring = due.join(touched, "message_id", "anti")
+        old = messages.where("stored IS NOT NULL").select("stored.*").unionByName(expiring)
+        return old, self._expired(redone.unionByName(expiring), history.clock)
 
     def result(self) -> DataFrame:
         return super().result().where("outcome IS NOT NULL").drop("expires_at", "first_event_at", "last_event_at")
@@ -57,8 +60,8 @@ class MessageOutcomes(ReplayedTable):
         )
 
     @staticmethod
-    def _expired(messages: DataFrame, times: DataFrame) -> DataFrame:
-        is_due = f"expires_at < {newest(times)}"
+    def _expired(messages: DataFrame, now: datetime) -> DataFrame:
+        is_due = f"expires_at < {literal(now)}"
         return messages.select(
             *(name for name in messages.columns if name not in ("outcome", "outcome_at")),
             *named(outcome=f"if({is_due}, 'expired', outcome)", outcome_at=f"if({is_due}, expires_at, outcome_at)"),

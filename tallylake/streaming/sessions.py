@@ -8,6 +8,7 @@ from tallylake.functions.sql import named
 from tallylake.operators.skew import join_small_or_salted
 from tallylake.services.sessions import IS_ROUTED, summarize_sessions
 from tallylake.storage import materialize
+from tallylake.streaming.history import History
 from tallylake.streaming.maintained import ReplayedTable
 
 
@@ -26,11 +27,11 @@ class ClientSessions(ReplayedTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(IS_ROUTED)
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        return summarize_sessions(rows)
+    def compute(self, history: History) -> DataFrame:
+        return summarize_sessions(history.arrived)
 
-    def recompute(self, arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        since = materialize(arrived.groupBy("client_id").agg(*named(since="min(struct(ts, request_id))")))
+    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        since = materialize(history.arrived.groupBy("client_id").agg(*named(since="min(struct(ts, request_id))")))
         known = materialize(
             join_small_or_salted(stored, since, ["client_id"]).select(
                 "*", *named(opener="struct(session_start AS ts, session_id AS request_id)")
@@ -39,5 +40,5 @@ class ClientSessions(ReplayedTable):
         reopened = known.where("opener < since").groupBy("client_id").agg(*named(opener="max(opener)"))
         first = named(first="coalesce(opener, since)", replay_from="coalesce(opener, since).ts")
         starts = materialize(since.join(reopened, "client_id", "left").select("client_id", *first))
-        requests = self.replay(starts, ["client_id"]).where("struct(ts, request_id) >= first")
+        requests = history.replay(starts, ["client_id"]).where("struct(ts, request_id) >= first")
         return join_small_or_salted(known, starts, ["client_id"]).where("opener >= first"), summarize_sessions(requests)

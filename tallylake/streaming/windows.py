@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.numbers import is_finite, spread
-from tallylake.functions.sql import named
+from tallylake.functions.sql import literal, named
 from tallylake.functions.times import EPOCH, epoch_micros, minute_start, seconds
 from tallylake.operators.skew import join_small_or_salted
 from tallylake.services.requests import REQUEST_TOTALS
 from tallylake.storage import materialize
-from tallylake.streaming.maintained import MaintainedTable, ReplayedTable, earliest
+from tallylake.streaming.history import History, earliest
+from tallylake.streaming.maintained import MaintainedTable, ReplayedTable
 
 WINDOW_MINUTES = 5
 MEDIAN_ACCURACY = 1000
@@ -26,15 +27,15 @@ class _TimeWindows(ReplayedTable):
     def _in_windows(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", *named(**{self.keys[-1]: self.window_starts}))
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        return self._in_windows(rows).groupBy(*self.keys).agg(*named(**self.aggregates))
+    def compute(self, history: History) -> DataFrame:
+        return self._in_windows(history.arrived).groupBy(*self.keys).agg(*named(**self.aggregates))
 
-    def recompute(self, arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         keys = list(self.keys)
-        touched = materialize(self._in_windows(arrived).select(*keys).distinct())
+        touched = materialize(self._in_windows(history.arrived).select(*keys).distinct())
         start = earliest(touched, keys[-1])
-        rows = join_small_or_salted(self._in_windows(self.history(start)), touched, keys).distinct()
-        outdated = stored.where(f"{keys[-1]} >= {start}").join(touched, keys, "semi")
+        rows = join_small_or_salted(self._in_windows(history.since(start)), touched, keys).distinct()
+        outdated = stored.where(f"{keys[-1]} >= {literal(start)}").join(touched, keys, "semi")
         return outdated, rows.groupBy(*keys).agg(*named(**self.aggregates))
 
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from tallylake.functions.sql import named
+from tallylake.functions.sql import literal, named
 from tallylake.functions.times import seconds
 from tallylake.operators.ordered import OrderedGroups, following
 from tallylake.operators.skew import join_small_or_salted
 from tallylake.services.health import CHECK_ORDER, current_health
 from tallylake.storage import materialize
-from tallylake.streaming.maintained import ReplayedTable, newest
+from tallylake.streaming.history import History
+from tallylake.streaming.maintained import ReplayedTable
 
 TIMEOUT_SECONDS = 15
 
@@ -27,11 +30,11 @@ class WorkerHealth(ReplayedTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("passed IS NOT NULL")
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        return current_health(rows)
+    def compute(self, history: History) -> DataFrame:
+        return current_health(history.arrived)
 
-    def recompute(self, arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        workers = self.table.with_stored(arrived.groupBy("worker_id").agg(*named(since="min(ts)")))
+    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        workers = self.table.with_stored(history.arrived.groupBy("worker_id").agg(*named(since="min(ts)")))
         in_order = "since > stored.last_check"
         starts = named(
             earliest="least(since, stored.first_check)",
@@ -40,7 +43,7 @@ class WorkerHealth(ReplayedTable):
             earlier_times=f"if({in_order}, stored.times_unhealthy, 0)",
         )
         resume = materialize(workers.select("worker_id", *starts))
-        states = current_health(self.replay(resume, ["worker_id"]), start="earlier_failures")
+        states = current_health(history.replay(resume, ["worker_id"]), start="earlier_failures")
         continued = states.join(resume, "worker_id").select(
             "worker_id",
             "is_healthy",
@@ -67,11 +70,11 @@ class HeartbeatTimeouts(ReplayedTable):
         resumed_at timestamp_ntz, is_running boolean, timed_out boolean"""
     keys = ("check_id",)
 
-    def compute(self, rows: DataFrame) -> DataFrame:
-        return self._judged(self._silences(rows), rows.select("ts"))
+    def compute(self, history: History) -> DataFrame:
+        return self._judged(self._silences(history.arrived), history.clock)
 
-    def recompute(self, arrived: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        since = materialize(arrived.groupBy("worker_id").agg(*named(since="min(ts)")))
+    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        since = materialize(history.arrived.groupBy("worker_id").agg(*named(since="min(ts)")))
         # Of the earlier heartbeats only one can change: the one whose silence the first arrival falls into.
         broken = join_small_or_salted(stored, since, ["worker_id"]).where(
             "last_seen < since AND coalesce(resumed_at >= since, true)"
@@ -81,13 +84,13 @@ class HeartbeatTimeouts(ReplayedTable):
                 "worker_id", *named(replay_from="coalesce(last_seen, since)")
             )
         )
-        replayed = self._silences(self.replay(starts, ["worker_id"]))
+        replayed = self._silences(history.replay(starts, ["worker_id"]))
 
         marked = join_small_or_salted(stored, starts, ["worker_id"], "left")
         is_replayed = "coalesce(last_seen >= replay_from, false)"
         waiting = marked.where(f"NOT timed_out AND NOT {is_replayed}").select(*replayed.columns)
-        times = arrived.select("ts").union(stored.select("last_seen"))
-        return marked.where(f"NOT timed_out OR {is_replayed}"), self._judged(replayed.unionByName(waiting), times)
+        judged = self._judged(replayed.unionByName(waiting), history.clock)
+        return marked.where(f"NOT timed_out OR {is_replayed}"), judged
 
     def result(self) -> DataFrame:
         return super().result().where("timed_out").drop("is_running", "timed_out")
@@ -108,6 +111,6 @@ class HeartbeatTimeouts(ReplayedTable):
         ).where("resumed_at IS NULL OR is_running AND resumed_at > timed_out_at")
 
     @staticmethod
-    def _judged(silences: DataFrame, times: DataFrame) -> DataFrame:
-        now = newest(times)
-        return silences.select("*", *named(timed_out=f"is_running AND coalesce(resumed_at, {now}) > timed_out_at"))
+    def _judged(silences: DataFrame, now: datetime) -> DataFrame:
+        timed_out = f"is_running AND coalesce(resumed_at, {literal(now)}) > timed_out_at"
+        return silences.select("*", *named(timed_out=timed_out))

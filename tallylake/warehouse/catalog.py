@@ -132,10 +132,15 @@ def select_models(selection: Iterable[str] = (), with_upstream: bool = True) ->
     return [name for name in DERIVED if name in chosen]
 
 
-def model_descriptions(spark: SparkSession) -> DataFrame:
+def catalog_entry(table: str) -> Model:
+    """A table that the catalogue does not list was landed by ingestion, and so belongs to the raw layer."""
+    return MODELS.get(table) or Model(table, RAW, "Landed from a further source", "source row", ())
+
+
+def model_descriptions(spark: SparkSession, tables: Iterable[str]) -> DataFrame:
     rows = [
         (model.name, model.layer, model.materialization, model.purpose, model.grain, model.keys, model.depends_on)
-        for model in MODELS.values()
+        for model in map(catalog_entry, tables)
     ]
     schema = """
         table_name string, layer string, materialization string, purpose string, grain string,

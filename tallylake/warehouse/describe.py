@@ -11,7 +11,7 @@ from tallylake.profiling.tables import EXAMPLE_ROWS, profile_columns, profile_ta
 from tallylake.quality.checks import evaluate, summarize
 from tallylake.quality.suites import DIMENSION_TESTS, MODEL_TESTS, RAW_EXPECTATIONS
 from tallylake.storage import materialize
-from tallylake.warehouse.catalog import MODELS
+from tallylake.warehouse.catalog import catalog_entry
 from tallylake.warehouse.store import Warehouse
 
 
@@ -24,7 +24,7 @@ def describe_table(warehouse: Warehouse, table: str, example_rows: int = EXAMPLE
     rows = warehouse.table(table)
     size, columns = profile_table(rows).first(), materialize(profile_columns(rows))
     report = {
-        "catalog": asdict(MODELS[table]) if table in MODELS else {"name": table},
+        "catalog": asdict(catalog_entry(table)),
         "size": size.asDict(),
         "columns": listed(columns.orderBy("ordinal")),
         "suggestions": listed(suggestions(columns, size.row_count)),

@@ -19,7 +19,7 @@ from tallylake.session import local_table
 from tallylake.sources.tables import RAW_TABLES, SCHEMAS, table_path
 from tallylake.sources.versioned import UpsertTable
 from tallylake.storage import absolute, add_note, exists, latest_note, matching_paths, new_folder, overwrite_parquet
-from tallylake.warehouse.catalog import DERIVED, MODELS, RAW, model_descriptions
+from tallylake.warehouse.catalog import DERIVED, MODELS, catalog_entry, model_descriptions
 from tallylake.warehouse.views import DEFAULT_RULES, BusinessRules, model_sql
 
 logger = logging.getLogger(__name__)
@@ -82,7 +82,7 @@ class Warehouse:
         in_use = latest_note(self.spark, self._notes(table)).get("layout", {}).get("location")
         folders = [f"{self.root}/{_layer(table)}/{table}/{side}" for side in "ab"]
         location = folders[in_use == folders[0]]
-        partition_by = MODELS[table].partition_by if table in MODELS else ()
+        partition_by = catalog_entry(table).partition_by
         overwrite_parquet(rows, location, partition_by)
         self._publish_location(table, location, rows.schema.toNullable().toDDL(), partition_by)
 
@@ -104,15 +104,16 @@ class Warehouse:
         return outcomes
 
     def structure(self) -> DataFrame:
-        """Every expected object with its description, whether it was found, and its size."""
+        """Every expected or published object with its description, whether it was found, and its size."""
+        names = list(dict.fromkeys([*MODELS, *self._ever_published()]))
         sizes = [local_table(self.spark, [], "table_name string, row_count bigint, column_count int")]
-        for name in filter(self.has, MODELS):
+        for name in filter(self.has, names):
             rows = self.table(name)
             sizes.append(
                 rows.agg(*named(table_name=literal(name), row_count="count(*)", column_count=str(len(rows.columns))))
             )
         return (
-            model_descriptions(self.spark)
+            model_descriptions(self.spark, names)
             .join(union_all(sizes), "table_name", "left")
             .select(
                 "*",
@@ -155,9 +156,11 @@ class Warehouse:
     def _note(self, table: str, note: dict) -> None:
         add_note(self.spark, self._notes(table), note)
 
+    def _ever_published(self) -> list[str]:
+        return [folder.rpartition("/")[2] for folder in matching_paths(self.spark, self._notes("*"))]
+
     def _restore_catalog(self) -> None:
-        folders = matching_paths(self.spark, self._notes("*"))
-        notes = {folder.rpartition("/")[2]: latest_note(self.spark, folder) for folder in folders}
+        notes = {table: latest_note(self.spark, self._notes(table)) for table in self._ever_published()}
         for table, note in notes.items():
             if note.get("kind") == "table" and not self.has(table):
                 self._register_table(table, **note["layout"])
@@ -173,4 +176,4 @@ def _identifier(name: str) -> str:
 
 
 def _layer(table: str) -> str:
-    return (MODELS[table].layer if _identifier(table) in MODELS else RAW).lower()
+    return catalog_entry(_identifier(table)).layer.lower()

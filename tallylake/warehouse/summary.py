@@ -24,26 +24,20 @@ METRICS = {"total_sold_quantity": "0L", "total_sold_transactions": "0L", "foc_ra
 _MATERIAL_COLUMN = re.compile(rf"mat_(0|[1-9][0-9]*)_({'|'.join(METRICS)})")
 
 
-def material_metrics(measures: DataFrame, customers: DataFrame, snapshot: date | None = None) -> DataFrame:
-    """The long form: a row per known customer and material with a transaction booked through ``snapshot``."""
+def material_metrics(measures: DataFrame, snapshot: date | None = None) -> DataFrame:
+    """The long form: a row per customer id and material with a transaction booked through ``snapshot``."""
     if snapshot:
         measures = measures.where(f"period_key <= {snapshot.year * 100 + snapshot.month}")
-    return (
-        totals_by(measures, "customer_id", "material_id")
-        .join(customers.select("customer_id"), "customer_id")
-        .select(
-            "customer_id",
-            "material_id",
-            *named(
-                total_sold_quantity="sold_quantity", total_sold_transactions="sold_transactions", foc_ratio=FOC_RATIO
-            ),
-        )
+    return totals_by(measures, "customer_id", "material_id").select(
+        "customer_id",
+        "material_id",
+        *named(total_sold_quantity="sold_quantity", total_sold_transactions="sold_transactions", foc_ratio=FOC_RATIO),
     )
 
 
 def customer_summary(measures: DataFrame, customers: DataFrame, snapshot: date) -> DataFrame:
     """The wide form. It fails for more materials than ``spark.sql.pivotMaxValues``; the long form has no limit."""
-    metrics = materialize(material_metrics(measures, customers, snapshot))
+    metrics = materialize(material_metrics(measures, snapshot).join(customers.select("customer_id"), "customer_id"))
     limit = int(metrics.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     materials = sorted(row[0] for row in collect_at_most(metrics.select("material_id").distinct(), limit, "materials"))
     # Only the materials a customer has are shuffled; the row is widened after the join.

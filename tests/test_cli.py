@@ -40,6 +40,15 @@ def test_ingestion_signals_a_missing_source(spark, awkward_dir, tmp_path, capsys
     assert "returns missing" in capsys.readouterr().err
 
 
+def test_a_folder_of_feeds_is_validated_and_converted(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.txt").write_text("customer_id;note\n1;x\n2\n")
+    assert main(["feeds", f"{tmp_path}/in", "--separator", ";", "--output", f"{tmp_path}/out"]) == 0
+    report = spark.read.parquet(f"{tmp_path}/out/feed_report.parquet").first()
+    assert (report.good_records, report.bad_records, report.is_valid, report.extra_fields) == (1, 1, False, ["note"])
+    assert spark.read.parquet(f"{tmp_path}/out/accounts.parquet/status=good").first().customer_id == 1
+
+
 def test_a_warehouse_from_ingestion_to_reset(spark, awkward_dir, tmp_path, capsys):
     def run(command, *options):
         capsys.readouterr()
@@ -60,6 +69,8 @@ def test_a_warehouse_from_ingestion_to_reset(spark, awkward_dir, tmp_path, capsy
     assert run("score", "--model", f"{tmp_path}/model", "--output", f"{tmp_path}/scores") == 1
     assert run("segment", "--output", f"{tmp_path}/model", "--strategy", "hybrid", "--k-max", "3") == 0
     assert run("score", "--model", f"{tmp_path}/model", "--output", f"{tmp_path}/scores") == 0
+    assert run("explore", "stg_customers") == 0
+    assert "missing" in capsys.readouterr().out
     assert run("merge-facts") == 0
     assert run("reset") == 0
     assert run("describe", "stg_customers") == 1

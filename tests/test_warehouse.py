@@ -63,6 +63,7 @@ def test_each_source_has_its_own_gate(spark, awkward_dir, tmp_path):
     for table in (CUSTOMERS, SALES, FOC):
         assert_same_rows(warehouse.table(table), read_table(spark, awkward_dir, table))
     assert as_dicts(warehouse.table("raw_returns")) == [{"id": 1, "reason": "late"}]
+    assert warehouse.structure().where("table_name = 'raw_returns'").first().row_count == 1
     with pytest.raises(IngestionError, match="absent missing"):
         require_loaded(results)
     runs = logs.summarize_runs(read_run_logs(spark, f"{warehouse.root}/logs")).orderBy("started_at").collect()
