@@ -46,9 +46,12 @@ def as_timestamp(text: str, pattern: str = DATE_TIME_PATTERN) -> str:
 
 
 def surrogate_key(*parts: str) -> str:
-    """A stable text key that depends only on its parts; a null part differs from every number and date."""
+    """A stable text key for numbers and dates, unique by construction.
+
+    It is not hashed: digests do not compress, and would make up two thirds of the stored fact table.
+    """
     texts = ", ".join(f"coalesce(STRING({part}), '~')" for part in parts)
-    return f"md5(concat_ws('|', {texts}))"
+    return f"concat_ws('|', {texts})"
 
 
 def file_name(path: str) -> str:

@@ -1,5 +1,5 @@
 -- uses: usable_points
-WITH judged AS (
+WITH assessed AS (
     SELECT *, sum(CASE comparison
         WHEN '>' THEN value > threshold WHEN '<' THEN value < threshold WHEN '>=' THEN value >= threshold
         WHEN '<=' THEN value <= threshold WHEN '==' THEN value = threshold WHEN '!=' THEN value != threshold
@@ -11,8 +11,8 @@ WITH judged AS (
 SELECT p.rule_id, p.worker_id, p.point_id, p.ts, p.value, p.severity, p.place,
     coalesce(oldest.ts >= p.ts - to_seconds(p.evaluation_period), false)
         AND p.breaches - coalesce(earlier.breaches, 0) = p.needed AS firing
-FROM judged p
-LEFT JOIN judged oldest
+FROM assessed p
+LEFT JOIN assessed oldest
     ON oldest.rule_id = p.rule_id AND oldest.worker_id = p.worker_id AND oldest.place = p.place - p.needed + 1
-LEFT JOIN judged earlier
+LEFT JOIN assessed earlier
     ON earlier.rule_id = p.rule_id AND earlier.worker_id = p.worker_id AND earlier.place = p.place - p.needed

@@ -16,14 +16,29 @@ from tallylake.storage import materialize, write_table
 
 TIMESTAMP_PATTERN = rf"{DATE_PATTERN}[T ]{CLOCK_PATTERN}(?:\.[0-9]{{1,6}})?Z?"
 
-# The fields that are not strings.
-TYPED_FIELDS = {
+# The declared fields of a log line. One that is absent or of another JSON type is read as null.
+LINE_SCHEMA = {
+    "timestamp": string_at,
+    "event_type": string_at,
+    "level": string_at,
+    "component": string_at,
+    "run_id": string_at,
+    "correlation_id": string_at,
+    "operation": string_at,
+    "table_name": string_at,
     "record_count": integer_at,
     "duration_ms": integer_at,
+    "success": boolean_at,
+    "status": string_at,
+    "model_name": string_at,
     "rows_affected": integer_at,
     "metric_value": number_at,
-    "success": boolean_at,
+    "error_type": string_at,
+    "error_message": string_at,
+    "stack_trace": string_at,
 }
+
+# Those that the event table keeps, and those that the error log adds.
 EVENT_FIELDS = (
     "level",
     "component",
@@ -45,8 +60,7 @@ _IS_EVENT = "ts IS NOT NULL AND event_type IS NOT NULL"
 
 
 def _typed_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    values = {"timestamp": string_at("document", ".timestamp"), "event_type": string_at("document", ".event_type")}
-    values |= {field: TYPED_FIELDS.get(field, string_at)("document", f".{field}") for field in fields}
+    values = {field: LINE_SCHEMA[field]("document", f".{field}") for field in ("timestamp", "event_type", *fields)}
     return (
         lines.select("line_id", "line", *named(document=once(parse_strictly("line"))))
         .selectExpr("line_id", "line", as_rows([record(**values)]))

@@ -150,7 +150,7 @@ def _missing_patterns(rows: DataFrame) -> DataFrame:
 
 
 def _correlations(rows: DataFrame, numeric: Sequence[str], complete: Set[str]) -> DataFrame:
-    """Each pair is judged on the rows where both are finite; ``complete`` columns are so in all rows."""
+    """Each pair is assessed on the rows where both are finite; ``complete`` columns are so in all rows."""
     finite = rows.selectExpr(*(f"if({is_finite(f'DOUBLE({c})')}, {c}, NULL) AS {c}" for c in map(quoted, numeric)))
 
     def deviation(column: str, partner: str) -> str:

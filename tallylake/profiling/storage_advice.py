@@ -36,7 +36,7 @@ def _candidates(column: str, data_type: T.DataType) -> dict[str, str]:
 
 
 def advise_types(rows: DataFrame) -> dict[str, str]:
-    """The advised type of each column, judged on all rows. ``category`` marks text that a dictionary would shrink."""
+    """The advised type of each column, assessed on all rows. ``category`` marks text that a dictionary would shrink."""
 
     def advice(column: str, data_type: T.DataType) -> dict[str, str]:
         fits = [f"if({holds}, {literal(name)}, NULL)" for name, holds in _candidates(column, data_type).items()]

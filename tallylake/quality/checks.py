@@ -89,7 +89,7 @@ def _holds(check: Check, column_type: DataType) -> str:
     value = quoted(check.column)
     if check.kind == "regex":
         return matches(f"STRING({value})", check.pattern)
-    # A column that has drifted to text is still judged on its numbers, and its other values fail.
+    # A column that has drifted to text is still assessed on its numbers, and its other values fail.
     compared = [0] if check.kind == "positive_values" else [check.minimum, check.maximum, *(check.values or ())]
     if isinstance(column_type, StringType) and any(isinstance(item, int | float) for item in compared):
         value = f"try_cast({value} AS DOUBLE)"
@@ -124,8 +124,7 @@ def _failing(check: Check, schema: StructType) -> str:
 def _orphan_rows(frame: DataFrame, column: str, parent: DataFrame) -> Column:
     """Counted per value before the lookup, so that a much-used value joins as a single row."""
     used = frame.groupBy(*named(value=quoted(column))).count().where("value IS NOT NULL")
-    known = parent.select(*named(value=quoted(column), is_known="true"))
-    orphans = used.join(known, "value", "left").where("is_known IS NULL")
+    orphans = used.join(parent.select(*named(value=quoted(column))), "value", "anti")
     return orphans.agg(F.expr("coalesce(sum(count), 0)")).scalar()
 
 

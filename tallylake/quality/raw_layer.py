@@ -1,4 +1,4 @@
-"""Judging the raw tables: agreed shape, acceptance thresholds, bad rows, broken keys and unknown customers."""
+"""Assessing the raw tables: agreed shape, acceptance thresholds, bad rows, broken keys and unknown customers."""
 
 from __future__ import annotations
 
@@ -150,6 +150,4 @@ def unknown_customers(customers: DataFrame, uses: Mapping[str, DataFrame]) -> Da
             )
         )
     )
-    # Catalyst would push an anti join below the aggregate, where one account can hold a third of the rows.
-    known = customers.select("customer_id", *named(is_known="true"))
-    return used.join(known, "customer_id", "left").where("is_known IS NULL").drop("is_known")
+    return used.join(customers, "customer_id", "anti")

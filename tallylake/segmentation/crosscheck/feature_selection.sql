@@ -1,5 +1,5 @@
 -- uses: feature_values
-WITH judged AS (
+WITH assessed AS (
     SELECT feature, var_pop(coalesce(value, 0)) AS variance, list_position([
         'total_sold_quantity', 'foc_ratio', 'total_sold_transactions', 'active_materials_count',
         'material_concentration', 'max_foc_ratio', 'avg_transaction_size'], feature) AS preference
@@ -8,8 +8,8 @@ WITH judged AS (
 ),
 listed AS (
     SELECT feature, row_number() OVER (ORDER BY preference NULLS LAST, feature)::INT AS hybrid_position
-    FROM judged WHERE preference <= 3 OR variance > 0.01
+    FROM assessed WHERE preference <= 3 OR variance > 0.01
     QUALIFY hybrid_position <= 10
 )
 SELECT feature, variance, coalesce(preference <= 3, false) AS business, variance > 0.01 AS statistical, hybrid_position
-FROM judged LEFT JOIN listed USING (feature)
+FROM assessed LEFT JOIN listed USING (feature)

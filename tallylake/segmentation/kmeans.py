@@ -25,7 +25,7 @@ RESTARTS = 20
 DRAWS_PER_CENTRE = 3
 MAX_PASSES = 300
 
-# A restart is judged once an iteration lowers its cost by less than this share.
+# A restart is assessed once an iteration lowers its cost by less than this share.
 RESTART_GAIN = 5e-4
 
 # A fit ends when no centre coordinate moves by more than this, in scaled units.

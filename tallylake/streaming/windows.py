@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.numbers import is_finite, spread
+from tallylake.functions.numbers import is_finite
 from tallylake.functions.sql import literal, named
 from tallylake.functions.times import EPOCH, epoch_micros, minute_start, seconds
 from tallylake.operators.skew import join_small_or_salted
@@ -14,35 +16,46 @@ from tallylake.storage import materialize
 from tallylake.streaming.history import History, earliest
 from tallylake.streaming.maintained import MaintainedTable, ReplayedTable
 
-WINDOW_MINUTES = 5
-MEDIAN_ACCURACY = 1000
+# A sketch of this size is exact for as many values, and beyond that has a rank error of about 0.15%.
+MEDIAN_SKETCH_SIZE = 2000
 
 
-class _TimeWindows(ReplayedTable):
-    """Aggregates of distinct events by ``keys``, a name and a window start. Only windows with arrivals are redone."""
+def _by_minute(rows: DataFrame) -> DataFrame:
+    return rows.select("*", *named(minute=minute_start("ts")))
 
-    window_starts: str
-    aggregates: dict[str, str]
 
-    def _in_windows(self, rows: DataFrame) -> DataFrame:
-        return rows.select("*", *named(**{self.keys[-1]: self.window_starts}))
+def _minutes_around(before: int, after: int) -> str:
+    return f"explode(array({', '.join(f'minute + {seconds(60 * step)}' for step in range(-before, after + 1))}))"
 
-    def compute(self, history: History) -> DataFrame:
-        return self._in_windows(history.arrived).groupBy(*self.keys).agg(*named(**self.aggregates))
 
-    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        keys = list(self.keys)
-        touched = materialize(self._in_windows(history.arrived).select(*keys).distinct())
-        start = earliest(touched, keys[-1])
-        rows = join_small_or_salted(self._in_windows(history.since(start)), touched, keys).distinct()
-        outdated = stored.where(f"{keys[-1]} >= {literal(start)}").join(touched, keys, "semi")
-        return outdated, rows.groupBy(*keys).agg(*named(**self.aggregates))
+class _MinuteWindows(ReplayedTable):
+    """A result keyed by a name and the start of a window of whole minutes. Only windows with arrivals are redone."""
 
+    minutes = 1
+
+    @abstractmethod
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        """The windows of distinct rows that have their ``minute``."""
+
+    def compute(self, history: History) -> DataFrame:
+        return self.summarize(_by_minute(history.arrived))
 
-class MetricWindows(_TimeWindows):
+    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+        name, window_start = keys = list(self.keys)
+        reach = self.minutes - 1
+        arrivals = materialize(_by_minute(history.arrived).select(name, "minute").distinct())
+        touched = arrivals.select(name, *named(**{window_start: _minutes_around(reach, 0)}))
+        needed = arrivals.select(name, *named(minute=_minutes_around(reach, reach))).distinct()
+        start = earliest(needed, "minute")
+        rows = join_small_or_salted(_by_minute(history.since(start)), needed, [name, "minute"]).distinct()
+        outdated = stored.where(f"{window_start} >= {literal(start)}")
+        return outdated.join(touched, keys, "semi"), self.summarize(rows).join(touched, keys, "semi")
+
+
+class MetricWindows(_MinuteWindows):
     """Statistics of each metric across all workers, over five minutes from every whole minute.
 
-    The median's rank is within 0.1% of the middle; everything else is exact.
+    Points are summarised once per minute, and each window merges five summaries. Only the median is approximate.
     """
 
     history_columns = "point_id bigint, metric_name string, ts timestamp_ntz, value double"
@@ -50,23 +63,46 @@ class MetricWindows(_TimeWindows):
         metric_name string, window_start timestamp_ntz, point_count bigint, min_value double, max_value double,
         sum_value double, avg_value double, std_value double, median_value double"""
     keys = ("metric_name", "window_start")
-    window_starts = f"""
-        explode(array({", ".join(f"{minute_start('ts')} - {seconds(60 * age)}" for age in range(WINDOW_MINUTES))}))"""
-    aggregates = {
-        "point_count": "count(*)",
-        "min_value": "min(value)",
-        "max_value": "max(value)",
-        "sum_value": "sum(value)",
-        "avg_value": "avg(value)",
-        "std_value": spread("stddev_samp", "value"),
-        "median_value": f"percentile_approx(value, 0.5, {MEDIAN_ACCURACY})",
-    }
+    minutes = 5
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_finite("value"))
 
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        per_minute = rows.groupBy("metric_name", "minute").agg(
+            *named(
+                points="count(*)",
+                low="min(value)",
+                high="max(value)",
+                total="sum(value)",
+                variance="var_pop(value)",
+                sketch=f"kll_sketch_agg_double(value, {MEDIAN_SKETCH_SIZE})",
+            )
+        )
+        squares = """
+            aggregate(
+                collect_list(struct(points, total / points AS mean, variance)),
+                0D,
+                (squares, part) ->
+                    squares + part.points * (part.variance + pow(part.mean - sum(total) / sum(points), 2)))"""
+        return (
+            per_minute.select("*", *named(window_start=_minutes_around(self.minutes - 1, 0)))
+            .groupBy(*self.keys)
+            .agg(
+                *named(
+                    point_count="sum(points)",
+                    min_value="min(low)",
+                    max_value="max(high)",
+                    sum_value="sum(total)",
+                    avg_value="sum_value / point_count",
+                    std_value=f"if(min_value = max_value, 0, sqrt({squares} / (point_count - 1)))",
+                    median_value="kll_sketch_get_quantile_double(kll_merge_agg_double(sketch), 0.5D)",
+                )
+            )
+        )
+
 
-class QueueThroughput(_TimeWindows):
+class QueueThroughput(_MinuteWindows):
     """The messages sent, received, failed and completed per queue and minute."""
 
     history_columns = "event_id bigint, queue_name string, event_type string, ts timestamp_ntz"
@@ -74,11 +110,12 @@ class QueueThroughput(_TimeWindows):
         queue_name string, minute_start timestamp_ntz, sent bigint, received bigint, failed bigint,
         completed bigint, last_completed_at timestamp_ntz"""
     keys = ("queue_name", "minute_start")
-    window_starts = minute_start("ts")
-    aggregates = {
-        **{kind: f"count_if(event_type = '{kind}')" for kind in ("sent", "received", "failed", "completed")},
-        "last_completed_at": "max(if(event_type = 'completed', ts, NULL))",
-    }
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        counts = {kind: f"count_if(event_type = '{kind}')" for kind in ("sent", "received", "failed", "completed")}
+        return rows.groupBy("queue_name", *named(minute_start="minute")).agg(
+            *named(**counts, last_completed_at="max(if(event_type = 'completed', ts, NULL))")
+        )
 
 
 class RequestMetrics(MaintainedTable):

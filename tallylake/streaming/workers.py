@@ -71,7 +71,7 @@ class HeartbeatTimeouts(ReplayedTable):
     keys = ("check_id",)
 
     def compute(self, history: History) -> DataFrame:
-        return self._judged(self._silences(history.arrived), history.clock)
+        return self._assessed(self._silences(history.arrived), history.clock)
 
     def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         since = materialize(history.arrived.groupBy("worker_id").agg(*named(since="min(ts)")))
@@ -89,8 +89,8 @@ class HeartbeatTimeouts(ReplayedTable):
         marked = join_small_or_salted(stored, starts, ["worker_id"], "left")
         is_replayed = "coalesce(last_seen >= replay_from, false)"
         waiting = marked.where(f"NOT timed_out AND NOT {is_replayed}").select(*replayed.columns)
-        judged = self._judged(replayed.unionByName(waiting), history.clock)
-        return marked.where(f"NOT timed_out OR {is_replayed}"), judged
+        assessed = self._assessed(replayed.unionByName(waiting), history.clock)
+        return marked.where(f"NOT timed_out OR {is_replayed}"), assessed
 
     def result(self) -> DataFrame:
         return super().result().where("timed_out").drop("is_running", "timed_out")
@@ -111,6 +111,6 @@ class HeartbeatTimeouts(ReplayedTable):
         ).where("resumed_at IS NULL OR is_running AND resumed_at > timed_out_at")
 
     @staticmethod
-    def _judged(silences: DataFrame, now: datetime) -> DataFrame:
+    def _assessed(silences: DataFrame, now: datetime) -> DataFrame:
         timed_out = f"is_running AND coalesce(resumed_at, {literal(now)}) > timed_out_at"
         return silences.select("*", *named(timed_out=timed_out))

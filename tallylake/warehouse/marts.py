@@ -28,7 +28,7 @@ MEASURES = {
     "foc_transactions": "if(transaction_type = 'foc', 1L, 0L)",
 }
 FOC_RATIO = "try_divide(foc_quantity, DOUBLE(sold_quantity) + foc_quantity)"
-CUSTOMER_KEY = surrogate_key("customer_id")
+CUSTOMER_KEY = surrogate_key("'C'", "customer_id")
 TOP_MATERIALS = 3
 
 

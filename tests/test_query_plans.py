@@ -9,11 +9,18 @@ from tests.support import settings
 
 JOBS = available_jobs()
 
+# Plans as they are when no table happens to be small, printed in full.
+AS_FOR_LARGE_TABLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.maxMetadataStringLength": "1000",
+    "spark.sql.debug.maxToStringFields": "500",
+}
+
 
 @pytest.fixture
 def plan(spark, awkward_dir, capsys):
     def explain(job, condition="true"):
-        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "500"}):
+        with settings(spark, AS_FOR_LARGE_TABLES):
             JOBS[job](spark, awkward_dir).where(condition).explain()
         return capsys.readouterr().out
 

@@ -106,6 +106,18 @@ def test_callbacks_hear_of_each_alert_once_and_late_points_retract(spark, tmp_pa
     assert sorted(heard) == [2, 6, 7]
 
 
+def test_windows_larger_than_the_sketch_keep_their_median(spark, tmp_path):
+    random = Random(3)
+    for first in (0, 12_000):
+        times = {number: random.uniform(0, 150) for number in range(first, first + 12_000)}
+        points = [
+            {"point_id": number, "metric_name": "cpu", "ts": at(time), "value": time + random.expovariate(0.1)}
+            for number, time in times.items()
+        ]
+        add_rows(tmp_path, "metric_points", points)
+    assert_current("stream_metric_windows", jobs.stream_metric_windows(spark, str(tmp_path)), tmp_path)
+
+
 def test_a_lateness_bound_drops_only_rows_beyond_it(spark, tmp_path):
     for request_id, second in enumerate([0, 7200, 7201, 1]):
         add_rows(tmp_path, "request_log", [{"request_id": request_id, "worker_id": 1, "ts": at(second)}])
