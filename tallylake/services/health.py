@@ -14,7 +14,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.sql import named
@@ -97,17 +97,21 @@ def transitions(checks: DataFrame, threshold: int = FAILURE_THRESHOLD) -> DataFr
     )
 
 
-def current_health(checks: DataFrame, threshold: int = FAILURE_THRESHOLD, start: str = "0") -> DataFrame:
-    """Each worker's state after its last check that has a result, and how often it turned unhealthy."""
+def current_health(
+    checks: DataFrame, threshold: int = FAILURE_THRESHOLD, start: str = "0L", per: Sequence[Column] = ()
+) -> DataFrame:
+    """Each worker's state after its last check that has a result, and how often it turned unhealthy.
+
+    With ``per``, expressions on ``ts`` such as its hour, there is such a row for each of those periods.
+    """
     failures = "max_by(after, struct(ts, check_id))"
     return (
         count_failures(checks, threshold, start)
-        .groupBy("worker_id")
+        .groupBy("worker_id", *per)
         .agg(
             *named(
                 is_healthy=f"{failures} < {threshold}",
                 failures=failures,
-                first_check="min(ts)",
                 last_check="max(ts)",
                 times_unhealthy=f"count_if(before < {threshold} AND after >= {threshold})",
             )

@@ -62,7 +62,7 @@ class AlertNotifications(ReplayedTable):
     def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Replay each series from its earliest arrival, with one evaluation period of earlier points as context."""
         since = materialize(history.arrived.groupBy(*SERIES).agg(*named(since="min(ts)")))
-        known = materialize(join_small_or_salted(stored, since, SERIES))
+        known = join_small_or_salted(stored, since, SERIES)
         still_open = (
             known.where("ts < since")
             .groupBy(*SERIES, "rule_id")

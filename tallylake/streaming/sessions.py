@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallylake.functions.sql import named
+from tallylake.functions.times import seconds
 from tallylake.operators.skew import join_small_or_salted
-from tallylake.services.sessions import IS_ROUTED, summarize_sessions
+from tallylake.services.sessions import IS_ROUTED, SESSION_SECONDS, summarize_sessions
 from tallylake.storage import materialize
 from tallylake.streaming.history import History
 from tallylake.streaming.maintained import ReplayedTable
@@ -15,7 +16,7 @@ from tallylake.streaming.maintained import ReplayedTable
 class ClientSessions(ReplayedTable):
     """One row per fixed-length session, open ones included.
 
-    A client is replayed from the start of its last session before its earliest arrival; older sessions cannot change.
+    A client is replayed from the start of the session that its earliest arrival falls into; older ones cannot change.
     """
 
     history_columns = "request_id bigint, client_id bigint, worker_id bigint, ts timestamp_ntz, status_code int"
@@ -33,9 +34,9 @@ class ClientSessions(ReplayedTable):
     def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
         since = materialize(history.arrived.groupBy("client_id").agg(*named(since="min(struct(ts, request_id))")))
         known = materialize(
-            join_small_or_salted(stored, since, ["client_id"]).select(
-                "*", *named(opener="struct(session_start AS ts, session_id AS request_id)")
-            )
+            join_small_or_salted(stored, since, ["client_id"])
+            .where(f"session_start >= since.ts - {seconds(SESSION_SECONDS)}")
+            .select("*", *named(opener="struct(session_start AS ts, session_id AS request_id)"))
         )
         reopened = known.where("opener < since").groupBy("client_id").agg(*named(opener="max(opener)"))
         first = named(first="coalesce(opener, since)", replay_from="coalesce(opener, since).ts")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallylake.functions.sql import literal, named
-from tallylake.functions.times import seconds
+from tallylake.functions.times import hour_start, seconds
 from tallylake.operators.ordered import OrderedGroups, following
 from tallylake.operators.skew import join_small_or_salted
 from tallylake.services.health import CHECK_ORDER, current_health
@@ -19,42 +19,45 @@ TIMEOUT_SECONDS = 15
 
 
 class WorkerHealth(ReplayedTable):
-    """Each worker's health state. Checks that come in order continue from it; a late one replays that worker."""
+    """Each worker's health state.
+
+    A worker's row also keeps its state at the end of every hour, so a late check is replayed from its own hour.
+    """
 
     history_columns = "check_id bigint, worker_id bigint, ts timestamp_ntz, passed boolean"
     columns = """
         worker_id bigint, is_healthy boolean, failures bigint, last_check timestamp_ntz, times_unhealthy bigint,
-        first_check timestamp_ntz"""
+        hours array<struct<last_check: timestamp_ntz, is_healthy: boolean, failures: bigint, turns: bigint>>"""
     keys = ("worker_id",)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("passed IS NOT NULL")
 
     def compute(self, history: History) -> DataFrame:
-        return current_health(history.arrived)
+        return self._states(self._hourly(history.arrived, "0L"), "replayed")
 
     def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        workers = self.table.with_stored(history.arrived.groupBy("worker_id").agg(*named(since="min(ts)")))
-        in_order = "since > stored.last_check"
-        starts = named(
-            earliest="least(since, stored.first_check)",
-            replay_from=f"if({in_order}, since, earliest)",
-            earlier_failures=f"if({in_order}, stored.failures, 0)",
-            earlier_times=f"if({in_order}, stored.times_unhealthy, 0)",
-        )
-        resume = materialize(workers.select("worker_id", *starts))
-        states = current_health(history.replay(resume, ["worker_id"]), start="earlier_failures")
-        continued = states.join(resume, "worker_id").select(
-            "worker_id",
-            "is_healthy",
-            "failures",
-            "last_check",
-            *named(times_unhealthy="times_unhealthy + earlier_times", first_check="earliest"),
-        )
-        return stored.join(resume, "worker_id", "semi"), continued
+        arrivals = history.arrived.groupBy("worker_id").agg(*named(replay_from=hour_start("min(ts)")))
+        kept = "coalesce(filter(stored.hours, hour -> hour.last_check < replay_from), array())"
+        workers = materialize(self.table.with_stored(arrivals).select("*", *named(kept=kept)))
+        starts = workers.select("worker_id", "replay_from", *named(carried="coalesce(array_max(kept).failures, 0)"))
+        replayed = self._hourly(history.replay(starts, ["worker_id"]), "carried").join(workers, "worker_id")
+        return workers.where("stored IS NOT NULL").select("stored.*"), self._states(replayed, "kept || replayed")
 
     def result(self) -> DataFrame:
-        return super().result().drop("first_check")
+        return super().result().drop("hours")
+
+    @staticmethod
+    def _hourly(checks: DataFrame, start: str) -> DataFrame:
+        hours = current_health(checks, start=start, per=named(hour=hour_start("ts")))
+        in_order = "sort_array(collect_list(struct(last_check, is_healthy, failures, times_unhealthy AS turns)))"
+        return hours.groupBy("worker_id").agg(*named(replayed=in_order))
+
+    @staticmethod
+    def _states(workers: DataFrame, hours: str) -> DataFrame:
+        turns = "aggregate(hours, 0L, (turns, hour) -> turns + hour.turns)"
+        summary = named(hours=hours, last="element_at(hours, -1)", times_unhealthy=turns)
+        return workers.select("worker_id", *summary).select("*", "last.*")
 
 
 class HeartbeatTimeouts(ReplayedTable):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
 import re
 import threading
@@ -79,9 +80,8 @@ class Warehouse:
         A table takes turns between two folders and is switched over when the new rows are complete. Until then,
         and after a failure, readers have the old ones; ``rows`` may be derived from those.
         """
-        in_use = latest_note(self.spark, self._notes(table)).get("layout", {}).get("location")
-        folders = [f"{self.root}/{_layer(table)}/{table}/{side}" for side in "ab"]
-        location = folders[in_use == folders[0]]
+        side = "b" if self.has(table) and self._location(table).endswith("/a") else "a"
+        location = f"{self.root}/{_layer(table)}/{table}/{side}"
         partition_by = catalog_entry(table).partition_by
         overwrite_parquet(rows, location, partition_by)
         self._publish_location(table, location, rows.schema.toNullable().toDDL(), partition_by)
@@ -125,6 +125,10 @@ class Warehouse:
             )
         )
 
+    def _location(self, table: str) -> str:
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").first()[0]
+        return json.loads(details)["location"]
+
     def _publish_location(self, table: str, location: str, columns: str, partition_by: Sequence[str]) -> None:
         layout = {"location": location, "columns": columns, "partition_by": partition_by}
         self._register_table(table, **layout)
