@@ -2,7 +2,7 @@
 
 A tile has its own rows, which enter the window one by one, and the rows of the tile before, which leave it. So every
 window is a prefix of the former plus a suffix of the latter, and running aggregates in both directions give all but
-the median. That is found by narrowing down its rank among the tile's values, one hexadecimal digit per pass.
+the median. That is found by narrowing down its rank among the distinct values, a hexadecimal digit per pass.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallylake.functions.sql import as_rows, named, quoted, record
-from tallylake.operators.ordered import ROW_NUMBER, OrderedGroups, Scan, following, running_max, running_sum
+from tallylake.operators.ordered import OrderedGroups, Scan, following, previous, running_max, running_sum
 from tallylake.operators.skew import join_null_safe, join_small_or_salted, salted_join
 from tallylake.storage import materialize
 
@@ -69,10 +69,16 @@ def _moments(steps: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _medians(steps: DataFrame, windows: DataFrame, group: Sequence[str]) -> DataFrame:
-    ranked = materialize(OrderedGroups.of(steps, group, ["_value", "_at", "_own"]).scan(_rank=ROW_NUMBER).rows)
+    by_value = OrderedGroups.of(steps, group, ["_value", "_at", "_own"]).scan(_smaller=previous("_value"))
+    ranked = materialize(by_value.derive(_new="NOT _smaller <=> _value").scan(_rank=running_sum("INT(_new)")).rows)
     enters = record(_at=f"if(_own, _at, {_FROM_THE_START})", _change="_copies")
     leaves = record(_at="if(_own, NULL, _at + 1)", _change="-_copies")
-    changes = ranked.selectExpr(*group, "_rank", as_rows([enters, leaves])).where("_at IS NOT NULL")
+    changes = materialize(
+        ranked.selectExpr(*group, "_rank", as_rows([enters, leaves]))
+        .where("_at IS NOT NULL")
+        .groupBy(*group, "_rank", "_at")
+        .agg(*named(_change="sum(_change)"))
+    )
 
     # A search is for the value that has `_skip` smaller ones among those whose rank begins with `_prefix`.
     middles = "posexplode(array_distinct(array((window_count - 1) DIV 2, window_count DIV 2))) AS (_search, _skip)"
@@ -82,7 +88,8 @@ def _medians(steps: DataFrame, windows: DataFrame, group: Sequence[str]) -> Data
             "*", *named(_prefix=f"_rank >> {shift + _DIGIT_BITS}", _digit=f"(_rank >> {shift}) % {_DIGITS}")
         )
         searches = materialize(_next_digit(searches, digits, [*group, "_prefix"]))
-    found = salted_join(searches, ranked.selectExpr(*group, "_rank AS _prefix", "_value"), [*group, "_prefix"])
+    values = ranked.where("_new").selectExpr(*group, "_rank AS _prefix", "_value")
+    found = join_small_or_salted(searches, values, [*group, "_prefix"])
     return found.groupBy(*group, "_at").agg(*named(window_median="avg(_value)"))
 
 

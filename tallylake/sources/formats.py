@@ -23,6 +23,8 @@ FORMATS = {
 }
 DEFAULT_FORMAT = "csv"
 
+JSON_ARRAY_BYTES = 32 * 2**20
+
 # Spark's default text patterns stop at milliseconds.
 _FULL_PRECISION = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -88,16 +90,16 @@ def read_data(
 
 
 def write_data(frame: DataFrame, folder: str, name: str, options: FormatOptions = FormatOptions()) -> str:
-    """Replace the data set ``name`` in ``folder`` with one part file per task, and return its path."""
+    """Replace the data set ``name`` in ``folder`` with a folder of part files, and return its path."""
     path = f"{folder}/{name}"
     file_format = format_of(name)
-    writer = (_array_lines(frame) if file_format == "json" else frame).write.mode("overwrite")
+    writer = (_json_arrays(frame) if file_format == "json" else frame).write.mode("overwrite")
     if file_format == "parquet":
         writer.parquet(path, compression=options.compression or "snappy")
     elif file_format == "json":
         if options.encoding.upper() != "UTF-8":
             raise ValueError("JSON arrays are written in UTF-8 only")
-        writer.text(path, compression=options.compression)
+        writer.option("maxRecordsPerFile", 1).text(path, compression=options.compression)
     elif file_format == "jsonl":
         writer.options(**_FULL_PRECISION).json(path, compression=options.compression, encoding=options.encoding)
     else:
@@ -105,20 +107,20 @@ def write_data(frame: DataFrame, folder: str, name: str, options: FormatOptions
     return path
 
 
-def _array_lines(frame: DataFrame) -> DataFrame:
-    """Lines that make each part file one JSON array, without holding the file's records in memory."""
+def _json_arrays(frame: DataFrame) -> DataFrame:
+    """The records as JSON arrays, one per row. They are kept small because a reader must hold an array whole."""
 
-    def punctuate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def line(text: str) -> pa.RecordBatch:
-            return pa.record_batch({"line": [text]})
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def array(records: list[str]) -> pa.RecordBatch:
+            return pa.record_batch({"json": ["[" + ",\n".join(records) + "]"]})
 
-        opened = False
+        records, size = [], 0
         for batch in batches:
-            if batch.num_rows and not opened:
-                yield line("[" + batch["line"][0].as_py()[1:])
-                batch, opened = batch.slice(1), True
-            yield batch
-        yield line("]" if opened else "[]")
-
-    records = F.concat(F.lit(","), F.to_json(F.struct("*"), _FULL_PRECISION))
-    return frame.select(records.alias("line")).mapInArrow(punctuate, "line string")
+            if size >= JSON_ARRAY_BYTES:
+                yield array(records)
+                records, size = [], 0
+            records += batch["json"].to_pylist()
+            size += batch.nbytes
+        yield array(records)
+
+    return frame.select(F.to_json(F.struct("*"), _FULL_PRECISION).alias("json")).mapInArrow(pack, "json string")

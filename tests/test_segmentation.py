@@ -130,6 +130,14 @@ def test_silhouettes_of_overlapping_and_tiny_clusters(spark, heavy_tailed):
         assert row.quality == "Poor"
 
 
+def test_the_silhouette_of_few_customers_is_exact(spark, awkward_dir):
+    rows = expected("cluster_members", awkward_dir)
+    labels = np.array([row["cluster_id"] for row in rows])
+    exact = exact_silhouettes(standardised(columns(rows)), labels)
+    found = dict(jobs.silhouette_estimate(spark, awkward_dir).select("cluster_id", "silhouette").collect())
+    assert found == pytest.approx({label: exact[labels == label].mean() for label in set(labels)}, abs=1e-6)
+
+
 def test_silhouette_of_one_cluster_is_null_and_of_equal_points_zero(spark):
     assert tuple(estimate_silhouettes(members(spark, np.eye(3))).first()) == (0, 3, None, None, None)
     equal = estimate_silhouettes(members(spark, np.full((4, 3), 0.1), [0, 0, 1, 1])).collect()

@@ -96,11 +96,12 @@ def test_typed_values_survive_text_formats(spark, tmp_path, name, options):
     assert_same_rows(read_data(spark, write_data(rows, str(tmp_path), name, options), rows.schema, options), rows)
 
 
-def test_each_json_part_file_is_one_array(spark, tmp_path):
+def test_each_json_part_file_is_one_array_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallylake.sources.formats.JSON_ARRAY_BYTES", 40)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         path = write_data(spark.range(0, 15, 1, 3).where("id < 10"), str(tmp_path), "t.json")
-    parts = sorted((json.loads(part.read_text()) for part in Path(path).glob("part-*")), key=str)
-    assert parts == [[], [{"id": n} for n in range(5)], [{"id": n} for n in range(5, 10)]]
+    parts = [[record["id"] for record in json.loads(part.read_text())] for part in Path(path).glob("part-*")]
+    assert sorted(parts) == [[], [0, 1, 2, 3], [4], [5, 6, 7, 8], [9]]
 
 
 def test_inventory_of_a_real_folder(spark, tmp_path):

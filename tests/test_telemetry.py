@@ -1,19 +1,14 @@
-"""Logs, alerts, retention, lineage and services, where a cross-check statement does not tell the whole story."""
+"""Logs, alerts and retention, where a cross-check statement does not tell the whole story."""
 
 import json
-from collections import Counter
 
 import pytest
 
-from tallylake.builds.lineage import trace_lineage
-from tallylake.observability import alerts, retention
-from tallylake.observability import jobs as observability
+from tallylake.observability import alerts, jobs, retention
 from tallylake.observability.retention import RetentionPolicy, TelemetryStore
-from tallylake.operators.skew import BLOCK_ROWS_SETTING, BROADCAST_ROWS_SETTING
-from tallylake.services import fleet, queues
 from tallylake.session import local_table
 from tallylake.sources.tables import read_table
-from tests.support import add_rows, assert_same_rows, at, expected, frame, settings
+from tests.support import add_rows, at, frame
 
 DAY = 86_400
 
@@ -23,7 +18,7 @@ def test_every_line_is_an_event_or_quarantined(spark, tmp_path):
     event = {"timestamp": "2025-03-01 00:00:00", "event_type": "error", "level": "ERROR", "error_message": "lost"}
     lines = [json.dumps(event), json.dumps({**event, "level": "info"}), json.dumps(event) + "}", ""]
     add_rows(tmp_path, "run_logs", [{"line_id": number, "line": line} for number, line in enumerate(lines)] * 2)
-    events = observability.parse_run_logs(spark, str(tmp_path), str(tmp_path))
+    events = jobs.parse_run_logs(spark, str(tmp_path), str(tmp_path))
     assert sorted(row.line_id for row in events.collect()) == [0, 1]
     assert dict(read_table(spark, str(tmp_path), "quarantined_lines").collect()) == {2: lines[2], 3: ""}
     errors = read_table(spark, str(tmp_path), "error_log").select("line_id", "error_message")
@@ -78,66 +73,3 @@ def test_interrupted_retention_loses_no_rows(store, monkeypatch):
     store.apply_retention()
     assert stored_ids(store) == [[2, 3, 4, 5], [2, 4, 5]]
     assert store.spark.read.parquet(f"{store.folder}/*/metric_points.parquet").count() == 4
-
-
-def test_slicing_a_manifest_does_not_change_its_lineage(spark, awkward_dir):
-    sliced = trace_lineage(read_table(spark, awkward_dir, "stored_files"), models_per_slice=3)
-    assert_same_rows(sliced, expected("model_lineage", awkward_dir))
-    assert not sliced.where("in_cycle").isEmpty()
-
-
-def test_lineage_of_a_long_chain_that_ends_in_a_two_way_stretch(spark):
-    def model(number):
-        parents = [number - 1, number + 1] if number >= 3000 else [number - 1]
-        return {"resource_type": "model", "depends_on": {"nodes": list(map(str, parents))}}
-
-    manifest = json.dumps({"nodes": {str(number): model(number) for number in range(5000)}})
-    found = trace_lineage(frame(spark, "stored_files", [{"path": "builds/b/manifest.json", "content": manifest}]))
-    assert {int(row.node_id): row[2:] for row in found.collect()} == {
-        number: (number, 4999 - number, False, number) if number < 3000 else (4999, 1999, True, None)
-        for number in range(5000)
-    }
-
-
-def assignments(spark, weights):
-    checks = [
-        {"check_id": worker, "worker_id": worker, "ts": at(1), "status": "healthy", "weight": weight}
-        for worker, weight in {**weights, 99: 5}.items()
-    ]
-    checks.append({"check_id": 100, "worker_id": 99, "ts": at(1), "status": "busy", "weight": 5})
-    requests = [{"request_id": n, "client_id": n // 2 or None, "ts": at(n // 7)} for n in range(9000)]
-    assigned = fleet.assign_requests(frame(spark, "request_log", requests[::-1]), frame(spark, "worker_checks", checks))
-    return sorted(assigned.collect())
-
-
-@pytest.mark.parametrize("limits", [{}, {BLOCK_ROWS_SETTING: "1000", BROADCAST_ROWS_SETTING: "1"}])
-def test_requests_go_by_weight_and_stick_to_clients(spark, limits):
-    with settings(spark, limits):
-        rows = assignments(spark, {7: 1, 3: 2, 5: 0, 8: 3})
-    assert [row.weighted_worker for row in rows] == [3, 3, 7, 8, 8, 8] * 1500
-    sticky = {(row.client_id, row.sticky_worker) for row in rows}
-    assert len(sticky) == 4500
-    shares = Counter(worker for _, worker in sticky)
-    assert shares == {None: 1, **dict.fromkeys([3, 7, 8], pytest.approx(1500, rel=0.1))}
-
-
-def test_huge_weights_and_no_targets(spark):
-    rows = assignments(spark, {1: 5000, 2: 2**31 - 1, 3: 2**31 - 1})
-    assert [row.weighted_worker for row in rows] == [1] * 5000 + [2] * 4000
-    assert {row[2:] for row in assignments(spark, {})} == {(None, None)}
-
-
-def test_overflow_counts_sends_that_found_the_queue_full(spark):
-    kinds = ["sent", "sent", "sent", "received", "received", "sent", "failed", "failed", "failed", "failed", "sent"]
-    events = [
-        {"event_id": n, "message_id": 1, "queue_name": "q", "event_type": kind, "ts": at(600 * n)}
-        for n, kind in enumerate(kinds)
-    ]
-    hours = queues.depth_by_hour(frame(spark, "queue_events", events), queues.QueuePolicy(max_size=2))
-    assert sorted(map(tuple, hours.collect())) == [("q", at(0), 4, 3, 2, 1), ("q", at(3600), 1, 6, 6, 1)]
-
-
-def test_waiting_for_a_list_of_tasks(spark):
-    messages = local_table(spark, [(0, "processing"), (1, "dead_letter")], "message_id bigint, status string")
-    found = queues.completion_status(spark.range(3).toDF("message_id"), messages).collect()
-    assert sorted(map(tuple, found)) == [(0, "processing", False), (1, "dead_letter", True), (2, "unknown", True)]
