@@ -11,46 +11,51 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.sql import literal, named
 from tallylake.functions.times import MICROSECOND, seconds, seconds_between
-from tallylake.observability.metrics import usable_points
-from tallylake.operators.ordered import OrderedGroups, following, group_sum, previous, running_max, running_sum
+from tallylake.observability.metrics import POINT_ORDER, SERIES, finite_points
+from tallylake.operators.ordered import ROW_NUMBER, OrderedGroups, following, group_sum, previous, running_max
 from tallylake.operators.skew import first_per_group, join_small_or_salted
 from tallylake.storage import materialize
 
 COMPARISONS = (">", "<", ">=", "<=", "==", "!=")
 RECENT_RESOLUTIONS = 10
 
-_BREACH = f"""
-    CASE comparison {" ".join(f"WHEN {literal(sign)} THEN value {sign} threshold" for sign in COMPARISONS)}
-    ELSE false END"""
 
+def _breaches(value: str) -> str:
+    branches = " ".join(f"WHEN {literal(sign)} THEN {value} {sign} threshold" for sign in COMPARISONS)
+    return f"coalesce(CASE comparison {branches} END, false)"
 
-def evaluate_rules(points: DataFrame, rules: DataFrame) -> OrderedGroups:
-    """Stored usable points under every enabled rule of their metric, with ``firing`` and ``was_firing``.
+
+def _candidates(points: DataFrame, rules: DataFrame, also: str) -> DataFrame:
+    """Per enabled rule, the points that breach it or follow a breach; no other can start or end an alert."""
+    series = OrderedGroups.of(points, SERIES, POINT_ORDER, distinct=True).scan(
+        position=ROW_NUMBER, series_points=group_sum("1"), earlier=previous("struct(ts, value)")
+    )
+    return (
+        join_small_or_salted(series.rows, rules.where("enabled").drop("enabled"), ["metric_name"])
+        .select("*", *named(breach=_breaches("value"), after_breach=_breaches("earlier.value")))
+        .where(f"breach OR after_breach OR ({also})")
+        .drop("earlier", "comparison", "threshold")
+    )
+
+
+def evaluate_rules(points: DataFrame, rules: DataFrame, also: str = "false") -> OrderedGroups:
+    """``firing`` and ``was_firing`` for every enabled rule, at the stored finite points where either may hold.
+
+    ``also`` selects further points, by their own columns and those of the ``earlier`` point.
 
     Rules differ in period and number of points, which window frames cannot. So each breach is also made to leave
-    when the period has passed, and running counts tell how many are left since the last point without a breach.
+    when the period has passed, and a running maximum tells the last position in the series that no longer counts.
     """
-    watched = join_small_or_salted(points, rules.where("enabled").drop("enabled"), ["metric_name"])
     arrival = "struct(ts AS at, true AS arrives)"
     departure = f"struct(ts + {seconds('evaluation_period')} + {MICROSECOND} AS at, false AS arrives)"
-    steps = watched.select("*", *named(breach=_BREACH)).selectExpr(
-        *points.columns,
-        "rule_id",
-        "severity",
-        "breach",
-        "greatest(datapoints_to_alarm, 1) AS needed",
-        f"inline(if(breach, array({arrival}, {departure}), array({arrival})))",
+    steps = materialize(_candidates(points, rules, also)).selectExpr(
+        "*", f"inline(if(breach, array({arrival}, {departure}), array({arrival})))"
     )
     return (
-        OrderedGroups.of(steps, ["worker_id", "rule_id"], ["at", "arrives", "point_id"])
-        .scan(
-            breaches=running_sum("INT(breach AND arrives)"),
-            all_breaches=group_sum("INT(breach AND arrives)"),
-            too_old=running_sum("INT(NOT arrives)"),
-        )
+        OrderedGroups.of(steps, ["worker_id", "rule_id"], ["at", "arrives", "position"])
+        .scan(spent=running_max("CASE WHEN NOT arrives THEN position WHEN NOT after_breach THEN position - 1 END"))
         .where("arrives")
-        .scan(interrupted=running_max("if(breach, 0, breaches)"))
-        .derive(firing="breaches - greatest(too_old, interrupted) >= needed")
+        .derive(firing="breach AND position - spent >= greatest(datapoints_to_alarm, 1)")
         .scan(before=previous("struct(firing, ts)"))
         .derive(was_firing="coalesce(before.firing, false)")
     )
@@ -58,8 +63,8 @@ def evaluate_rules(points: DataFrame, rules: DataFrame) -> OrderedGroups:
 
 def episodes(points: DataFrame, rules: DataFrame) -> DataFrame:
     """Each alert from its first firing point to the next point that does not fire; silence resolves nothing."""
-    turns = evaluate_rules(materialize(usable_points(points)), rules).where("firing != was_firing")
-    triggers = turns.scan(resolution=following("struct(breaches - INT(breach) AS breaches, ts)")).rows.where("firing")
+    turns = evaluate_rules(finite_points(points), rules).where("firing != was_firing")
+    triggers = turns.scan(resolution=following("struct(position, ts)")).rows.where("firing")
     return triggers.selectExpr(
         "rule_id",
         "point_id AS trigger_point_id",
@@ -67,7 +72,7 @@ def episodes(points: DataFrame, rules: DataFrame) -> DataFrame:
         "severity",
         "ts AS triggered_at",
         "value AS trigger_value",
-        "coalesce(resolution.breaches, all_breaches) - breaches + 1 AS firing_points",
+        "coalesce(resolution.position, series_points + 1) - position AS firing_points",
         "resolution.ts AS resolved_at",
         "if(resolution IS NULL, 'active', 'resolved') AS status",
     )

@@ -22,14 +22,14 @@ POINT_COLUMNS = "point_id bigint, worker_id bigint, metric_name string, ts times
 RECENT_SECONDS = 300
 
 
-def usable_points(points: DataFrame, *extra_columns: str) -> DataFrame:
-    """Each point that has a finite value, once."""
-    return points.where(is_finite("value")).select("point_id", *SERIES, "ts", "value", *extra_columns).distinct()
+def finite_points(points: DataFrame, *extra_columns: str) -> DataFrame:
+    """The points that have a finite value, copies included."""
+    return points.where(is_finite("value")).select("point_id", *SERIES, "ts", "value", *extra_columns)
 
 
 def dashboard(points: DataFrame, recent_seconds: int = RECENT_SECONDS) -> DataFrame:
     """Each series' latest value and its statistics over the time just before the newest point of all."""
-    usable = materialize(usable_points(points, "metric_type", "unit"))
+    usable = materialize(finite_points(points, "metric_type", "unit").distinct())
     marked = usable.withColumn("now", latest(usable, "ts")).select(
         "*", *named(recent=f"if(ts >= now - {seconds(recent_seconds)}, value, NULL)")
     )
@@ -65,11 +65,12 @@ def recent_history(points: DataFrame, hours: float = 1, metrics: Sequence[str] =
 
 def trailing_stats(points: DataFrame, window_seconds: int = RECENT_SECONDS) -> DataFrame:
     """At every point, the statistics of its series over the preceding ``window_seconds``, both ends included."""
-    return trailing_statistics(materialize(usable_points(points)), SERIES, "ts", "value", window_seconds).drop("value")
+    usable = materialize(finite_points(points).distinct())
+    return trailing_statistics(usable, SERIES, "ts", "value", window_seconds).drop("value")
 
 
 def counter_values(points: DataFrame) -> DataFrame:
     """The value of each counter after each of its increments."""
-    increments = usable_points(points.where("metric_type = 'counter'")).withColumnRenamed("value", "increment")
-    series = OrderedGroups.of(materialize(increments), SERIES, POINT_ORDER)
+    increments = finite_points(points.where("metric_type = 'counter'")).withColumnRenamed("value", "increment")
+    series = OrderedGroups.of(increments, SERIES, POINT_ORDER, distinct=True)
     return series.scan(counter_value=running_sum("increment")).rows

@@ -8,7 +8,7 @@ stay whole and cost one plain window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -123,84 +123,107 @@ def _window(partition: Sequence[str], order: Sequence[str]) -> str:
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered ascending by ``order``, which must be unique within a group.
 
-    ``labelled`` holds the rows with their block number, which rises along the order; it is ``WHOLE`` for groups
-    that were not split. Without keys, the table is one group.
+    ``split`` holds the rows of large groups, if there are any, with their block number, which rises along the order.
+    ``whole`` holds the others, whose block is ``WHOLE``. Without keys, the table is one group.
     """
 
-    labelled: DataFrame
+    whole: DataFrame
+    split: DataFrame | None
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    has_split_groups: bool
 
     @classmethod
     def of(
-        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], load: KeyLoad | None = None
+        cls,
+        frame: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        load: KeyLoad | None = None,
+        distinct: bool = False,
     ) -> OrderedGroups:
         """Divide a frame into blocks.
 
         It is read several times, so pass a stored table or a cheap view of one. Its ``load`` is measured unless given.
+
+        With ``distinct``, copies of a row count once. In a large group they are combined on the map side; in the
+        others they are dropped after the shuffle that the scans need anyway.
         """
         load = load or measure_load(frame, keys)
-        whole = frame.withColumn(BLOCK, F.lit(WHOLE))
-        if not load.hot_blocks:
-            return cls(whole, tuple(keys), tuple(order), False)
-        large = join_null_safe(frame, load.hot_keys, keys, "semi") if keys else frame
-        ranged = large.repartitionByRange(load.hot_blocks, *map(quoted, (*keys, *order)))
-        # Range bounds come from a sample, so the labels are stored: every later pass must see the same blocks.
-        labelled = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
-        if keys:
-            labelled = labelled.unionByName(join_null_safe(whole, load.hot_keys, keys, "anti"))
-        return cls(labelled, tuple(keys), tuple(order), True)
+        small, split = frame, None
+        if load.hot_blocks:
+            large = join_null_safe(frame, load.hot_keys, keys, "semi") if keys else frame
+            small = join_null_safe(frame, load.hot_keys, keys, "anti") if keys else frame.where("false")
+            large = large.distinct() if distinct else large
+            ranged = large.repartitionByRange(load.hot_blocks, *map(quoted, (*keys, *order)))
+            # Range bounds come from a sample, so the labels are stored: every later pass must see the same blocks.
+            split = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+        if distinct:
+            small = (small.repartition(*map(quoted, keys)) if keys else small).distinct()
+        return cls(small.withColumn(BLOCK, F.lit(WHOLE)), split, tuple(keys), tuple(order))
+
+    @property
+    def has_split_groups(self) -> bool:
+        return self.split is not None
+
+    @property
+    def labelled(self) -> DataFrame:
+        return self.split.unionByName(self.whole) if self.has_split_groups else self.whole
 
     @property
     def rows(self) -> DataFrame:
         return self.labelled.drop(BLOCK)
 
     def where(self, condition: str) -> OrderedGroups:
-        return replace(self, labelled=self.labelled.where(condition))
+        return self._changed(lambda rows: rows.where(condition))
 
     def derive(self, **definitions: str) -> OrderedGroups:
-        return replace(self, labelled=self.labelled.select("*", *named(**definitions)))
+        return self._changed(lambda rows: rows.select("*", *named(**definitions)))
 
     def drop(self, *columns: str) -> OrderedGroups:
-        return replace(self, labelled=self.labelled.drop(*columns))
+        return self._changed(lambda rows: rows.drop(*columns))
 
     def look_up(self, other: DataFrame, on: Sequence[str]) -> OrderedGroups:
         """Add the columns of a table that has at most one row per value of ``on``."""
-        return replace(self, labelled=self.labelled.join(other, list(on), "left"))
+        other = materialize(other) if self.has_split_groups else other
+        return self._changed(lambda rows: rows.join(other, list(on), "left"))
 
     def stored(self) -> OrderedGroups:
-        return replace(self, labelled=materialize(self.labelled))
+        return self._changed(materialize)
 
     def whole_groups(self) -> OrderedGroups:
-        return replace(self.where(f"{BLOCK} = {WHOLE}"), has_split_groups=False)
+        return replace(self, split=None)
 
     def split_groups(self) -> OrderedGroups:
-        return self.where(f"{BLOCK} > {WHOLE}")
+        return replace(self, whole=self.whole.where("false"))
 
     def scan(self, **scans: Scan) -> OrderedGroups:
         """Add a column per scan. Successive calls share one shuffle and one sort."""
-        block_keys = (*self.keys, BLOCK)
-        window = _window(block_keys, self.order)
-        rows = self.labelled.select(
-            "*", *named(**{f"_local_{name}": scan.within_block(window) for name, scan in scans.items()})
-        )
-        if self.has_split_groups:
-            rows = join_null_safe(rows, F.broadcast(self._carries(scans)), block_keys, "left")
-        results = {
-            name: scan.combined(f"_local_{name}", f"_carried_{name}" if self.has_split_groups else "NULL")
-            for name, scan in scans.items()
-        }
-        return replace(self, labelled=rows.select(*map(quoted, self.labelled.columns), *named(**results)))
+
+        def scanned(rows: DataFrame, partition: Sequence[str], carries: DataFrame | None = None) -> DataFrame:
+            window = _window(partition, self.order)
+            local = rows.select(
+                "*", *named(**{f"_local_{name}": scan.within_block(window) for name, scan in scans.items()})
+            )
+            if carries is not None:
+                local = join_null_safe(local, F.broadcast(carries), partition, "left")
+            results = {
+                name: scan.combined(f"_local_{name}", "NULL" if carries is None else f"_carried_{name}")
+                for name, scan in scans.items()
+            }
+            return local.select(*map(quoted, rows.columns), *named(**results))
+
+        split = scanned(self.split, (*self.keys, BLOCK), self._carries(scans)) if self.has_split_groups else None
+        return replace(self, whole=scanned(self.whole, self.keys), split=split)
+
+    def _changed(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        return replace(self, whole=change(self.whole), split=change(self.split) if self.has_split_groups else None)
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
         """What the other blocks contribute to each block of a split group: a row per block, so a bounded table."""
         block_keys = [*map(quoted, self.keys), BLOCK]
         order = ", ".join(map(quoted, self.order))
-        summaries = (
-            self.split_groups()
-            .labelled.groupBy(*block_keys)
-            .agg(*named(**{f"_summary_{name}": scan.block_summary(order) for name, scan in scans.items()}))
+        summaries = self.split.groupBy(*block_keys).agg(
+            *named(**{f"_summary_{name}": scan.block_summary(order) for name, scan in scans.items()})
         )
         window = _window(self.keys, [BLOCK])
         carried = {f"_carried_{name}": scan.carried(f"_summary_{name}", window) for name, scan in scans.items()}

@@ -1,7 +1,6 @@
 """Messages and queues, derived from sent, received, failed and completed events.
 
-Everything about a message comes from aggregates and map-side limits, so one that is retried without end weighs no
-more than the others.
+The events are shuffled once, by message. One that is retried without end is split over several tasks.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from tallylake.functions.sql import literal, named
 from tallylake.functions.times import hour_start, seconds, seconds_between
 from tallylake.operators.ordered import ROW_NUMBER, OrderedGroups, running_sum
 from tallylake.operators.relational import latest, union_all
-from tallylake.operators.skew import first_per_group, measure_load, salted_join
+from tallylake.operators.skew import first_per_group, measure_load
 from tallylake.storage import materialize
 
 EVENT_COLUMNS = """
@@ -37,64 +36,67 @@ class QueuePolicy:
 DEFAULT_POLICY = QueuePolicy()
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Each event once, without its body."""
-    return events.select("event_id", "message_id", "queue_name", "event_type", "ts", "priority").distinct()
+def _without_bodies(events: DataFrame) -> DataFrame:
+    return events.select("event_id", "message_id", "queue_name", "event_type", "ts", "priority")
 
 
-def _first_failures(events: DataFrame, count: int) -> DataFrame:
-    return first_per_group(events.where("event_type = 'failed'"), ["message_id"], EVENT_ORDER, count, "failure")
+def message_milestones(events: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> DataFrame:
+    """One row per message of a stored table of events, in which copies count once.
 
+    ``queue_name``, ``priority`` and ``created_at`` are those of its first sent event. ``dead_at`` is the failure that
+    used up its retries, ``received_at`` the last receipt before it was completed, and ``in_process`` tells whether
+    its last event is a receipt.
+    """
 
-def message_milestones(events: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> DataFrame:
-    """Per message, from stored distinct events: its first ``sent`` and ``completed`` events, its ``last`` event,
-    ``retry_count`` and ``dead_at``, the time of the failure that used up its retries."""
-    milestones = events.groupBy("message_id").agg(
-        *named(
-            sent="min(if(event_type = 'sent', struct(ts, event_id, queue_name, priority), NULL))",
-            completed="min(if(event_type = 'completed', struct(ts, event_id), NULL))",
-            last="max(struct(ts, event_id, event_type))",
-            first_event_at="min(ts)",
-            retry_count="count_if(event_type = 'failed')",
+    def when_first_sent(column: str) -> str:
+        return f"max(if(event_type = 'sent' AND sent = 1, {column}, NULL))"
+
+    so_far = {kind: running_sum(f"INT(event_type = '{kind}')") for kind in ("sent", "failed", "completed")}
+    messages = OrderedGroups.of(_without_bodies(events), ["message_id"], EVENT_ORDER, distinct=True)
+    return (
+        messages.scan(position=ROW_NUMBER, **so_far)
+        .rows.groupBy("message_id")
+        .agg(
+            *named(
+                queue_name=when_first_sent("queue_name"),
+                priority=when_first_sent("priority"),
+                created_at=when_first_sent("ts"),
+                received_at="max(if(event_type = 'received' AND completed = 0, ts, NULL))",
+                completed_at="min(if(completed > 0, ts, NULL))",
+                dead_at=f"min(if(failed > {policy.max_retries}, ts, NULL))",
+                retry_count="max(failed)",
+                first_event_at="min(ts)",
+                last_event_at="max(ts)",
+                in_process="max_by(event_type = 'received', position)",
+            )
         )
     )
-    fatal = _first_failures(events, policy.max_retries + 1).where(f"failure > {policy.max_retries}")
-    return milestones.join(fatal.selectExpr("message_id", "ts AS dead_at"), "message_id", "left")
 
 
 def states(events: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> DataFrame:
     """The state of every message that was sent, as of the newest event."""
-    distinct = materialize(distinct_events(events))
-    messages = materialize(message_milestones(distinct, policy).where("sent IS NOT NULL"))
-    receipts = distinct.where("event_type = 'received'").select("message_id", *EVENT_ORDER)
-    completions = messages.where("completed IS NOT NULL").select("message_id", "completed")
-    last_receipts = (
-        salted_join(receipts, completions, ["message_id"])
-        .where("struct(ts, event_id) < completed")
-        .groupBy("message_id")
-        .agg(*named(received_at="max(ts)"))
-    )
     status = f"""
         CASE
-            WHEN completed IS NOT NULL THEN 'completed'
+            WHEN completed_at IS NOT NULL THEN 'completed'
             WHEN dead_at IS NOT NULL THEN 'dead_letter'
-            WHEN last.event_type = 'received' THEN 'processing'
-            WHEN sent.ts < now - {seconds(policy.ttl_seconds)} THEN 'expired'
+            WHEN in_process THEN 'processing'
+            WHEN created_at < now - {seconds(policy.ttl_seconds)} THEN 'expired'
             ELSE 'pending'
         END"""
     return (
-        messages.join(last_receipts, "message_id", "left")
-        .withColumn("now", latest(distinct, "ts"))
+        message_milestones(events, policy)
+        .where("created_at IS NOT NULL")
+        .withColumn("now", latest(events, "ts"))
         .selectExpr(
             "message_id",
-            "sent.queue_name",
-            "coalesce(sent.priority, 0) AS priority",
-            "sent.ts AS created_at",
+            "queue_name",
+            "coalesce(priority, 0) AS priority",
+            "created_at",
             f"{status} AS status",
             "retry_count",
-            "coalesce(completed.ts, dead_at) AS finished_at",
-            f"{seconds_between('received_at', 'completed.ts')} AS processing_seconds",
-            f"status = 'processing' AND last.ts < now - {seconds(policy.visibility_seconds)} AS overdue",
+            "coalesce(completed_at, dead_at) AS finished_at",
+            f"{seconds_between('received_at', 'completed_at')} AS processing_seconds",
+            f"status = 'processing' AND last_event_at < now - {seconds(policy.visibility_seconds)} AS overdue",
         )
     )
 
@@ -137,8 +139,9 @@ def work_lists(messages: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> Dat
         "dead_letters": (["dead_letter"], [F.desc("finished_at"), F.desc("message_id")], policy.list_size),
         "history": (["completed", "dead_letter"], [F.desc("created_at"), F.desc("message_id")], policy.list_size),
     }
+    stored = materialize(messages.select("queue_name", "message_id", "priority", "created_at", "finished_at", "status"))
     return union_all(
-        first_per_group(messages.where(F.col("status").isin(statuses)), ["queue_name"], order, size).selectExpr(
+        first_per_group(stored.where(F.col("status").isin(statuses)), ["queue_name"], order, size).selectExpr(
             "queue_name",
             f"{literal(name)} AS list_name",
             "position AS list_position",
@@ -153,22 +156,24 @@ def work_lists(messages: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> Dat
 
 def depth_by_hour(events: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> DataFrame:
     """Each queue's backlog per hour, and the messages sent while it was full. A retried failure rejoins the queue."""
-    distinct = materialize(distinct_events(events))
+    failures = _without_bodies(events).where("event_type = 'failed'").distinct()
+    retried = materialize(first_per_group(failures, ["message_id"], EVENT_ORDER, policy.max_retries))
     # A retry is a step of its own right after its failure, which saves joining the two.
     arrival = "CASE event_type WHEN 'sent' THEN 1 WHEN 'received' THEN -1 ELSE 0 END"
     changes = union_all(
         rows.select("queue_name", *EVENT_ORDER, *named(change=change, is_sent="event_type = 'sent'"))
-        for rows, change in ((distinct, arrival), (_first_failures(distinct, policy.max_retries), "1"))
+        for rows, change in ((events, arrival), (retried, "1"))
     )
+    load = measure_load(events, ["queue_name"])
     return (
-        OrderedGroups.of(changes, ["queue_name"], [*EVENT_ORDER, "change"], measure_load(distinct, ["queue_name"]))
-        .scan(depth=running_sum("change"))
+        OrderedGroups.of(changes, ["queue_name"], [*EVENT_ORDER, "change"], load, distinct=True)
+        .scan(position=ROW_NUMBER, depth=running_sum("change"))
         .rows.groupBy("queue_name", *named(hour_start=hour_start("ts")))
         .agg(
             *named(
                 sent="count_if(is_sent)",
                 peak_depth="max(depth)",
-                closing_depth="max_by(depth, struct(ts, event_id))",
+                closing_depth="max_by(depth, position)",
                 overflow_sends=f"count_if(is_sent AND depth > {policy.max_size})",
             )
         )

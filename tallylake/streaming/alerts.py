@@ -74,7 +74,9 @@ class AlertNotifications(ReplayedTable):
         starts = since.select("*", *named(replay_from=f"since - {seconds(longest)}"))
         points = history.replay(materialize(starts.join(still_open, list(SERIES), "left")), SERIES)
         was_open = "if(before.ts >= since, was_firing, coalesce(array_contains(open_rules, rule_id), false))"
-        turns = evaluate_rules(points, self.rules).rows.where(f"ts >= since AND firing != {was_open}")
+        # The first replayed point may resolve an alert whose breaches lie before the context.
+        is_first = "ts >= since AND coalesce(earlier.ts < since, true)"
+        turns = evaluate_rules(points, self.rules, is_first).rows.where(f"ts >= since AND firing != {was_open}")
         return known.where("ts >= since"), turns.select("*", *named(notification=_NOTIFICATION))
 
     def result(self) -> DataFrame:

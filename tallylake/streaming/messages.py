@@ -44,18 +44,19 @@ class MessageOutcomes(ReplayedTable):
 
     @staticmethod
     def _summaries(events: DataFrame) -> DataFrame:
-        can_expire = "outcome IS NULL AND last.event_type != 'received'"
+        can_expire = "outcome IS NULL AND NOT in_process"
+        ending = "if(completed_at IS NULL, 'dead_letter', 'completed')"
         return message_milestones(events).select(
             "message_id",
+            "queue_name",
+            "created_at",
             "retry_count",
             "first_event_at",
+            "last_event_at",
             *named(
-                last_event_at="last.ts",
-                queue_name="sent.queue_name",
-                created_at="sent.ts",
-                outcome_at="if(sent IS NULL, NULL, coalesce(completed.ts, dead_at))",
-                outcome="CASE WHEN outcome_at IS NOT NULL THEN if(completed IS NULL, 'dead_letter', 'completed') END",
-                expires_at=f"if({can_expire}, sent.ts + {seconds(DEFAULT_POLICY.ttl_seconds)}, NULL)",
+                outcome_at="if(created_at IS NULL, NULL, coalesce(completed_at, dead_at))",
+                outcome=f"if(outcome_at IS NULL, NULL, {ending})",
+                expires_at=f"if({can_expire}, created_at + {seconds(DEFAULT_POLICY.ttl_seconds)}, NULL)",
             ),
         )
 

@@ -17,7 +17,8 @@ ranked AS (
         2 * sum(foc) OVER so_far - sum(foc) OVER customer AS foc_past_middle
     FROM sizes
     WINDOW
-        customer AS (PARTITION BY customer_id),
+        customer AS (
+            PARTITION BY customer_id ORDER BY quantity ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING),
         so_far AS (PARTITION BY customer_id ORDER BY quantity ROWS UNBOUNDED PRECEDING)
 ),
 totals AS (

@@ -1,5 +1,9 @@
 -- Serves both quantity tables. Bad rows are flagged, not dropped: an invalid delivery withdraws an earlier one.
-WITH typed AS (
+SELECT
+    *,
+    customer_id IS NOT NULL AND period_key IS NOT NULL AND material_id IS NOT NULL
+        AND coalesce(quantity > 0, false) AS is_valid
+FROM (
     SELECT
         '$transaction_type' AS transaction_type,
         $id_column AS transaction_id,
@@ -11,8 +15,3 @@ WITH typed AS (
         loaded_at
     FROM $deliveries
 )
-SELECT
-    *,
-    customer_id IS NOT NULL AND period_key IS NOT NULL AND material_id IS NOT NULL
-        AND coalesce(quantity > 0, false) AS is_valid
-FROM typed

@@ -67,6 +67,16 @@ def test_scans_equal_plain_windows(skewed, tiny_blocks, keys):
     assert_same_rows(scanned.rows, plain)
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("block_rows", ["12", "100000"], ids=["split", "whole"])
+def test_copies_count_once_even_if_they_are_most_of_the_table(skewed, keys, block_rows):
+    copied = skewed.selectExpr("*", "explode(sequence(1, if(id = 150, 900, 1 + id % 2))) AS copy").drop("copy")
+    group = "PARTITION BY key" if keys else ""
+    with settings(skewed.sparkSession, {BLOCK_ROWS_SETTING: block_rows}):
+        scanned = OrderedGroups.of(copied, keys, ["time", "id"], distinct=True).scan(total=running_sum("value"))
+    assert_same_rows(scanned.rows, skewed.selectExpr("*", f"sum(value) OVER ({group} ORDER BY time, id) AS total"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "right", "outer"])
 def test_merge_matches_pandas_when_salted(spark, skewed, tiny_blocks, how):
     left = skewed.select("key", "id")

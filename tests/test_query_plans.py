@@ -44,6 +44,14 @@ def test_deliveries_are_combined_before_their_only_shuffle(plan):
     assert steps == ["HashAggregate", "Exchange", "HashAggregate"]
 
 
+def test_queue_events_are_shuffled_once_for_their_messages(plan):
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan("message_states")) == ["message_id"]
+
+
+def test_both_medians_share_one_window(plan):
+    assert plan("int_customer_analytics").count("Window ") == 1
+
+
 def test_unknown_customers_are_counted_before_they_are_looked_up(plan):
     assert re.findall(r"Join|HashAggregate", plan("orphan_customers")) == ["Join", "HashAggregate", "HashAggregate"]
 
