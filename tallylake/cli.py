@@ -39,7 +39,8 @@ from tallylake.sources.tables import FOC, SALES, SCHEMAS
 from tallylake.sources.urls import open_source
 from tallylake.storage import materialize, read_document, scratch_space, write_table
 from tallylake.warehouse import build, persona_history
-from tallylake.warehouse.describe import describe_table
+from tallylake.warehouse.catalog import TRANSACTIONS_VIEW
+from tallylake.warehouse.describe import describe_table, discover_tables, file_layout
 from tallylake.warehouse.export import export_facts
 from tallylake.warehouse.incremental import IncrementalFacts
 from tallylake.warehouse.ingest import (
@@ -128,8 +129,10 @@ def _report_checks(checks: DataFrame, passed: str, strict: bool) -> None:
 def _build(spark: SparkSession, args: Arguments) -> None:
     """Build and test all models, or the named layers and models with what they need."""
     warehouse = _warehouse(spark, args)
-    build.run_model_tests(warehouse, build.build_models(warehouse, args.select))
-    _show(build.publish_catalog(warehouse).select("layer", "table_name", "materialization", "row_count"), "layer")
+    with warehouse.caching(TRANSACTIONS_VIEW):
+        build.run_model_tests(warehouse, build.build_models(warehouse, args.select))
+        catalog = build.publish_catalog(warehouse)
+    _show(catalog.select("layer", "table_name", "materialization", "row_count"), "layer")
 
 
 def _reset(spark: SparkSession, args: Arguments) -> None:
@@ -137,6 +140,16 @@ def _reset(spark: SparkSession, args: Arguments) -> None:
     _show(build.reset_and_rebuild(_warehouse(spark, args), args.select), "table_name")
 
 
+def _tables(spark: SparkSession, args: Arguments) -> None:
+    """List every table and view found in the warehouse's schemas, also those that it did not make."""
+    _show(discover_tables(spark, "|".join(_warehouse(spark, args).schemas)), "schema_name", "table_name")
+
+
+def _files(spark: SparkSession, args: Arguments) -> None:
+    """Show how a table is laid out in Parquet files and row groups."""
+    _show(file_layout(_warehouse(spark, args), args.table))
+
+
 def _describe(spark: SparkSession, args: Arguments) -> None:
     """Print a table's catalogue entry, profile, check results and example rows."""
     print(json.dumps(describe_table(_warehouse(spark, args), args.table), indent=2, default=str))
@@ -255,6 +268,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_check, warehouse, strict)("--suite", required=True)
     command(_build, warehouse)("select", nargs="*", metavar="LAYER_OR_MODEL")
     command(_reset, warehouse)("select", nargs="*", metavar="LAYER_OR_MODEL")
+    command(_tables, warehouse)
+    command(_files, warehouse)("table")
     command(_describe, warehouse)("table")
     command(_explore, warehouse)("table")
     command(_daily, warehouse, sources, staged)("--history", help="the URL of past cluster assignments")

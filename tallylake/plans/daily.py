@@ -18,7 +18,7 @@ from tallylake.sources.tables import RAW_TABLES, SCHEMAS
 from tallylake.sources.urls import open_source, source_exists
 from tallylake.warehouse import persona_history
 from tallylake.warehouse.build import build_models, publish_catalog, record_personas, run_model_tests
-from tallylake.warehouse.catalog import INTERMEDIATE, MARTS, STAGING
+from tallylake.warehouse.catalog import INTERMEDIATE, MARTS, STAGING, TRANSACTIONS_VIEW
 from tallylake.warehouse.ingest import Source, ingest, require_loaded
 from tallylake.warehouse.store import Warehouse
 
@@ -68,7 +68,8 @@ def run_daily(
 ) -> DataFrame:
     """Run or resume the daily job and return its control totals. ``history_url`` names past cluster assignments."""
     check_prerequisites(warehouse, sources, history_url)
-    run_stages(warehouse, "daily", daily_stages(warehouse, sources, history_url), settings)
+    with warehouse.caching(TRANSACTIONS_VIEW):
+        run_stages(warehouse, "daily", daily_stages(warehouse, sources, history_url), settings)
     return control_totals(warehouse)
 
 

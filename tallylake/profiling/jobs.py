@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators.relational import by_table
 from tallylake.profiling.exploration import explore
-from tallylake.profiling.storage_advice import advise_types, narrowed
+from tallylake.profiling.storage_advice import advise_types, narrowed, suggestions
 from tallylake.profiling.tables import EXAMPLE_ROWS, profile_columns, profile_table, sketch_columns
 from tallylake.session import in_parallel, local_table
 from tallylake.sources.tables import CUSTOMERS, FOC, RAW_TABLES, SALES, read_as_stored, read_table
@@ -75,6 +75,11 @@ def storage_type_advice(
     return _for_each_table(spark, data_dir, tables, compact)
 
 
+def storage_suggestions(spark: SparkSession, data_dir: str, tables: Sequence[str] = RAW_TABLES) -> DataFrame:
+    """What to try for each column that holds more than a tenth of its table's bytes."""
+    return _for_each_table(spark, data_dir, tables, lambda _, rows: suggestions(profile_columns(rows), rows.count()))
+
+
 def exploratory_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributions, frequent values, correlations, patterns of missing data and warnings for the fact table."""
     return explore(materialize(fact_table(read_measures(spark, data_dir), read_table(spark, data_dir, CUSTOMERS))))

@@ -53,6 +53,12 @@ def model_test_suite(spark: SparkSession, data_dir: str, suite: checks.Suite = M
     return checks.model_test_results(lambda name: models[name], suite)
 
 
+def model_test_categories(spark: SparkSession, data_dir: str, suite: checks.Suite = MODEL_TESTS) -> DataFrame:
+    """Passed and failed model tests and their success rate by category, to show what kind of problem prevails."""
+    results = model_test_suite(spark, data_dir, suite)
+    return checks.summarize(results.selectExpr("category", "status = 'PASS' AS success"), by="category")
+
+
 def orphan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids that transactions or cluster assignments use but the customer table lacks."""
     uses = {

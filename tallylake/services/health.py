@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.sql import named
-from tallylake.operators.ordered import BLOCK, OrderedGroups
+from tallylake.operators.ordered import BLOCK, OrderedGroups, running_sum
 from tallylake.session import local_table
+from tallylake.storage import materialize
 
 FAILURE_THRESHOLD = 3
 CHECK_ORDER = ("ts", "check_id")
@@ -78,7 +79,7 @@ def count_failures(checks: DataFrame, threshold: int = FAILURE_THRESHOLD, start:
     workers = OrderedGroups.of(counted, ["worker_id"], CHECK_ORDER)
     rows, block = workers.labelled, ["worker_id", BLOCK]
     if workers.has_split_groups:
-        starts = F.broadcast(_block_starts(workers.split_groups().labelled, threshold))
+        starts = F.broadcast(_block_starts(workers.split, threshold))
         rows = rows.join(starts, block, "left").withColumn("start", F.coalesce("block_start", "start"))
     return _fold(rows, block, threshold).select("check_id", "worker_id", "ts", "before", "after")
 
@@ -117,3 +118,17 @@ def current_health(
             )
         )
     )
+
+
+def with_health_at_request(requests: DataFrame, checks: DataFrame, threshold: int = FAILURE_THRESHOLD) -> DataFrame:
+    """Add ``worker_healthy`` to the requests that have a worker: its state after the checks up to their time.
+
+    Changes of state and requests share one timeline per worker, so no request is paired with a check.
+    """
+    turns = transitions(checks, threshold).select(
+        "worker_id", "ts", *named(_is_request="false", _id="check_id", _outages="if(new_state = 'healthy', -1, 1)")
+    )
+    routed = requests.where("worker_id IS NOT NULL").select("*", *named(_is_request="true", _id="request_id"))
+    timeline = routed.unionByName(materialize(turns), allowMissingColumns=True)
+    steps = OrderedGroups.of(timeline, ["worker_id"], ["ts", "_is_request", "_id"]).scan(_down=running_sum("_outages"))
+    return steps.rows.where("_is_request").select(*requests.columns, *named(worker_healthy="coalesce(_down, 0) = 0"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.services import fleet, health, queues, requests, sessions
 from tallylake.sources.tables import read_table
+from tallylake.storage import materialize
 
 
 def health_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,12 @@ def target_request_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.rank_targets(read_table(spark, data_dir, "request_log"), checks)
 
 
+def least_connection_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The healthy workers in the order in which a least-connections balancer would now choose them."""
+    checks = read_table(spark, data_dir, "worker_checks")
+    return requests.rank_by_connections(read_table(spark, data_dir, "request_log"), checks)
+
+
 def service_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole service at a glance: requests, failures, response time, current rate and worker health."""
     checks = read_table(spark, data_dir, "worker_checks")
@@ -47,6 +54,13 @@ def sticky_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.label_sessions(log).drop("ts")
 
 
+def health_aware_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client sessions that also end when a request finds its worker unhealthy."""
+    log = read_table(spark, data_dir, "request_log").select("request_id", "client_id", "worker_id", "ts")
+    routed = health.with_health_at_request(log.where(sessions.IS_ROUTED), read_table(spark, data_dir, "worker_checks"))
+    return sessions.label_sessions(materialize(routed), may_join="worker_healthy").drop("ts")
+
+
 def message_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every message: retries, expiry, dead letters and processing time."""
     return queues.states(read_table(spark, data_dir, "queue_events"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallylake.functions.numbers import ratio
 from tallylake.functions.sql import named
 from tallylake.functions.times import MICROSECOND, seconds
-from tallylake.operators.ordered import OrderedGroups, running_max, running_sum
+from tallylake.operators.ordered import ROW_NUMBER, OrderedGroups, running_max, running_sum
 from tallylake.operators.relational import latest
 from tallylake.services.health import current_health
 from tallylake.storage import materialize
@@ -15,6 +15,10 @@ from tallylake.storage import materialize
 SUCCEEDED = "status_code <=> 200"
 RATE_SECONDS = 60
 
+# A request occupies its worker until it is answered. The end is null if it lies beyond all representable times.
+_OCCUPIES = "coalesce(response_ms > 0, false)"
+_ENDS_AT = "try_add(ts, try_multiply(INTERVAL '0.001' SECOND, response_ms))"
+
 REQUEST_TOTALS = {
     "requests": "count(*)",
     "successes": f"count_if({SUCCEEDED})",
@@ -34,6 +38,19 @@ def rank_targets(requests: DataFrame, checks: DataFrame) -> DataFrame:
     )
 
 
+def rank_by_connections(requests: DataFrame, checks: DataFrame) -> DataFrame:
+    """The healthy serving workers, ranked by their requests in flight at the newest request, then by all they served."""
+    in_flight = f"count_if({_OCCUPIES} AND coalesce({_ENDS_AT} > now, true))"
+    load = (
+        requests.withColumn("now", latest(requests, "ts"))
+        .where("worker_id IS NOT NULL")
+        .groupBy("worker_id")
+        .agg(*named(in_flight=in_flight, requests="count(*)", last_request_at="max(ts)"))
+    )
+    healthy = materialize(load.join(current_health(checks).where("NOT is_healthy"), "worker_id", "anti"))
+    return OrderedGroups.of(healthy, [], ["in_flight", "requests", "worker_id"]).scan(target_rank=ROW_NUMBER).rows
+
+
 def overview(requests: DataFrame, checks: DataFrame) -> DataFrame:
     """One row for the whole service: all requests, those of the last minute, and healthy and unhealthy workers."""
     recent = f"count_if(ts >= now - {seconds(RATE_SECONDS)})"
@@ -61,8 +78,8 @@ def running_load(requests: DataFrame) -> DataFrame:
         .select(
             "*",
             *named(
-                occupies="coalesce(response_ms > 0, false)",
-                ends_at="if(occupies, try_add(ts, try_multiply(INTERVAL '0.001' SECOND, response_ms)), NULL)",
+                occupies=_OCCUPIES,
+                ends_at=f"if(occupies, {_ENDS_AT}, NULL)",
                 ages_at=f"ts + {seconds(RATE_SECONDS)} + {MICROSECOND}",
                 timed=f"if({SUCCEEDED}, DOUBLE(response_ms), NULL)",
             ),

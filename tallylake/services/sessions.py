@@ -22,17 +22,17 @@ IS_ROUTED = "client_id IS NOT NULL AND worker_id IS NOT NULL"
 _ORDER = ("ts", "request_id")
 
 
-def label_sessions(requests: DataFrame, session_seconds: int = SESSION_SECONDS) -> DataFrame:
-    """Add ``session_id``, ``session_start``, ``session_number`` and ``request_number`` to the routed requests."""
+def label_sessions(requests: DataFrame, session_seconds: int = SESSION_SECONDS, may_join: str = "true") -> DataFrame:
+    """Add ``session_id``, ``session_start``, ``session_number`` and ``request_number`` to the routed requests.
+
+    A request that fails the condition ``may_join`` always opens a session.
+    """
     length = seconds(session_seconds)
+    stays_on = f"before.worker_id = worker_id AND ts <= before.ts + {length} AND ({may_join})"
     clients = (
         OrderedGroups.of(requests.where(IS_ROUTED), ["client_id"], _ORDER)
         .scan(position=ROW_NUMBER, before=previous("struct(worker_id, ts)"))
-        .scan(
-            stay=running_max(
-                f"if(before.worker_id = worker_id AND ts <= before.ts + {length}, NULL, struct(ts, request_id))"
-            )
-        )
+        .scan(stay=running_max(f"if({stays_on}, NULL, struct(ts, request_id))"))
         .drop("before")
         .stored()
     )

@@ -109,31 +109,43 @@ class UpsertTable:
         """
         if not self.changes.versions():
             return rows.withColumn("stored", F.lit(None).cast(self.snapshots.schema))
-        rows, stored = materialize(rows), self.read(before)
+        rows = materialize(rows)
+        snapshot, steps = self._layers(before)
+        versions = self.changes.read_with_version(steps)
+        if snapshot:
+            versions = versions.unionByName(self.snapshots.read_with_version(snapshot), allowMissingColumns=True)
         for column in self.changes.partition_by:
             partitions = collect_at_most(rows.select(column).distinct(), MAX_PARTITIONS, "partitions")
-            stored = stored.where(F.col(column).isin([partition[column] for partition in partitions]))
+            versions = versions.where(F.col(column).isin([partition[column] for partition in partitions]))
         if is_small(rows):
-            stored = stored.join(F.broadcast(rows.select(*self.keys)), self.keys, "semi")
-        packed = stored.select(*self.keys, F.struct(*self.snapshots.schema.names).alias("stored"))
-        return rows.join(packed, self.keys, "left")
+            versions = versions.join(F.broadcast(rows.select(*self.keys)), self.keys, "semi")
+        stored = self._alive(self._newest(versions))
+        return rows.join(stored.select(*self.keys, F.struct(*stored.columns).alias("stored")), self.keys, "left")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that a step numbered ``before`` started from."""
-
-        def visible(log: AppendLog) -> list[int]:
-            return [version for version in log.versions() if before is None or version < before]
-
-        def alive(changes: DataFrame) -> DataFrame:
-            return changes.where(f"NOT {DELETED}").select(*self.snapshots.schema.names)
-
-        snapshot, steps = visible(self.snapshots)[-1:], visible(self.changes)
+        snapshot, steps = self._layers(before)
         if snapshot:
-            base, steps = self.snapshots.read(snapshot), [step for step in steps if step > snapshot[0]]
+            base = self.snapshots.read(snapshot)
         else:
-            base, steps = alive(self.changes.read(steps[:1])), steps[1:]
+            base, steps = self._alive(self.changes.read(steps[:1])), steps[1:]
         if not steps:
             return base
         recent = self.changes.read_with_version(steps)
-        latest = first_per_group(recent, self.keys, [F.desc(_VERSION)], 1, "_age") if len(steps) > 1 else recent
-        return base.join(recent, self.keys, "anti").unionByName(alive(latest)).select(*base.columns)
+        latest = self._newest(recent) if len(steps) > 1 else recent
+        return base.join(recent, self.keys, "anti").unionByName(self._alive(latest)).select(*base.columns)
+
+    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The latest snapshot before a step, if there is one, and the steps since then."""
+
+        def visible(log: AppendLog) -> list[int]:
+            return [version for version in log.versions() if before is None or version < before]
+
+        snapshot = visible(self.snapshots)[-1:]
+        return snapshot, [step for step in visible(self.changes) if not snapshot or step > snapshot[0]]
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return first_per_group(versions, self.keys, [F.desc(_VERSION)], 1, "_age")
+
+    def _alive(self, changes: DataFrame) -> DataFrame:
+        return changes.where(f"{DELETED} IS NOT TRUE").select(*self.snapshots.schema.names)

@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.session import local_table
 from tallylake.sources.tables import CUSTOMERS, FOC, SALES
 
-RAW, STAGING, INTERMEDIATE, MARTS = "Raw", "Staging", "Intermediate", "Marts"
+LAYERS = RAW, STAGING, INTERMEDIATE, MARTS = "Raw", "Staging", "Intermediate", "Marts"
+
+# The view that shuffles all raw deliveries. A full build reads it for the facts, the tests and the catalogue.
+TRANSACTIONS_VIEW = "int_transactions_unified"
 
 
 @dataclass(frozen=True)

@@ -1,19 +1,81 @@
-"""Everything about one warehouse table, for someone who is about to use it."""
+"""What the catalog holds, and everything about one warehouse table, for someone who is about to use it."""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.catalog import Table
 
+from tallylake.functions.sql import literal, lookup, named, quoted
 from tallylake.profiling.storage_advice import suggestions
-from tallylake.profiling.tables import EXAMPLE_ROWS, profile_columns, profile_table
+from tallylake.profiling.tables import ESTIMATED_SIZE_MB, EXAMPLE_ROWS, profile_columns, profile_table
 from tallylake.quality.checks import evaluate, summarize
 from tallylake.quality.suites import DIMENSION_TESTS, MODEL_TESTS, RAW_EXPECTATIONS
+from tallylake.session import in_parallel, local_table
+from tallylake.sources.footers import parquet_footers
 from tallylake.storage import materialize
-from tallylake.warehouse.catalog import catalog_entry
+from tallylake.warehouse.catalog import INTERMEDIATE, MARTS, RAW, STAGING, catalog_entry
 from tallylake.warehouse.store import Warehouse
 
+logger = logging.getLogger(__name__)
+
+# The layer that the first word of a table's name stands for.
+LAYER_BY_PREFIX = {
+    "raw": RAW,
+    "stg": STAGING,
+    "staging": STAGING,
+    "int": INTERMEDIATE,
+    "intermediate": INTERMEDIATE,
+    "dim": MARTS,
+    "fct": MARTS,
+    "mart": MARTS,
+    "marts": MARTS,
+}
+UNKNOWN_LAYER = "Unknown"
+
+
+def discover_tables(spark: SparkSession, schemas: str = "*") -> DataFrame:
+    """Every table and view in the schemas that match a pattern, whoever made it, with its size.
+
+    Layer and subject are read from its name. One that cannot be read is listed without a size.
+    """
+
+    def measure(table: Table) -> tuple:
+        entry = (table.database, table.name, "view" if table.tableType == "VIEW" else "table")
+        try:
+            rows = spark.table(f"{quoted(table.database)}.{quoted(table.name)}")
+            return (*entry, rows.count(), len(rows.columns))
+        except (PySparkException, Py4JJavaError) as error:
+            logger.warning("Could not read %s.%s: %s", table.database, table.name, error)
+            return (*entry, None, None)
+
+    catalog = spark.catalog
+    listed = (table for schema in catalog.listDatabases(schemas) for table in catalog.listTables(schema.name))
+    sizes = in_parallel(spark, measure, [table for table in listed if not table.isTemporary])
+    columns = "schema_name string, table_name string, materialization string, row_count bigint, column_count int"
+    subject = f"if(layer = {literal(UNKNOWN_LAYER)}, table_name, substr(table_name, instr(table_name, '_') + 1))"
+    return local_table(spark, sizes, columns).select(
+        "*",
+        *named(
+            layer=lookup("regexp_extract(table_name, '^([a-z]+)_')", LAYER_BY_PREFIX, literal(UNKNOWN_LAYER)),
+            subject=f"initcap(replace({subject}, '_', ' '))",
+            estimated_size_mb=ESTIMATED_SIZE_MB,
+        ),
+    )
+
+
+def file_layout(warehouse: Warehouse, table: str) -> DataFrame:
+    """The files of a stored table by Parquet format version: how many, how large, and their row groups."""
+    if catalog_entry(table).materialization == "view":
+        raise ValueError(f"{table} is a view and has no files of its own")
+    footers = parquet_footers(warehouse.spark, warehouse.table(table).inputFiles())
+    totals = {name: f"sum({name})" for name in ("size_bytes", "row_groups", "row_count")}
+    return footers.groupBy("format_version").agg(*named(files="count(*)", largest_bytes="max(size_bytes)", **totals))
+
 
 def describe_table(warehouse: Warehouse, table: str, example_rows: int = EXAMPLE_ROWS) -> dict:
     """The table's catalogue entry, size, column profile, storage suggestions, check results and a few rows."""

@@ -10,10 +10,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.functions.sql import literal, named
+from tallylake.functions.sql import as_rows, literal, named, record
 from tallylake.operators.relational import union_all
-from tallylake.sources.versioned import DELETED, AppendLog, UpsertTable
-from tallylake.warehouse.marts import FACT_GRAIN, MEASURES, as_measures, totals_by
+from tallylake.sources.versioned import DELETED, UpsertTable
+from tallylake.storage import add_note, latest_note
+from tallylake.warehouse.marts import FACT_GRAIN, MEASURES, totals_by
 from tallylake.warehouse.views import DEFAULT_RULES, BusinessRules, stage_deliveries
 
 MEASURE_COLUMNS = ", ".join(f"{measure} bigint" for measure in MEASURES)
@@ -41,12 +42,14 @@ class TransactionLedger:
         newer = self.table.with_stored(arrived, before=version).where("stored IS NULL OR loaded_at > stored.loaded_at")
         self.table.write(version, newer.select("*", *named(replaced="stored.booking")))
 
-        changes = self.table.changes.read([version])
-        added, taken_back = (
-            as_measures(changes.where(f"{side} IS NOT NULL").select("transaction_type", f"{side}.*"))
-            for side in ("booking", "replaced")
+        sides = as_rows([record(sign=1, side="booking"), record(sign=-1, side="replaced")])
+        return (
+            self.table.changes.read([version])
+            .selectExpr("transaction_type", sides)
+            .where("side IS NOT NULL")
+            .select("transaction_type", "sign", "side.*")
+            .select(*FACT_GRAIN, *named(**{name: f"sign * {value}" for name, value in MEASURES.items()}))
         )
-        return added.unionByName(taken_back.select(*FACT_GRAIN, *named(**{name: f"-{name}" for name in MEASURES})))
 
 
 def adjusted_totals(totals: UpsertTable, version: int, differences: DataFrame) -> DataFrame:
@@ -68,7 +71,7 @@ class IncrementalFacts:
         self.ledger = TransactionLedger(spark, f"{folder}/transactions")
         schema = f"{_GRAIN_COLUMNS}, {MEASURE_COLUMNS}, last_increment int"
         self.facts = UpsertTable(spark, f"{folder}/facts", schema, FACT_GRAIN, partition_by=["period_key"])
-        self.loads = AppendLog(spark, f"{folder}/loads", "last_loaded_at timestamp_ntz")
+        self._loads = f"{folder}/loads"
 
     def last_increment(self) -> int:
         return max(self.facts.changes.versions(), default=0)
@@ -92,12 +95,15 @@ class IncrementalFacts:
         after = self._last_load(applied)
         if after:
             waiting = waiting.where(f"loaded_at > {literal(after)}")
-        due = waiting.where(f"loaded_at < {literal(before)}") if before else waiting
-        self.loads.write(increment, due.agg(*named(last_loaded_at=f"coalesce(max(loaded_at), {literal(after)})")))
+        if not latest_note(self.spark, f"{self._loads}/{increment}"):
+            due = waiting.where(f"loaded_at < {literal(before)}") if before else waiting
+            newest = due.agg(*named(newest="max(loaded_at)")).first().newest
+            add_note(self.spark, f"{self._loads}/{increment}", {"last_loaded_at": newest or after})
 
         differences = self.ledger.apply(increment, waiting.where(f"loaded_at <= {literal(self._last_load(increment))}"))
         changed = adjusted_totals(self.facts, increment, differences)
         self.facts.write(increment, changed.select("*", *named(last_increment=str(increment))))
 
     def _last_load(self, increment: int) -> datetime | None:
-        return self.loads.read([increment]).first().last_loaded_at if increment else None
+        noted = latest_note(self.spark, f"{self._loads}/{increment}").get("last_loaded_at")
+        return datetime.fromisoformat(noted) if noted else None

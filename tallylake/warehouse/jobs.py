@@ -19,6 +19,7 @@ from tallylake.warehouse.build import (
     reset_and_rebuild,
     run_model_tests,
 )
+from tallylake.warehouse.catalog import TRANSACTIONS_VIEW
 from tallylake.warehouse.export import SAMPLE_ROWS, export_facts
 from tallylake.warehouse.incremental import IncrementalFacts
 from tallylake.warehouse.ingest import Source, folder_sources, ingestion_report, run_ingestion
@@ -114,6 +115,14 @@ def load_summary_snapshot(
     return summary.SummarySnapshot.load(materialize(wide), snapshot, min_transactions).by_material()
 
 
+def customer_summary_overview(
+    spark: SparkSession, data_dir: str, snapshot: date = views.DEFAULT_RULES.last_month
+) -> DataFrame:
+    """What the wide summary offers a model: its records, customers, dates, materials and feature columns."""
+    wide = summary.customer_summary(read_measures(spark, data_dir), read_table(spark, data_dir, CUSTOMERS), snapshot)
+    return summary.overview(wide)
+
+
 def random_fact_sample(spark: SparkSession, data_dir: str, size: int = SAMPLE_ROWS, seed: int = 42) -> DataFrame:
     """A repeatable, uniform sample of fact rows for quick analysis."""
     facts = marts.totals_by(read_measures(spark, data_dir), *marts.FACT_GRAIN)
@@ -125,9 +134,11 @@ def build_warehouse(spark: SparkSession, data_dir: str, output: str | None = Non
     """Build and test all layers, publish the catalogue and return the size of every object."""
     warehouse = open_warehouse(spark, data_dir, output)
     record_personas(warehouse, read_assignments(spark, data_dir))
-    build_models(warehouse)
-    run_model_tests(warehouse)
-    return publish_catalog(warehouse).select(
+    with warehouse.caching(TRANSACTIONS_VIEW):
+        build_models(warehouse)
+        run_model_tests(warehouse)
+        catalog = publish_catalog(warehouse)
+    return catalog.select(
         "table_name", "layer", "materialization", "row_count", "layer_rows", "column_count", "estimated_size_mb"
     )
 

@@ -7,9 +7,11 @@ import json
 import logging
 import re
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from string import Template
 
+from pyspark import StorageLevel
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,7 @@ from tallylake.session import local_table
 from tallylake.sources.tables import RAW_TABLES, SCHEMAS, table_path
 from tallylake.sources.versioned import UpsertTable
 from tallylake.storage import absolute, add_note, exists, latest_note, matching_paths, new_folder, overwrite_parquet
-from tallylake.warehouse.catalog import DERIVED, MODELS, catalog_entry, model_descriptions
+from tallylake.warehouse.catalog import DERIVED, LAYERS, MODELS, catalog_entry, model_descriptions
 from tallylake.warehouse.views import DEFAULT_RULES, BusinessRules, model_sql
 
 logger = logging.getLogger(__name__)
@@ -49,10 +51,12 @@ class Warehouse:
         self.spark = spark
         self.root = absolute(spark, root or new_folder(spark, "warehouse"))
         self.name = _identifier(name or f"warehouse_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}")
+        self.schemas = [f"{self.name}_{layer.lower()}" for layer in LAYERS]
         self.rules = rules
         self.reports = f"{self.root}/reports"
         self.personas = UpsertTable(spark, f"{self.root}/personas", PERSONA_SCHEMA, ["customer_id", "period_key"])
         self._schema_lock = threading.Lock()
+        self._cached_views: set[str] = set()
         self._restore_catalog()
 
     def qualified(self, table: str) -> str:
@@ -89,6 +93,21 @@ class Warehouse:
     def publish_view(self, model: str) -> None:
         self._register_view(model)
         self._note(model, {"kind": "view"})
+        if model in self._cached_views:
+            self.spark.catalog.cacheTable(self.qualified(model), StorageLevel.DISK_ONLY)
+
+    @contextmanager
+    def caching(self, view: str) -> Iterator[None]:
+        """Compute a view that is published within the block only once, however many models and tests then read it.
+
+        The cache keeps its lineage, so the part that is lost with an executor is computed again.
+        """
+        self._cached_views.add(view)
+        try:
+            yield
+        finally:
+            self._cached_views.discard(view)
+            self.spark.sql(f"UNCACHE TABLE IF EXISTS {self.qualified(view)}")
 
     def drop_derived(self) -> dict[str, str]:
         """Drop this warehouse's staging, intermediate and marts objects: dropped, absent or failed for each."""

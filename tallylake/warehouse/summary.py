@@ -56,6 +56,26 @@ def customer_summary(measures: DataFrame, customers: DataFrame, snapshot: date)
     )
 
 
+def _material_columns(summary: DataFrame) -> list[re.Match]:
+    return [match for match in map(_MATERIAL_COLUMN.fullmatch, summary.columns) if match]
+
+
+def overview(summary: DataFrame) -> DataFrame:
+    """One row on what a wide summary offers a model: its records, customers, dates, materials and feature columns."""
+    columns = _material_columns(summary)
+    materials = sorted({int(match[1]) for match in columns})
+    return summary.agg(
+        *named(
+            records="count(*)",
+            customers="count(DISTINCT customer_id)",
+            first_date="min(transaction_date)",
+            last_date="max(transaction_date)",
+            materials=f"CAST(array({', '.join(map(str, materials))}) AS array<int>)",
+            feature_columns=str(len(columns)),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class SummarySnapshot:
     """The checked rows of a wide summary for one date, and the materials that its column names show."""
@@ -79,7 +99,7 @@ class SummarySnapshot:
             if found[name]:
                 logger.warning("The customer summary has %d rows without %s", found[name], name)
 
-        columns = [match for match in map(_MATERIAL_COLUMN.fullmatch, summary.columns) if match]
+        columns = _material_columns(summary)
         rows = summary.where(f"transaction_date = {literal(found.latest)}")
         if min_transactions > 1:
             counts = ", ".join(match[0] for match in columns if match[2] == "total_sold_transactions")

@@ -59,6 +59,9 @@ def test_a_warehouse_from_ingestion_to_reset(spark, awkward_dir, tmp_path, capsy
     assert (run("validate"), run("validate", "--strict", "--expect", "raw_customer=47")) == (0, 1)
     assert run("export", "--output", f"{tmp_path}/export") == 1
     assert run("build") == 0
+    assert run("tables") == 0
+    assert "marts_customer_summary" in capsys.readouterr().out
+    assert run("files", "fct_transactions") == 0
     assert run("check", "--suite", f"{tmp_path}/suite.json", "--strict") == 0
     assert run("write-back", "--history", f"{awkward_dir}/cluster_history.parquet") == 0
     assert "Champions" in capsys.readouterr().out

@@ -16,7 +16,9 @@ SPLITTING = [
     "feature_summary_stats",
     "function_call_durations",
     "grouped_sales_aggregates",
+    "health_aware_sessions",
     "health_transitions",
+    "least_connection_ranking",
     "message_states",
     "metric_trailing_stats",
     "queue_depth_overflow",

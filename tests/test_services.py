@@ -24,6 +24,16 @@ def test_activity_does_not_extend_a_session_and_another_worker_ends_it(spark):
     assert dict(labelled.collect()) == {0: 0, 1: 0, 2: 0, 3: 3, 5: 3, 6: 6, 7: 7}
 
 
+def test_a_request_that_finds_its_worker_unhealthy_ends_the_session(spark):
+    probes = [(1, False), (2, False), (10, False), (30, True)]
+    checks = [{"check_id": n, "worker_id": 1, "ts": at(ts), "passed": passed} for n, (ts, passed) in enumerate(probes)]
+    requests = [{"request_id": ts, "client_id": 1, "worker_id": 1, "ts": at(ts)} for ts in (0, 9, 10, 30)]
+    routed = health.with_health_at_request(frame(spark, "request_log", requests), frame(spark, "worker_checks", checks))
+    labelled = sessions.label_sessions(routed, may_join="worker_healthy").collect()
+    found = {row.request_id: (row.worker_healthy, row.session_id) for row in labelled}
+    assert found == {0: (True, 0), 9: (True, 0), 10: (False, 10), 30: (True, 10)}
+
+
 def assignments(spark, weights):
     checks = [
         {"check_id": worker, "worker_id": worker, "ts": at(1), "status": "healthy", "weight": weight}

@@ -129,6 +129,10 @@ def test_upsert_table_steps(spark, tmp_path, snapshot_every):
     assert dict(table.read().collect()) == {1: "changed", 2: "back", 3: None, 4: "new"}
     assert dict(table.read(before=1).collect()) == {1: "a", 2: "b", 3: None}
     assert sorted(row.key for row in table.changes.read([1]).collect()) == [1, 2, 4]
+    for before in (0, 2, None):
+        found = table.with_stored(local_table(spark, [(key,) for key in range(6)], "key int"), before).collect()
+        assert len(found) == 6
+        assert dict(row.stored for row in found if row.stored) == dict(table.read(before).collect())
 
 
 def test_scratch_space_removes_only_what_it_made(spark):

@@ -10,7 +10,8 @@ from tallylake.session import local_table
 from tallylake.sources.tables import CUSTOMERS, FOC, SALES, read_table
 from tallylake.storage import read_document
 from tallylake.warehouse import build, jobs, marts, persona_history, views
-from tallylake.warehouse.catalog import DERIVED, select_models
+from tallylake.warehouse.catalog import DERIVED, TRANSACTIONS_VIEW, select_models
+from tallylake.warehouse.describe import discover_tables, file_layout
 from tallylake.warehouse.export import export_facts
 from tallylake.warehouse.incremental import IncrementalFacts
 from tallylake.warehouse.ingest import IngestionError, Source, folder_sources, require_loaded, run_ingestion
@@ -118,6 +119,46 @@ def test_reset_goes_on_after_a_failure_and_spares_other_warehouses(spark, awkwar
     assert other.has("stg_customers") and warehouse.has(CUSTOMERS) and not warehouse.has("stg_customers")
 
 
+def test_a_view_is_cached_for_its_readers_only_during_the_build(spark, awkward_dir, capsys):
+    def reads_the_cache():
+        warehouse.table("int_customer_analytics").explain()
+        return "InMemoryRelation" in capsys.readouterr().out
+
+    warehouse = open_warehouse(spark, awkward_dir)
+    with warehouse.caching(TRANSACTIONS_VIEW):
+        build.build_models(warehouse, ["stg_customers"])
+    with warehouse.caching(TRANSACTIONS_VIEW):
+        build.build_models(warehouse, ["int_customer_analytics"])
+        assert reads_the_cache()
+    assert not reads_the_cache()
+
+
+def test_discovery_lists_stray_and_broken_objects_too(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.publish_table("raw_price_list", spark.range(3))
+    warehouse.publish_table("raw_gone", spark.range(1))
+    schema = warehouse.schemas[0]
+    spark.sql(f"CREATE VIEW {schema}.my_notes AS SELECT id, id AS again FROM {schema}.raw_price_list WHERE id > 0")
+    spark.sql(f"CREATE VIEW {schema}.dim_old AS SELECT * FROM {schema}.raw_gone")
+    spark.sql(f"DROP TABLE {schema}.raw_gone")
+    found = discover_tables(spark, "|".join(warehouse.schemas)).drop("schema_name", "estimated_size_mb")
+    assert sorted(map(tuple, found.collect())) == [
+        ("dim_old", "view", None, None, "Marts", "Old"),
+        ("my_notes", "view", 2, 2, "Unknown", "My Notes"),
+        ("raw_price_list", "table", 3, 1, "Raw", "Price List"),
+    ]
+
+
+def test_the_file_layout_comes_from_the_footers(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "a b"))
+    warehouse.publish_table("raw_numbers", spark.range(0, 100, 1, 4))
+    sizes = [file.stat().st_size for file in tmp_path.rglob("part-*.parquet")]
+    (layout,) = file_layout(warehouse, "raw_numbers").drop("format_version").collect()
+    assert tuple(layout) == (4, max(sizes), sum(sizes), 4, 100)
+    with pytest.raises(ValueError, match="is a view"):
+        file_layout(warehouse, "stg_customers")
+
+
 def test_only_newer_assignments_replace_stored_ones(spark):
     def record(*rows):
         history = [dict(zip(("customer_id", "cluster_id", "assigned_at"), row), period_key=202401) for row in rows]
