@@ -114,9 +114,14 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str =
     return joined.where(f"_in_many OR {HOT_BLOCKS} IS NULL").drop("_salt", "_in_many", HOT_BLOCKS)
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """How many rows a narrow table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, None) or BROADCAST_ROWS)
+
+
 def is_small(table: DataFrame) -> bool:
     """Count a narrow stored table and tell whether it may be broadcast."""
-    return table.count() <= int(table.sparkSession.conf.get(BROADCAST_ROWS_SETTING, None) or BROADCAST_ROWS)
+    return table.count() <= broadcast_rows(table.sparkSession)
 
 
 def join_small_or_salted(many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

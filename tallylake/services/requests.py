@@ -39,7 +39,7 @@ def rank_targets(requests: DataFrame, checks: DataFrame) -> DataFrame:
 
 
 def rank_by_connections(requests: DataFrame, checks: DataFrame) -> DataFrame:
-    """The healthy serving workers, ranked by their requests in flight at the newest request, then by all they served."""
+    """The healthy serving workers, ranked by requests in flight at the newest request, then by all they served."""
     in_flight = f"count_if({_OCCUPIES} AND coalesce({_ENDS_AT} > now, true))"
     load = (
         requests.withColumn("now", latest(requests, "ts"))

@@ -11,16 +11,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tallylake.functions.sql import named
-from tallylake.operators.skew import first_per_group, is_small
-from tallylake.session import collect_at_most, local_table
+from tallylake.operators.skew import broadcast_rows, first_per_group
+from tallylake.session import local_table
 from tallylake.storage import exists, matching_paths, materialize, overwrite_parquet, write_text
 
 DELETED = "is_deleted"
 SNAPSHOT_EVERY = 24
-MAX_PARTITIONS = 100_000
 
 _VERSION = "table_version"
 _MARKER = "_COMMITTED"
@@ -29,11 +28,14 @@ _MARKER = "_COMMITTED"
 class AppendLog:
     """Rows appended in numbered steps, each of which can be read on its own."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self.sort_by = sort_by
 
     def versions(self) -> list[int]:
         markers = matching_paths(self.spark, f"{self.path}/{_VERSION}=*/{_MARKER}")
@@ -45,7 +47,7 @@ class AppendLog:
     def write(self, version: int, rows: DataFrame) -> None:
         if self.has(version):
             return
-        overwrite_parquet(rows.to(self.schema), self._folder(version), self.partition_by)
+        overwrite_parquet(rows.to(self.schema), self._folder(version), self.partition_by, sort_by=self.sort_by)
         write_text(self.spark, f"{self._folder(version)}/{_MARKER}", "")
 
     def read(self, versions: Sequence[int]) -> DataFrame:
@@ -79,8 +81,8 @@ class UpsertTable:
     ):
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
-        self.changes = AppendLog(spark, f"{path}/changes", f"{schema}, {DELETED} boolean", partition_by)
-        self.snapshots = AppendLog(spark, f"{path}/snapshots", schema, partition_by)
+        self.changes = AppendLog(spark, f"{path}/changes", f"{schema}, {DELETED} boolean", partition_by, keys)
+        self.snapshots = AppendLog(spark, f"{path}/snapshots", schema, partition_by, keys)
 
     def write(self, version: int, rows: DataFrame) -> None:
         """Insert or update ``rows``, at most one per key. Those with ``is_deleted`` true delete their key."""
@@ -105,7 +107,7 @@ class UpsertTable:
     def with_stored(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Add to rows with distinct keys the struct ``stored``: the table's row for their key, or null.
 
-        Only the partitions that the rows belong to are read, and for few rows the table is not shuffled.
+        Only the partitions and key ranges that the rows fall in are read, and for few rows the table is not shuffled.
         """
         if not self.changes.versions():
             return rows.withColumn("stored", F.lit(None).cast(self.snapshots.schema))
@@ -114,12 +116,7 @@ class UpsertTable:
         versions = self.changes.read_with_version(steps)
         if snapshot:
             versions = versions.unionByName(self.snapshots.read_with_version(snapshot), allowMissingColumns=True)
-        for column in self.changes.partition_by:
-            partitions = collect_at_most(rows.select(column).distinct(), MAX_PARTITIONS, "partitions")
-            versions = versions.where(F.col(column).isin([partition[column] for partition in partitions]))
-        if is_small(rows):
-            versions = versions.join(F.broadcast(rows.select(*self.keys)), self.keys, "semi")
-        stored = self._alive(self._newest(versions))
+        stored = self._alive(self._newest(self._narrowed(versions, rows)))
         return rows.join(stored.select(*self.keys, F.struct(*stored.columns).alias("stored")), self.keys, "left")
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -144,6 +141,23 @@ class UpsertTable:
         snapshot = visible(self.snapshots)[-1:]
         return snapshot, [step for step in visible(self.changes) if not snapshot or step > snapshot[0]]
 
+    def _narrowed(self, versions: DataFrame, rows: DataFrame) -> DataFrame:
+        """Leave out stored versions that cannot have the key of any of the rows."""
+        partitions = {column: f"_{column}_values" for column in self.changes.partition_by}
+        numbers = [key for key in self.keys if isinstance(self.changes.schema[key].dataType, IntegralType)]
+        extent = rows.agg(
+            F.count("*").alias("_rows"),
+            *(F.collect_set(column).alias(values) for column, values in partitions.items()),
+            *(F.array(F.min(key), F.max(key)).alias(key) for key in numbers),
+        ).first()
+        for column, values in partitions.items():
+            versions = versions.where(F.col(column).isin(extent[values]))
+        for key in numbers:
+            versions = versions.where(F.col(key).between(*extent[key]))
+        if extent["_rows"] > broadcast_rows(rows.sparkSession):
+            return versions
+        return versions.join(F.broadcast(rows.select(*self.keys)), self.keys, "semi")
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         return first_per_group(versions, self.keys, [F.desc(_VERSION)], 1, "_age")
 

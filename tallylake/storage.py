@@ -83,9 +83,15 @@ def write_table(
     return spark.read.schema(frame.schema).parquet(path).to(frame.schema.toNullable())
 
 
-def overwrite_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True) -> None:
-    """Rebalancing gives small partitions one file each and shares large ones among several tasks."""
+def overwrite_parquet(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), rebalance: bool = True, sort_by: Sequence[str] = ()
+) -> None:
+    """Rebalancing gives small partitions one file each and shares large ones among several tasks.
+
+    Within each file the rows are in the order of ``sort_by``, which lets a filter on it skip row groups and pages.
+    """
     rows = frame.hint("rebalance", *partition_by) if partition_by and rebalance else frame
+    rows = rows.sortWithinPartitions(*dict.fromkeys([*partition_by, *sort_by])) if sort_by else rows
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
 
 

@@ -30,7 +30,7 @@ class TransactionLedger:
         schema = f"""
             transaction_type string, transaction_id bigint, loaded_at timestamp_ntz,
             booking {_BOOKING}, replaced {_BOOKING}"""
-        self.table = UpsertTable(spark, path, schema, ["transaction_type", "transaction_id"])
+        self.table = UpsertTable(spark, path, schema, ["transaction_id", "transaction_type"])
 
     def apply(self, version: int, staged: DataFrame) -> DataFrame:
         """Upsert staged deliveries and return their effect as signed measures. Stale deliveries have none."""

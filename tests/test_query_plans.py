@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallylake.cli import available_jobs
+from tallylake.sources.versioned import UpsertTable
 from tests.support import settings
 
 JOBS = available_jobs()
@@ -64,6 +65,16 @@ def test_a_month_of_facts_reads_one_partition(plan):
     assert re.search(r"PartitionFilters: \[.*period_key#\d+ = 202401", plan("fct_transactions", "period_key = 202401"))
 
 
+def test_a_lookup_pushes_its_key_range_to_files_sorted_by_key(spark, tmp_path, capsys):
+    table = UpsertTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.write(0, spark.range(99, -1, -1, 1))
+    assert [row.id for row in table.read().collect()] == list(range(100))
+    with settings(spark, AS_FOR_LARGE_TABLES):
+        table.with_stored(spark.range(90, 120)).explain()
+    assert "GreaterThanOrEqual(id,90), LessThanOrEqual(id,119)" in capsys.readouterr().out
+    assert table.with_stored(spark.range(0)).isEmpty()
+
+
 @pytest.mark.parametrize("job", ["trace_rollup", "metric_dashboard", "message_states", "cluster_separation"])
 def test_no_rows_are_paired_without_a_key(plan, job):
     assert not re.search("CartesianProduct|NestedLoop", plan(job))

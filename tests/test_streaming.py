@@ -108,8 +108,8 @@ def test_callbacks_hear_of_each_alert_once_and_late_points_retract(spark, tmp_pa
 
 def test_an_alert_resolves_after_a_silence_longer_than_its_period(spark, tmp_path):
     add_rows(tmp_path, "alert_rules", awkward_tables()["alert_rules"][:1])
-    for values in ({1: 90.0, 2: 90.0}, {9000: 0.0, 9001: 0.0}):
-        points = [{"point_id": n, "worker_id": 1, "metric_name": "cpu", "ts": at(n), "value": values[n]} for n in values]
+    for values in ([(1, 90.0), (2, 90.0)], [(9000, 0.0), (9001, 0.0)]):
+        points = [{"point_id": n, "worker_id": 1, "metric_name": "cpu", "ts": at(n), "value": v} for n, v in values]
         add_rows(tmp_path, "metric_points", points)
         result = jobs.stream_alert_notifications(spark, str(tmp_path), f"{tmp_path}/out")
     assert dict(result.select("point_id", "notification").collect()) == {2: "triggered", 9000: "resolved"}
