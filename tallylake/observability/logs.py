@@ -12,6 +12,7 @@ from tallylake.functions.sql import as_rows, literal, named, once, record
 from tallylake.functions.text import as_timestamp, matches
 from tallylake.functions.times import CLOCK_PATTERN, DATE_PATTERN, seconds_between
 from tallylake.operators.ordered import OrderedGroups, following
+from tallylake.session import over_all_cores
 from tallylake.storage import materialize, write_table
 
 TIMESTAMP_PATTERN = rf"{DATE_PATTERN}[T ]{CLOCK_PATTERN}(?:\.[0-9]{{1,6}})?Z?"
@@ -62,7 +63,8 @@ _IS_EVENT = "ts IS NOT NULL AND event_type IS NOT NULL"
 def _typed_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     values = {field: LINE_SCHEMA[field]("document", f".{field}") for field in ("timestamp", "event_type", *fields)}
     return (
-        lines.select("line_id", "line", *named(document=once(parse_strictly("line"))))
+        over_all_cores(lines)
+        .select("line_id", "line", *named(document=once(parse_strictly("line"))))
         .selectExpr("line_id", "line", as_rows([record(**values)]))
         .select("line_id", *named(ts=once(as_timestamp("timestamp", TIMESTAMP_PATTERN))), "event_type", *fields, "line")
     )

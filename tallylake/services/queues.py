@@ -1,6 +1,6 @@
 """Messages and queues, derived from sent, received, failed and completed events.
 
-The events are shuffled once, by message. One that is retried without end is split over several tasks.
+The states of the messages take one shuffle. A message that is retried without end is split over several tasks.
 """
 
 from __future__ import annotations
@@ -156,24 +156,23 @@ def work_lists(messages: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> Dat
 
 def depth_by_hour(events: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> DataFrame:
     """Each queue's backlog per hour, and the messages sent while it was full. A retried failure rejoins the queue."""
-    failures = _without_bodies(events).where("event_type = 'failed'").distinct()
-    retried = materialize(first_per_group(failures, ["message_id"], EVENT_ORDER, policy.max_retries))
+    distinct = materialize(_without_bodies(events).drop("priority").distinct())
+    retried = first_per_group(distinct.where("event_type = 'failed'"), ["message_id"], EVENT_ORDER, policy.max_retries)
     # A retry is a step of its own right after its failure, which saves joining the two.
     arrival = "CASE event_type WHEN 'sent' THEN 1 WHEN 'received' THEN -1 ELSE 0 END"
     changes = union_all(
         rows.select("queue_name", *EVENT_ORDER, *named(change=change, is_sent="event_type = 'sent'"))
-        for rows, change in ((events, arrival), (retried, "1"))
+        for rows, change in ((distinct, arrival), (materialize(retried), "1"))
     )
-    load = measure_load(events, ["queue_name"])
     return (
-        OrderedGroups.of(changes, ["queue_name"], [*EVENT_ORDER, "change"], load, distinct=True)
-        .scan(position=ROW_NUMBER, depth=running_sum("change"))
+        OrderedGroups.of(changes, ["queue_name"], [*EVENT_ORDER, "change"], measure_load(distinct, ["queue_name"]))
+        .scan(depth=running_sum("change"))
         .rows.groupBy("queue_name", *named(hour_start=hour_start("ts")))
         .agg(
             *named(
                 sent="count_if(is_sent)",
                 peak_depth="max(depth)",
-                closing_depth="max_by(depth, position)",
+                closing_depth="max_by(depth, struct(ts, event_id))",
                 overflow_sends=f"count_if(is_sent AND depth > {policy.max_size})",
             )
         )

@@ -42,6 +42,15 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def over_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores; a larger one is not shuffled.
+
+    Splits are cut by stored bytes, so text that compresses well and is costly to parse would leave most cores idle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A small frame from Python rows, passed as Arrow so that reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

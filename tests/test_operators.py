@@ -24,7 +24,7 @@ from tallylake.operators.quantiles import exact_quantiles
 from tallylake.operators.relational import aggregate_by, map_chunks, merge, uniform_sample
 from tallylake.operators.skew import BLOCK_ROWS_SETTING, first_per_group, measure_load
 from tallylake.operators.trailing import trailing_statistics
-from tallylake.session import collect_at_most, local_table
+from tallylake.session import collect_at_most, local_table, over_all_cores
 from tallylake.storage import read_document
 from tests.support import as_dicts, assert_same_rows, at, run_duckdb, settings
 
@@ -181,6 +181,13 @@ def test_bounded_collection_fails_instead_of_truncating(spark):
         collect_at_most(spark.range(4), 3, "rows")
 
 
+def test_only_a_scan_with_too_few_splits_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert over_all_cores(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
+    large = spark.range(0, 100, 1, cores)
+    assert over_all_cores(large) is large
+
+
 def test_literals_survive_the_parser(spark):
     values = [None, True, -(2**63), 0.1, 1e-300, "it's \\ a\n${env:HOME} %_ 🧪", at(0.000001), at(0).date()]
     assert list(spark.sql(f"SELECT {', '.join(map(literal, values))}").first()) == values
