@@ -110,6 +110,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Publish a finished file or folder under a name that must be free."""
+    files, path = _locate(spark, target)
+    if files.exists(path):
+        raise FileExistsError(target)
+    if not files.rename(_locate(spark, source)[1], path):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The fully qualified paths that a glob pattern matches, sorted."""
     files, path = _locate(spark, pattern)
