@@ -24,6 +24,9 @@ DIMENSIONS = 64
 NEIGHBOURS = 15
 KEEP_FROM = 0.3
 
+# Votes weigh as this power of the cosine, so that a few close examples of a rare kind outvote many distant ones.
+SHARPNESS = 16
+
 POWER_ITERATIONS = 4
 BLOCK_ROW_BYTES = 4096
 
@@ -62,14 +65,14 @@ class QualityModel:
         return _unit_rows(_tf_idf(term_frequencies(texts), self.idf) @ self.axes)
 
     def vote(self, vectors: np.ndarray) -> np.ndarray:
-        """The mean label of the nearest examples, weighted by cosine. All that tie for the last place vote."""
+        """The mean label of the nearest examples, weighted by similarity. All that tie for the last place vote."""
         if not len(self.labels):
             return np.full(len(vectors), 0.5)
         cosines = vectors @ self.examples.T
         last = max(len(self.labels) - self.neighbours, 0)
         voters = np.flatnonzero(cosines >= np.partition(cosines, last, axis=1)[:, last, None])
         documents, examples = np.divmod(voters, len(self.labels))
-        weights = np.maximum(cosines.ravel()[voters], 0).astype(np.float64)
+        weights = np.maximum(cosines.ravel()[voters], 0).astype(np.float64) ** SHARPNESS
         total = np.bincount(documents, weights, len(vectors))
         votes = np.bincount(documents, weights * self.labels[examples], len(vectors))
         return np.divide(votes, total, out=np.full(len(vectors), self.labels.mean()), where=total > 0)

@@ -19,8 +19,9 @@ from tallylake.llm.shingles import Words, shingle_hashes
 CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:", "!?", "'\"()-")
 CLASSES = len(CHARACTER_CLASSES) + 2
 
-MEASURES = 4
+MEASURES = 5
 BANDS = 16
+BAND_REACH = 4
 PHRASE_WORDS = 3
 
 WORD_TERMS = 1024
@@ -49,15 +50,18 @@ def _shape_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _bands(shares: np.ndarray) -> np.ndarray:
-    """Share out each value from 0 to 1 between its two nearest bands, so that close values have terms in common."""
-    return np.maximum(1 - np.abs(np.clip(shares, 0, 1)[:, None] * (BANDS - 1) - np.arange(BANDS)), 0)
+    """Spread each value from 0 to 1 over the bands around it, so that close values have terms in common."""
+    distances = np.abs(np.clip(shares, 0, 1)[:, None] * (BANDS - 1) - np.arange(BANDS))
+    return np.maximum(1 - distances / BAND_REACH, 0)
 
 
 def term_frequencies(texts: pa.Array) -> np.ndarray:
     """A row of ``TERMS`` for each text that is not null. Counts are damped by their square root."""
     words = Words.of(texts)
     hashes = words.hashes()
-    cells = np.repeat(np.arange(len(texts)) * WORD_TERMS, words.counts) + (hashes % np.uint64(WORD_TERMS)).astype(np.int64)
+    holders = np.repeat(np.arange(len(texts)), words.counts)
+    cells = holders * WORD_TERMS + (hashes % np.uint64(WORD_TERMS)).astype(np.int64)
+    doubled = holders[1:][(hashes[1:] == hashes[:-1]) & (holders[1:] == holders[:-1])]
     word_counts = np.bincount(cells, minlength=len(texts) * WORD_TERMS).reshape(-1, WORD_TERMS)
     data, offsets = utf8_bytes(texts)
 
@@ -69,5 +73,6 @@ def term_frequencies(texts: pa.Array) -> np.ndarray:
         np.diff(offsets) / words.counts / (BANDS - 1),
         distinct_share(1),
         distinct_share(PHRASE_WORDS),
+        np.bincount(doubled, minlength=len(texts)) / words.counts,
     )
     return np.sqrt(np.hstack([word_counts, _shape_counts(data, offsets), *map(_bands, measures)], dtype=np.float32))
