@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.sql import literal, lookup, named
 from tallylake.functions.text import file_name, file_suffix
-from tallylake.functions.times import EPOCH
-from tallylake.session import local_table
+from tallylake.session import task_count
 from tallylake.sources.formats import DEFAULT_FORMAT, FormatOptions
-from tallylake.storage import matching_paths, modified_millis
+from tallylake.sources.listing import arrow_location, below, list_files
+from tallylake.storage import absolute
 
 # Media types and reader families by file suffix.
 CONTENT_TYPES = {
@@ -32,47 +30,34 @@ IS_VISIBLE = f"NOT startswith({file_name('path')}, '.')"
 
 
 def read_folder(spark: SparkSession, folder: str, options: FormatOptions = FormatOptions()) -> DataFrame:
-    """The files below ``folder`` at any depth, empty ones included, with paths relative to it.
+    """The visible files below ``folder`` at any depth, empty ones included, with paths relative to it.
 
-    Like every Spark source, it skips files and folders whose name starts with a dot or an underscore.
+    Only a dot at the start of its own name hides a file. ``size_bytes`` is the stored size, before any decoding.
     """
-    roots = matching_paths(spark, folder)
-    if len(roots) != 1:
-        raise FileNotFoundError(f"{folder} does not name one folder")
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    files = scan.selectExpr("path", "unix_millis(modificationTime) AS millis", "content")
-    # The scan lists empty files but returns no row for them.
-    listed = local_table(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in scan.inputFiles()], "path string")
-    skipped = (row.path for row in listed.join(files, "path", "anti").toLocalIterator())
-    empty = local_table(spark, [(path, modified_millis(spark, path), b"") for path in skipped], files.schema)
-    return files.unionByName(empty).select(
-        *named(path=f"substr(path, {len(roots[0]) + 2})", modified_at=f"{EPOCH} + INTERVAL '0.001' SECOND * millis"),
-        _decoded(options).alias("content"),
-    )
-
-
-def _decoded(options: FormatOptions) -> Column:
-    encoding, compression = options.encoding, options.compression
-    if compression is None and encoding.upper() == "UTF-8":
-        return F.expr("make_valid_utf8(STRING(content))")
+    listed = list_files(spark, folder).where(IS_VISIBLE)
+    location, encoding, compression = absolute(spark, folder), options.encoding, options.compression
 
-    def decode(content: bytes) -> str:
-        if compression and content:
-            content = pa.input_stream(pa.py_buffer(content), compression=compression).read()
-        return content.decode(encoding, errors="replace")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = arrow_location(location)
+        for batch in batches:
+            for row, file in enumerate(batch.to_pylist()):
+                codec = compression if file["size_bytes"] else None
+                with files.open_input_stream(below(root, file["path"]), compression=codec) as stream:
+                    content = stream.read().decode(encoding, errors="replace")
+                yield batch.slice(row, 1).append_column("content", pa.array([content]))
 
-    @F.pandas_udf("string")
-    def decode_all(contents: pd.Series) -> pd.Series:
-        return contents.map(decode)
-
-    return decode_all("content")
+    return listed.repartition(task_count(spark), "path").mapInArrow(read, f"{listed.schema.toDDL()}, content string")
 
 
 def inventory(files: DataFrame) -> DataFrame:
-    """The visible files with their size, time, media type and the reader they would be given to."""
+    """The visible files with their size, time, media type and the reader they would be given to.
+
+    ``files`` is a listing from ``list_files``, for which no file is opened, or a table of stored contents.
+    """
+    size = "size_bytes" if "size_bytes" in files.columns else "BIGINT(octet_length(content))"
     return files.where(IS_VISIBLE).select(
         "path",
-        *named(size_bytes="BIGINT(octet_length(content))"),
+        *named(size_bytes=size),
         "modified_at",
         *named(
             suffix=file_suffix("path"),

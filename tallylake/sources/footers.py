@@ -2,40 +2,90 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallylake.session import local_table, task_count
+from tallylake.functions.sql import literal, named
+from tallylake.session import task_count
+from tallylake.sources.listing import arrow_location, below, list_files
+from tallylake.storage import absolute, materialize
 
-_FOOTER = "path string, size_bytes bigint, format_version string, row_groups bigint, row_count bigint"
+_FOOTER = """
+    path string, size_bytes bigint, format_version string, row_groups bigint, row_count bigint,
+    columns array<struct<column_name: string, data_type: string>>, error string"""
 
+# Markers, checksums and unfinished work. A partition folder counts even if its column starts with an underscore.
+_NO_DATA = r"(?:^|/)(?:\.|_[^/=]*(?:/|\z))"
 
-def parquet_footers(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Each file's size, format version, row groups and rows; ``files`` are URIs, as from ``inputFiles``.
+_PORTABLE_TYPES = {
+    "INTEGER": pa.types.is_integer,
+    "FLOAT": pa.types.is_floating,
+    "BOOLEAN": pa.types.is_boolean,
+    "TIMESTAMP": pa.types.is_timestamp,
+}
 
-    Executors open them with Arrow, which knows local folders, HDFS, S3, Azure and Google Cloud Storage.
+
+def _describe(footer: pq.FileMetaData) -> dict:
+    def portable(stored: pa.DataType) -> str:
+        return next((name for name, applies in _PORTABLE_TYPES.items() if applies(stored)), "STRING")
+
+    return {
+        "format_version": footer.format_version,
+        "row_groups": footer.num_row_groups,
+        "row_count": footer.num_rows,
+        "columns": [(field.name, portable(field.type)) for field in footer.schema.to_arrow_schema()],
+    }
+
+
+def parquet_footers(spark: SparkSession, location: str) -> DataFrame:
+    """The size, format version, row groups, rows and columns of a Parquet file, or of each data file of a folder.
+
+    A missing location raises ``FileNotFoundError``, and a file that is not Parquet ``ValueError``.
     """
+    listed = list_files(spark, location).where(f"path NOT RLIKE {literal(_NO_DATA)}").select("path", "size_bytes")
+    qualified, schema = absolute(spark, location), to_arrow_schema(StructType.fromDDL(_FOOTER))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = arrow_location(qualified)
         for batch in batches:
-            for uri in batch["path"].to_pylist():
-                file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-                with file_system.open_input_file(path) as file:
-                    footer, size = pq.read_metadata(file), file.size()
-                yield pa.record_batch(
-                    {
-                        "path": [uri],
-                        "size_bytes": [size],
-                        "format_version": [footer.format_version],
-                        "row_groups": [footer.num_row_groups],
-                        "row_count": [footer.num_rows],
-                    }
-                )
-
-    listed = local_table(spark, [(uri,) for uri in files], "path string")
-    return listed.repartition(task_count(spark), "path").mapInArrow(read, _FOOTER)
+            entries = batch.to_pylist()
+            for entry in entries:
+                try:
+                    entry.update(_describe(pq.read_metadata(below(root, entry["path"]), filesystem=files)))
+                except (OSError, pa.ArrowException) as error:
+                    entry["error"] = f"{below(location, entry['path'])} cannot be read as Parquet: {error}"
+            yield pa.RecordBatch.from_pylist(entries, schema)
+
+    footers = materialize(listed.repartition(task_count(spark), "path").mapInArrow(read, _FOOTER))
+    count, error = footers.selectExpr("count(*)", "min(error)").first()
+    if error or not count:
+        raise ValueError(error or f"{location} holds no Parquet file")
+    return footers.drop("error")
+
+
+def file_layout(spark: SparkSession, location: str) -> DataFrame:
+    """The files of a data set by Parquet format version: how many, how large, and their row groups."""
+    totals = {name: f"sum({name})" for name in ("size_bytes", "row_groups", "row_count")}
+    by_version = parquet_footers(spark, location).groupBy("format_version")
+    return by_version.agg(*named(files="count(*)", largest_bytes="max(size_bytes)", **totals))
+
+
+def column_layout(spark: SparkSession, location: str) -> DataFrame:
+    """Each column of a data set's first file with its portable type, beside the rows, files and row groups of all."""
+    totals = {
+        "row_count": "sum(row_count)",
+        "files": "count(*)",
+        "row_groups": "sum(row_groups)",
+        "format_versions": "sort_array(collect_set(format_version))",
+    }
+    return (
+        parquet_footers(spark, location)
+        .agg(*named(columns="min_by(columns, path)", **totals))
+        .selectExpr("posexplode(columns) AS (position, described)", *totals)
+        .selectExpr("described.column_name", "position + 1 AS ordinal", "described.data_type", *totals)
+    )

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.relational import union_all
+from tallylake.operators.relational import by_table, union_all
 from tallylake.session import in_parallel
 from tallylake.sources.folders import inventory
+from tallylake.sources.footers import column_layout
 from tallylake.sources.formats import FormatOptions, read_data, write_data
-from tallylake.sources.tables import CUSTOMERS, read_table
+from tallylake.sources.tables import CUSTOMERS, RAW_TABLES, read_table, table_path
 from tallylake.storage import new_folder
 
 # The formats in which tables are handed to other systems.
@@ -40,3 +43,11 @@ def format_round_trip(
         return read_data(spark, path, rows.schema, options).select(F.lit(file_format).alias("file_format"), "*")
 
     return union_all(in_parallel(spark, through, EXCHANGE_FORMATS))
+
+
+def parquet_layout_report(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = (*RAW_TABLES, "metric_points", "trace_spans")
+) -> DataFrame:
+    """The portable column types, rows, files, row groups and format versions of Parquet tables."""
+    layouts = in_parallel(spark, lambda table: column_layout(spark, table_path(data_dir, table)), tables)
+    return by_table(dict(zip(tables, layouts)))

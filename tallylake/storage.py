@@ -23,8 +23,9 @@ _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=N
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="tallylake-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Made once, and removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tallylake-", ignore_cleanup_errors=True)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return _local_folder()
+    return _local_folder().name
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -42,21 +43,36 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_scratch_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+class OwnFolder:
+    """A folder that is made here and must not exist before. It is the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._spark = spark
+        files, located = _locate(spark, path)
+        if files.exists(located):
+            raise FileExistsError(path)
+        files.mkdirs(located)
+
+    def remove(self, child: str = "") -> None:
+        """Remove the folder, or only one of its children."""
+        files, located = _locate(self._spark, f"{self.path}/{child}")
+        files.delete(located, True)
+
+
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Keep the intermediate results of a block in a folder made for it, and remove that folder afterwards.
 
     Frames built inside the block must not be used after it.
     """
-    folder = new_folder(spark, "scratch")
-    files, path = _locate(spark, folder)
-    files.mkdirs(path)
-    token = _scratch_folder.set(folder)
+    folder = OwnFolder(spark, new_folder(spark, "scratch"))
+    token = _scratch_folder.set(folder.path)
     try:
         yield
     finally:
         _scratch_folder.reset(token)
-        files.delete(path, True)
+        folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -125,11 +141,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(path) or ())
 
 
-def modified_millis(spark: SparkSession, location: str) -> int:
-    files, path = _locate(spark, location)
-    return files.getFileStatus(path).getModificationTime()
-
-
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Write one small UTF-8 file."""
     files, path = _locate(spark, location)
