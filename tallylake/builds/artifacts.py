@@ -1,7 +1,7 @@
 """Reading the manifest, catalog and run results that each build stores under ``builds/<build_id>/``.
 
-A file that is not valid JSON, like a field of the wrong type, counts as absent. Every group here comes from one
-file, which was a single row of the input, so none outgrows a task.
+A file that is not valid JSON, like a field of the wrong type, counts as absent; one that is too large to tell raises
+an error. Every group here comes from one file, which was a single row of the input, so none outgrows a task.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from tallylake.functions.json_values import (
     integer_at,
     number_at,
     object_at,
-    parse_strictly,
+    parse_or_raise,
     string_at,
     strings_at,
 )
@@ -31,7 +31,7 @@ def build_documents(files: DataFrame, name: str) -> DataFrame:
     """``build_id`` and the parsed ``document`` of each build's file ``<name>.json``."""
     in_build = f"startswith(path, 'builds/') AND {matches('path', f'builds/[^/]+/{name}[.]json')}"
     return files.where(in_build).select(
-        *named(build_id="split_part(path, '/', 2)", document=once(parse_strictly("content")))
+        *named(build_id="split_part(path, '/', 2)", document=once(parse_or_raise("content", "path")))
     )
 
 

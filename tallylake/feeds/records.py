@@ -11,7 +11,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.json_values import array_at, json_type, object_at, parse_numbers_as_text, parse_strictly
+from tallylake.functions.json_values import (
+    array_at,
+    json_type,
+    large_array_elements,
+    object_at,
+    parse_numbers_as_text,
+    parse_or_raise,
+)
 from tallylake.functions.sql import as_rows, literal, lookup, named, once, record
 from tallylake.functions.text import file_suffix
 from tallylake.session import task_count
@@ -75,8 +82,8 @@ def read_records(feeds: DataFrame, options: FormatOptions = FormatOptions()) ->
     pieces = _split_files(feeds, options).repartition(task_count(feeds.sparkSession), "path", stretch)
     parsed = record(
         values=_by_dialect(options, lambda dialect: dialect.values("piece.text")),
-        typed=f"if(file_format = 'jsonl', {parse_strictly('piece.text')}, piece.typed)",
-        spelled=f"if(file_format = 'jsonl', {parse_numbers_as_text('piece.text')}, piece.spelled)",
+        typed=f"if(is_json_text, {parse_or_raise('piece.text', 'path')}, piece.typed)",
+        spelled=f"if(is_json_text, {parse_numbers_as_text('piece.text')}, piece.spelled)",
     )
     header = f"transform(array_compact(names), name -> {_field('name', 'STRING(NULL)')})"
     cells = f"zip_with(names, values, (name, value) -> {_field('name', 'value')})"
@@ -114,17 +121,20 @@ def _by_dialect(options: FormatOptions, expression: Callable[[_Dialect], str]) -
 def _split_files(feeds: DataFrame, options: FormatOptions) -> DataFrame:
     """Each file's header ``names`` with every ``piece`` of it, from ``position`` 1; position 0 stands for the file.
 
-    A piece is the text of a record or, for a valid JSON array, one parsed element.
+    A piece is the text of a record or, for a valid JSON array, one parsed element. A large array is cut into texts.
     """
+    elements = f"if(file_format = 'json', {large_array_elements('content', 'path')}, NULL)"
+    is_parsed_whole = "file_format = 'json' AND elements IS NULL"
     parts = record(
         texts=f"""
             CASE file_format
-                WHEN 'json' THEN array_remove(array(content), '')
+                WHEN 'json' THEN coalesce(elements, array_remove(array(content), ''))
                 WHEN 'jsonl' THEN array_remove(split(content, {literal(_LINE_END)}), '')
                 ELSE {_by_dialect(options, lambda dialect: dialect.records("content"))}
             END""",
-        typed=f"if(file_format = 'json', {array_at(parse_strictly('content'))}, NULL)",
-        spelled=f"if(file_format = 'json', {array_at(parse_numbers_as_text('content'))}, NULL)",
+        typed=f"if({is_parsed_whole}, {array_at(parse_or_raise('content', 'path'))}, NULL)",
+        spelled=f"if({is_parsed_whole}, {array_at(parse_numbers_as_text('content'))}, NULL)",
+        is_json_text="file_format = 'jsonl' OR elements IS NOT NULL",
     )
     first = _by_dialect(options, lambda dialect: dialect.values("get(texts, 0)"))
     names = first if options.header else f"transform({first}, (value, position) -> '_c' || position)"
@@ -134,9 +144,12 @@ def _split_files(feeds: DataFrame, options: FormatOptions) -> DataFrame:
             zip_with(typed, spelled, (value, spelling) -> {record(text="NULL", typed="value", spelled="spelling")}),
             transform({body}, text -> {record(text="text", typed="NULL", spelled="NULL")}))"""
     return (
-        feeds.selectExpr("path", "file_format", as_rows([parts]))
+        feeds.select("*", *named(elements=once(elements)))
+        .selectExpr("path", "file_format", as_rows([parts]))
         .select("*", *named(names=f"coalesce({names}, array())"))
-        .selectExpr("path", "file_format", "names", f"posexplode(array(NULL) || {pieces}) AS (position, piece)")
+        .selectExpr(
+            "path", "file_format", "names", "is_json_text", f"posexplode(array(NULL) || {pieces}) AS (position, piece)"
+        )
     )
 
 

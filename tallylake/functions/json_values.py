@@ -2,6 +2,14 @@
 
 from tallylake.functions.sql import literal
 
+# Spark's parser refuses longer strings, and much larger values, in the same way as it refuses invalid text.
+SAFE_BYTES = 20_000_000
+
+# How deeply the elements of a larger array may nest and still be cut apart before they are parsed.
+SPLIT_DEPTH = 32
+
+_SPACE = literal(" \t\r\n")
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
 
@@ -16,6 +24,28 @@ def parse_strictly(text: str) -> str:
     return f"transform(array({pair}), pair -> if({complete}, try_variant_get(pair, '$[0]', 'variant'), NULL))[0]"
 
 
+def parse_or_raise(text: str, name: str) -> str:
+    """Like ``parse_strictly``, but a large object or array that may be refused only for its size raises an error."""
+    body = f"btrim({text}, {_SPACE})"
+    in_doubt = f"octet_length({text}) > {SAFE_BYTES} AND left({body}, 1) || right({body}, 1) IN ('{{}}', '[]')"
+    message = f"{name} || ' holds a JSON value of ' || octet_length({text}) || ' bytes that is invalid or too large'"
+    return f"coalesce({parse_strictly(text)}, if({in_doubt}, raise_error({message}), NULL))"
+
+
+def large_array_elements(text: str, name: str) -> str:
+    """The texts of the elements of a valid JSON array that is too large to be parsed whole; null for anything else."""
+    nested = "(?!)"
+    for _ in range(SPLIT_DEPTH):
+        nested = rf'[\[{{](?:[^\[\]{{}}"]++|{_STRING}|{nested})*+[\]}}]'
+    element = literal(rf'(?:\A\[|(?!\A)\G,)((?:[^\[\]{{}}",]++|{_STRING}|{nested})++)')
+    body = f"btrim({text}, {_SPACE})"
+    is_whole = f"{body} = '[' || array_join(elements, ',') || ']'"
+    is_valid = f"forall(elements, element -> {parse_or_raise('element', name)} IS NOT NULL)"
+    checked = f"elements -> if({is_whole} AND {is_valid}, elements, NULL)"
+    found = f"transform(array(regexp_extract_all({body}, {element}, 1)), {checked})[0]"
+    return f"if(octet_length({text}) > {SAFE_BYTES}, {found}, NULL)"
+
+
 def parse_numbers_as_text(text: str) -> str:
     """Valid JSON text as a variant whose numbers are strings, spelled as they were written."""
     return f"""try_parse_json(regexp_replace({text}, {literal(_STRING_OR_NUMBER)}, '"$1$2"'))"""

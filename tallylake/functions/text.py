@@ -18,11 +18,6 @@ def matches(text: str, pattern: str) -> str:
     return f"({text} RLIKE {literal(anchored)})"
 
 
-def cleaned(text: str) -> str:
-    """Without padding or runs of spaces; null if nothing is left."""
-    return f"nullif(regexp_replace(trim({text}), '  +', ' '), '')"
-
-
 def material_id(code: str) -> str:
     """The number in a code such as ``MAT-007``, whatever its padding and case; null for junk."""
     return f"if({matches(f'trim({code})', MATERIAL_PATTERN)}, try_cast(substr(trim({code}), 5) AS INT), NULL)"

@@ -15,7 +15,7 @@ from tallylake.feeds import jobs
 from tallylake.feeds.records import account_for_records, feed_files, folder_records, read_records
 from tallylake.feeds.schemas import ACCOUNT_SCHEMA
 from tallylake.sources.formats import FormatOptions
-from tests.support import assert_same_rows, frame, given_data, run_duckdb
+from tests.support import as_dicts, assert_same_rows, frame, given_data, run_duckdb
 
 DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
@@ -174,8 +174,31 @@ def test_a_real_folder_is_read_by_the_same_rules(spark, files, feeds, tmp_path):
     for file in files:
         (tmp_path / file["path"]).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / file["path"]).write_bytes(file["content"].encode())
-    in_visible_folders = [feed for feed in feeds if "/." not in feed.path]
-    assert_same_rows(account_for_records(folder_records(spark, str(tmp_path))), map(accounted, in_visible_folders))
+    assert_same_rows(account_for_records(folder_records(spark, str(tmp_path))), map(accounted, feeds))
+
+
+def test_only_a_leading_dot_in_its_own_name_hides_a_file(spark, tmp_path):
+    for path in ("a.csv", "_b.csv", "_in/c.csv", ".old/d.csv", "_in/.e.csv"):
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text("x\n1\n")
+    found = account_for_records(folder_records(spark, str(tmp_path))).select("path", "good_records")
+    assert dict(found.collect()) == {"a.csv": 1, "_b.csv": 1, "_in/c.csv": 1, ".old/d.csv": 1}
+
+
+def test_large_arrays_are_cut_apart_with_the_same_result(spark, monkeypatch):
+    # Made-up arrays, the last two damaged on purpose.
+    contents = [' [{"a": 1.10, "b": ["],", {"c": "\\"}"}]}, "{}", 3 ,\n{}]\n', "[]", '[{"a": 1}, {"a"', '[{"a": 1}] x']
+    files = frame(spark, "stored_files", [{"path": f"{n}.json", "content": text} for n, text in enumerate(contents)])
+    whole = as_dicts(read_records(feed_files(files)).drop("raw_record"))
+    monkeypatch.setattr("tallylake.functions.json_values.SAFE_BYTES", 1)
+    assert_same_rows(read_records(feed_files(files)).drop("raw_record"), whole)
+
+
+@pytest.mark.parametrize("path, brackets", [("big.json", "[]"), ("big.jsonl", "  ")])
+def test_a_record_too_large_for_the_parser_is_not_called_bad(spark, path, brackets):
+    content = f"""'{brackets[0]}{{"a": "' || repeat('x', 21000000 + INT(id)) || '"}}{brackets[1]}' AS content"""
+    with pytest.raises(Exception, match=f"{path} holds a JSON value"):
+        read_records(feed_files(spark.range(1).selectExpr(f"'{path}' AS path", content))).collect()
 
 
 def test_format_options(spark, tmp_path):
