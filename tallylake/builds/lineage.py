@@ -1,18 +1,20 @@
 """How far a change to each model reaches, and in which order the models can be built.
 
 A build's whole graph arrives in one row, its manifest. Joining its edges to themselves would produce a row for
-every connected pair of models, only to count them. Instead each model gets a bit set of the models it reaches. A
-large manifest is shared among tasks by slices of those bits, and Spark adds the slices' counts up.
+every connected pair of models, only to count them. Instead the graph's cycles are condensed, once per build, and each
+component gets a bit set of the models it reaches. A large build is shared among tasks by slices of those bits, which
+get only integer edges, and Spark adds the slices' counts up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial
 from itertools import chain
-from operator import or_
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,10 +23,15 @@ from tallylake.builds.artifacts import build_documents
 from tallylake.functions.json_values import object_at, string_at, strings_at
 from tallylake.functions.sql import named, once
 from tallylake.session import task_count
+from tallylake.storage import materialize
 
 MODELS_PER_SLICE = 4096
 
-_SLICE_COUNTS = "build_id string, node_id string, upstream bigint, downstream bigint, in_cycle boolean, level int"
+# Each model's component, and the edges between components; those are numbered so that parents come first.
+_CONDENSED = """
+    build_id string, models array<struct<node_id: string, in_cycle: boolean, build_level: int>>,
+    component array<int>, parent array<int>, child array<int>"""
+_SLICE_COUNTS = "build_id string, number bigint, upstream bigint, downstream bigint"
 
 Graph = Sequence[Sequence[int]]
 
@@ -45,77 +52,100 @@ def _depth_first(edges: Graph, roots: Iterable[int]) -> Iterator[list[int]]:
         yield finished
 
 
-def _components(parents: Graph, children: Graph) -> list[list[int]]:
-    """The strongly connected components, parents first (Kosaraju's algorithm)."""
-    finished = [node for tree in _depth_first(children, range(len(children))) for node in tree]
-    return list(_depth_first(parents, reversed(finished)))
-
-
-def _reach(edges: Graph, components: Iterable[list[int]], own_bit: Sequence[int]) -> list[int]:
-    """The bits of all nodes that each node reaches; ``components`` must follow those they point to."""
-    reached = [0] * len(edges)
-    for component in components:
-        bits = reduce(or_, (reached[target] | own_bit[target] for node in component for target in edges[node]), 0)
-        for node in component:
-            reached[node] = bits
-    return reached
-
-
-def _count_slice(models: Sequence[dict], first: int, size: int) -> dict[str, list]:
-    index = {model["node_id"]: position for position, model in enumerate(models)}
-    parents = [[index[name] for name in model["depends_on"] if name in index] for model in models]
-    children: list[list[int]] = [[] for _ in models]
-    for node, above in enumerate(parents):
-        for parent in above:
-            children[parent].append(node)
-    components = _components(parents, children)
-    levels: list[int | None] = [None] * len(models)
-    for node in chain.from_iterable(components):
-        above = [levels[parent] for parent in parents[node]]
-        levels[node] = None if None in above else max(above, default=-1) + 1
-    own_bit = [1 << (node - first) if first <= node < first + size else 0 for node in range(len(models))]
-    upstream, downstream = _reach(parents, components, own_bit), _reach(children, reversed(components), own_bit)
-    return {
-        "node_id": list(index),
-        "upstream": [(bits & ~own).bit_count() for bits, own in zip(upstream, own_bit)],
-        "downstream": [(bits & ~own).bit_count() for bits, own in zip(downstream, own_bit)],
-        "in_cycle": [bool(bits & own) for bits, own in zip(upstream, own_bit)],
-        "level": levels,
-    }
+def _neighbours(sources: np.ndarray, targets: np.ndarray, nodes: int) -> Graph:
+    order = np.argsort(sources)
+    offsets = np.searchsorted(sources[order], np.arange(nodes + 1))
+    return pa.LargeListArray.from_arrays(offsets, targets[order]).to_pylist()
+
+
+def _components(parent: np.ndarray, child: np.ndarray, nodes: int) -> np.ndarray:
+    """The number of each node's strongly connected component, parents first (Kosaraju's algorithm)."""
+    finished = list(chain.from_iterable(_depth_first(_neighbours(parent, child, nodes), range(nodes))))
+    members = list(_depth_first(_neighbours(child, parent, nodes), reversed(finished)))
+    component = np.empty(nodes, np.int32)
+    component[list(chain.from_iterable(members))] = np.repeat(np.arange(len(members)), list(map(len, members)))
+    return component
+
+
+def _condense(models: pa.StructArray) -> dict[str, pa.Array | np.ndarray]:
+    names, depends_on = models.field("node_id"), models.field("depends_on")
+    parent = pc.index_in(depends_on.flatten(), names).fill_null(-1).to_numpy()
+    child = np.repeat(np.arange(len(models)), depends_on.value_lengths())
+    parent, child = parent[parent >= 0], child[parent >= 0]
+    component = _components(parent, child, len(models))
+    parent, child = np.unique([component[parent], component[child]], axis=1)
+    in_cycle = np.isin(np.arange(component.max() + 1), child[parent == child])
+    parent, child = parent[parent != child], child[parent != child]
+    levels = np.where(in_cycle, np.inf, 0).tolist()
+    for upper, lower in zip(parent.tolist(), child.tolist()):
+        levels[lower] = max(levels[lower], levels[upper] + 1)
+    level = np.array(levels)[component]
+    fields = [names, pa.array(in_cycle[component]), pa.array(level, mask=np.isinf(level)).cast(pa.int32())]
+    described = pa.StructArray.from_arrays(fields, ["node_id", "in_cycle", "build_level"])
+    return {"models": described, "component": component, "parent": parent, "child": child}
+
+
+def _condense_builds(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for build_id, models in zip(*batch.columns):
+            graph = _condense(models.values)
+            lists = {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in graph.items()}
+            yield pa.record_batch({"build_id": [build_id.as_py()], **lists}).cast(schema)
+
+
+def _reached(own_bits: Sequence[int], sources: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """How many bits each component has once they have flowed along edges that are in topological order."""
+    bits = list(own_bits)
+    for source, target in zip(sources.tolist(), targets.tolist()):
+        bits[target] |= bits[source]
+    return np.array(list(map(int.bit_count, bits)))
+
+
+def _count_slices(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every model, the other models of one slice that lie above and below it, where there are any."""
+    for batch in batches:
+        for build_id, first, *graph in zip(*batch.columns):
+            component, parent, child = (numbers.values.to_numpy() for numbers in graph)
+            is_own = np.arange(len(component)) // size == first.as_py() // size
+            own_bits = [0] * (component.max() + 1)
+            for bit, holder in enumerate(component[is_own].tolist()):
+                own_bits[holder] |= 1 << bit
+            upstream = _reached(own_bits, parent, child)[component] - is_own
+            downstream = _reached(own_bits, child[::-1], parent[::-1])[component] - is_own
+            found = np.flatnonzero(upstream | downstream)
+            columns = [pa.repeat(build_id, len(found)), found, upstream[found], downstream[found]]
+            yield pa.record_batch(columns, ["build_id", "number", "upstream", "downstream"])
 
 
 def trace_lineage(files: DataFrame, models_per_slice: int = MODELS_PER_SLICE) -> DataFrame:
     """Per build and model: the models above and below it at any depth, cycles, and its level in the build order."""
-    output = to_arrow_schema(StructType.fromDDL(_SLICE_COUNTS))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for build_id, models, first in zip(*batch.columns):
-                counts = _count_slice(models.as_py(), first.as_py(), models_per_slice)
-                yield pa.record_batch({"build_id": [build_id.as_py()] * len(models), **counts}, schema=output)
-
     models = f"""
         transform(
             filter(
                 map_entries({object_at("document", ".nodes")}),
                 node -> {string_at("node.value", ".resource_type")} = 'model'),
             node -> struct(node.key AS node_id, {strings_at("node.value", ".depends_on.nodes")} AS depends_on))"""
-    slices = (
+    tasks = task_count(files.sparkSession)
+    builds = materialize(
         build_documents(files, "manifest")
         .select("build_id", *named(models=once(models)))
         .where("size(models) > 0")
-        .select("*", *named(first=f"explode(sequence(0, size(models) - 1, {models_per_slice}))"))
-        .repartition(task_count(files.sparkSession), "build_id", "first")
+        .repartition(tasks, "build_id")
+        .mapInArrow(partial(_condense_builds, to_arrow_schema(StructType.fromDDL(_CONDENSED))), _CONDENSED)
+    )
+    firsts = named(first=f"explode(sequence(0, size(component) - 1, {models_per_slice}))")
+    counts = (
+        builds.select("build_id", *firsts, "component", "parent", "child")
+        .repartition(tasks, "build_id", "first")
+        .mapInArrow(partial(_count_slices, models_per_slice), _SLICE_COUNTS)
+        .groupBy("build_id", "number")
+        .agg(*named(upstream_models="sum(upstream)", downstream_models="sum(downstream)"))
     )
     return (
-        slices.mapInArrow(count, _SLICE_COUNTS)
-        .groupBy("build_id", "node_id")
-        .agg(
-            *named(
-                upstream_models="sum(upstream)",
-                downstream_models="sum(downstream)",
-                in_cycle="bool_or(in_cycle)",
-                build_level="max(level)",
-            )
+        builds.selectExpr("build_id", "posexplode(models) AS (number, model)")
+        .join(counts, ["build_id", "number"], "left")
+        .fillna(0, ["upstream_models", "downstream_models"])
+        .select(
+            "build_id", "model.node_id", "upstream_models", "downstream_models", "model.in_cycle", "model.build_level"
         )
     )

@@ -1,5 +1,7 @@
 import json
 
+import pytest
+
 from tallylake.builds.lineage import trace_lineage
 from tallylake.sources.tables import read_table
 from tests.support import assert_same_rows, expected, frame
@@ -22,3 +24,9 @@ def test_lineage_of_a_long_chain_that_ends_in_a_two_way_stretch(spark):
         number: (number, 4999 - number, False, number) if number < 3000 else (4999, 1999, True, None)
         for number in range(5000)
     }
+
+
+def test_a_manifest_too_large_for_the_parser_does_not_vanish(spark):
+    content = """'{"nodes": {}, "note": "' || repeat('x', 21000000 + INT(id)) || '"}' AS content"""
+    with pytest.raises(Exception, match="builds/b/manifest.json holds a JSON value"):
+        trace_lineage(spark.range(1).selectExpr("'builds/b/manifest.json' AS path", content)).collect()
