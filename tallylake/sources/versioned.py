@@ -7,7 +7,8 @@ nothing that a reader may be using is ever rewritten. There must be one writer a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,39 @@ from pyspark.sql.types import IntegralType, StructType
 from tallylake.functions.sql import named
 from tallylake.operators.skew import broadcast_rows, first_per_group
 from tallylake.session import local_table
-from tallylake.storage import exists, matching_paths, materialize, overwrite_parquet, write_text
+from tallylake.storage import (
+    exists,
+    matching_paths,
+    materialize,
+    overwrite_parquet,
+    read_document,
+    write_document,
+    write_text,
+)
 
 DELETED = "is_deleted"
 SNAPSHOT_EVERY = 24
 
+IDS_PER_RANGE = 2**24
+MAX_ID_RANGES = 4096
+
 _VERSION = "table_version"
 _MARKER = "_COMMITTED"
+_INDEX = "_partitions.json"
+
+
+@dataclass(frozen=True)
+class DerivedPartition:
+    """A partition column that a table computes from a row's other columns and hides from its readers."""
+
+    column: str
+    data_type: str
+    value: str
+
+
+def id_range(key: str, ids_per_range: int = IDS_PER_RANGE) -> DerivedPartition:
+    """Ranges of consecutive ids. They wrap around, so that scattered ids cannot make a folder each."""
+    return DerivedPartition("id_range", "int", f"INT(pmod({key} DIV {ids_per_range}, {MAX_ID_RANGES}))")
 
 
 class AppendLog:
@@ -42,32 +69,46 @@ class AppendLog:
         return sorted(int(marker.split("/")[-2].partition("=")[2]) for marker in markers)
 
     def has(self, version: int) -> bool:
-        return exists(self.spark, f"{self._folder(version)}/{_MARKER}")
+        return exists(self.spark, f"{self.folder(version)}/{_MARKER}")
 
     def write(self, version: int, rows: DataFrame) -> None:
-        if self.has(version):
-            return
-        overwrite_parquet(rows.to(self.schema), self._folder(version), self.partition_by, sort_by=self.sort_by)
-        write_text(self.spark, f"{self._folder(version)}/{_MARKER}", "")
+        if not self.has(version):
+            self.stage(version, rows)
+            self.commit(version)
+
+    def stage(self, version: int, rows: DataFrame) -> None:
+        overwrite_parquet(rows.to(self.schema), self.folder(version), self.partition_by, sort_by=self.sort_by)
+
+    def commit(self, version: int) -> None:
+        write_text(self.spark, f"{self.folder(version)}/{_MARKER}", "")
+
+    def partitions(self, version: int) -> list[str]:
+        """The names of a step's partition folders. A table that has none is one partition with an empty name."""
+        if not self.partition_by:
+            return [""]
+        return [path.rpartition("/")[2] for path in matching_paths(self.spark, f"{self.folder(version)}/*=*")]
 
     def read(self, versions: Sequence[int]) -> DataFrame:
-        return self.read_with_version(versions).select(*self.schema.names)
+        return self.read_with_version((version, "") for version in versions).select(*self.schema.names)
 
-    def read_with_version(self, versions: Sequence[int]) -> DataFrame:
+    def read_with_version(self, parts: Iterable[tuple[int, str]]) -> DataFrame:
+        """``parts`` are steps with a partition of each; an empty name stands for the whole step."""
         schema = StructType([*self.schema]).add(_VERSION, "long")
-        if not versions:
+        folders = [f"{self.folder(version)}/{partition}" for version, partition in parts]
+        if not folders:
             return local_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, versions))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _folder(self, version: int) -> str:
+    def folder(self, version: int) -> str:
         return f"{self.path}/{_VERSION}={version}"
 
 
 class UpsertTable:
     """A table with one row per value of non-null ``keys``, where a step writes only the rows it changes.
 
-    Reading lays the recent changes over the latest full snapshot. A new snapshot is taken every
-    ``snapshot_every`` steps; folders older than it are not read again and can be left to a storage expiry rule.
+    It may be partitioned by one of its keys, a whole number or a date, or by a ``derived`` column. Reading lays the
+    recent changes over each partition's latest snapshot. Every ``snapshot_every`` steps, the partitions that they
+    changed get a new one. A row whose derived partition changes must be written with ``replace``.
     """
 
     def __init__(
@@ -78,9 +119,18 @@ class UpsertTable:
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
         snapshot_every: int = SNAPSHOT_EVERY,
+        derived: DerivedPartition | None = None,
     ):
+        self.spark = spark
         self.keys = list(keys)
+        self.columns = StructType.fromDDL(schema).names
         self.snapshot_every = snapshot_every
+        self._derived = {derived.column: F.expr(derived.value)} if derived else {}
+        self._address = [*keys, *self._derived]
+        if derived:
+            schema, partition_by = f"{schema}, {derived.column} {derived.data_type}", [*partition_by, derived.column]
+        if len(partition_by) > 1:
+            raise ValueError("A table can have only one partition column")
         self.changes = AppendLog(spark, f"{path}/changes", f"{schema}, {DELETED} boolean", partition_by, keys)
         self.snapshots = AppendLog(spark, f"{path}/snapshots", schema, partition_by, keys)
 
@@ -88,78 +138,96 @@ class UpsertTable:
         """Insert or update ``rows``, at most one per key. Those with ``is_deleted`` true delete their key."""
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        self.changes.write(version, rows)
-        last_snapshot = max(self.snapshots.versions(), default=-1)
-        if sum(step > last_snapshot for step in self.changes.versions()) >= self.snapshot_every:
-            self.snapshots.write(version, self.read(before=version + 1))
+        self.changes.write(version, rows.withColumns(self._derived))
+        index, steps = self._layers(version + 1)
+        if len(steps) >= self.snapshot_every:
+            changed = {partition for step in steps for partition in self.changes.partitions(step)}
+            self.snapshots.stage(version, self._current(version + 1, changed))
+            index = {partition: taken for partition, taken in index.items() if partition not in changed}
+            index |= dict.fromkeys(self.snapshots.partitions(version), version)
+            write_document(self.spark, f"{self.snapshots.folder(version)}/{_INDEX}", index)
+            self.snapshots.commit(version)
 
     def replace(self, version: int, old: DataFrame, new: DataFrame) -> None:
         """Replace the stored rows ``old`` by ``new``, writing only where they differ."""
-        columns = self.snapshots.schema.names
 
         def packed(rows: DataFrame, name: str) -> DataFrame:
-            return rows.to(self.snapshots.schema).select(*self.keys, F.struct(*columns).alias(name))
+            typed = rows.withColumns(self._derived).to(self.snapshots.schema)
+            return typed.select(*self._address, F.struct(*self.columns).alias(name))
 
-        differences = packed(old, "old").join(packed(new, "new"), self.keys, "outer").where("NOT (old <=> new)")
+        differences = packed(old, "old").join(packed(new, "new"), self._address, "outer").where("NOT (old <=> new)")
         changes = differences.select(*named(row="coalesce(new, old)", **{DELETED: "new IS NULL"}))
         self.write(version, changes.select("row.*", DELETED))
 
     def with_stored(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Add to rows with distinct keys the struct ``stored``: the table's row for their key, or null.
 
-        Only the partitions and key ranges that the rows fall in are read, and for few rows the table is not shuffled.
+        Only the partitions and key ranges that the rows fall in are read, only the versions of their keys are
+        ranked, and for few rows the table is not shuffled. The keys must determine the partition.
         """
         if not self.changes.versions():
-            return rows.withColumn("stored", F.lit(None).cast(self.snapshots.schema))
+            row_type = StructType([self.snapshots.schema[name] for name in self.columns])
+            return rows.withColumn("stored", F.lit(None).cast(row_type))
         rows = materialize(rows)
-        snapshot, steps = self._layers(before)
-        versions = self.changes.read_with_version(steps)
-        if snapshot:
-            versions = versions.unionByName(self.snapshots.read_with_version(snapshot), allowMissingColumns=True)
-        stored = self._alive(self._newest(self._narrowed(versions, rows)))
-        return rows.join(stored.select(*self.keys, F.struct(*stored.columns).alias("stored")), self.keys, "left")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that a step numbered ``before`` started from."""
-        snapshot, steps = self._layers(before)
-        if snapshot:
-            base = self.snapshots.read(snapshot)
+        stored = self._alive(self._newest(self._versions_of(rows.select(*self.keys), before)))
+        return rows.join(stored.select(*self.keys, F.struct(*self.columns).alias("stored")), self.keys, "left")
+
+    def read(self, before: int | None = None, where: str = "true") -> DataFrame:
+        """The current rows, or those that a step numbered ``before`` started from.
+
+        ``where`` may name a derived partition column, and then keeps the other partitions from being read.
+        """
+        return self._current(before).where(where).select(*self.columns)
+
+    def _current(self, before: int | None, partitions: Collection[str] | None = None) -> DataFrame:
+        index, steps = self._layers(before)
+        if index:
+            base = self._snapshots(index, partitions).drop(_VERSION)
         else:
             base, steps = self._alive(self.changes.read(steps[:1])), steps[1:]
         if not steps:
             return base
-        recent = self.changes.read_with_version(steps)
+        recent = self.changes.read_with_version((step, "") for step in steps)
         latest = self._newest(recent) if len(steps) > 1 else recent
-        return base.join(recent, self.keys, "anti").unionByName(self._alive(latest)).select(*base.columns)
+        return base.join(recent, self._address, "anti").unionByName(self._alive(latest))
 
-    def _layers(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot before a step, if there is one, and the steps since then."""
+    def _layers(self, before: int | None) -> tuple[dict[str, int], list[int]]:
+        """The step of each partition's latest snapshot before a step, and the steps that no snapshot holds yet."""
 
         def visible(log: AppendLog) -> list[int]:
             return [version for version in log.versions() if before is None or version < before]
 
-        snapshot = visible(self.snapshots)[-1:]
-        return snapshot, [step for step in visible(self.changes) if not snapshot or step > snapshot[0]]
+        last = max(visible(self.snapshots), default=-1)
+        index = read_document(self.spark, f"{self.snapshots.folder(last)}/{_INDEX}") if last >= 0 else {}
+        return index, [step for step in visible(self.changes) if step > last]
+
+    def _snapshots(self, index: dict[str, int], partitions: Collection[str] | None) -> DataFrame:
+        wanted = index if partitions is None else index.keys() & partitions
+        return self.snapshots.read_with_version((index[partition], partition) for partition in wanted)
 
-    def _narrowed(self, versions: DataFrame, rows: DataFrame) -> DataFrame:
-        """Leave out stored versions that cannot have the key of any of the rows."""
-        partitions = {column: f"_{column}_values" for column in self.changes.partition_by}
+    def _versions_of(self, keys: DataFrame, before: int | None) -> DataFrame:
+        """Every stored version of some keys."""
+        partitioning = {column: f"_{column}_values" for column in self.changes.partition_by}
         numbers = [key for key in self.keys if isinstance(self.changes.schema[key].dataType, IntegralType)]
-        extent = rows.agg(
+        extent = keys.withColumns(self._derived).agg(
             F.count("*").alias("_rows"),
-            *(F.collect_set(column).alias(values) for column, values in partitions.items()),
+            *(F.collect_set(column).alias(values) for column, values in partitioning.items()),
             *(F.array(F.min(key), F.max(key)).alias(key) for key in numbers),
         ).first()
-        for column, values in partitions.items():
+        touched = {f"{column}={value}" for column, values in partitioning.items() for value in extent[values]}
+        index, steps = self._layers(before)
+        versions = self.changes.read_with_version((step, "") for step in steps).unionByName(
+            self._snapshots(index, touched if partitioning else None), allowMissingColumns=True
+        )
+        for column, values in partitioning.items():
             versions = versions.where(F.col(column).isin(extent[values]))
         for key in numbers:
             versions = versions.where(F.col(key).between(*extent[key]))
-        if extent["_rows"] > broadcast_rows(rows.sparkSession):
-            return versions
-        return versions.join(F.broadcast(rows.select(*self.keys)), self.keys, "semi")
+        is_small = extent["_rows"] <= broadcast_rows(self.spark)
+        return versions.join(F.broadcast(keys) if is_small else keys, self.keys, "semi")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return first_per_group(versions, self.keys, [F.desc(_VERSION)], 1, "_age")
+        return first_per_group(versions, self._address, [F.desc(_VERSION)], 1, "_age")
 
     def _alive(self, changes: DataFrame) -> DataFrame:
         return changes.where(f"{DELETED} IS NOT TRUE").select(*self.snapshots.schema.names)

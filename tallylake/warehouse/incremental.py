@@ -12,25 +12,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.sql import as_rows, literal, named, record
 from tallylake.operators.relational import union_all
-from tallylake.sources.versioned import DELETED, UpsertTable
+from tallylake.sources.versioned import DELETED, IDS_PER_RANGE, UpsertTable, id_range
 from tallylake.storage import add_note, latest_note
 from tallylake.warehouse.marts import FACT_GRAIN, MEASURES, totals_by
-from tallylake.warehouse.views import DEFAULT_RULES, BusinessRules, stage_deliveries
+from tallylake.warehouse.views import DEFAULT_RULES, GOODS, BusinessRules, stage_deliveries
 
 MEASURE_COLUMNS = ", ".join(f"{measure} bigint" for measure in MEASURES)
 
+_TYPES = [goods.transaction_type for goods in GOODS.values()]
 _GRAIN_COLUMNS = "customer_id bigint, period_key int, material_id int"
 _BOOKING = f"struct<{_GRAIN_COLUMNS}, quantity bigint>"
 
 
 class TransactionLedger:
-    """The latest delivery of each transaction: what it books, null if it is invalid, and the booking it replaced."""
+    """The latest delivery of each transaction: what it books, null if it is invalid, and the booking it replaced.
 
-    def __init__(self, spark: SparkSession, path: str):
+    It is partitioned by ranges of ids, so a load reads and rewrites only the ranges that it adds to or corrects.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, ids_per_range: int = IDS_PER_RANGE):
         schema = f"""
             transaction_type string, transaction_id bigint, loaded_at timestamp_ntz,
             booking {_BOOKING}, replaced {_BOOKING}"""
-        self.table = UpsertTable(spark, path, schema, ["transaction_id", "transaction_type"])
+        keys = ["transaction_id", "transaction_type"]
+        self.table = UpsertTable(spark, path, schema, keys, derived=id_range("transaction_id", ids_per_range))
 
     def apply(self, version: int, staged: DataFrame) -> DataFrame:
         """Upsert staged deliveries and return their effect as signed measures. Stale deliveries have none."""
@@ -65,10 +70,12 @@ def adjusted_totals(totals: UpsertTable, version: int, differences: DataFrame) -
 class IncrementalFacts:
     """A fact table, partitioned by period, that equals a full rebuild after each numbered increment."""
 
-    def __init__(self, spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES):
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: BusinessRules = DEFAULT_RULES, ids_per_range: int = IDS_PER_RANGE
+    ):
         self.spark = spark
         self.rules = rules
-        self.ledger = TransactionLedger(spark, f"{folder}/transactions")
+        self.ledger = TransactionLedger(spark, f"{folder}/transactions", ids_per_range)
         schema = f"{_GRAIN_COLUMNS}, {MEASURE_COLUMNS}, last_increment int"
         self.facts = UpsertTable(spark, f"{folder}/facts", schema, FACT_GRAIN, partition_by=["period_key"])
         self._loads = f"{folder}/loads"
@@ -79,7 +86,7 @@ class IncrementalFacts:
     def merge(
         self, sales: DataFrame, foc: DataFrame, increment: int | None = None, before: datetime | None = None
     ) -> None:
-        """Apply the loads that follow the last applied one, up to but excluding ``before``.
+        """Apply the loads that follow each table's last applied one, up to but excluding ``before``.
 
         ``increment`` defaults to the next number. One that was applied does nothing; one that was interrupted is
         finished with the loads it began with.
@@ -91,19 +98,25 @@ class IncrementalFacts:
         if increment > applied + 1:
             raise ValueError(f"Increment {applied + 1} has to be applied before increment {increment}")
 
-        waiting = union_all(stage_deliveries(sales, foc, self.rules).values())
-        after = self._last_load(applied)
-        if after:
-            waiting = waiting.where(f"loaded_at > {literal(after)}")
-        if not latest_note(self.spark, f"{self._loads}/{increment}"):
+        after = self._last_loads(applied)
+        waiting = union_all(stage_deliveries(sales, foc, self.rules).values()).where(_loaded(">", after, "true"))
+        if not self._last_loads(increment):
             due = waiting.where(f"loaded_at < {literal(before)}") if before else waiting
-            newest = due.agg(*named(newest="max(loaded_at)")).first().newest
-            add_note(self.spark, f"{self._loads}/{increment}", {"last_loaded_at": newest or after})
+            newest = dict(due.groupBy("transaction_type").agg(*named(newest="max(loaded_at)")).collect())
+            marks = dict.fromkeys(_TYPES) | after | newest
+            add_note(self.spark, f"{self._loads}/{increment}", {"last_loaded_at": marks})
 
-        differences = self.ledger.apply(increment, waiting.where(f"loaded_at <= {literal(self._last_load(increment))}"))
+        differences = self.ledger.apply(increment, waiting.where(_loaded("<=", self._last_loads(increment), "false")))
         changed = adjusted_totals(self.facts, increment, differences)
         self.facts.write(increment, changed.select("*", *named(last_increment=str(increment))))
 
-    def _last_load(self, increment: int) -> datetime | None:
-        noted = latest_note(self.spark, f"{self._loads}/{increment}").get("last_loaded_at")
-        return datetime.fromisoformat(noted) if noted else None
+    def _last_loads(self, increment: int) -> dict[str, datetime | None]:
+        """By transaction type, since the two tables' rows of a load do not land together."""
+        noted = latest_note(self.spark, f"{self._loads}/{increment}").get("last_loaded_at", {})
+        return {kind: mark and datetime.fromisoformat(mark) for kind, mark in noted.items()}
+
+
+def _loaded(comparison: str, marks: dict[str, datetime | None], without_mark: str) -> str:
+    """Compare each delivery's load with the mark of its own type."""
+    tests = {kind: f"loaded_at {comparison} {literal(mark)}" for kind, mark in marks.items() if mark}
+    return " OR ".join(f"transaction_type = {literal(kind)} AND {tests.get(kind, without_mark)}" for kind in _TYPES)

@@ -5,16 +5,20 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallylake.session import local_table
 from tallylake.sources.folders import inventory, read_folder
+from tallylake.sources.footers import column_layout
 from tallylake.sources.formats import FormatOptions, format_of, read_data, write_data
+from tallylake.sources.listing import list_files
 from tallylake.sources.sqlite import read_sqlite
 from tallylake.sources.urls import jdbc_options, open_source
-from tallylake.sources.versioned import UpsertTable
+from tallylake.sources.versioned import UpsertTable, id_range
 from tallylake.storage import exists, materialize, scratch_space, shared_folder
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, at, settings
 
 SQLITE_ROWS = [
     (2**63 - 1, " Mat-1 ", 0.1, True, datetime(2025, 3, 9, 2, 30, 0, 1), date(2024, 2, 29)),
@@ -108,11 +112,43 @@ def test_inventory_of_a_real_folder(spark, tmp_path):
     (tmp_path / "a b%20").mkdir()
     for name, text in {"a b%20/x.CSV": "é", "a b%20/empty": "", ".hidden": "x"}.items():
         (tmp_path / name).write_text(text)
-    files = inventory(read_folder(spark, str(tmp_path))).where("year(modified_at) > 2020")
+    (tmp_path / "data.parquet").write_bytes(bytes(range(256)))
+    files = inventory(list_files(spark, str(tmp_path))).where("year(modified_at) > 2020")
     assert sorted(map(tuple, files.select("path", "size_bytes", "content_type").collect())) == [
         ("a b%20/empty", 0, "application/octet-stream"),
         ("a b%20/x.CSV", 2, "text/csv"),
+        ("data.parquet", 256, "application/octet-stream"),
     ]
+    assert_same_rows(inventory(read_folder(spark, str(tmp_path))), files)
+
+
+def test_parquet_layout_of_files_folders_and_empty_tables(spark, tmp_path):
+    def layout(name):
+        return sorted(map(tuple, column_layout(spark, f"{tmp_path}/{name}").collect()))
+
+    rows = pa.table({"a": [1, 2, 3], "b": [0.5] * 3, "c": [True] * 3, "d": [at(0)] * 3, "e": [["x"]] * 3})
+    (tmp_path / "folder/_temporary").mkdir(parents=True)
+    pq.write_table(rows, tmp_path / "folder/one.parquet", row_group_size=2, version="1.0")
+    pq.write_table(rows, tmp_path / "folder/two.parquet", version="2.6")
+    pq.write_table(rows, tmp_path / "folder/_temporary/unfinished.parquet")
+    (tmp_path / "folder/_SUCCESS").touch()
+    types = list(zip("abcde", range(1, 6), ["INTEGER", "FLOAT", "BOOLEAN", "TIMESTAMP", "STRING"]))
+    assert layout("folder") == [(*column, 6, 2, 3, ["1.0", "2.6"]) for column in types]
+    pq.ParquetWriter(tmp_path / "empty.parquet", rows.schema, version="1.0").close()
+    assert layout("empty.parquet") == [(*column, 0, 1, 0, ["1.0"]) for column in types]
+    with pytest.raises(FileNotFoundError, match="absent"):
+        layout("absent")
+    (tmp_path / "folder/broken.parquet").write_text("made up, and not Parquet")
+    with pytest.raises(ValueError, match="broken.parquet cannot be read"):
+        layout("folder")
+
+
+def test_a_snapshot_forgets_a_partition_that_was_emptied(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint", ["id"], snapshot_every=1, derived=id_range("id", 10))
+    table.write(0, spark.range(-15, 25))
+    table.replace(1, spark.range(10, 22), spark.range(0))
+    assert sorted(row.id for row in table.read().collect()) == [*range(-15, 10), 22, 23, 24]
+    assert table.snapshots.partitions(1) == ["id_range=2"]
 
 
 @pytest.mark.parametrize("snapshot_every", [2, 99])
