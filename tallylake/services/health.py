@@ -3,60 +3,64 @@
 A failed check adds one to the worker's failure count, and at the threshold the worker is unhealthy. A passed check
 resets the count of an unhealthy worker and leaves a healthy worker's alone, so failures need not be consecutive.
 
-No window function expresses this, so tasks fold the checks in order. A worker with too many checks for one task is
-folded block by block: first from every count a block could start with, which tells the count it does start with.
+No window function expresses this, but a regular expression does. A worker's results are spelled as a string of F and P,
+in which every stretch up to a recovery is one match. A worker with too many checks for one task is spelled block by
+block; trying each block from every count it could start with tells the count it does start with.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from itertools import groupby
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.sql import named
+from tallylake.functions.times import hour_start, seconds
 from tallylake.operators.ordered import BLOCK, OrderedGroups, running_sum
+from tallylake.operators.relational import latest
 from tallylake.session import local_table
 from tallylake.storage import materialize
 
 FAILURE_THRESHOLD = 3
+TIMEOUT_SECONDS = 15
 CHECK_ORDER = ("ts", "check_id")
 
 
-def _fold(checks: DataFrame, group: Sequence[str], threshold: int) -> DataFrame:
-    """Add the count ``before`` and ``after`` each check; a group starts from its ``start`` column."""
+def _spelled(checks: DataFrame) -> DataFrame:
+    """Per block, its ``checks`` in order and their ``results``. A pass after a pass stays only if it ends an hour."""
+    in_block = f"OVER (PARTITION BY worker_id, {BLOCK} ORDER BY ts, check_id)"
+    hour = hour_start("ts")
+    is_idle = f"passed AND lag(passed) {in_block} AND lead({hour}) {in_block} = {hour}"
+    return (
+        checks.select("*", *named(is_idle=is_idle))
+        .where("is_idle IS NOT TRUE")
+        .groupBy("worker_id", BLOCK, "start")
+        .agg(*named(checks="sort_array(collect_list(struct(ts, check_id, passed)))"))
+        .select("*", *named(results="array_join(transform(checks.passed, passed -> if(passed, 'P', 'F')), '')"))
+    )
+
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, failures = None, 0
-        for batch in batches:
-            passes, starts, *keys = (batch[name].to_numpy(False).tolist() for name in ("passed", "start", *group))
-            before, after = [], []
-            for key, start, passed in zip(zip(*keys), starts, passes):
-                if key != current:
-                    current, failures = key, start
-                before.append(failures)
-                if not passed:
-                    failures += 1
-                elif failures >= threshold:
-                    failures = 0
-                after.append(failures)
-            yield batch.append_column("before", np.int64(before)).append_column("after", np.int64(after))
+def _counts(start: str, threshold: int) -> str:
+    """For each of the ``results``, the failure count at that check before any reset."""
+    carried = f"INT(least({start}, {threshold}))"
+    stretches = f"regexp_extract_all(repeat('F', {carried}) || results, '(?:P*+F){{{threshold}}}F*+P|.+', 0)"
+    count = f"failed + if(number = 0, {start} - {carried}, 0L)"
+    repeated = f"array_repeat({count}, length(passes) + least(failed, 1))"
+    counts = f"flatten(transform(split(stretch, 'F'), (passes, failed) -> {repeated}))"
+    return f"slice(flatten(transform({stretches}, (stretch, number) -> {counts})), {carried} + 1, size(checks))"
 
-    ordered = checks.repartition(*group).sortWithinPartitions(*group, *CHECK_ORDER)
-    return ordered.mapInArrow(count, f"{checks.schema.toNullable().toDDL()}, before bigint, after bigint")
+
+def _after(count: str, passed: str, threshold: int) -> str:
+    return f"if({passed} AND {count} >= {threshold}, 0L, {count})"
 
 
 def _block_starts(split: DataFrame, threshold: int) -> DataFrame:
     """The count at the start of each block of the split workers. Only one row per block is collected."""
-    trials = split.withColumnRenamed("start", "initial").selectExpr("*", f"explode(sequence(0L, {threshold})) start")
-    ends = (f"max_by(after, if(start = {start}, struct(ts, check_id), NULL))" for start in range(threshold + 1))
-    blocks = (
-        _fold(trials, ["worker_id", BLOCK, "start"], threshold)
-        .groupBy("worker_id", BLOCK, "initial")
-        .agg(*named(ends=f"array({', '.join(ends)})", any_passed="bool_or(passed)"))
+    last_counts = f"transform(sequence(0L, {threshold}), trial -> element_at({_counts('trial', threshold)}, -1))"
+    ends = f"transform({last_counts}, count -> {_after('count', 'element_at(checks, -1).passed', threshold)})"
+    blocks = _spelled(split).select(
+        "worker_id", BLOCK, *named(initial="start", ends=ends, any_passed="contains(results, 'P')")
     )
     starts = []
     for worker_id, rows in groupby(sorted(blocks.collect()), key=lambda row: row.worker_id):
@@ -71,17 +75,22 @@ def _block_starts(split: DataFrame, threshold: int) -> DataFrame:
 
 
 def count_failures(checks: DataFrame, threshold: int = FAILURE_THRESHOLD, start: str = "0L") -> DataFrame:
-    """The checks that have a result, with the worker's failure count ``before`` and ``after`` each.
+    """The worker's failure count ``before`` and ``after`` each check that can change it or is its last in an hour.
 
     ``start`` is an expression for the count before the worker's first check.
     """
     counted = checks.where("passed IS NOT NULL").select("worker_id", *CHECK_ORDER, "passed", *named(start=start))
     workers = OrderedGroups.of(counted, ["worker_id"], CHECK_ORDER)
-    rows, block = workers.labelled, ["worker_id", BLOCK]
+    rows, block = _spelled(workers.labelled), ["worker_id", BLOCK]
     if workers.has_split_groups:
         starts = F.broadcast(_block_starts(workers.split, threshold))
         rows = rows.join(starts, block, "left").withColumn("start", F.coalesce("block_start", "start"))
-    return _fold(rows, block, threshold).select("check_id", "worker_id", "ts", "before", "after")
+    counts = f"zip_with(checks, {_counts('start', threshold)}, (probe, count) -> struct(probe, count))"
+    return (
+        rows.selectExpr("worker_id", f"inline({counts}) AS (probe, count)")
+        .select("worker_id", "probe.*", "count")
+        .select("*", *named(before="count - INT(NOT passed)", after=_after("count", "passed", threshold)))
+    )
 
 
 def transitions(checks: DataFrame, threshold: int = FAILURE_THRESHOLD) -> DataFrame:
@@ -99,16 +108,16 @@ def transitions(checks: DataFrame, threshold: int = FAILURE_THRESHOLD) -> DataFr
 
 
 def current_health(
-    checks: DataFrame, threshold: int = FAILURE_THRESHOLD, start: str = "0L", per: Sequence[Column] = ()
+    checks: DataFrame, threshold: int = FAILURE_THRESHOLD, start: str = "0L", hourly: bool = False
 ) -> DataFrame:
     """Each worker's state after its last check that has a result, and how often it turned unhealthy.
 
-    With ``per``, expressions on ``ts`` such as its hour, there is such a row for each of those periods.
+    With ``hourly``, there is such a row for each ``hour`` in which the worker was checked.
     """
     failures = "max_by(after, struct(ts, check_id))"
     return (
         count_failures(checks, threshold, start)
-        .groupBy("worker_id", *per)
+        .groupBy("worker_id", *(named(hour=hour_start("ts")) if hourly else ()))
         .agg(
             *named(
                 is_healthy=f"{failures} < {threshold}",
@@ -120,6 +129,27 @@ def current_health(
     )
 
 
+def current_states(checks: DataFrame, timeout_seconds: float = TIMEOUT_SECONDS) -> DataFrame:
+    """Each worker's ``state`` at the time of the newest heartbeat.
+
+    It is ``offline`` if it has stopped, failed or been silent beyond the timeout, and ``unhealthy`` if its probes or
+    its own status say so. Otherwise it is ``healthy`` if it takes work and ``changing`` while it starts or stops.
+    """
+    state = f"""
+        CASE
+            WHEN last.status IN ('stopped', 'failed') OR last.ts < now - {seconds(timeout_seconds)} THEN 'offline'
+            WHEN last.status = 'unhealthy' OR NOT is_healthy THEN 'unhealthy'
+            WHEN last.status IN ('healthy', 'busy') THEN 'healthy'
+            ELSE 'changing'
+        END"""
+    workers = checks.groupBy("worker_id").agg(*named(last="max(struct(ts, check_id, status))"))
+    return (
+        workers.withColumn("now", latest(checks, "ts"))
+        .join(current_health(checks), "worker_id", "left")
+        .select("worker_id", *named(state=state))
+    )
+
+
 def with_health_at_request(requests: DataFrame, checks: DataFrame, threshold: int = FAILURE_THRESHOLD) -> DataFrame:
     """Add ``worker_healthy`` to the requests that have a worker: its state after the checks up to their time.
 

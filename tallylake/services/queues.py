@@ -5,6 +5,7 @@ The states of the messages take one shuffle. A message that is retried without e
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,14 @@ from tallylake.functions.sql import literal, named
 from tallylake.functions.times import hour_start, seconds, seconds_between
 from tallylake.operators.ordered import ROW_NUMBER, OrderedGroups, running_sum
 from tallylake.operators.relational import latest, union_all
-from tallylake.operators.skew import first_per_group, measure_load
+from tallylake.operators.skew import first_per_group, join_small_or_salted, measure_load
 from tallylake.storage import materialize
 
 EVENT_COLUMNS = """
     event_id bigint, message_id bigint, queue_name string, event_type string, ts timestamp_ntz, priority int"""
 EVENT_ORDER = ("ts", "event_id")
 STATUSES = ("pending", "processing", "completed", "expired", "dead_letter")
+WAIT_SECONDS = 300
 
 
 @dataclass(frozen=True)
@@ -132,6 +134,41 @@ def completion_status(awaited: DataFrame, messages: DataFrame) -> DataFrame:
     return found.select("message_id", "status", *named(is_done="status NOT IN ('pending', 'processing')"))
 
 
+def awaited_outcomes(
+    awaited: DataFrame, messages: DataFrame, list_key: Sequence[str], timeout_seconds: float = WAIT_SECONDS
+) -> DataFrame:
+    """The ``outcome`` of each task by the deadline of each list that awaits it.
+
+    ``awaited`` has the columns ``list_key`` and ``message_id``. A list's wait starts when its last task is created. A
+    task is completed or failed if it ended so in time, unknown if it was never sent, and otherwise unfinished.
+    """
+    known = messages.select("message_id", "status", "created_at", "finished_at")
+    tasks = materialize(awaited.select(*list_key, "message_id").distinct().join(known, "message_id", "left"))
+    starts = materialize(tasks.groupBy(*list_key).agg(*named(wait_start="max(created_at)")))
+    outcome = f"""
+        CASE
+            WHEN status IS NULL THEN 'unknown'
+            WHEN coalesce(finished_at > wait_start + {seconds(timeout_seconds)}, true) THEN 'unfinished'
+            ELSE if(status = 'completed', 'completed', 'failed')
+        END"""
+    return join_small_or_salted(tasks, starts, list_key).select(
+        *list_key, "message_id", "wait_start", "finished_at", *named(outcome=outcome)
+    )
+
+
+def list_completion(outcomes: DataFrame, list_key: Sequence[str], timeout_seconds: float = WAIT_SECONDS) -> DataFrame:
+    """Per list of ``awaited_outcomes``: whether all was done in time, and the wait. Unknown tasks are left out."""
+    waited = f"greatest({seconds_between('max(wait_start)', 'max(finished_at)')}, 0)"
+    return outcomes.groupBy(*list_key).agg(
+        *named(
+            tasks="count_if(outcome != 'unknown')",
+            **{outcome: f"count_if(outcome = '{outcome}')" for outcome in ("completed", "failed", "unfinished")},
+            all_done="unfinished = 0",
+            waited_seconds=f"if(all_done, {waited}, {literal(float(timeout_seconds))})",
+        )
+    )
+
+
 def work_lists(messages: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> DataFrame:
     """Per queue: the next batch by priority, the newest dead letters and the newest finished messages."""
     lists = {
@@ -172,7 +209,7 @@ def depth_by_hour(events: DataFrame, policy: QueuePolicy = DEFAULT_POLICY) -> Da
             *named(
                 sent="count_if(is_sent)",
                 peak_depth="max(depth)",
-                closing_depth="max_by(depth, struct(ts, event_id))",
+                closing_depth="max_by(depth, struct(ts, event_id, change))",
                 overflow_sends=f"count_if(is_sent AND depth > {policy.max_size})",
             )
         )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallylake.functions.numbers import ratio
-from tallylake.functions.sql import named
+from tallylake.functions.sql import named, record
 from tallylake.functions.times import MICROSECOND, seconds
 from tallylake.operators.ordered import ROW_NUMBER, OrderedGroups, running_max, running_sum
 from tallylake.operators.relational import latest
-from tallylake.services.health import current_health
+from tallylake.services.health import current_health, current_states
 from tallylake.storage import materialize
 
 SUCCEEDED = "status_code <=> 200"
@@ -39,7 +39,7 @@ def rank_targets(requests: DataFrame, checks: DataFrame) -> DataFrame:
 
 
 def rank_by_connections(requests: DataFrame, checks: DataFrame) -> DataFrame:
-    """The healthy serving workers, ranked by requests in flight at the newest request, then by all they served."""
+    """The live, healthy workers, ranked by requests in flight at the newest request, then by all they served."""
     in_flight = f"count_if({_OCCUPIES} AND coalesce({_ENDS_AT} > now, true))"
     load = (
         requests.withColumn("now", latest(requests, "ts"))
@@ -47,18 +47,19 @@ def rank_by_connections(requests: DataFrame, checks: DataFrame) -> DataFrame:
         .groupBy("worker_id")
         .agg(*named(in_flight=in_flight, requests="count(*)", last_request_at="max(ts)"))
     )
-    healthy = materialize(load.join(current_health(checks).where("NOT is_healthy"), "worker_id", "anti"))
+    targets = current_states(checks).where("state = 'healthy'").select("worker_id")
+    healthy = materialize(targets.join(load, "worker_id", "left").fillna(0, ["in_flight", "requests"]))
     return OrderedGroups.of(healthy, [], ["in_flight", "requests", "worker_id"]).scan(target_rank=ROW_NUMBER).rows
 
 
 def overview(requests: DataFrame, checks: DataFrame) -> DataFrame:
-    """One row for the whole service: all requests, those of the last minute, and healthy and unhealthy workers."""
+    """One row for the whole service: all requests, those of the last minute, and the workers by their state now."""
     recent = f"count_if(ts >= now - {seconds(RATE_SECONDS)})"
     totals = requests.withColumn("now", latest(requests, "ts")).agg(
         *named(**REQUEST_TOTALS, unrouted="count_if(worker_id IS NULL)", requests_last_minute=recent)
     )
-    states = "struct(count_if(is_healthy) AS healthy_workers, count_if(NOT is_healthy) AS unhealthy_workers)"
-    workers = current_health(checks).agg(*named(workers=states)).scalar()
+    states = {f"{state}_workers": f"count_if(state = '{state}')" for state in ("healthy", "unhealthy", "offline")}
+    workers = current_states(checks).agg(*named(workers=record(**states))).scalar()
     return totals.withColumn("workers", workers).select(*totals.columns, "workers.*")
 
 

@@ -40,6 +40,11 @@ def test_feeds_are_scanned_once_and_stay_in_the_jvm(plan, job):
     assert not re.search("Python|Arrow|Pandas", text)
 
 
+@pytest.mark.parametrize("job", ["health_transitions", "service_overview"])
+def test_health_is_worked_out_in_the_jvm(plan, job):
+    assert not re.search("Python|Arrow|Pandas", plan(job))
+
+
 def test_deliveries_are_combined_before_their_only_shuffle(plan):
     steps = re.findall(r"HashAggregate|SortAggregate|Exchange|Window", plan("int_transactions_unified"))
     assert steps == ["HashAggregate", "Exchange", "HashAggregate"]

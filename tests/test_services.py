@@ -86,3 +86,32 @@ def test_waiting_for_a_list_of_tasks(spark):
     messages = local_table(spark, [(0, "processing"), (1, "dead_letter")], "message_id bigint, status string")
     found = queues.completion_status(spark.range(3).toDF("message_id"), messages).collect()
     assert sorted(map(tuple, found)) == [(0, "processing", False), (1, "dead_letter", True), (2, "unknown", True)]
+
+
+def test_a_list_waits_until_its_deadline_but_not_for_unknown_or_failed_tasks(spark):
+    messages = local_table(
+        spark,
+        [(1, "completed", at(0), at(5)), (2, "dead_letter", at(10), at(70)), (3, "expired", at(20), None)],
+        "message_id bigint, status string, created_at timestamp_ntz, finished_at timestamp_ntz",
+    )
+    lists = [("done", 1), ("done", 1), ("done", 2), ("done", 9), ("stuck", 1), ("stuck", 3), ("void", 9)]
+    awaited = local_table(spark, lists, "name string, message_id bigint")
+
+    def completion(timeout):
+        outcomes = queues.awaited_outcomes(awaited, messages, ["name"], timeout)
+        return sorted(map(tuple, queues.list_completion(outcomes, ["name"], timeout).collect()))
+
+    assert completion(60) == [
+        ("done", 2, 1, 1, 0, True, 60), ("stuck", 2, 1, 0, 1, False, 60), ("void", 0, 0, 0, 0, True, 0)
+    ]
+    assert completion(59)[0] == ("done", 2, 1, 0, 1, False, 59)
+
+
+def test_a_retry_counts_in_the_closing_depth_wherever_a_queue_is_split(spark, tiny_blocks):
+    events = [
+        {
+            "event_id": n, "message_id": n, "queue_name": "q", "event_type": "failed", "ts": at(3600 * n)
+        } for n in range(301)
+    ]
+    hours = queues.depth_by_hour(frame(spark, "queue_events", events)).orderBy("hour_start").collect()
+    assert [hour.closing_depth for hour in hours] == list(range(1, 302))
