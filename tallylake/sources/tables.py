@@ -31,6 +31,8 @@ SCHEMAS = {
     "alert_rules": """
         rule_id string, metric_name string, comparison string, threshold double, severity string,
         evaluation_period int, datapoints_to_alarm int, enabled boolean""",
+    "alert_acks": """
+        ack_id bigint, rule_id string, worker_id bigint, acknowledged_at timestamp_ntz, acknowledged_by string""",
     "worker_checks": """
         check_id bigint, worker_id bigint, ts timestamp_ntz, worker_type string, weight int, status string,
         passed boolean, cpu_usage double, memory_usage double, uptime_seconds bigint, current_tasks int""",
@@ -63,9 +65,10 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 * 2**30) -> DataFrame:
-    """A table as a stream of its files, including those added later."""
+    """A table as a stream of its files, including those added later, however old they are."""
     if not exists(spark, table_path(data_dir, name)):
         raise FileNotFoundError(f"No table {name} in {data_dir}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    # By default Spark ignores a file that is a week older than the newest it has seen, such as a backfill.
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
     # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))

@@ -8,21 +8,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.numbers import is_finite
-from tallylake.functions.sql import named
+from tallylake.functions.sql import literal, named
 from tallylake.functions.times import seconds
 from tallylake.observability.alerts import evaluate_rules
-from tallylake.observability.metrics import POINT_COLUMNS, SERIES
+from tallylake.observability.metrics import POINT_COLUMNS, POINT_ORDER, SERIES
+from tallylake.operators.ordered import OrderedGroups, following
 from tallylake.operators.skew import join_small_or_salted
 from tallylake.sources.versioned import DELETED
 from tallylake.storage import exists, materialize, write_text
-from tallylake.streaming.history import History
-from tallylake.streaming.maintained import ReplayedTable
+from tallylake.streaming.history import History, earliest
+from tallylake.streaming.maintained import ReplayedTable, day_of
 
 logger = logging.getLogger(__name__)
 
 AlertCallback = Callable[[DataFrame], None]
 
 _NOTIFICATION = "if(firing, 'triggered', 'resolved')"
+_CLOSED_AT = "if(notification = 'triggered', next_at, ts)"
 
 
 class AlertNotifications(ReplayedTable):
@@ -31,13 +33,16 @@ class AlertNotifications(ReplayedTable):
     Notifications are appended to the table; if a late point proves one wrong, a retraction follows it. Each callback
     gets a frame of every micro-batch's newly triggered alerts. A callback's error is logged and stops nothing. Only
     if the job dies while callbacks run are they called again with the same alerts.
+
+    Both notifications of an alert are filed under the day on which it closed, and open alerts lie apart.
     """
 
     history_columns = POINT_COLUMNS
     columns = """
         rule_id string, point_id bigint, worker_id bigint, ts timestamp_ntz, value double, severity string,
-        notification string, metric_name string"""
+        notification string, metric_name string, closed_at timestamp_ntz"""
     keys = ("rule_id", "point_id")
+    partition = day_of("closed_at")
 
     def __init__(self, spark: SparkSession, folder: str, rules: DataFrame, callbacks: Sequence[AlertCallback] = ()):
         super().__init__(spark, folder)
@@ -52,24 +57,27 @@ class AlertNotifications(ReplayedTable):
         delivered = f"{self.folder}/delivered/{batch_id}"
         if self.callbacks and not exists(self.spark, delivered):
             changes = self.table.changes.read([batch_id])
-            self._deliver(changes.where(f"NOT {DELETED} AND notification = 'triggered'").drop(DELETED))
+            # An alert that was only filed anew is in the table as it stood before this micro-batch.
+            known = self.table.read(batch_id, f"day >= {literal(earliest(changes, 'ts').date())}")
+            triggered = changes.where(f"NOT {DELETED} AND notification = 'triggered'").select(*self.table.columns)
+            self._deliver(triggered.join(known, list(self.keys), "anti").drop("closed_at"))
             write_text(self.spark, delivered, "")
 
     def compute(self, history: History) -> DataFrame:
-        turns = evaluate_rules(history.arrived, self.rules).rows.where("firing != was_firing")
-        return turns.select("*", *named(notification=_NOTIFICATION))
+        turns = evaluate_rules(history.arrived, self.rules).where("firing != was_firing").scan(next_at=following("ts"))
+        return turns.rows.select("*", *named(notification=_NOTIFICATION, closed_at=_CLOSED_AT))
 
-    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def recompute(self, history: History) -> tuple[DataFrame, DataFrame]:
         """Replay each series from its earliest arrival, with one evaluation period of earlier points as context."""
         since = materialize(history.arrived.groupBy(*SERIES).agg(*named(since="min(ts)")))
-        known = join_small_or_salted(stored, since, SERIES)
-        still_open = (
-            known.where("ts < since")
-            .groupBy(*SERIES, "rule_id")
-            .agg(*named(state="max_by(notification, struct(ts, point_id))"))
-            .groupBy(*SERIES)
-            .agg(*named(open_rules="collect_list(if(state = 'triggered', rule_id, NULL))"))
+        columns = [name for name in self.table.columns if name != "closed_at"]
+        known = materialize(
+            join_small_or_salted(self.stored_since(earliest(since, "since")), since, SERIES).where(
+                "coalesce(closed_at >= since, true)"
+            )
         )
+        open_alerts = known.where("ts < since")
+        still_open = open_alerts.groupBy(*SERIES).agg(*named(open_rules="collect_list(rule_id)"))
         longest = self.rules.agg(*named(period="greatest(max(evaluation_period), 0)")).first().period
         starts = since.select("*", *named(replay_from=f"since - {seconds(longest)}"))
         points = history.replay(materialize(starts.join(still_open, list(SERIES), "left")), SERIES)
@@ -77,10 +85,13 @@ class AlertNotifications(ReplayedTable):
         # The first replayed point may resolve an alert whose breaches lie before the context.
         is_first = "ts >= since AND coalesce(earlier.ts < since, true)"
         turns = evaluate_rules(points, self.rules, is_first).rows.where(f"ts >= since AND firing != {was_open}")
-        return known.where("ts >= since"), turns.select("*", *named(notification=_NOTIFICATION))
+        replayed = turns.select("*", *named(notification=_NOTIFICATION)).select(*columns)
+        current = materialize(replayed.unionByName(open_alerts.select(*columns)))
+        paired = OrderedGroups.of(current, ["worker_id", "rule_id"], POINT_ORDER).scan(next_at=following("ts"))
+        return known, paired.rows.select("*", *named(closed_at=_CLOSED_AT))
 
     def result(self) -> DataFrame:
-        return super().result().drop("metric_name")
+        return super().result().drop("metric_name", "closed_at")
 
     def _deliver(self, triggered: DataFrame) -> None:
         if triggered.isEmpty():

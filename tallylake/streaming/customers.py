@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.functions.sql import named
+from tallylake.sources.versioned import id_range
 from tallylake.streaming.maintained import MaintainedTable
 from tallylake.warehouse.incremental import MEASURE_COLUMNS, TransactionLedger, adjusted_totals
 from tallylake.warehouse.marts import FOC_RATIO
@@ -18,6 +19,7 @@ class CustomerTotals(MaintainedTable):
 
     columns = f"customer_id bigint, {MEASURE_COLUMNS}"
     keys = ("customer_id",)
+    partition = id_range("customer_id")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

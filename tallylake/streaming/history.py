@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,11 @@ def earliest(rows: DataFrame, time: str) -> datetime:
     return rows.agg(F.min(time)).first()[0] or datetime.max
 
 
+def seconds_before(time: datetime, seconds: float) -> datetime:
+    """An earlier time, but none before the least one."""
+    return time - min(timedelta(seconds=seconds), time - datetime.min)
+
+
 @dataclass(frozen=True)
 class History:
     """The rows of a stream, with their event time ``ts``, up to and including the micro-batch ``batch_id``."""
@@ -37,7 +42,7 @@ class History:
         log.write(batch_id, batch.select(*log.schema.names).distinct())
         history = cls(log, batch_id)
         newest = history.arrived.agg(F.max("ts")).first()[0] or datetime.min
-        write_document(log.spark, history._clock_path(batch_id), max(newest, history._clock_after(batch_id - 1)))
+        write_document(log.spark, history._clock_path(batch_id), max(newest, history.previous_clock))
         return history
 
     @property
@@ -49,6 +54,10 @@ class History:
     def clock(self) -> datetime:
         return self._clock_after(self.batch_id)
 
+    @property
+    def previous_clock(self) -> datetime:
+        return self._clock_after(self.batch_id - 1)
+
     def since(self, start: datetime) -> DataFrame:
         """The rows from a time on, including copies that came in different micro-batches."""
         steps = takewhile(lambda step: self._clock_after(step) >= start, range(self.batch_id, -1, -1))

@@ -4,32 +4,41 @@ A watermark would drop late rows, and state without one would grow inside the ex
 they have seen in Parquet instead. A micro-batch appends its rows there, recomputes just the part of the result that
 they can change, with the same code as the batch reports, and upserts the difference. Every write is numbered by its
 micro-batch, so one that is repeated after a stop has no second effect.
+
+Results are partitioned by day or by range of ids, so a micro-batch reads only the partitions that it can change.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylake.sources.versioned import AppendLog, UpsertTable
+from tallylake.functions.sql import literal
+from tallylake.sources.versioned import AppendLog, DerivedPartition, UpsertTable
 from tallylake.storage import scratch_space
 from tallylake.streaming.history import History
 
 
+def day_of(time: str) -> DerivedPartition:
+    """File rows under the day of a time. Those that have none yet are still open, and lie apart, after all days."""
+    return DerivedPartition("day", "date", f"coalesce(DATE({time}), {literal(date.max)})")
+
+
 class MaintainedTable(ABC):
     """``folder`` holds the result and the stream's checkpoint, which are only valid together."""
 
     columns: str
     keys: Sequence[str]
-    output_mode = "append"
+    partition: DerivedPartition
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = UpsertTable(spark, f"{folder}/result", self.columns, self.keys)
+        self.table = UpsertTable(spark, f"{folder}/result", self.columns, self.keys, derived=self.partition)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs in the streaming query itself."""
@@ -43,6 +52,10 @@ class MaintainedTable(ABC):
         """The current result; it can be read while the stream runs."""
         return self.table.read()
 
+    def stored_since(self, start: datetime) -> DataFrame:
+        """Of a result that is partitioned by day, the open rows and those from the day of ``start`` on."""
+        return self.table.read(where=f"day >= {literal(start.date())}")
+
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to Spark, for example ``processingTime="1 minute"``."""
 
@@ -50,7 +63,7 @@ class MaintainedTable(ABC):
             with scratch_space(self.spark):
                 self.apply(batch, batch_id)
 
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(process)
+        writer = self.prepare(stream).writeStream.foreachBatch(process)
         writer = writer.trigger(**trigger) if trigger else writer
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
@@ -73,12 +86,12 @@ class ReplayedTable(MaintainedTable):
         if batch_id == 0:
             self.table.write(batch_id, self.compute(history))
         else:
-            self.table.replace(batch_id, *self.recompute(history, self.table.read()))
+            self.table.replace(batch_id, *self.recompute(history))
 
     @abstractmethod
     def compute(self, history: History) -> DataFrame:
         """The result for the first micro-batch, which is often a backfill and has nothing to be merged with."""
 
     @abstractmethod
-    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def recompute(self, history: History) -> tuple[DataFrame, DataFrame]:
         """The stored rows that the new arrivals may have changed, and the rows that replace them."""

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from tallylake.functions.sql import literal, named
 from tallylake.functions.times import seconds
 from tallylake.services.queues import DEFAULT_POLICY, EVENT_COLUMNS, message_milestones
+from tallylake.sources.versioned import id_range
 from tallylake.storage import materialize
-from tallylake.streaming.history import History
+from tallylake.streaming.history import History, seconds_before
 from tallylake.streaming.maintained import ReplayedTable
 
 
@@ -26,18 +27,24 @@ class MessageOutcomes(ReplayedTable):
         message_id bigint, queue_name string, created_at timestamp_ntz, outcome string, outcome_at timestamp_ntz,
         retry_count bigint, expires_at timestamp_ntz, first_event_at timestamp_ntz, last_event_at timestamp_ntz"""
     keys = ("message_id",)
+    partition = id_range("message_id")
 
     def compute(self, history: History) -> DataFrame:
         return self._expired(self._summaries(history.arrived), history.clock)
 
-    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        messages = self.table.with_stored(history.arrived.groupBy("message_id").agg(*named(since="min(ts)")))
-        touched = materialize(messages.select("message_id", *named(replay_from="least(since, stored.first_event_at)")))
+    def recompute(self, history: History) -> tuple[DataFrame, DataFrame]:
+        # Only a message sent one lifetime before the stretch that the clock just passed can expire without an event.
+        lifetime = DEFAULT_POLICY.ttl_seconds
+        start, end = seconds_before(history.previous_clock, lifetime), seconds_before(history.clock, lifetime)
+        ageing = history.since(start).where(f"event_type = 'sent' AND ts < {literal(end)}").select("message_id")
+        concerned = history.arrived.select("message_id", "ts").unionByName(ageing, allowMissingColumns=True)
+        messages = materialize(self.table.with_stored(concerned.groupBy("message_id").agg(*named(since="min(ts)"))))
+        touched = messages.where("since IS NOT NULL").select(
+            "message_id", *named(replay_from="least(since, stored.first_event_at)")
+        )
         redone = self._summaries(history.replay(touched, ["message_id"]))
-        due = stored.where(f"outcome IS NULL AND expires_at < {literal(history.clock)}")
-        expiring = due.join(touched, "message_id", "anti")
-        old = messages.where("stored IS NOT NULL").select("stored.*").unionByName(expiring)
-        return old, self._expired(redone.unionByName(expiring), history.clock)
+        current = redone.unionByName(messages.where("since IS NULL").select("stored.*"))
+        return messages.where("stored IS NOT NULL").select("stored.*"), self._expired(current, history.clock)
 
     def result(self) -> DataFrame:
         return super().result().where("outcome IS NOT NULL").drop("expires_at", "first_event_at", "last_event_at")

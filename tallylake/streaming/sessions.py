@@ -9,8 +9,8 @@ from tallylake.functions.times import seconds
 from tallylake.operators.skew import join_small_or_salted
 from tallylake.services.sessions import IS_ROUTED, SESSION_SECONDS, summarize_sessions
 from tallylake.storage import materialize
-from tallylake.streaming.history import History
-from tallylake.streaming.maintained import ReplayedTable
+from tallylake.streaming.history import History, earliest, seconds_before
+from tallylake.streaming.maintained import ReplayedTable, day_of
 
 
 class ClientSessions(ReplayedTable):
@@ -24,6 +24,7 @@ class ClientSessions(ReplayedTable):
         session_id bigint, client_id bigint, worker_id bigint, session_start timestamp_ntz,
         last_request_at timestamp_ntz, requests bigint, failures bigint"""
     keys = ("session_id",)
+    partition = day_of("session_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(IS_ROUTED)
@@ -31,8 +32,9 @@ class ClientSessions(ReplayedTable):
     def compute(self, history: History) -> DataFrame:
         return summarize_sessions(history.arrived)
 
-    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def recompute(self, history: History) -> tuple[DataFrame, DataFrame]:
         since = materialize(history.arrived.groupBy("client_id").agg(*named(since="min(struct(ts, request_id))")))
+        stored = self.stored_since(seconds_before(earliest(since, "since.ts"), SESSION_SECONDS))
         known = materialize(
             join_small_or_salted(stored, since, ["client_id"])
             .where(f"session_start >= since.ts - {seconds(SESSION_SECONDS)}")

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallylake.functions.numbers import is_finite
 from tallylake.functions.sql import literal, named
-from tallylake.functions.times import EPOCH, epoch_micros, minute_start, seconds
+from tallylake.functions.times import minute_start, seconds
 from tallylake.operators.skew import join_small_or_salted
 from tallylake.services.requests import REQUEST_TOTALS
 from tallylake.storage import materialize
 from tallylake.streaming.history import History, earliest
-from tallylake.streaming.maintained import MaintainedTable, ReplayedTable
+from tallylake.streaming.maintained import ReplayedTable, day_of
 
 # A sketch of this size is exact for as many values, and beyond that has a rank error of about 0.15%.
 MEDIAN_SKETCH_SIZE = 2000
@@ -40,7 +39,7 @@ class _MinuteWindows(ReplayedTable):
     def compute(self, history: History) -> DataFrame:
         return self.summarize(_by_minute(history.arrived))
 
-    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def recompute(self, history: History) -> tuple[DataFrame, DataFrame]:
         name, window_start = keys = list(self.keys)
         reach = self.minutes - 1
         arrivals = materialize(_by_minute(history.arrived).select(name, "minute").distinct())
@@ -48,7 +47,7 @@ class _MinuteWindows(ReplayedTable):
         needed = arrivals.select(name, *named(minute=_minutes_around(reach, reach))).distinct()
         start = earliest(needed, "minute")
         rows = join_small_or_salted(_by_minute(history.since(start)), needed, [name, "minute"]).distinct()
-        outdated = stored.where(f"{window_start} >= {literal(start)}")
+        outdated = self.stored_since(start).where(f"{window_start} >= {literal(start)}")
         return outdated.join(touched, keys, "semi"), self.summarize(rows).join(touched, keys, "semi")
 
 
@@ -63,6 +62,7 @@ class MetricWindows(_MinuteWindows):
         metric_name string, window_start timestamp_ntz, point_count bigint, min_value double, max_value double,
         sum_value double, avg_value double, std_value double, median_value double"""
     keys = ("metric_name", "window_start")
+    partition = day_of("window_start")
     minutes = 5
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -110,6 +110,7 @@ class QueueThroughput(_MinuteWindows):
         queue_name string, minute_start timestamp_ntz, sent bigint, received bigint, failed bigint,
         completed bigint, last_completed_at timestamp_ntz"""
     keys = ("queue_name", "minute_start")
+    partition = day_of("minute_start")
 
     def summarize(self, rows: DataFrame) -> DataFrame:
         counts = {kind: f"count_if(event_type = '{kind}')" for kind in ("sent", "received", "failed", "completed")}
@@ -118,35 +119,20 @@ class QueueThroughput(_MinuteWindows):
         )
 
 
-class RequestMetrics(MaintainedTable):
-    """Requests, failures and response times per worker and minute.
-
-    Requests come only once, so this is Spark's own streaming aggregate, whose state is a row per result row. To bound
-    that state, give a ``max_lateness`` such as ``"2 days"``; requests later than that are then ignored.
-    """
+class RequestMetrics(_MinuteWindows):
+    """Requests, failures and response times per worker and minute."""
 
+    history_columns = "request_id bigint, worker_id bigint, ts timestamp_ntz, response_ms bigint, status_code int"
     columns = """
         worker_id bigint, minute_start timestamp_ntz, requests bigint, successes bigint, failures bigint,
         avg_response_ms double, max_response_ms bigint"""
     keys = ("worker_id", "minute_start")
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, folder: str, max_lateness: str | None = None):
-        super().__init__(spark, folder)
-        self.max_lateness = max_lateness
+    partition = day_of("minute_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Watermarks need an instant, so the wall-clock time is taken as UTC here and turned back afterwards.
-        served = stream.where("worker_id IS NOT NULL").withColumn("at", F.timestamp_micros(F.expr(epoch_micros("ts"))))
-        if self.max_lateness:
-            served = served.withWatermark("at", self.max_lateness)
-        minutes = served.groupBy("worker_id", F.window("at", "1 minute")).agg(
+        return stream.where("worker_id IS NOT NULL")
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("worker_id", *named(minute_start="minute")).agg(
             *named(**REQUEST_TOTALS, max_response_ms="max(response_ms)")
         )
-        return minutes.select("*", *named(minute_start=f"{EPOCH} + {seconds('unix_seconds(window.start)')}"))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.changes.has(batch_id):
-            # The aggregate commits its state only when its output is consumed, in a repeated micro-batch too.
-            batch.write.format("noop").mode("append").save()
-        self.table.write(batch_id, batch)

@@ -10,53 +10,74 @@ from tallylake.functions.sql import literal, named
 from tallylake.functions.times import hour_start, seconds
 from tallylake.operators.ordered import OrderedGroups, following
 from tallylake.operators.skew import join_small_or_salted
-from tallylake.services.health import CHECK_ORDER, current_health
+from tallylake.services.health import CHECK_ORDER, TIMEOUT_SECONDS, current_health
+from tallylake.sources.versioned import id_range
 from tallylake.storage import materialize
-from tallylake.streaming.history import History
-from tallylake.streaming.maintained import ReplayedTable
+from tallylake.streaming.history import History, earliest
+from tallylake.streaming.maintained import ReplayedTable, day_of
 
-TIMEOUT_SECONDS = 15
+KEPT_HOURS = 48
 
 
 class WorkerHealth(ReplayedTable):
     """Each worker's health state.
 
-    A worker's row also keeps its state at the end of every hour, so a late check is replayed from its own hour.
+    A worker's row also keeps its state at the end of its last ``KEPT_HOURS`` active hours, so a late check is
+    replayed from its own hour. One that is older still is replayed from the worker's first hour.
     """
 
     history_columns = "check_id bigint, worker_id bigint, ts timestamp_ntz, passed boolean"
     columns = """
         worker_id bigint, is_healthy boolean, failures bigint, last_check timestamp_ntz, times_unhealthy bigint,
+        first_hour timestamp_ntz,
         hours array<struct<last_check: timestamp_ntz, is_healthy: boolean, failures: bigint, turns: bigint>>"""
     keys = ("worker_id",)
+    partition = id_range("worker_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where("passed IS NOT NULL")
 
     def compute(self, history: History) -> DataFrame:
-        return self._states(self._hourly(history.arrived, "0L"), "replayed")
-
-    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-        arrivals = history.arrived.groupBy("worker_id").agg(*named(replay_from=hour_start("min(ts)")))
-        kept = "coalesce(filter(stored.hours, hour -> hour.last_check < replay_from), array())"
-        workers = materialize(self.table.with_stored(arrivals).select("*", *named(kept=kept)))
+        return self._states(self._hourly(history.arrived, "0L"), "replayed", "turns", "replayed_from")
+
+    def recompute(self, history: History) -> tuple[DataFrame, DataFrame]:
+        arrivals = history.arrived.groupBy("worker_id").agg(*named(since=hour_start("min(ts)")))
+        undone = "aggregate(stored.hours, 0L, (turns, hour) -> turns + if(hour.last_check < since, 0, hour.turns))"
+        resumption = named(
+            kept="coalesce(filter(stored.hours, hour -> hour.last_check < since), array())",
+            kept_turns=f"if(size(kept) = 0, 0, stored.times_unhealthy - {undone})",
+            replay_from="if(size(kept) = 0, least(since, stored.first_hour), since)",
+        )
+        workers = materialize(self.table.with_stored(arrivals).select("*", *resumption))
         starts = workers.select("worker_id", "replay_from", *named(carried="coalesce(array_max(kept).failures, 0)"))
         replayed = self._hourly(history.replay(starts, ["worker_id"]), "carried").join(workers, "worker_id")
-        return workers.where("stored IS NOT NULL").select("stored.*"), self._states(replayed, "kept || replayed")
+        states = self._states(replayed, "kept || replayed", "kept_turns + turns", "least(since, stored.first_hour)")
+        return workers.where("stored IS NOT NULL").select("stored.*"), states
 
     def result(self) -> DataFrame:
-        return super().result().drop("hours")
+        return super().result().drop("first_hour", "hours")
 
     @staticmethod
     def _hourly(checks: DataFrame, start: str) -> DataFrame:
-        hours = current_health(checks, start=start, per=named(hour=hour_start("ts")))
-        in_order = "sort_array(collect_list(struct(last_check, is_healthy, failures, times_unhealthy AS turns)))"
-        return hours.groupBy("worker_id").agg(*named(replayed=in_order))
+        age = "row_number() OVER (PARTITION BY worker_id ORDER BY hour DESC)"
+        hours = current_health(checks, start=start, hourly=True).select("*", *named(age=age))
+        state = "struct(last_check, is_healthy, failures, times_unhealthy AS turns)"
+        return hours.groupBy("worker_id").agg(
+            *named(
+                replayed=f"sort_array(collect_list({state}) FILTER (WHERE age <= {KEPT_HOURS}))",
+                turns="sum(times_unhealthy)",
+                replayed_from="min(hour)",
+            )
+        )
 
     @staticmethod
-    def _states(workers: DataFrame, hours: str) -> DataFrame:
-        turns = "aggregate(hours, 0L, (turns, hour) -> turns + hour.turns)"
-        summary = named(hours=hours, last="element_at(hours, -1)", times_unhealthy=turns)
+    def _states(workers: DataFrame, hours: str, turns: str, first_hour: str) -> DataFrame:
+        summary = named(
+            hours=f"reverse(slice(reverse({hours}), 1, {KEPT_HOURS}))",
+            last="element_at(hours, -1)",
+            times_unhealthy=turns,
+            first_hour=first_hour,
+        )
         return workers.select("worker_id", *summary).select("*", "last.*")
 
 
@@ -64,7 +85,7 @@ class HeartbeatTimeouts(ReplayedTable):
     """Heartbeats after which a running worker was silent too long, by event time alone.
 
     The table also holds the last heartbeat of every worker, which may time out when the stream's newest time
-    has moved far enough past it.
+    has moved far enough past it. Those rows lie apart; a silence that has ended is filed under the day of its end.
     """
 
     history_columns = "check_id bigint, worker_id bigint, ts timestamp_ntz, status string"
@@ -72,12 +93,14 @@ class HeartbeatTimeouts(ReplayedTable):
         check_id bigint, worker_id bigint, last_seen timestamp_ntz, timed_out_at timestamp_ntz,
         resumed_at timestamp_ntz, is_running boolean, timed_out boolean"""
     keys = ("check_id",)
+    partition = day_of("resumed_at")
 
     def compute(self, history: History) -> DataFrame:
         return self._assessed(self._silences(history.arrived), history.clock)
 
-    def recompute(self, history: History, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def recompute(self, history: History) -> tuple[DataFrame, DataFrame]:
         since = materialize(history.arrived.groupBy("worker_id").agg(*named(since="min(ts)")))
+        stored = self.stored_since(earliest(since, "since"))
         # Of the earlier heartbeats only one can change: the one whose silence the first arrival falls into.
         broken = join_small_or_salted(stored, since, ["worker_id"]).where(
             "last_seen < since AND coalesce(resumed_at >= since, true)"
@@ -91,9 +114,10 @@ class HeartbeatTimeouts(ReplayedTable):
 
         marked = join_small_or_salted(stored, starts, ["worker_id"], "left")
         is_replayed = "coalesce(last_seen >= replay_from, false)"
-        waiting = marked.where(f"NOT timed_out AND NOT {is_replayed}").select(*replayed.columns)
+        is_waiting = "is_running AND NOT timed_out"
+        waiting = marked.where(f"{is_waiting} AND NOT {is_replayed}").select(*replayed.columns)
         assessed = self._assessed(replayed.unionByName(waiting), history.clock)
-        return marked.where(f"NOT timed_out OR {is_replayed}"), assessed
+        return marked.where(f"{is_waiting} OR {is_replayed}"), assessed
 
     def result(self) -> DataFrame:
         return super().result().where("timed_out").drop("is_running", "timed_out")

@@ -1,5 +1,7 @@
 """Streams must end at the batch result however their rows are divided, ordered, repeated or interrupted."""
 
+import os
+import time
 from random import Random
 
 import pytest
@@ -7,10 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from tallylake.sources.tables import FOC, SALES, stream_table
 from tallylake.streaming import jobs
+from tallylake.streaming.sessions import ClientSessions
 from tallylake.streaming.windows import QueueThroughput, RequestMetrics
+from tallylake.streaming.workers import KEPT_HOURS, WorkerHealth
 from tests.awkward_data import awkward_tables
 from tests.support import add_rows, as_dicts, assert_same_rows, at, expected
 
+DAY = 86_400
 INPUTS = {
     "stream_alert_notifications": ["metric_points"],
     "stream_client_sessions": ["request_log"],
@@ -53,9 +58,12 @@ def resumed_streams(spark, tmp_path_factory, side_by_side):
     def follow(name):
         data_dir = root / f"{name}_data"
         add_rows(data_dir, "alert_rules", tables["alert_rules"])
-        for parts in zip(*(deliveries(tables[table]) for table in INPUTS[name])):
+        for number, parts in enumerate(zip(*(deliveries(tables[table]) for table in INPUTS[name]))):
             for table, part in zip(INPUTS[name], parts):
                 add_rows(data_dir, table, part)
+                if number == 2:
+                    month_ago = time.time() - 30 * DAY
+                    os.utime(data_dir / f"{table}.parquet/part-{number}.parquet", (month_ago, month_ago))
             assert_current(name, getattr(jobs, name)(spark, str(data_dir), str(root)), data_dir)
 
     return side_by_side("test_result_is_exact_after_every_delivery", follow)
@@ -120,16 +128,51 @@ def test_windows_larger_than_the_sketch_keep_their_median(spark, tmp_path):
     for first in (0, 12_000):
         times = {number: random.uniform(0, 150) for number in range(first, first + 12_000)}
         points = [
-            {"point_id": number, "metric_name": "cpu", "ts": at(time), "value": time + random.expovariate(0.1)}
-            for number, time in times.items()
+            {"point_id": number, "metric_name": "cpu", "ts": at(second), "value": second + random.expovariate(0.1)}
+            for number, second in times.items()
         ]
         add_rows(tmp_path, "metric_points", points)
     assert_current("stream_metric_windows", jobs.stream_metric_windows(spark, str(tmp_path)), tmp_path)
 
 
-def test_a_lateness_bound_drops_only_rows_beyond_it(spark, tmp_path):
-    for request_id, second in enumerate([0, 7200, 7201, 1]):
+def test_no_request_is_too_late(spark, tmp_path):
+    for request_id, second in enumerate([0, 9 * DAY, 9 * DAY + 1, 1]):
         add_rows(tmp_path, "request_log", [{"request_id": request_id, "worker_id": 1, "ts": at(second)}])
-        metrics = RequestMetrics(spark, f"{tmp_path}/out", max_lateness="1 hour")
-        result = metrics.catch_up(stream_table(spark, str(tmp_path), "request_log"))
-    assert dict(result.select("minute_start", "requests").collect()) == {at(0): 1, at(7200): 2}
+        result = jobs.stream_request_metrics(spark, str(tmp_path), f"{tmp_path}/out")
+    assert dict(result.select("minute_start", "requests").collect()) == {at(0): 2, at(9 * DAY): 2}
+
+
+def test_an_alert_stays_open_for_days_and_is_announced_once(spark, tmp_path):
+    heard = []
+    add_rows(tmp_path, "alert_rules", awkward_tables()["alert_rules"][5:6])
+    for values in ({0: 1.0, 1: 7.0, 2: 1.0}, {4: 1.0}, {6: 7.0}, {3: 7.0}):
+        points = [{"point_id": n, "ts": at(n * DAY), "value": value} for n, value in values.items()]
+        add_rows(tmp_path, "metric_points", [{**point, "worker_id": 1, "metric_name": "cpu"} for point in points])
+        callbacks = [lambda alerts: heard.extend(alert.point_id for alert in alerts.collect())]
+        result = jobs.stream_alert_notifications(spark, str(tmp_path), f"{tmp_path}/out", callbacks)
+        assert_current("stream_alert_notifications", result, tmp_path)
+    assert sorted(heard) == [0, 2, 4]
+
+
+def test_a_micro_batch_does_not_read_the_results_of_earlier_days(spark, tmp_path):
+    def run(*days):
+        requests = [{"request_id": day, "client_id": 1, "worker_id": 1, "ts": at(day * DAY + 7200)} for day in days]
+        add_rows(tmp_path, "request_log", requests)
+        sessions.catch_up(stream_table(spark, str(tmp_path), "request_log"))
+
+    sessions = ClientSessions(spark, f"{tmp_path}/out")
+    run(0, 1)
+    (first_day,) = tmp_path.glob("out/result/changes/*/day=2025-03-01/*.parquet")
+    first_day.write_text("damaged on purpose: reading this file would fail")
+    run(2)
+    assert sorted(row.session_id for row in sessions.stored_since(at(DAY)).collect()) == [1, 2]
+
+
+def test_worker_states_stay_small_and_a_very_late_check_still_counts(spark, tmp_path):
+    health = WorkerHealth(spark, f"{tmp_path}/out")
+    for hours in (range(1, 2 * KEPT_HOURS), [2 * KEPT_HOURS - 4.5], [2.5], [0]):
+        checks = [{"check_id": int(2 * hour), "ts": at(3600 * hour), "passed": hour % 3 == 1} for hour in hours]
+        add_rows(tmp_path, "worker_checks", [{**check, "worker_id": 1} for check in checks])
+        result = health.catch_up(stream_table(spark, str(tmp_path), "worker_checks"))
+        assert_current("stream_worker_health", result, tmp_path)
+        assert len(health.table.read().first().hours) == KEPT_HOURS
