@@ -18,6 +18,8 @@ from tallylake.storage import materialize
 
 COMPARISONS = (">", "<", ">=", "<=", "==", "!=")
 RECENT_RESOLUTIONS = 10
+ALERT = ("rule_id", "trigger_point_id")
+NOBODY = "system"
 
 
 def _breaches(value: str) -> str:
@@ -79,14 +81,35 @@ def episodes(points: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def with_acknowledgements(alerts: DataFrame, acknowledgements: DataFrame) -> DataFrame:
-    """Add who first acknowledged each alert and when; an active alert then has the status ``acknowledged``.
+    """Each alert with the acknowledgements sent for its rule and worker while it was open: their number, the last
+    one, and the time to the first. An acknowledged alert that is still open has the status ``acknowledged``.
 
-    An acknowledgement has ``rule_id``, ``trigger_point_id``, ``acknowledged_at`` and ``acknowledged_by``.
+    Alerts and acknowledgements share one timeline per rule and worker, so none is paired with another.
     """
-    alert = ["rule_id", "trigger_point_id"]
-    first = acknowledgements.groupBy(*alert).agg(*named(first="min(struct(acknowledged_at, acknowledged_by))"))
-    status = "if(status = 'active' AND acknowledged_at IS NOT NULL, 'acknowledged', status)"
-    return alerts.join(first.select(*alert, "first.*"), alert, "left").withColumn("status", F.expr(status))
+    alerts = materialize(alerts.select(*ALERT, "worker_id", "severity", "triggered_at", "resolved_at"))
+    opened = named(at="triggered_at", is_ack="false", id="trigger_point_id")
+    alert = named(alert="struct(triggered_at, trigger_point_id, resolved_at)")
+    sent = named(at="acknowledged_at", is_ack="true", id="ack_id", name=f"coalesce(acknowledged_by, {literal(NOBODY)})")
+    timeline = alerts.select("rule_id", "worker_id", *opened, *alert).unionByName(
+        acknowledgements.select("rule_id", "worker_id", *sent), allowMissingColumns=True
+    )
+    received = (
+        OrderedGroups.of(timeline, ["rule_id", "worker_id"], ["at", "is_ack", "id"], distinct=True)
+        .scan(latest=running_max("alert"))
+        .rows.where("is_ack AND latest IS NOT NULL AND coalesce(at < latest.resolved_at, true)")
+        .groupBy("rule_id", "latest.trigger_point_id")
+        .agg(*named(count="count(*)", first_at="min(at)", last="max(struct(at, id, name))"))
+    )
+    return alerts.join(received, list(ALERT), "left").select(
+        *alerts.columns,
+        *named(
+            acknowledgements="coalesce(count, 0)",
+            acknowledged_at="last.at",
+            acknowledged_by="last.name",
+            seconds_to_acknowledge=seconds_between("triggered_at", "first_at"),
+            status="if(resolved_at IS NOT NULL, 'resolved', if(count > 0, 'acknowledged', 'active'))",
+        ),
+    )
 
 
 def severity_summary(alerts: DataFrame, rules: DataFrame) -> DataFrame:

@@ -88,3 +88,8 @@ def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_severity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and resolved alerts by severity, with the latest resolutions."""
     return alerts.severity_summary(alert_episodes(spark, data_dir), read_table(spark, data_dir, "alert_rules"))
+
+
+def alert_acknowledgements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert with who acknowledged it while it was open, and how long that took."""
+    return alerts.with_acknowledgements(alert_episodes(spark, data_dir), read_table(spark, data_dir, "alert_acks"))

@@ -11,7 +11,8 @@ from tallylake.functions.numbers import percent
 from tallylake.functions.sql import as_rows, literal, named, once, record
 from tallylake.functions.text import as_timestamp, matches
 from tallylake.functions.times import CLOCK_PATTERN, DATE_PATTERN, seconds_between
-from tallylake.operators.ordered import OrderedGroups, following
+from tallylake.operators.ordered import ROW_NUMBER, OrderedGroups, following
+from tallylake.operators.skew import join_small_or_salted
 from tallylake.session import over_all_cores
 from tallylake.storage import materialize, write_table
 
@@ -25,6 +26,10 @@ LINE_SCHEMA = {
     "component": string_at,
     "run_id": string_at,
     "correlation_id": string_at,
+    "application": string_at,
+    "version": string_at,
+    "environment": string_at,
+    "user": string_at,
     "operation": string_at,
     "table_name": string_at,
     "record_count": integer_at,
@@ -132,6 +137,32 @@ def summarize_runs(lines: DataFrame) -> DataFrame:
     )
 
 
+def audit_trail(lines: DataFrame) -> DataFrame:
+    """Who extracted, checked and loaded which table, with which application, version and environment.
+
+    Runs are numbered in the order of their first such event. Each also has a step ``run_end`` that sums its loads.
+    """
+    stamp = ["application", "version", "environment"]
+    fields = ["correlation_id", "operation", "table_name", "record_count", "success", *stamp, "user"]
+    steps = materialize(
+        events(lines, fields, ["data_operation", "run_end"])
+        .select("*", *named(step="if(event_type = 'run_end', event_type, operation)"))
+        .where("step IN ('extract', 'check', 'load', 'run_end')")
+    )
+    loaded = "sum(if(step = 'load' AND success, record_count, 0))"
+    runs = steps.groupBy("correlation_id").agg(*named(began="min(ts)", loaded=loaded))
+    numbered = OrderedGroups.of(materialize(runs), [], ["began", "correlation_id"]).scan(run_number=ROW_NUMBER)
+    return join_small_or_salted(steps, materialize(numbered.rows), ["correlation_id"]).selectExpr(
+        "INT(run_number) AS run_number",
+        "step",
+        "if(step = 'run_end', '*', table_name) AS table_name",
+        "if(step = 'run_end', loaded, record_count) AS record_count",
+        "success",
+        *stamp,
+        "`user` AS user_name",
+    )
+
+
 def throughput(lines: DataFrame) -> DataFrame:
     """Volume, duration, peak rate and speed tiers per operation and table."""
     rate = "if(record_count > 0 AND duration_ms > 0, CAST(record_count AS DECIMAL(22)) * 1000 DIV duration_ms, 0)"

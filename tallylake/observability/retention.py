@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.functions.sql import literal, named
+from tallylake.functions.sql import named
 from tallylake.observability.metrics import SERIES
-from tallylake.operators.relational import latest, union_all
+from tallylake.operators.relational import latest
 from tallylake.operators.skew import first_per_group, join_small_or_salted
-from tallylake.session import in_parallel
-from tallylake.sources.tables import read_table, table_path
-from tallylake.storage import add_note, latest_note, materialize, write_table
+from tallylake.session import in_parallel, local_table
+from tallylake.sources.tables import SCHEMAS
+from tallylake.storage import OwnFolder, add_note, latest_note, matching_paths, materialize, write_text
+
+_MARKER = "_COMMITTED"
+_REPORT = "table_name string, event_date date, kept_rows bigint, expired_rows bigint, trimmed_rows bigint"
 
 
 @dataclass(frozen=True)
@@ -25,68 +30,121 @@ class RetentionPolicy:
         return latest(rows, ts) - F.make_dt_interval(F.lit(self.days))
 
 
-def retain_points(points: DataFrame, policy: RetentionPolicy) -> tuple[DataFrame, DataFrame]:
-    """All distinct points marked as ``expired`` or not, and the latest unexpired ones of each series."""
-    marked = points.dropDuplicates(["point_id"]).withColumn("expired", F.col("ts") < policy.cutoff(points, "ts"))
-    newest_first = [F.desc("ts"), F.desc("point_id")]
-    kept = first_per_group(marked.where("NOT expired"), SERIES, newest_first, policy.points_per_series)
-    return marked, kept.select(*points.columns)
+def judge_points(points: DataFrame, policy: RetentionPolicy) -> DataFrame:
+    """Each ``point_id`` with its ``ts``, its number of ``copies`` and its ``verdict``: kept, expired or trimmed."""
+    distinct = materialize(points.groupBy("point_id", *SERIES, "ts").agg(*named(copies="count(*)")))
+    limit = policy.points_per_series + 1
+    first_surplus = materialize(
+        first_per_group(distinct, SERIES, [F.desc("ts"), F.desc("point_id")], limit)
+        .where(f"position = {limit}")
+        .select(*SERIES, *named(surplus="struct(ts, point_id)"))
+    )
+    verdict = "CASE WHEN ts < cutoff THEN 'expired' WHEN struct(ts, point_id) <= surplus THEN 'trimmed' ELSE 'kept' END"
+    return (
+        join_small_or_salted(distinct, first_surplus, SERIES, "left")
+        .withColumn("cutoff", policy.cutoff(distinct, "ts"))
+        .select("point_id", "ts", "copies", *named(verdict=verdict))
+    )
+
+
+def judge_spans(spans: DataFrame, policy: RetentionPolicy) -> DataFrame:
+    """Each ``span_id`` with its ``start_time``, ``copies`` and ``verdict``. A trace expires as a whole."""
+    distinct = materialize(spans.groupBy("span_id", "trace_id", "start_time").agg(*named(copies="count(*)")))
+    old = distinct.where(F.col("start_time") < policy.cutoff(distinct, "start_time"))
+    old_traces = materialize(old.select("trace_id", *named(verdict="'expired'")).distinct())
+    return join_small_or_salted(distinct, old_traces, ["trace_id"], "left").fillna({"verdict": "kept"}).drop("trace_id")
 
 
-def retain_traces(spans: DataFrame, policy: RetentionPolicy) -> tuple[DataFrame, DataFrame]:
-    """All distinct spans marked as ``expired`` or not, and the unexpired ones. A trace expires as a whole."""
-    old = spans.where(F.col("start_time") < policy.cutoff(spans, "start_time"))
-    old_traces = materialize(old.select("trace_id", *named(expired="true")).distinct())
-    marked = join_small_or_salted(spans, old_traces, ["trace_id"], "left").fillna(False, ["expired"])
-    return marked.dropDuplicates(["span_id"]), marked.where("NOT expired").drop("expired").dropDuplicates(["span_id"])
+@dataclass(frozen=True)
+class _Rule:
+    judge: Callable[[DataFrame, RetentionPolicy], DataFrame]
+    key: str
+    time: str
 
 
-_RULES = {"metric_points": (retain_points, "ts"), "trace_spans": (retain_traces, "start_time")}
+_RULES = {
+    "metric_points": _Rule(judge_points, "point_id", "ts"),
+    "trace_spans": _Rule(judge_spans, "span_id", "start_time"),
+}
 
 
 class TelemetryStore:
     """The tables ``metric_points`` and ``trace_spans`` in the folder ``telemetry`` under ``root``.
 
-    Each takes turns between two sides. Retention writes the rows to keep to the other side, switches over and only
-    then empties the old one, so it can be interrupted at any point without losing rows.
+    Every append is a segment of its own, with a folder per day. Retention judges the day folders that it finds, by
+    their key columns, and rewrites only the days that lose rows. One note then adopts the new folders and retires the
+    old. So it can be interrupted at any point, and rows that are appended meanwhile stay.
+
+    A store deletes a retired folder only if it wrote that folder itself. ``retired`` lists the others for whoever
+    looks after the storage.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = f"{root}/telemetry"
+        self._written: dict[str, OwnFolder] = {}
 
     def read(self, table: str) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/{self._side(table)}", table)
+        return self._read(table, self._live(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(table_path(f"{self.folder}/{self._side(table)}", table))
+        write_text(self.spark, f"{self.folder}/{table}/{self._write_segment(table, rows)}/{_MARKER}", "")
+
+    def retired(self, table: str) -> list[str]:
+        """The folders that no reader uses any more and that still take up room."""
+        retired = set(self._note(table)["retired"])
+        return [f"{self.folder}/{table}/{part}" for part in self._day_folders(table) if part in retired]
 
     def apply_retention(self, policy: RetentionPolicy = RetentionPolicy()) -> DataFrame:
         """Leave exactly the rows to be kept in both tables, and report kept, expired and trimmed rows per day."""
-
-        def apply(table: str) -> DataFrame:
-            retain, ts = _RULES[table]
-            old_side, new_side = ("a", "b") if self._side(table) == "a" else ("b", "a")
-            marked, kept = retain(self.read(table), policy)
-            stored = write_table(kept, f"{self.folder}/{new_side}", table)
-            report = materialize(_daily_report(table, marked, stored, ts))
-            add_note(self.spark, f"{self.folder}/sides/{table}", {"side": new_side})
-            write_table(stored.limit(0), f"{self.folder}/{old_side}", table)
-            return report
-
-        return union_all(in_parallel(self.spark, apply, _RULES))
-
-    def _side(self, table: str) -> str:
-        return latest_note(self.spark, f"{self.folder}/sides/{table}").get("side", "a")
-
-
-def _daily_report(table: str, marked: DataFrame, kept: DataFrame, ts: str) -> DataFrame:
-    day = named(event_date=f"DATE({ts})")
-    before = marked.groupBy(*day).agg(*named(all_rows="count(*)", expired_rows="count_if(expired)"))
-    return before.join(kept.groupBy(*day).count(), "event_date", "left").selectExpr(
-        f"{literal(table)} AS table_name",
-        "event_date",
-        "coalesce(count, 0) AS kept_rows",
-        "expired_rows",
-        "all_rows - expired_rows - kept_rows AS trimmed_rows",
-    )
+        reports = in_parallel(self.spark, lambda table: self._retain(table, policy), _RULES)
+        return local_table(self.spark, [day for report in reports for day in report], _REPORT)
+
+    def _retain(self, table: str, policy: RetentionPolicy) -> list[tuple]:
+        rule, parts = _RULES[table], self._live(table)
+        verdicts = rule.judge(self._read(table, parts), policy).withColumn("event_date", F.expr(f"DATE({rule.time})"))
+        counts = {verdict: f"count_if(verdict = '{verdict}')" for verdict in ("kept", "expired", "trimmed")}
+        days = verdicts.groupBy("event_date").agg(*named(**counts, stored="sum(copies)")).collect()
+        if losing := [day.event_date.isoformat() for day in days if day.kept < day.stored]:
+            outdated = [part for part in parts if part.partition("=")[2] in losing]
+            kept = verdicts.where((F.col("verdict") == "kept") & F.col("event_date").isin(losing))
+            rows = self._read(table, outdated).dropDuplicates([rule.key]).join(kept, rule.key, "semi")
+            self._switch(table, outdated, self._write_segment(table, rows))
+        return [(table, day.event_date, day.kept, day.expired, day.trimmed) for day in days]
+
+    def _switch(self, table: str, outdated: Sequence[str], segment: str) -> None:
+        note, present = self._note(table), set(self._day_folders(table))
+        adopted = {*note["adopted"], segment} & {part.partition("/")[0] for part in present}
+        retired = {*note["retired"], *outdated} & present
+        add_note(self.spark, f"{self.folder}/notes/{table}", {"adopted": sorted(adopted), "retired": sorted(retired)})
+        for written, _, day in (part.partition("/") for part in outdated):
+            if written in self._written:
+                self._written[written].remove(day)
+
+    def _write_segment(self, table: str, rows: DataFrame) -> str:
+        segment = uuid.uuid4().hex
+        folder = self._written[segment] = OwnFolder(self.spark, f"{self.folder}/{table}/{segment}")
+        dated = rows.withColumn("event_date", F.expr(f"DATE({_RULES[table].time})"))
+        dated.write.mode("append").partitionBy("event_date").parquet(folder.path)
+        return segment
+
+    def _read(self, table: str, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return local_table(self.spark, [], SCHEMAS[table])
+        return self.spark.read.schema(SCHEMAS[table]).parquet(*(f"{self.folder}/{table}/{part}" for part in parts))
+
+    def _note(self, table: str) -> dict[str, list[str]]:
+        return latest_note(self.spark, f"{self.folder}/notes/{table}") or {"adopted": [], "retired": []}
+
+    def _in_segments(self, table: str, pattern: str) -> list[str]:
+        paths = matching_paths(self.spark, f"{self.folder}/{table}/*/{pattern}")
+        return ["/".join(path.split("/")[-2:]) for path in paths]
+
+    def _day_folders(self, table: str) -> list[str]:
+        return self._in_segments(table, "event_date=*")
+
+    def _live(self, table: str) -> list[str]:
+        note = self._note(table)
+        segments = {*note["adopted"], *(marker.partition("/")[0] for marker in self._in_segments(table, _MARKER))}
+        retired = set(note["retired"])
+        return [part for part in self._day_folders(table) if part.partition("/")[0] in segments and part not in retired]

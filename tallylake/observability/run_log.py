@@ -9,13 +9,25 @@ import traceback
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake import __version__
 from tallylake.functions.times import utc_now
 from tallylake.storage import write_text
 
 
+@dataclass(frozen=True)
+class RunContext:
+    """What every event of a run is stamped with."""
+
+    environment: str = "production"
+    user: str = "system"
+    application: str = "tallylake"
+    version: str = __version__
+
+
 class RunLog:
     """JSON lines about one run. As a context manager it logs the run's start and end; set ``success`` to report a
     failure that raised no error.
@@ -29,7 +41,7 @@ class RunLog:
         folder: str,
         component: str,
         run_id: str | None = None,
-        environment: str = "production",
+        context: RunContext = RunContext(),
     ):
         correlation_id = uuid.uuid4().hex[:12]
         self.run_id = run_id or f"run_{utc_now():%Y%m%d_%H%M%S}_{correlation_id[:6]}"
@@ -40,7 +52,7 @@ class RunLog:
             "component": component,
             "run_id": self.run_id,
             "correlation_id": correlation_id,
-            "environment": environment,
+            **asdict(context),
         }
         self._lines: list[str] = []
         self._lock = threading.Lock()
@@ -94,13 +106,14 @@ class RunLog:
 
     @contextmanager
     def data_operation(self, operation: str, table_name: str) -> Iterator[dict]:
-        """Time work on a table; put its ``record_count`` into the dictionary that this yields."""
-        fields = {"operation": operation, "table_name": table_name, "success": False}
+        """Time work on a table; put its ``record_count``, and any ``success``, into the dictionary that this yields."""
+        fields = {"operation": operation, "table_name": table_name}
         started = time.monotonic()
         try:
             yield fields
-            fields["success"] = True
+            fields.setdefault("success", True)
         finally:
+            fields.setdefault("success", False)
             self.event("data_operation", duration_ms=_millis_since(started), **fields)
 
 

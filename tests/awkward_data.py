@@ -31,6 +31,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "trace_spans": _with_copies(random, _spans(random)),
         "queue_events": _with_copies(random, _queue_events(random)),
         "request_log": _requests(random),
+        "alert_acks": _with_copies(random, _acknowledgements(random)),
     }
 
 
@@ -172,6 +173,20 @@ def _alert_rules() -> list[dict]:
     return [dict(zip(columns, rule)) for rule in rules]
 
 
+def _acknowledgements(random: Random) -> list[dict]:
+    acknowledgements = [
+        {
+            "rule_id": _mostly(random, random.choice(["above", "unequal", "below"]), "ABOVE", "disabled"),
+            "worker_id": _mostly(random, 1, 2, 99, odds=0.3),
+            "acknowledged_at": ts,
+            "acknowledged_by": random.choice([None, "", " Kim ", "lee"]),
+        }
+        for _ in range(3)
+        for ts in _times(random, 120, [0, 0, 30, 60, 300])
+    ]
+    return _numbered(random, "ack_id", acknowledgements)
+
+
 def _worker_checks(random: Random) -> list[dict]:
     workers = [(150, 0.4), (70, 0.95), (40, 0.05), *[(5, 0.5)] * 8]
     checks = [

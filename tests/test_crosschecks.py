@@ -9,6 +9,7 @@ from tests.support import TINY_BLOCKS, as_dicts, assert_same_rows, expected, giv
 JOBS = available_jobs()
 STATED = sorted(JOBS.keys() & crosscheck_files().keys())
 SPLITTING = [
+    "alert_acknowledgements",
     "alert_episodes",
     "cluster_profiles",
     "counter_running_totals",

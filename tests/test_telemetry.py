@@ -8,6 +8,7 @@ from tallylake.observability import alerts, jobs, retention
 from tallylake.observability.retention import RetentionPolicy, TelemetryStore
 from tallylake.session import local_table
 from tallylake.sources.tables import read_table
+from tallylake.storage import add_note
 from tests.support import add_rows, at, frame
 
 DAY = 86_400
@@ -25,14 +26,24 @@ def test_every_line_is_an_event_or_quarantined(spark, tmp_path):
     assert dict(errors.collect()) == {0: "lost"}
 
 
-def test_the_first_acknowledgement_marks_an_active_alert(spark):
-    key = "rule_id string, trigger_point_id bigint"
-    found = local_table(spark, [("r", 1, "active"), ("r", 2, "resolved"), ("r", 3, "active")], f"{key}, status string")
-    seen = [("r", 1, at(9), "late"), ("r", 1, at(5), "early"), ("r", 2, at(5), "early")]
-    acknowledgements = local_table(spark, seen, f"{key}, acknowledged_at timestamp_ntz, acknowledged_by string")
-    marked = alerts.with_acknowledgements(found, acknowledgements).orderBy("trigger_point_id").collect()
-    assert [row.status for row in marked] == ["acknowledged", "resolved", "active"]
-    assert [row.acknowledged_by for row in marked] == ["early", "early", None]
+def test_acknowledgements_count_while_their_alert_is_open(spark):
+    episodes = local_table(
+        spark,
+        [("r", 1, 1, "low", at(0), at(10)), ("r", 2, 1, "low", at(20), None), ("r", 3, 2, "low", at(0), None)],
+        """rule_id string, trigger_point_id bigint, worker_id bigint, severity string,
+            triggered_at timestamp_ntz, resolved_at timestamp_ntz""",
+    )
+    sent = [(0, ""), (10, "too late"), (19, "too early"), (22.5, "first"), (30, "tied"), (30, None)]
+    acknowledgements = [
+        {"ack_id": number, "rule_id": "r", "worker_id": 1, "acknowledged_at": at(second), "acknowledged_by": name}
+        for number, (second, name) in enumerate(sent)
+    ]
+    marked = alerts.with_acknowledgements(episodes, frame(spark, "alert_acks", acknowledgements * 2))
+    assert [row[6:] for row in marked.orderBy("trigger_point_id").collect()] == [
+        (1, at(0), "", 0, "resolved"),
+        (3, at(30), "system", 2.5, "acknowledged"),
+        (0, None, None, None, "active"),
+    ]
 
 
 @pytest.fixture
@@ -72,4 +83,28 @@ def test_interrupted_retention_loses_no_rows(store, monkeypatch):
     assert stored_ids(store) == before
     store.apply_retention()
     assert stored_ids(store) == [[2, 3, 4, 5], [2, 4, 5]]
-    assert store.spark.read.parquet(f"{store.folder}/*/metric_points.parquet").count() == 4
+    assert store.retired("metric_points") == []
+
+
+def test_rows_appended_during_retention_stay(store, monkeypatch):
+    def append_first(spark, folder, note):
+        if folder.endswith("metric_points"):
+            point = {"point_id": 6, "worker_id": 1, "metric_name": "cpu", "ts": at(5 * DAY)}
+            store.append("metric_points", frame(spark, "metric_points", [point]))
+        add_note(spark, folder, note)
+
+    monkeypatch.setattr(retention, "add_note", append_first)
+    store.apply_retention()
+    assert stored_ids(store)[0] == [2, 3, 4, 5, 6]
+
+
+def test_only_days_that_lose_rows_are_rewritten_and_no_earlier_runs_files_are_deleted(spark, store, tmp_path):
+    def days(paths):
+        return {path.partition("event_date=")[2][:10] for path in paths}
+
+    store.apply_retention()
+    later, before = TelemetryStore(spark, str(tmp_path)), set(store.read("metric_points").inputFiles())
+    later.apply_retention(RetentionPolicy(points_per_series=2))
+    assert days(before & set(later.read("metric_points").inputFiles())) == {"2025-03-09"}
+    assert days(later.retired("metric_points")) == {"2025-03-02", "2025-03-06"}
+    assert stored_ids(later) == [[4, 5], [2, 4, 5]] and later.retired("trace_spans") == []
