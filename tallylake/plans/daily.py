@@ -36,7 +36,10 @@ def raw_layer_stages(
     warehouse: Warehouse, sources: Sequence[Source], expected_rows: Mapping[str, int] = EXPECTED_ROWS
 ) -> Stages:
     def validate(log: RunLog) -> None:
-        for check in validate_raw_tables(warehouse.spark, warehouse.table, warehouse.reports, expected_rows).collect():
+        checks = validate_raw_tables(
+            warehouse.spark, warehouse.table, warehouse.reports, expected_rows, warehouse.measures
+        )
+        for check in checks.collect():
             name = f"{check.table_name}_{check.check_name}"
             log.quality_check(name, check.passed, expected=check.expected, observed=check.observed)
 

@@ -14,7 +14,7 @@ from tallylake.segmentation.model import fit_named_clusters
 from tallylake.segmentation.run import snapshot_features
 from tallylake.warehouse.build import build_models, record_personas, refresh_persona_marts, run_model_tests
 from tallylake.warehouse.ingest import Source
-from tallylake.warehouse.persona_history import NOT_ACTIVE, persona_name
+from tallylake.warehouse.persona_history import persona_name
 from tallylake.warehouse.store import Warehouse
 from tallylake.warehouse.summary import SummarySnapshot
 
@@ -43,18 +43,17 @@ def learn_personas(warehouse: Warehouse, period_key: int) -> None:
 def run_end_to_end(warehouse: Warehouse, sources: Sequence[Source], settings: RunSettings = RunSettings()) -> DataFrame:
     """Run or resume the whole chain and return each customer's totals and persona from the published facts.
 
-    The personas hold from the warehouse's first period, so they reach every fact row that has no later assignment.
+    The personas are recorded for the warehouse's last period and put on all fact rows, whatever was assigned before.
     """
     check_prerequisites(warehouse, sources)
     stages = {
         **raw_layer_stages(warehouse, sources),
         "build": lambda log: build_models(warehouse, _MODEL_INPUTS, log=log),
         "test": lambda log: run_model_tests(warehouse, _MODEL_INPUTS, log),
-        "learn_personas": lambda log: learn_personas(warehouse, warehouse.rules.first_period),
-        "publish_personas": lambda log: refresh_persona_marts(warehouse, log),
+        "learn_personas": lambda log: learn_personas(warehouse, warehouse.rules.last_period),
+        "publish_personas": lambda log: refresh_persona_marts(warehouse, log, warehouse.rules.last_period),
     }
     run_stages(warehouse, "end_to_end", stages, settings)
-    persona = "max_by(persona, period_key)"
     return (
         warehouse.table("fct_transactions")
         .groupBy("customer_id")
@@ -63,8 +62,8 @@ def run_end_to_end(warehouse: Warehouse, sources: Sequence[Source], settings: Ru
                 fact_rows="count(*)",
                 sold_quantity="sum(sold_quantity)",
                 foc_quantity="sum(foc_quantity)",
-                segmented=f"coalesce({persona} != {literal(NOT_ACTIVE)}, false)",
-                persona=persona,
+                segmented="bool_or(known_customer) AND sum(sold_transactions) > 0",
+                persona="max(persona)",
             )
         )
     )

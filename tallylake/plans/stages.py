@@ -7,7 +7,7 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from tallylake.observability.run_log import RunLog
+from tallylake.observability.run_log import RunContext, RunLog
 from tallylake.storage import exists, scratch_space, write_text
 from tallylake.warehouse.store import Warehouse
 
@@ -21,7 +21,7 @@ class RunSettings:
     """A run that is started with the ``run_id`` of an earlier one resumes it; without one it is a new run."""
 
     run_id: str | None = None
-    environment: str = "production"
+    context: RunContext = RunContext()
     retries: int = 2
     retry_delay_seconds: float = 5
 
@@ -32,7 +32,7 @@ def run_stages(warehouse: Warehouse, job: str, stages: Stages, settings: RunSett
     Every stage must replace what it writes, since one that was interrupted starts again from its beginning.
     """
     spark = warehouse.spark
-    with RunLog(spark, f"{warehouse.root}/logs", job, settings.run_id, settings.environment) as log:
+    with RunLog(spark, warehouse.logs, job, settings.run_id, settings.context) as log:
         logger.info("Running %s as %s", job, log.run_id)
         for name, stage in stages.items():
             finished = f"{warehouse.root}/runs/{job}/{log.run_id}/{name}"

@@ -98,7 +98,7 @@ def _holds(check: Check, column_type: DataType) -> str:
     return f"{value} > 0" if check.kind == "positive_values" else _within(value, check)
 
 
-def _failing(check: Check, schema: StructType) -> str:
+def failure_count(check: Check, schema: StructType) -> str:
     """The aggregate that counts a check's failures; null if its column is absent."""
     column = quoted(check.column)
     match check.kind:
@@ -139,7 +139,7 @@ def evaluate(frame: DataFrame, checks: Sequence[Check], open_table: OpenTable |
         if check.kind == "relationships" and check.column in frame.columns:
             lookups[f"failing_{position}"] = _orphan_rows(frame, check.column, open_table(check.parent))
         else:
-            aggregates[f"failing_{position}"] = f"BIGINT({_failing(check, frame.schema)})"
+            aggregates[f"failing_{position}"] = f"BIGINT({failure_count(check, frame.schema)})"
     results = as_rows(
         record(kind=literal(check.kind), column_name=literal(check.column), failing=f"failing_{position}")
         for position, check in enumerate(checks)

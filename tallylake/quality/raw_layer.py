@@ -13,7 +13,7 @@ from tallylake.functions.sql import literal, named, quoted
 from tallylake.functions.text import MATERIAL_PATTERN, matches
 from tallylake.functions.times import seconds_between
 from tallylake.operators.relational import union_all
-from tallylake.quality.checks import Check, evaluate
+from tallylake.quality.checks import Check, failure_count
 from tallylake.quality.suites import EXPECTED_ROWS, REQUIRED_COLUMNS
 from tallylake.session import in_parallel, local_table
 from tallylake.sources.tables import CUSTOMERS, DECLARED_GRAIN, RAW_TABLES
@@ -25,14 +25,19 @@ logger = logging.getLogger(__name__)
 MIN_COMPLETENESS = 0.95
 
 
-def _observe(table: str, rows: DataFrame) -> dict[str, int | None]:
+def _row_check(table: str) -> tuple[str, Check]:
     if table == CUSTOMERS:
-        name, check = "id_not_null", Check("not_null", "customer_id")
-    else:
-        name, check = "month_range", Check("between", "month", minimum=1, maximum=12)
-    result = evaluate(rows, [check]).first()
+        return "id_not_null", Check("not_null", "customer_id")
+    return "month_range", Check("between", "month", minimum=1, maximum=12)
+
+
+def agreed_measures(table: str, rows: DataFrame) -> dict[str, str]:
+    """The aggregates, besides its count, on which a raw table is validated; none for any other table."""
+    if table not in RAW_TABLES:
+        return {}
+    name, check = _row_check(table)
     absent = set(REQUIRED_COLUMNS[table]) - set(rows.columns)
-    return {"row_count": result.row_count, "required_columns": len(absent), name: result.failing}
+    return {"required_columns": str(len(absent)), name: f"BIGINT({failure_count(check, rows.schema)})"}
 
 
 def validate_raw_tables(
@@ -40,18 +45,24 @@ def validate_raw_tables(
     open_table: Callable[[str], DataFrame],
     report_folder: str,
     expected_rows: Mapping[str, int] = EXPECTED_ROWS,
+    measured: Callable[[str], Mapping[str, int | None]] = lambda table: {},
 ) -> DataFrame:
     """Check each raw table against what was agreed and write ``raw_quality.json``.
 
-    A failed check is a result and stops nothing. A table that cannot be read is reported as ERROR.
+    A failed check is a result and stops nothing. A table that cannot be read is reported as ERROR. One for which
+    ``measured`` has the ``agreed_measures`` from its landing is not read again.
     """
 
     def examine(table: str) -> dict:
+        names = ("row_count", "required_columns", _row_check(table)[0])
         try:
-            observed = _observe(table, open_table(table))
+            rows, found = open_table(table), measured(table)
+            if not found.keys() >= set(names):
+                found = rows.agg(*named(row_count="count(*)", **agreed_measures(table, rows))).first()
+            observed = {name: found[name] for name in names}
         except Exception as error:
             logger.warning("Could not read %s: %s", table, error)
-            return {"status": "ERROR", "row_count": None, "error": str(error), "observed": {"row_count": None}}
+            return {"status": "ERROR", "row_count": None, "error": str(error), "observed": dict.fromkeys(names)}
         status = "OK" if observed["row_count"] else "EMPTY"
         return {"status": status, "row_count": observed["row_count"], "observed": observed}
 

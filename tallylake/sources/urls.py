@@ -20,10 +20,6 @@ FILE_SCHEMES = {"", "file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss"
 JDBC_SCHEMES = {"postgresql", "mysql"}
 
 
-def is_database(url: str) -> bool:
-    return urlsplit(url).scheme in ("sqlite", *JDBC_SCHEMES)
-
-
 def source_exists(spark: SparkSession, url: str) -> bool:
     """Whether the files of a source are there. A database is taken to be until it is read."""
     parts = urlsplit(url)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
@@ -18,8 +19,12 @@ from tallylake.warehouse.catalog import MODELS, select_models
 from tallylake.warehouse.store import Warehouse
 
 
-def _with_personas(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
-    return persona_history.with_persona_in_force(facts, warehouse.personas.read())
+def _with_personas(warehouse: Warehouse, facts: DataFrame, fixed_period: int | None = None) -> DataFrame:
+    if fixed_period is None:
+        return persona_history.with_persona_in_force(facts, warehouse.personas.read())
+    assigned = warehouse.personas.read(where=f"period_key = {fixed_period}")
+    known = assigned.join(warehouse.table("stg_customers"), "customer_id", "semi")
+    return persona_history.with_persona_in_force(facts, known, str(fixed_period))
 
 
 def _fct_transactions(warehouse: Warehouse) -> DataFrame:
@@ -32,8 +37,8 @@ def _dim_customers(warehouse: Warehouse) -> DataFrame:
     return marts.customer_dimension(warehouse.table("stg_customers"), facts, warehouse.personas.read())
 
 
-def _marts_customer_summary(warehouse: Warehouse) -> DataFrame:
-    snapshot = warehouse.rules.last_month
+def summary_as_of(warehouse: Warehouse, snapshot: date) -> DataFrame:
+    """The wide customer summary of any month, from the published facts. Nothing is rebuilt or published."""
     return summary.customer_summary(warehouse.table("fct_transactions"), warehouse.table("stg_customers"), snapshot)
 
 
@@ -42,7 +47,7 @@ _MARTS: dict[str, Callable[[Warehouse], DataFrame]] = {
     "fct_transactions": _fct_transactions,
     "dim_customers": _dim_customers,
     "dim_material": lambda warehouse: marts.material_dimension(warehouse.table("fct_transactions")),
-    "marts_customer_summary": _marts_customer_summary,
+    "marts_customer_summary": lambda warehouse: summary_as_of(warehouse, warehouse.rules.last_month),
     "marts_persona_status_change": lambda warehouse: persona_history.status_changes(warehouse.personas.read()),
 }
 
@@ -110,14 +115,15 @@ def record_personas(warehouse: Warehouse, assigned: DataFrame) -> None:
     table.write(max(table.changes.versions(), default=0) + 1, newer)
 
 
-def refresh_persona_marts(warehouse: Warehouse, log: RunLog | None = None) -> None:
+def refresh_persona_marts(warehouse: Warehouse, log: RunLog | None = None, fixed_period: int | None = None) -> None:
     """Bring the marts that show personas up to date; the customer dimension only if this warehouse has one.
 
-    A published fact table gets its personas anew without being summed again, so its totals cannot change.
+    A published fact table gets its personas anew without being summed again, so its totals cannot change. With
+    ``fixed_period``, all rows of a known customer carry the persona of that period, and other rows none.
     """
     if warehouse.has("fct_transactions"):
         facts = warehouse.table("fct_transactions").drop("persona_period", "persona")
-        warehouse.publish_table("fct_transactions", _with_personas(warehouse, facts))
+        warehouse.publish_table("fct_transactions", _with_personas(warehouse, facts, fixed_period))
     else:
         build_models(warehouse, ["fct_transactions"], log=log)
     dimension = ["dim_customers"] if warehouse.has("dim_customers") else []

@@ -15,6 +15,13 @@ LAYERS = RAW, STAGING, INTERMEDIATE, MARTS = "Raw", "Staging", "Intermediate", "
 # The view that shuffles all raw deliveries. A full build reads it for the facts, the tests and the catalogue.
 TRANSACTIONS_VIEW = "int_transactions_unified"
 
+# Who answers for each source table, and how it is delivered.
+BUSINESS_METADATA = {
+    CUSTOMERS: {"data_owner": "CRM Team", "load_type": "Full Refresh"},
+    SALES: {"data_owner": "Sales Team", "load_type": "Incremental"},
+    FOC: {"data_owner": "Marketing Team", "load_type": "Incremental"},
+}
+
 
 @dataclass(frozen=True)
 class Model:

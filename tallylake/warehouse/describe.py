@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 
 from py4j.protocol import Py4JJavaError
@@ -16,9 +17,8 @@ from tallylake.profiling.tables import ESTIMATED_SIZE_MB, EXAMPLE_ROWS, profile_
 from tallylake.quality.checks import evaluate, summarize
 from tallylake.quality.suites import DIMENSION_TESTS, MODEL_TESTS, RAW_EXPECTATIONS
 from tallylake.session import in_parallel, local_table
-from tallylake.sources.footers import parquet_footers
 from tallylake.storage import materialize
-from tallylake.warehouse.catalog import INTERMEDIATE, MARTS, RAW, STAGING, catalog_entry
+from tallylake.warehouse.catalog import BUSINESS_METADATA, INTERMEDIATE, MARTS, RAW, STAGING, catalog_entry
 from tallylake.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -37,18 +37,20 @@ LAYER_BY_PREFIX = {
 }
 UNKNOWN_LAYER = "Unknown"
 
+_CHECKS = RAW_EXPECTATIONS | MODEL_TESTS | DIMENSION_TESTS
+
 
 def discover_tables(spark: SparkSession, schemas: str = "*") -> DataFrame:
     """Every table and view in the schemas that match a pattern, whoever made it, with its size.
 
-    Layer and subject are read from its name. One that cannot be read is listed without a size.
+    Layer and title are read from its name. One that cannot be read is listed without a size.
     """
 
     def measure(table: Table) -> tuple:
-        entry = (table.database, table.name, "view" if table.tableType == "VIEW" else "table")
+        entry = (table.name, table.database, "view" if table.tableType == "VIEW" else "table")
         try:
             rows = spark.table(f"{quoted(table.database)}.{quoted(table.name)}")
-            return (*entry, rows.count(), len(rows.columns))
+            return (*entry, rows.count(), rows.columns)
         except (PySparkException, Py4JJavaError) as error:
             logger.warning("Could not read %s.%s: %s", table.database, table.name, error)
             return (*entry, None, None)
@@ -56,25 +58,64 @@ def discover_tables(spark: SparkSession, schemas: str = "*") -> DataFrame:
     catalog = spark.catalog
     listed = (table for schema in catalog.listDatabases(schemas) for table in catalog.listTables(schema.name))
     sizes = in_parallel(spark, measure, [table for table in listed if not table.isTemporary])
-    columns = "schema_name string, table_name string, materialization string, row_count bigint, column_count int"
+    columns = "table_name string, schema_name string, table_type string, row_count bigint, column_names array<string>"
     subject = f"if(layer = {literal(UNKNOWN_LAYER)}, table_name, substr(table_name, instr(table_name, '_') + 1))"
-    return local_table(spark, sizes, columns).select(
-        "*",
+    found = local_table(spark, sizes, columns).select("*", *named(column_count="array_size(column_names)"))
+    return found.select(
+        *("table_name", "schema_name", "table_type"),
         *named(
             layer=lookup("regexp_extract(table_name, '^([a-z]+)_')", LAYER_BY_PREFIX, literal(UNKNOWN_LAYER)),
-            subject=f"initcap(replace({subject}, '_', ' '))",
-            estimated_size_mb=ESTIMATED_SIZE_MB,
+            title=f"initcap(replace({subject}, '_', ' '))",
         ),
+        *("row_count", "column_names"),
+        *named(estimated_size_mb=ESTIMATED_SIZE_MB),
     )
 
 
-def file_layout(warehouse: Warehouse, table: str) -> DataFrame:
-    """The files of a stored table by Parquet format version: how many, how large, and their row groups."""
-    if catalog_entry(table).materialization == "view":
-        raise ValueError(f"{table} is a view and has no files of its own")
-    footers = parquet_footers(warehouse.spark, warehouse.table(table).inputFiles())
-    totals = {name: f"sum({name})" for name in ("size_bytes", "row_groups", "row_count")}
-    return footers.groupBy("format_version").agg(*named(files="count(*)", largest_bytes="max(size_bytes)", **totals))
+def report_tables(
+    warehouse: Warehouse,
+    tables: Sequence[str],
+    example_rows: int = EXAMPLE_ROWS,
+    metadata: Mapping[str, Mapping[str, str]] = BUSINESS_METADATA,
+) -> DataFrame:
+    """A row per table with its size, schema, business metadata, check results and example rows as JSON.
+
+    The checks run on the whole published table. An absent table has ``found`` false and nothing else.
+    """
+
+    def report(table: str) -> tuple:
+        if not warehouse.has(table):
+            return (table, False, *[None] * 9)
+        rows, checks, business = warehouse.table(table), _CHECKS.get(table, ()), metadata.get(table, {})
+        results = evaluate(rows, checks, warehouse.table).collect() if checks else []
+        failed = sorted(f"{result.kind}_{result.column_name}" for result in results if not result.success)
+        examples = rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").take(example_rows)
+        return (
+            table,
+            True,
+            results[0].row_count if results else rows.count(),
+            [f"{name} {data_type}" for name, data_type in rows.dtypes],
+            len(rows.columns),
+            business.get("data_owner"),
+            business.get("load_type"),
+            len(checks),
+            failed,
+            len(checks) - len(failed),
+            [example for (example,) in examples],
+        )
+
+    schema = """
+        table_name string, found boolean, row_count bigint, column_types array<string>, column_count int,
+        data_owner string, load_type string, checks bigint, failed_checks array<string>, passed bigint,
+        sample_rows array<string>"""
+    reports = in_parallel(warehouse.spark, report, dict.fromkeys(tables))
+    return local_table(warehouse.spark, reports, schema).select(
+        *("table_name", "found", "row_count", "column_types"),
+        *named(estimated_size_mb=ESTIMATED_SIZE_MB),
+        *("data_owner", "load_type", "checks", "failed_checks"),
+        *named(success_pct="try_divide(100D * passed, checks)"),
+        "sample_rows",
+    )
 
 
 def describe_table(warehouse: Warehouse, table: str, example_rows: int = EXAMPLE_ROWS) -> dict:
@@ -92,7 +133,7 @@ def describe_table(warehouse: Warehouse, table: str, example_rows: int = EXAMPLE
         "suggestions": listed(suggestions(columns, size.row_count)),
         "examples": listed(rows.limit(example_rows)),
     }
-    if checks := (RAW_EXPECTATIONS | MODEL_TESTS | DIMENSION_TESTS).get(table):
+    if checks := _CHECKS.get(table):
         results = materialize(evaluate(rows, checks, warehouse.table).drop("row_count"))
         report |= {"checks": listed(results), "checks_by_category": listed(summarize(results, "category"))}
     return report

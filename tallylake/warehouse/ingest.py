@@ -8,13 +8,14 @@ from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.observability.run_log import RunLog
-from tallylake.quality.checks import Check, evaluate
+from tallylake.observability.run_log import RunContext, RunLog
+from tallylake.quality.checks import Check, failure_count
+from tallylake.quality.raw_layer import agreed_measures
 from tallylake.session import in_parallel, local_table
 from tallylake.sources.formats import FormatOptions
 from tallylake.sources.tables import CUSTOMERS, FOC, SALES, SCHEMAS, table_path
-from tallylake.sources.urls import is_database, open_source
-from tallylake.storage import materialize, read_document
+from tallylake.sources.urls import open_source
+from tallylake.storage import read_document
 from tallylake.warehouse.store import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -97,21 +98,24 @@ def ingest(warehouse: Warehouse, sources: Sequence[Source], log: RunLog) -> list
 
 
 def _load(warehouse: Warehouse, source: Source, log: RunLog) -> LoadResult:
-    with log.data_operation("extract", source.name) as extract:
+    """The source is read once and measured as it is staged, so the rows that are published are those checked."""
+    with log.data_operation("extract", source.target) as extract:
         rows = open_source(warehouse.spark, source.url, SCHEMAS.get(source.target), source.options)
-        if is_database(source.url):
-            # A database may change at any time, and the rows that are loaded must be those that were checked.
-            rows = materialize(rows)
-        verdicts = evaluate(rows, source.gate()).collect()
-        extract["record_count"] = source_rows = verdicts[0].row_count
-    failed = [f"{verdict.kind}({verdict.column_name})" for verdict in verdicts if not verdict.success]
+        gate = {
+            f"{check.kind}({check.column})": f"BIGINT({failure_count(check, rows.schema)})" for check in source.gate()
+        }
+        staged = warehouse.stage(source.target, rows, gate | agreed_measures(source.target, rows))
+        extract["record_count"] = source_rows = staged.measures["row_count"]
+    with log.data_operation("check", source.target) as check:
+        failed = [name for name in gate if staged.measures[name] != 0]
+        check.update(record_count=source_rows, success=not failed)
     log.quality_check(f"{source.target}_gate", passed=not failed, failed_checks=failed)
     if failed:
         return LoadResult(source.name, source.target, "rejected", source_rows)
     with log.data_operation("load", source.target) as load:
-        warehouse.publish_table(source.target, rows)
-        load["record_count"] = warehouse.table(source.target).count()
-    return LoadResult(source.name, source.target, "loaded", source_rows, load["record_count"])
+        warehouse.publish(staged)
+        load["record_count"] = source_rows
+    return LoadResult(source.name, source.target, "loaded", source_rows, source_rows)
 
 
 def require_loaded(results: Sequence[LoadResult]) -> None:
@@ -133,9 +137,11 @@ def ingestion_report(spark: SparkSession, results: Sequence[LoadResult]) -> Data
     return local_table(spark, [(*astuple(result), run_ok) for result in results], schema)
 
 
-def run_ingestion(warehouse: Warehouse, sources: Sequence[Source], environment: str = "production") -> list[LoadResult]:
+def run_ingestion(
+    warehouse: Warehouse, sources: Sequence[Source], context: RunContext = RunContext()
+) -> list[LoadResult]:
     """Ingest as a run of its own in the warehouse's event log."""
-    with RunLog(warehouse.spark, f"{warehouse.root}/logs", "ingestion", environment=environment) as log:
+    with RunLog(warehouse.spark, warehouse.logs, "ingestion", context=context) as log:
         results = ingest(warehouse, sources, log)
         log.success = all(result.ok for result in results)
     return results

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.sources.tables import FOC, SALES, read_table
 from tallylake.warehouse import marts, persona_history, views
+from tallylake.warehouse.build import build_models, record_personas
+from tallylake.warehouse.catalog import DERIVED
 from tallylake.warehouse.store import Warehouse
 
 
@@ -26,3 +28,13 @@ def open_warehouse(spark: SparkSession, data_dir: str, root: str | None = None)
     warehouse = Warehouse(spark, root)
     warehouse.link_raw_tables(data_dir)
     return warehouse
+
+
+def built_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
+    """The warehouse at ``root`` as it is, if anything was built there; otherwise one built from the data folder."""
+    warehouse = Warehouse(spark, root)
+    if not any(map(warehouse.has, DERIVED)):
+        warehouse.link_raw_tables(data_dir)
+        record_personas(warehouse, read_assignments(spark, data_dir))
+        build_models(warehouse)
+    return warehouse

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators.relational import uniform_sample, union_all
-from tallylake.sources.tables import CUSTOMERS, FOC, SALES, read_table, table_path
+from tallylake.sources.tables import CUSTOMERS, FOC, RAW_TABLES, SALES, read_table, table_path
 from tallylake.storage import materialize, new_folder, write_table
 from tallylake.warehouse import marts, persona_history, summary, views
 from tallylake.warehouse.build import (
@@ -20,15 +20,24 @@ from tallylake.warehouse.build import (
     run_model_tests,
 )
 from tallylake.warehouse.catalog import TRANSACTIONS_VIEW
+from tallylake.warehouse.describe import report_tables
 from tallylake.warehouse.export import SAMPLE_ROWS, export_facts
 from tallylake.warehouse.incremental import IncrementalFacts
 from tallylake.warehouse.ingest import Source, folder_sources, ingestion_report, run_ingestion
-from tallylake.warehouse.inputs import open_warehouse, read_assignments, read_measures, read_transactions
+from tallylake.warehouse.inputs import (
+    built_warehouse,
+    open_warehouse,
+    read_assignments,
+    read_measures,
+    read_transactions,
+)
 from tallylake.warehouse.store import Warehouse
 
 # The loads before the last booking month, those of that month, and everything that came later.
 CLOSING_CUTOFFS = (datetime(2024, 12, 1), datetime(2025, 1, 1), None)
 
+REPORTED_TABLES = (*RAW_TABLES, "stg_customers", "fct_transactions", "fct_returns")
+
 
 def ingest_raw_sources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land customers, sales, free goods and returns in the raw layer, and report what became of each source."""
@@ -143,6 +152,13 @@ def build_warehouse(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def warehouse_table_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, tables: Sequence[str] = REPORTED_TABLES
+) -> DataFrame:
+    """Size, schema, business metadata, check results and example rows of tables of the built warehouse."""
+    return report_tables(built_warehouse(spark, data_dir, output), tables)
+
+
 def reset_and_rebuild_models(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str = "int_transactions_unified"
 ) -> DataFrame:

@@ -7,28 +7,41 @@ import json
 import logging
 import re
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from string import Template
 
 from pyspark import StorageLevel
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tallylake.functions.sql import literal, named
 from tallylake.operators.relational import union_all
 from tallylake.profiling.tables import ESTIMATED_SIZE_MB
 from tallylake.session import local_table
-from tallylake.sources.tables import RAW_TABLES, SCHEMAS, table_path
+from tallylake.sources.tables import CUSTOMERS, RAW_TABLES, SCHEMAS, table_path
 from tallylake.sources.versioned import UpsertTable
 from tallylake.storage import absolute, add_note, exists, latest_note, matching_paths, new_folder, overwrite_parquet
 from tallylake.warehouse.catalog import DERIVED, LAYERS, MODELS, catalog_entry, model_descriptions
-from tallylake.warehouse.views import DEFAULT_RULES, BusinessRules, model_sql
+from tallylake.warehouse.views import DEFAULT_RULES, STAGED_FROM, BusinessRules, model_sql
 
 logger = logging.getLogger(__name__)
 
 PERSONA_SCHEMA = "customer_id bigint, period_key int, cluster_id int, assigned_at timestamp_ntz, persona string"
 
+# The views that have exactly one row for each row of a raw table.
+_SAME_ROWS_AS = {**STAGED_FROM, "stg_customers": CUSTOMERS}
+
+
+@dataclass(frozen=True)
+class StagedTable:
+    """Rows that are written but not yet published, and what was measured on the way, ``row_count`` included."""
+
+    table: str
+    layout: dict
+    measures: dict[str, int | None]
+
 
 class MissingTableError(LookupError):
     """A warehouse object is needed that has not been loaded or built."""
@@ -54,6 +67,7 @@ class Warehouse:
         self.schemas = [f"{self.name}_{layer.lower()}" for layer in LAYERS]
         self.rules = rules
         self.reports = f"{self.root}/reports"
+        self.logs = f"{self.root}/logs"
         self.personas = UpsertTable(spark, f"{self.root}/personas", PERSONA_SCHEMA, ["customer_id", "period_key"])
         self._schema_lock = threading.Lock()
         self._cached_views: set[str] = set()
@@ -76,19 +90,45 @@ class Warehouse:
             location = absolute(self.spark, table_path(data_dir, table))
             if not exists(self.spark, location):
                 raise FileNotFoundError(f"No table {table} in {data_dir}")
-            self._publish_location(table, location, SCHEMAS[table], ())
+            self.publish(StagedTable(table, _layout(location, SCHEMAS[table]), {}))
 
     def publish_table(self, table: str, rows: DataFrame) -> None:
-        """Create or replace a table. One that the catalogue does not list goes to the raw layer.
+        """Create or replace a table. One that the catalogue does not list goes to the raw layer."""
+        self.publish(self.stage(table, rows))
+
+    def stage(self, table: str, rows: DataFrame, aggregates: Mapping[str, str] | None = None) -> StagedTable:
+        """Write a table's next rows, and take their count and the named ``aggregates`` from that same pass.
 
-        A table takes turns between two folders and is switched over when the new rows are complete. Until then,
-        and after a failure, readers have the old ones; ``rows`` may be derived from those.
+        A table takes turns between two folders. Until ``publish``, and after a failure, readers have the old rows;
+        ``rows`` may be derived from those.
         """
-        side = "b" if self.has(table) and self._location(table).endswith("/a") else "a"
+        side = "b" if self.has(table) and self.location(table).endswith("/a") else "a"
         location = f"{self.root}/{_layer(table)}/{table}/{side}"
-        partition_by = catalog_entry(table).partition_by
-        overwrite_parquet(rows, location, partition_by)
-        self._publish_location(table, location, rows.schema.toNullable().toDDL(), partition_by)
+        partition_by, wanted = catalog_entry(table).partition_by, named(row_count="count(*)", **(aggregates or {}))
+        if partition_by:
+            # What is observed before a shuffle counts twice if an executor is lost, so the files are measured.
+            overwrite_parquet(rows, location, partition_by)
+            measures = self.spark.read.schema(rows.schema).parquet(location).agg(*wanted).first().asDict()
+        else:
+            observation = Observation()
+            overwrite_parquet(rows.observe(observation, *wanted), location)
+            measures = observation.get
+        return StagedTable(table, _layout(location, rows.schema.toNullable().toDDL(), partition_by), measures)
+
+    def publish(self, staged: StagedTable) -> None:
+        """Switch a table over. Spark's catalog cannot do that in one step: for a moment the table is missing."""
+        self._register_table(staged.table, **staged.layout)
+        self._note(staged.table, {"kind": "table", "layout": staged.layout, "measures": staged.measures})
+
+    def measures(self, table: str) -> dict[str, int | None]:
+        """What was measured while a published table was written; empty for views and linked tables."""
+        return latest_note(self.spark, self._notes(table)).get("measures", {})
+
+    def location(self, table: str) -> str:
+        details = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").collect()[0][0])
+        if "location" not in details:
+            raise ValueError(f"{table} is a view and has no files of its own")
+        return details["location"]
 
     def publish_view(self, model: str) -> None:
         self._register_view(model)
@@ -125,12 +165,15 @@ class Warehouse:
     def structure(self) -> DataFrame:
         """Every expected or published object with its description, whether it was found, and its size."""
         names = list(dict.fromkeys([*MODELS, *self._ever_published()]))
-        sizes = [local_table(self.spark, [], "table_name string, row_count bigint, column_count int")]
+        known, sizes = [], []
         for name in filter(self.has, names):
-            rows = self.table(name)
-            sizes.append(
-                rows.agg(*named(table_name=literal(name), row_count="count(*)", column_count=str(len(rows.columns))))
-            )
+            rows, count = self.table(name), self.measures(_SAME_ROWS_AS.get(name, name)).get("row_count")
+            if count is None:
+                size = named(table_name=literal(name), row_count="count(*)", column_count=str(len(rows.columns)))
+                sizes.append(rows.agg(*size))
+            else:
+                known.append((name, count, len(rows.columns)))
+        sizes.append(local_table(self.spark, known, "table_name string, row_count bigint, column_count int"))
         return (
             model_descriptions(self.spark, names)
             .join(union_all(sizes), "table_name", "left")
@@ -144,22 +187,17 @@ class Warehouse:
             )
         )
 
-    def _location(self, table: str) -> str:
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").first()[0]
-        return json.loads(details)["location"]
-
-    def _publish_location(self, table: str, location: str, columns: str, partition_by: Sequence[str]) -> None:
-        layout = {"location": location, "columns": columns, "partition_by": partition_by}
-        self._register_table(table, **layout)
-        self._note(table, {"kind": "table", "layout": layout})
-
     def _register_table(self, table: str, location: str, columns: str, partition_by: Sequence[str]) -> None:
+        """The entry gets its partitions under another name, so that no reader finds the table empty."""
         name = self._in_schema(table)
+        entry = f"{name}__next" if partition_by else name
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {partitioning} LOCATION {literal(location)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+        self.spark.sql(f"CREATE TABLE {entry} ({columns}) USING parquet {partitioning} LOCATION {literal(location)}")
         if partition_by:
-            self.spark.catalog.recoverPartitions(name)
+            self.spark.catalog.recoverPartitions(entry)
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"ALTER TABLE {entry} RENAME TO {name}")
 
     def _register_view(self, model: str) -> None:
         inputs = {name: self.qualified(name) for name in MODELS[model].depends_on}
@@ -192,6 +230,10 @@ class Warehouse:
                 self._register_view(model)
 
 
+def _layout(location: str, columns: str, partition_by: Sequence[str] = ()) -> dict:
+    return {"location": location, "columns": columns, "partition_by": partition_by}
+
+
 def _identifier(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a plain schema or table name")

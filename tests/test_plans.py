@@ -4,14 +4,14 @@ from dataclasses import replace
 import pytest
 
 from tallylake.observability import logs
-from tallylake.observability.run_log import read_run_logs
+from tallylake.observability.run_log import RunContext, read_run_logs
 from tallylake.plans import daily, jobs
 from tallylake.plans.stages import RunSettings, run_stages
 from tallylake.warehouse.ingest import IngestionError, folder_sources
 from tallylake.warehouse.store import Warehouse
 from tests.support import as_dicts, assert_same_rows, expected
 
-NIGHTLY = RunSettings("nightly", "test", retry_delay_seconds=0)
+NIGHTLY = RunSettings("nightly", RunContext("test"), retry_delay_seconds=0)
 
 
 def test_a_stage_is_retried_twice_and_finished_stages_are_skipped(spark):
@@ -62,7 +62,10 @@ def test_the_daily_run_stops_at_missing_or_refused_sources(spark, awkward_dir, t
     assert not warehouse.has("stg_customers")
 
 
-def test_end_to_end_personas_reach_every_fact_row(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("has_history", [False, True])
+def test_end_to_end_personas_reach_every_fact_row(spark, awkward_dir, tmp_path, has_history):
+    if has_history:
+        jobs.daily_warehouse_run(spark, awkward_dir, str(tmp_path))
     found = {row["customer_id"]: row for row in as_dicts(jobs.raw_to_persona_facts(spark, awkward_dir, str(tmp_path)))}
     known = {row["customer_id"] for row in expected("stg_customers", awkward_dir)}
     totals = expected("stream_customer_totals", awkward_dir)

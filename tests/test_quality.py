@@ -49,7 +49,8 @@ def test_validation_reports_unreadable_empty_and_incomplete_tables(spark, tmp_pa
     spark.range(2).toDF("customer_id").write.parquet(f"{tmp_path}/{CUSTOMERS}.parquet")
     checks = jobs.validate_raw_layer(spark, str(tmp_path), str(tmp_path), {CUSTOMERS: 2, SALES: 0, FOC: 0}).collect()
     failed = {(row.table_name, row.check_name): row.observed for row in checks if not row.passed}
-    assert failed == {(CUSTOMERS, "required_columns"): 3, (FOC, "row_count"): None}
+    unreadable = {(FOC, name): None for name in ("row_count", "required_columns", "month_range")}
+    assert len(checks) == 9 and failed == {(CUSTOMERS, "required_columns"): 3, **unreadable}
     report = read_document(spark, f"{tmp_path}/raw_quality.json")["tables"]
     found = {table: (entry["status"], entry["row_count"]) for table, entry in report.items()}
     assert found == {CUSTOMERS: ("OK", 2), SALES: ("EMPTY", 0), FOC: ("ERROR", None)}

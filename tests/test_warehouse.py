@@ -5,13 +5,14 @@ from datetime import date, datetime
 import pytest
 
 from tallylake.observability import logs
-from tallylake.observability.run_log import read_run_logs
+from tallylake.observability.run_log import RunContext, read_run_logs
 from tallylake.session import local_table
+from tallylake.sources.footers import file_layout
 from tallylake.sources.tables import CUSTOMERS, FOC, SALES, read_table
 from tallylake.storage import read_document
 from tallylake.warehouse import build, jobs, marts, persona_history, views
 from tallylake.warehouse.catalog import DERIVED, TRANSACTIONS_VIEW, select_models
-from tallylake.warehouse.describe import discover_tables, file_layout
+from tallylake.warehouse.describe import discover_tables
 from tallylake.warehouse.export import export_facts
 from tallylake.warehouse.incremental import IncrementalFacts
 from tallylake.warehouse.ingest import IngestionError, Source, folder_sources, require_loaded, run_ingestion
@@ -71,6 +72,21 @@ def test_each_source_has_its_own_gate(spark, awkward_dir, tmp_path):
     assert [(run.status, run.tables_loaded, run.error_count) for run in runs] == [("succeeded", 3, 0), ("failed", 1, 2)]
 
 
+def test_the_audit_trail_names_who_loaded_what(spark, tmp_path):
+    warehouse = Warehouse(spark)
+    (tmp_path / "returns.csv").write_text("id\n1\n2\n")
+    for expected_rows, context in ((2, RunContext(version="7")), (3, RunContext("test", "kim", "app", "8"))):
+        run_ingestion(warehouse, [Source("returns", f"{tmp_path}/returns.csv", "raw_returns", expected_rows)], context)
+    first, second = ("tallylake", "7", "production", "system"), ("app", "8", "test", "kim")
+    assert sorted(map(tuple, logs.audit_trail(read_run_logs(spark, warehouse.logs)).collect())) == [
+        *((1, step, "raw_returns", 2, True, *first) for step in ("check", "extract", "load")),
+        (1, "run_end", "*", 2, True, *first),
+        (2, "check", "raw_returns", 2, False, *second),
+        (2, "extract", "raw_returns", 2, True, *second),
+        (2, "run_end", "*", 0, False, *second),
+    ]
+
+
 def test_model_selection():
     assert select_models() == list(DERIVED)
     assert select_models(["staging"]) == ["stg_customers", *views.STAGED_FROM]
@@ -143,9 +159,9 @@ def test_discovery_lists_stray_and_broken_objects_too(spark, tmp_path):
     spark.sql(f"DROP TABLE {schema}.raw_gone")
     found = discover_tables(spark, "|".join(warehouse.schemas)).drop("schema_name", "estimated_size_mb")
     assert sorted(map(tuple, found.collect())) == [
-        ("dim_old", "view", None, None, "Marts", "Old"),
-        ("my_notes", "view", 2, 2, "Unknown", "My Notes"),
-        ("raw_price_list", "table", 3, 1, "Raw", "Price List"),
+        ("dim_old", "view", "Marts", "Old", None, None),
+        ("my_notes", "view", "Unknown", "My Notes", 2, ["id", "again"]),
+        ("raw_price_list", "table", "Raw", "Price List", 3, ["id"]),
     ]
 
 
@@ -153,10 +169,11 @@ def test_the_file_layout_comes_from_the_footers(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "a b"))
     warehouse.publish_table("raw_numbers", spark.range(0, 100, 1, 4))
     sizes = [file.stat().st_size for file in tmp_path.rglob("part-*.parquet")]
-    (layout,) = file_layout(warehouse, "raw_numbers").drop("format_version").collect()
+    (layout,) = file_layout(spark, warehouse.location("raw_numbers")).drop("format_version").collect()
     assert tuple(layout) == (4, max(sizes), sum(sizes), 4, 100)
+    spark.sql(f"CREATE VIEW {warehouse.qualified('raw_view')} AS SELECT 1 AS one")
     with pytest.raises(ValueError, match="is a view"):
-        file_layout(warehouse, "stg_customers")
+        warehouse.location("raw_view")
 
 
 def test_only_newer_assignments_replace_stored_ones(spark):
@@ -190,6 +207,28 @@ def test_each_increment_equals_a_rebuild_despite_repeats_and_a_crash(spark, awkw
         incremental.merge(sales, foc, 5)
 
 
+def test_free_goods_that_land_after_the_sales_of_their_load_are_merged(spark, tmp_path):
+    incremental, sales = IncrementalFacts(spark, str(tmp_path)), frame(spark, SALES, [sale(1, 5)])
+    incremental.merge(sales, frame(spark, FOC, []))
+    incremental.merge(sales, frame(spark, FOC, [{**sale(0, 5), "foc_id": 1, "quantity_foc": 7}]))
+    assert tuple(incremental.facts.read().select("sold_quantity", "foc_quantity").first()) == (5, 7)
+
+
+def test_a_small_load_with_an_old_correction_touches_only_its_own_partitions(spark, tmp_path):
+    incremental, no_foc = IncrementalFacts(spark, str(tmp_path), ids_per_range=10), frame(spark, FOC, [])
+    ledger, facts = incremental.ledger.table, incremental.facts
+    ledger.snapshot_every = facts.snapshot_every = 1
+    history = [sale(number, 0, month=1 + number // 10) for number in range(50)]
+    incremental.merge(frame(spark, SALES, history), no_foc)
+    for untouched in [*tmp_path.rglob("id_range=[123]/*.parquet"), *tmp_path.rglob("period_key=20240[234]/*.parquet")]:
+        untouched.write_text("damaged on purpose: reading this file would fail")
+    incremental.merge(frame(spark, SALES, [*history, sale(3, 1, quantity=6), sale(49, 1, month=6)]), no_foc)
+    assert ledger.snapshots.partitions(2) == ["id_range=0", "id_range=4"]
+    assert facts.snapshots.partitions(2) == [f"period_key={period}" for period in (202401, 202405, 202406)]
+    changed = facts.read(where="period_key IN (202401, 202405, 202406)").select("period_key", "sold_quantity")
+    assert dict(changed.collect()) == {202401: 51, 202405: 45, 202406: 5}
+
+
 def test_the_wide_summary_holds_every_known_customers_totals(spark, awkward_dir):
     wide = as_dicts(jobs.marts_customer_summary(spark, awkward_dir))
     assert len({row["surrogate_id"] for row in wide}) == read_table(spark, awkward_dir, CUSTOMERS).count()
