@@ -7,9 +7,10 @@ from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.functions.sql import named
-from tallylake.segmentation import clusters, features, personas
+from tallylake.segmentation import backfill, clusters, features, personas
 from tallylake.segmentation.features import BUSINESS_FEATURES, FEATURES
 from tallylake.segmentation.kmeans import Points, fit_kmeans
 from tallylake.segmentation.model import SEED, SegmentationModel, fit_named_clusters
@@ -21,11 +22,15 @@ from tallylake.session import local_table
 from tallylake.sources.tables import CUSTOMERS, read_table
 from tallylake.storage import materialize, new_folder, write_document, write_table
 from tallylake.warehouse import persona_history, summary
-from tallylake.warehouse.inputs import read_assignments, read_measures
+from tallylake.warehouse.build import summary_as_of
+from tallylake.warehouse.inputs import built_warehouse, read_assignments, read_measures
 from tallylake.warehouse.jobs import marts_customer_summary
+from tallylake.warehouse.marts import FACT_GRAIN, totals_by
 from tallylake.warehouse.persona_history import PERSONA_BY_CLUSTER
 from tallylake.warehouse.views import DEFAULT_RULES
 
+YEAR_BEFORE = SegmentationSettings(snapshot=date(2023, 12, 1), min_transactions=3, k_max=8)
+
 
 def _own_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features_as_of(None, read_measures(spark, data_dir), read_table(spark, data_dir, CUSTOMERS))
@@ -161,6 +166,33 @@ def segment_customers(
     return segments.select("customer_id", *BUSINESS_FEATURES, "k", "cluster_id", "persona")
 
 
+def segment_past_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: SegmentationSettings = YEAR_BEFORE,
+    warehouse_root: str | None = None,
+) -> DataFrame:
+    """Segment the active customers as they stood at a past date, from the built warehouse."""
+    snapshot = settings.snapshot or DEFAULT_RULES.last_month
+    wide = materialize(summary_as_of(built_warehouse(spark, data_dir, warehouse_root), snapshot))
+    segments = segment(wide, output or new_folder(spark, "segmentation"), settings)
+    return segments.select("customer_id", "snapshot_date", *BUSINESS_FEATURES, "k", "cluster_id", "persona")
+
+
+def backfill_persona_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Give every past month of every customer a persona under today's model; save the model and the changes too."""
+    output = output or new_folder(spark, "backfill")
+    facts = materialize(totals_by(read_measures(spark, data_dir), *FACT_GRAIN))
+    customers = read_table(spark, data_dir, CUSTOMERS)
+    model = fit_named_clusters(materialize(_features_as_of(None, facts, customers).select(*BUSINESS_FEATURES)))
+    model.save(spark, output)
+    scored = backfill.score_history(backfill.monthly_features(facts, customers), model, DEFAULT_RULES.last_period)
+    history = write_table(scored, output, "persona_history")
+    write_table(backfill.changes_in(history), output, "persona_status_changes")
+    return history
+
+
 def segment_with_manual_personas(
     spark: SparkSession,
     data_dir: str,
@@ -190,7 +222,9 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Fit and save a model on an earlier snapshot, then load it and score today's customers without refitting."""
     output = output or new_folder(spark, "model")
-    measures, customers = materialize(read_measures(spark, data_dir)), read_table(spark, data_dir, CUSTOMERS)
+    cutoff = trained_through.year * 100 + trained_through.month
+    sides = read_measures(spark, data_dir).withColumn("period_key", F.expr(f"{cutoff} + INT(period_key > {cutoff})"))
+    measures, customers = materialize(totals_by(sides, *FACT_GRAIN)), read_table(spark, data_dir, CUSTOMERS)
     training = materialize(_features_as_of(trained_through, measures, customers).select(*BUSINESS_FEATURES))
     fit_named_clusters(training).save(spark, output)
     scored = SegmentationModel.load(spark, output).score(_features_as_of(None, measures, customers))

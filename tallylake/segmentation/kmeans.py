@@ -1,15 +1,17 @@
 """K-means for several values of k at once.
 
 Ten restarts of Spark ML's k-means for each of six values of k would read the customers about a thousand times.
-Here restarts only compete for the starting centres, on a weighted sample of fixed size (a lightweight coreset:
-Bachem, Lucic and Krause, KDD 2018). Lloyd's iterations then run on all customers, and each pass over them advances
-the models of every k.
+Here a weighted sample of fixed size (a lightweight coreset: Bachem, Lucic and Krause, KDD 2018) only proposes
+starting centres. Several different proposals for each k then run Lloyd's iterations on all customers, whose cost
+decides among them. Each pass over the customers advances all these models together.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,11 @@ from tallylake.segmentation.scaling import Scaler
 from tallylake.session import task_count
 from tallylake.storage import materialize
 
+logger = logging.getLogger(__name__)
+
 CORESET_SIZE = 4096
 RESTARTS = 20
+COMPETING_STARTS = 5
 DRAWS_PER_CENTRE = 3
 MAX_PASSES = 300
 
@@ -93,11 +98,15 @@ class Points:
 
 @dataclass(frozen=True)
 class Fit:
-    """Centres, with the customers nearest to each and their summed squared distances."""
+    """Centres, with the customers nearest to each and their summed squared distances.
+
+    ``converged`` is false if the centres were still moving after ``MAX_PASSES``.
+    """
 
     centres: np.ndarray
     sizes: tuple[int, ...]
     wcss: float
+    converged: bool = False
 
     @property
     def k(self) -> int:
@@ -115,12 +124,43 @@ def fit_kmeans(points: Points, ks: Iterable[int], tolerance: float = TOLERANCE)
     importance = f"(1 / {points.distinct} + weight / {points.customers} + {spread_share}) / 3"
     coreset = points.sample(f"{CORESET_SIZE} * {importance}").toArrow().sort_by("draw")
     sample, weights = matrix(coreset["point"]), coreset["weight"].to_numpy()
-    starts = [_best_start(sample, weights, k, np.random.default_rng([points.seed, k])) for k in ks]
-    return refine(points, starts, tolerance)
+    starts = [start for k in ks for start in _proposals(sample, weights, k, np.random.default_rng([points.seed, k]))]
+    with _cached(points.rows):
+        rivals = _iterate(points, starts, max(tolerance, SWEEP_TOLERANCE))
+        winners = [min((fit for fit in rivals if fit.k == k), key=lambda fit: _rounded(fit.wcss)) for k in ks]
+        if tolerance < SWEEP_TOLERANCE:
+            winners = _iterate(points, [fit.centres for fit in winners], tolerance)
+    return _reported(winners)
 
 
 def refine(points: Points, starts: Sequence[np.ndarray], tolerance: float = TOLERANCE) -> list[Fit]:
     """Run Lloyd's iterations on all points from each set of starting centres."""
+    with _cached(points.rows):
+        return _reported(_iterate(points, starts, tolerance))
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
+def _rounded(cost: float) -> float:
+    """Costs that differ only by the order of their sums are equal, so that a rerun makes the same choice."""
+    return float(f"{cost:.9e}")
+
+
+def _reported(fits: list[Fit]) -> list[Fit]:
+    for fit in fits:
+        if not fit.converged:
+            logger.warning("K-means with k = %d had not converged after %d passes", fit.k, MAX_PASSES)
+    return fits
+
+
+def _iterate(points: Points, starts: Sequence[np.ndarray], tolerance: float) -> list[Fit]:
     moving, fits = dict(enumerate(starts)), {}
     for _ in range(MAX_PASSES):
         for (model, centres), sums in zip(list(moving.items()), _cluster_sums(points.rows, list(moving.values()))):
@@ -130,6 +170,7 @@ def refine(points: Points, starts: Sequence[np.ndarray], tolerance: float = TOLE
             if not sums[:, 0].all():
                 moving[model][sums[:, 0].argmin()] = _farthest_point(points.rows, centres)
             elif np.abs(moving[model] - centres).max() <= tolerance:
+                fits[model] = replace(fits[model], converged=True)
                 del moving[model]
         if not moving:
             break
@@ -172,8 +213,8 @@ def _farthest_point(rows: DataFrame, centres: np.ndarray) -> list[float]:
     return rows.agg(*named(point=f"max(struct({distance}, point)).point")).first().point
 
 
-def _best_start(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ runs on the coreset. Each centre is the best of a few weighted draws."""
+def _proposals(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> list[np.ndarray]:
+    """The best few different outcomes of k-means++ runs on the coreset. Each centre is the best of a few draws."""
 
     def attempt() -> tuple[float, np.ndarray]:
         chosen, gaps, appeal = [], np.full(len(sample), np.inf), weights
@@ -193,5 +234,10 @@ def _best_start(sample: np.ndarray, weights: np.ndarray, k: int, random: np.rand
                 return cost, centres
             centres = _means(sums, centres)
 
-    _, winner = min((attempt() for _ in range(RESTARTS)), key=lambda outcome: outcome[0])
-    return settle(winner, 0)[1]
+    settled: dict[float, np.ndarray] = {}
+    for _, centres in sorted((attempt() for _ in range(RESTARTS)), key=lambda outcome: outcome[0]):
+        cost, centres = settle(centres, 0)
+        settled.setdefault(_rounded(cost), centres)
+        if len(settled) == COMPETING_STARTS:
+            break
+    return list(settled.values())

@@ -20,11 +20,15 @@ SEED = 42
 
 @dataclass(frozen=True)
 class SegmentationModel:
-    """Features with their scaling, the scaled centre of each cluster number, and the clusters' persona names."""
+    """Features with their scaling, the scaled centre of each cluster number, and the clusters' persona names.
+
+    ``snapshot`` is the date of the summary that it was fitted on, if it was fitted on one.
+    """
 
     scaler: Scaler
     centres: list[list[float]]
     personas: dict[int, str] = field(default_factory=dict)
+    snapshot: str | None = None
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add the scaled ``point``, its nearest ``cluster_id`` and ``centre``, their ``distance`` and the ``persona``.
@@ -53,7 +57,8 @@ class SegmentationModel:
             raise FileNotFoundError(f"No segmentation model is saved in {folder}; run the segmentation first")
         saved = read_document(spark, f"{folder}/{MODEL_FILE}")
         scaler = Scaler(**{name: tuple(values) for name, values in saved["scaler"].items()})
-        return cls(scaler, saved["centres"], {int(cluster): name for cluster, name in saved["personas"].items()})
+        personas = {int(cluster): name for cluster, name in saved["personas"].items()}
+        return cls(scaler, saved["centres"], personas, saved.get("snapshot"))
 
 
 def fit_named_clusters(

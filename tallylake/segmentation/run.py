@@ -70,19 +70,20 @@ def segment(summary: DataFrame, folder: str, settings: SegmentationSettings = Se
 
     candidates = sweep(points, range(settings.k_min, settings.k_max + 1))
     if not candidates:
-        raise ValueError(f"{points.distinct} distinct feature rows are too few to try k = {settings.k_min}")
+        raise ValueError(f"{points.distinct} customers with distinct features are too few to try k = {settings.k_min}")
     best = best_by_silhouette(candidates)
     (fit,) = refine(points, [best.fit.centres])
 
-    model = SegmentationModel(scaler, fit.centres.tolist())
+    model = SegmentationModel(scaler, fit.centres.tolist(), snapshot=snapshot.snapshot.isoformat())
     clusters = personas.name_clusters(model.score(features)).collect()
     model = replace(model, personas={cluster.cluster_id: cluster.persona for cluster in clusters})
     model.save(spark, folder)
-    labelled = model.score(features).select(*features.columns, F.lit(fit.k).alias("k"), "cluster_id", "persona")
+    stamp = [F.lit(snapshot.snapshot).alias("snapshot_date"), F.lit(fit.k).alias("k")]
+    labelled = model.score(features).select(*features.columns, *stamp, "cluster_id", "persona")
     segments = write_table(labelled, folder, "customer_segments")
 
     overview = {"snapshot": snapshot.snapshot, "customers": points.customers, "materials": len(snapshot.materials)}
-    quality = {"features": chosen, "k": fit.k, "wcss": fit.wcss, "silhouette": best.silhouette}
+    quality = dict(features=chosen, k=fit.k, wcss=fit.wcss, converged=fit.converged, silhouette=best.silhouette)
     results = {
         "settings": asdict(settings),
         "data": overview,

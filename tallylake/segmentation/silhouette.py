@@ -7,6 +7,7 @@ the standard error of their mean is below 1 / sqrt(probes) however heavy the tai
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -15,11 +16,15 @@ from pyspark.sql import DataFrame
 
 from tallylake.functions.numbers import ratio
 from tallylake.functions.sql import named
+from tallylake.operators.relational import union_all
 from tallylake.segmentation.kmeans import Fit, Points, matrix, squared_distances
+from tallylake.storage import materialize
 
 PROBES = 6000
 PROBES_PER_CLUSTER = 1500
-MAX_PROBES = 500_000
+
+# The probes of one pass are sent to every task. More of them take several passes.
+PROBES_PER_PASS = 200_000
 
 _POINTS_PER_TASK = 1_000_000
 _DISTANCES_AT_ONCE = 250_000
@@ -41,10 +46,18 @@ def probe_silhouettes(members: DataFrame, probes: DataFrame, label: Labeller) ->
 
     Both frames have ``point`` and ``weight``: the customers at that point, or those that a probe stands for.
     """
-    sample = probes.limit(MAX_PROBES + 1).toArrow().combine_chunks()
-    if sample.num_rows > MAX_PROBES:
-        raise ValueError(f"The estimate would need more than {MAX_PROBES} probes; are these really clusters?")
+    sample = probes.limit(PROBES_PER_PASS + 1).toArrow()
+    if sample.num_rows <= PROBES_PER_PASS:
+        return _silhouettes_of(members, sample.combine_chunks(), label)
+    passes = math.ceil(probes.count() / PROBES_PER_PASS)
+    dealt = materialize(probes.select("*", *named(turn=f"pmod(xxhash64(monotonically_increasing_id()), {passes})")))
+    return union_all(
+        materialize(_silhouettes_of(members, dealt.where(f"turn = {turn}").toArrow().combine_chunks(), label))
+        for turn in range(passes)
+    )
+
 
+def _silhouettes_of(members: DataFrame, sample: pa.Table, label: Labeller) -> DataFrame:
     def sum_distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         targets, sums = matrix(sample["point"]), {}
         step = max(_DISTANCES_AT_ONCE // len(targets), 1)

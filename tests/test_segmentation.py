@@ -1,5 +1,7 @@
 """Learned results against brute force in numpy."""
 
+from collections import Counter, defaultdict
+from datetime import date
 from random import Random
 
 import numpy as np
@@ -111,6 +113,33 @@ def test_sweep_is_near_the_best_and_its_scores_are_right(spark, heavy_tailed):
         assert abs(candidate.silhouette - exact_silhouettes(points, distances.argmin(axis=1)).mean()) < 0.02
 
 
+def test_a_small_remote_cluster_among_many_customers_gets_its_centre(spark):
+    random = np.random.default_rng(2)
+    values = np.vstack([random.normal(0, 1, (15 * CORESET_SIZE, 3)), random.normal(150, 1, (6, 3))])
+    (fit,) = fit_kmeans(as_points(members(spark, values)), [2])
+    assert fit.converged and sorted(fit.sizes) == [6, 15 * CORESET_SIZE]
+
+
+def test_all_customers_choose_among_the_starts(spark, monkeypatch):
+    corners = np.array([[x, x, z] for x in (0, 1) for z in (0, 1)], float)
+    poor, good = np.array([[0, 0, -1.0], [0, 0, 1]]), np.array([[-1.0, -1, 0], [1, 1, 0]])
+    monkeypatch.setattr("tallylake.segmentation.kmeans._proposals", lambda *_: [poor, good])
+    assert fit_kmeans(as_points(members(spark, corners)), [2])[0].wcss == pytest.approx(4)
+
+
+def test_a_fit_that_has_not_converged_says_so(spark, heavy_tailed, monkeypatch, caplog):
+    monkeypatch.setattr("tallylake.segmentation.kmeans.MAX_PASSES", 1)
+    (fit,) = refine(as_points(members(spark, heavy_tailed)), [np.eye(3)])
+    assert not fit.converged and "had not converged" in caplog.text
+
+
+def test_many_probes_take_several_passes_with_the_same_result(spark, heavy_tailed, monkeypatch):
+    rows = members(spark, heavy_tailed[:1200], np.arange(1200) % 400)
+    wanted = as_dicts(estimate_silhouettes(rows).selectExpr("cluster_id", "round(silhouette, 4) AS silhouette"))
+    monkeypatch.setattr("tallylake.segmentation.silhouette.PROBES_PER_PASS", 500)
+    assert_same_rows(estimate_silhouettes(rows).selectExpr("cluster_id", "round(silhouette, 4) AS silhouette"), wanted)
+
+
 def test_fit_does_not_depend_on_row_order(spark, heavy_tailed):
     first, second = (fit_kmeans(as_points(members(spark, rows)), [3])[0] for rows in (heavy_tailed, heavy_tailed[::-1]))
     assert first.sizes == second.sizes
@@ -182,6 +211,55 @@ def test_whole_segmentation(spark, tmp_path):
     assert_same_rows(rescored.select(*segments.columns), rows)
 
 
+def features_through(facts, period):
+    """The business features from one customer's fact rows up to a month."""
+    sold, free, transactions = Counter(), Counter(), 0
+    for fact in (fact for fact in facts if fact["period_key"] <= period):
+        sold[fact["material_id"]] += fact["sold_quantity"]
+        free[fact["material_id"]] += fact["foc_quantity"]
+        transactions += fact["sold_transactions"]
+    weighted = sum(quantity * free[material] / (quantity + free[material]) for material, quantity in sold.items())
+    return [sold.total(), weighted / max(sold.total(), 1), transactions]
+
+
+@pytest.fixture(scope="module")
+def facts_by_customer():
+    facts = defaultdict(list)
+    for fact in expected("fct_transactions", given_data("sf0.001")):
+        if fact["known_customer"]:
+            facts[fact["customer_id"]].append(fact)
+    return facts
+
+
+def test_a_past_snapshot_is_segmented_on_its_own_features(spark, facts_by_customer):
+    rows = as_dicts(jobs.segment_past_snapshot(spark, given_data("sf0.001")).orderBy("customer_id"))
+    then = {customer: features_through(facts, 202312) for customer, facts in sorted(facts_by_customer.items())}
+    active = {customer: features for customer, features in then.items() if features[2] >= 3}
+    assert [(row["customer_id"], row["snapshot_date"]) for row in rows] == [(key, date(2023, 12, 1)) for key in active]
+    assert columns(rows) == pytest.approx(np.array(list(active.values())))
+    labels = np.array([row["cluster_id"] for row in rows])
+    assert_good_clustering(standardised(columns(rows)), labels)
+    assert {row["cluster_id"]: row["persona"] for row in rows} == personas_by_the_rules(columns(rows), labels)
+
+
+def test_the_backfilled_history_follows_one_model_month_by_month(spark, facts_by_customer, tmp_path):
+    history = jobs.backfill_persona_history(spark, given_data("sf0.001"), str(tmp_path))
+    model, wanted = SegmentationModel.load(spark, str(tmp_path)), []
+    for customer, facts in facts_by_customer.items():
+        persona, first = None, min(fact["period_key"] for fact in facts)
+        for period in (period for period in range(first, 202413) if 1 <= period % 100 <= 12):
+            features, old_persona = features_through(facts, period), persona
+            point = (np.array(features) - model.scaler.centres) / model.scaler.divisors
+            cluster = int(np.linalg.norm(model.centres - point, axis=1).argmin()) if features[2] else None
+            persona, centre = model.personas.get(cluster, "Not Active"), dict(enumerate(model.centres)).get(cluster)
+            wanted.append(
+                dict(zip(history.columns, (customer, period, *features, cluster, centre, persona, old_persona)))
+            )
+    assert_same_rows(history, wanted)
+    changes = spark.read.parquet(f"{tmp_path}/persona_status_changes.parquet")
+    assert changes.count() == sum(row["persona"] != row["old_persona"] for row in wanted)
+
+
 def test_manual_personas_are_numbered_by_volume(spark, tmp_path):
     kpis = jobs.segment_with_manual_personas(spark, given_data("sf0.01"), str(tmp_path)).toPandas()
     by_volume = kpis.sort_values("avg_quantity")[["persona", "cluster_id", "sort_order"]]
