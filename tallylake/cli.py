@@ -12,7 +12,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -22,11 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.feeds import schemas
 from tallylake.feeds.records import account_for_records, folder_records
 from tallylake.functions.times import utc_now
+from tallylake.observability.logs import audit_trail
 from tallylake.observability.retention import RetentionPolicy, TelemetryStore
+from tallylake.observability.run_log import RunContext, read_run_logs
 from tallylake.plans.daily import run_daily
 from tallylake.plans.end_to_end import run_end_to_end
 from tallylake.plans.stages import RunSettings
 from tallylake.profiling.exploration import explore
+from tallylake.profiling.tables import EXAMPLE_ROWS
 from tallylake.quality.checks import run_suite, suite_from_config
 from tallylake.quality.raw_layer import validate_raw_tables
 from tallylake.quality.suites import EXPECTED_ROWS
@@ -34,13 +37,16 @@ from tallylake.segmentation import personas
 from tallylake.segmentation.features import STRATEGIES
 from tallylake.segmentation.run import SegmentationSettings, score_snapshot, segment
 from tallylake.session import build_session
+from tallylake.sources.folders import inventory
+from tallylake.sources.footers import column_layout, file_layout
 from tallylake.sources.formats import FormatOptions
+from tallylake.sources.listing import list_files
 from tallylake.sources.tables import FOC, SALES, SCHEMAS
 from tallylake.sources.urls import open_source
 from tallylake.storage import materialize, read_document, scratch_space, write_table
 from tallylake.warehouse import build, persona_history
-from tallylake.warehouse.catalog import TRANSACTIONS_VIEW
-from tallylake.warehouse.describe import describe_table, discover_tables, file_layout
+from tallylake.warehouse.catalog import BUSINESS_METADATA, TRANSACTIONS_VIEW
+from tallylake.warehouse.describe import describe_table, discover_tables, report_tables
 from tallylake.warehouse.export import export_facts
 from tallylake.warehouse.incremental import IncrementalFacts
 from tallylake.warehouse.ingest import (
@@ -84,6 +90,10 @@ def _settings(kind: type, args: Arguments):
     return kind(**{name: value for name, value in given.items() if value is not None})
 
 
+def _run_settings(args: Arguments) -> RunSettings:
+    return replace(_settings(RunSettings, args), context=_settings(RunContext, args))
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.name)
 
@@ -102,7 +112,7 @@ def _run(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load the sources into the raw layer; fail if any is not loaded."""
-    results = run_ingestion(_warehouse(spark, args), _sources(spark, args), args.environment)
+    results = run_ingestion(_warehouse(spark, args), _sources(spark, args), _settings(RunContext, args))
     _show(ingestion_report(spark, results))
     require_loaded(results)
 
@@ -147,7 +157,31 @@ def _tables(spark: SparkSession, args: Arguments) -> None:
 
 def _files(spark: SparkSession, args: Arguments) -> None:
     """Show how a table is laid out in Parquet files and row groups."""
-    _show(file_layout(_warehouse(spark, args), args.table))
+    _show(file_layout(spark, _warehouse(spark, args).location(args.table)))
+
+
+def _layout(spark: SparkSession, args: Arguments) -> None:
+    """Show the column types, rows, files and row groups of a Parquet file or folder."""
+    _show(column_layout(spark, args.location), "ordinal")
+
+
+def _inventory(spark: SparkSession, args: Arguments) -> None:
+    """List the visible files of a folder with their size, time and type."""
+    _show(inventory(list_files(spark, args.folder)), "path")
+
+
+def _report(spark: SparkSession, args: Arguments) -> None:
+    """Print the size, schema, business metadata, check results and example rows of the named tables."""
+    metadata = read_document(spark, args.metadata) if args.metadata else BUSINESS_METADATA
+    reports = report_tables(_warehouse(spark, args), args.tables, args.examples, metadata)
+    print(json.dumps([report.asDict() for report in reports.collect()], indent=2))
+
+
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Store and show who loaded what, from the warehouse's own log."""
+    warehouse = _warehouse(spark, args)
+    trail = write_table(audit_trail(read_run_logs(spark, warehouse.logs)), warehouse.reports, "audit_trail")
+    _show(trail, "run_number", "table_name")
 
 
 def _describe(spark: SparkSession, args: Arguments) -> None:
@@ -164,13 +198,13 @@ def _explore(spark: SparkSession, args: Arguments) -> None:
 
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Run the daily job from sources to marts, or resume it by its run id."""
-    totals = run_daily(_warehouse(spark, args), _sources(spark, args), args.history, _settings(RunSettings, args))
+    totals = run_daily(_warehouse(spark, args), _sources(spark, args), args.history, _run_settings(args))
     _show(totals, "period_key")
 
 
 def _end_to_end(spark: SparkSession, args: Arguments) -> None:
     """Ingest, build, segment and publish facts with the new personas."""
-    _show(run_end_to_end(_warehouse(spark, args), _sources(spark, args), _settings(RunSettings, args)))
+    _show(run_end_to_end(_warehouse(spark, args), _sources(spark, args), _run_settings(args)))
 
 
 def _merge_facts(spark: SparkSession, args: Arguments) -> None:
@@ -187,10 +221,13 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 
 def _segment(spark: SparkSession, args: Arguments) -> None:
-    """Segment the customer summary; save the model, the segments and the reports."""
-    settings = _settings(SegmentationSettings, args)
-    segments = segment(_warehouse(spark, args).table("marts_customer_summary"), args.output, settings)
-    _show(personas.kpis(segments), "sort_order")
+    """Segment the customers, as they are or as they stood at a date; save the model, the segments and the reports."""
+    settings, warehouse = _settings(SegmentationSettings, args), _warehouse(spark, args)
+    if settings.snapshot:
+        summary = materialize(build.summary_as_of(warehouse, settings.snapshot))
+    else:
+        summary = warehouse.table("marts_customer_summary")
+    _show(personas.kpis(segment(summary, args.output, settings)), "sort_order")
 
 
 def _score(spark: SparkSession, args: Arguments) -> None:
@@ -217,9 +254,11 @@ def _feeds(spark: SparkSession, args: Arguments) -> None:
 
 
 def _retention(spark: SparkSession, args: Arguments) -> None:
-    """Remove expired and surplus rows from the stored metric points and traces."""
-    report = TelemetryStore(spark, args.root).apply_retention(_settings(RetentionPolicy, args))
-    _show(report, "table_name", "event_date")
+    """Take expired and surplus rows out of the stored telemetry, and name the folders that are no longer needed."""
+    store = TelemetryStore(spark, args.root)
+    _show(store.apply_retention(_settings(RetentionPolicy, args)), "table_name", "event_date")
+    for folder in (*store.retired("metric_points"), *store.retired("trace_spans")):
+        print(f"Retired: {folder}")
 
 
 def _expected_count(text: str) -> tuple[str, int]:
@@ -247,6 +286,8 @@ def _parser() -> argparse.ArgumentParser:
     origin.add_argument("--data-dir", help="a folder with the raw tables as Parquet")
     origin.add_argument("--sources", help="a JSON file that names the sources of each environment")
     sources.add_argument("--environment", default="production")
+    for stamp in ("user", "application", "version"):
+        sources.add_argument(f"--{stamp}", help=f"the {stamp} that the logged events name")
     staged.add_argument("--run-id", help="resume this run, skipping its finished stages")
     staged.add_argument("--retry-delay-seconds", type=float)
     output.add_argument("--output", required=True, help="the folder to write to")
@@ -270,6 +311,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_reset, warehouse)("select", nargs="*", metavar="LAYER_OR_MODEL")
     command(_tables, warehouse)
     command(_files, warehouse)("table")
+    command(_layout)("location")
+    command(_inventory)("folder")
+    option = command(_report, warehouse)
+    option("tables", nargs="+")
+    option("--examples", type=int, default=EXAMPLE_ROWS, help="the number of example rows")
+    option("--metadata", help="a JSON file with each table's data_owner and load_type")
+    command(_audit, warehouse)
     command(_describe, warehouse)("table")
     command(_explore, warehouse)("table")
     command(_daily, warehouse, sources, staged)("--history", help="the URL of past cluster assignments")

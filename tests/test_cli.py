@@ -49,13 +49,21 @@ def test_a_folder_of_feeds_is_validated_and_converted(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out/accounts.parquet/status=good").first().customer_id == 1
 
 
+def test_folders_are_listed_and_parquet_is_described(spark, awkward_dir, capsys):
+    assert main(["inventory", f"{awkward_dir}/raw_customer.parquet"]) == 0
+    assert "part-1.parquet" in capsys.readouterr().out
+    assert main(["layout", f"{awkward_dir}/raw_customer.parquet"]) == 0
+    assert "INTEGER" in capsys.readouterr().out
+    assert main(["layout", f"{awkward_dir}/absent"]) == 1
+
+
 def test_a_warehouse_from_ingestion_to_reset(spark, awkward_dir, tmp_path, capsys):
     def run(command, *options):
         capsys.readouterr()
         return main([command, *options, "--warehouse", f"{tmp_path}/warehouse"])
 
     (tmp_path / "suite.json").write_text(json.dumps({"dim_material": [{"kind": "unique", "column": "material_id"}]}))
-    assert run("ingest", "--data-dir", awkward_dir) == 0
+    assert run("ingest", "--data-dir", awkward_dir, "--user", "analyst") == 0
     assert (run("validate"), run("validate", "--strict", "--expect", "raw_customer=47")) == (0, 1)
     assert run("export", "--output", f"{tmp_path}/export") == 1
     assert run("build") == 0
@@ -72,6 +80,16 @@ def test_a_warehouse_from_ingestion_to_reset(spark, awkward_dir, tmp_path, capsy
     assert run("score", "--model", f"{tmp_path}/model", "--output", f"{tmp_path}/scores") == 1
     assert run("segment", "--output", f"{tmp_path}/model", "--strategy", "hybrid", "--k-max", "3") == 0
     assert run("score", "--model", f"{tmp_path}/model", "--output", f"{tmp_path}/scores") == 0
+    assert run("segment", "--output", f"{tmp_path}/past", "--snapshot", "2023-12-01", "--k-max", "3") == 0
+    assert json.loads((tmp_path / "past/segmentation_model.json").read_text())["snapshot"] == "2023-12-01"
+    assert run("segment", "--output", f"{tmp_path}/past", "--snapshot", "2019-01-01", "--min-transactions", "3") == 1
+    assert "too few" in capsys.readouterr().err
+    assert run("report", "dim_material", "fct_returns", "--examples", "2") == 0
+    found, absent = json.loads(capsys.readouterr().out)
+    assert [len(json.loads(row)) for row in found["sample_rows"]] == [len(found["column_types"])] * 2
+    assert set(absent.values()) == {"fct_returns", False, None}
+    assert run("audit") == 0
+    assert "analyst" in capsys.readouterr().out
     assert run("explore", "stg_customers") == 0
     assert "missing" in capsys.readouterr().out
     assert run("merge-facts") == 0
