@@ -4,7 +4,8 @@ ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload FROM pages
 ), judged AS (
-    SELECT *, CASE WHEN strlen(payload) >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload), page_id) END AS first
+    SELECT *,
+           CASE WHEN strlen(payload) >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload), page_id) END AS first
     FROM payloads
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
@@ -45,7 +46,8 @@ WITH texts AS (
     SELECT is_item, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+          UNION ALL SELECT true, item_id, text FROM benchmark)
 ), windows AS (
     SELECT id AS item_id, least(len(words), 13) AS size,
            unnest([array_to_string(words[i:i + 12], ' ') FOR i IN range(1, greatest(len(words) - 11, 2))]) AS phrase

@@ -43,21 +43,23 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataF
     if window < 1:
         raise ValueError("A window needs at least one word")
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
+    windows = F.transform(starts, lambda start: F.slice("words", start, window))
     return (
         benchmark.select(F.col("item_id").cast("string"), _words().alias("words"))
         .where(F.size("words") > 0)
-        .select("item_id", F.explode(F.transform(starts, lambda start: F.slice("words", start, window))).alias("window"))
+        .select("item_id", F.explode(windows).alias("window"))
         .groupBy("window")
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
 
 
 def _positions(docs: DataFrame, window: int) -> DataFrame:
-    """A row for each word, which is number ``index`` of a ``segment`` that begins at ``offset``; one if there is none."""
+    """A row for each word, number ``index`` of a ``segment`` that begins at ``offset``; one if there is none."""
     offsets = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(SEGMENT_WORDS))
 
     def segment(offset: Column) -> Column:
-        return F.struct(offset.alias("offset"), F.slice("words", offset + 1, SEGMENT_WORDS + window - 1).alias("segment"))
+        words = F.slice("words", offset + 1, SEGMENT_WORDS + window - 1)
+        return F.struct(offset.alias("offset"), words.alias("segment"))
 
     last = F.greatest(F.least(F.size("segment"), F.lit(SEGMENT_WORDS)) - 1, F.lit(0))
     return (
@@ -111,7 +113,7 @@ def find_contamination(
     percent: float = CONTAMINATED_PERCENT,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_hash``, ``n_words``, ``n_hit``, ``spans``, ``item_ids``, ``contaminated``.
+    """Per document: ``doc_id``, ``text_hash``, ``n_words``, ``n_hit``, ``spans``, ``item_ids``, ``contaminated``.
 
     ``spans`` are the runs of hit words, numbered from 0 and without their ``stop``. A document is contaminated if it
     has hits and they are at least ``percent`` of its words. Repeated rows give one row; other columns are ignored.

@@ -13,7 +13,8 @@ from tallylake.llm.html_tree import BLOCKS, Element, tags
 
 # Elements whose content a browser with scripts does not show as text.
 UNRENDERED = tags(
-    "audio canvas datalist defs desc head iframe metadata noembed noframes noscript rp script style template title video"
+    "audio canvas datalist defs desc head iframe metadata noembed noframes noscript "
+    "rp script style template title video"
 )
 PREFORMATTED = tags("listing plaintext pre textarea xmp")
 LINE_STARTING = BLOCKS | tags("body caption html optgroup option")

@@ -154,7 +154,8 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
             for cell in row:
                 text, width = cell.lines[number], _width(cell.lines[number])
                 slack = max(edges[cell.column + cell.span] - edges[cell.column] - COLUMN_GAP - width, 0)
-                wanted = edges[min(cell.column, MAX_SPANNED_COLUMNS)] + {"right": slack, "center": slack // 2}.get(cell.align, 0)
+                inset = {"right": slack, "center": slack // 2}.get(cell.align, 0)
+                wanted = edges[min(cell.column, MAX_SPANNED_COLUMNS)] + inset
                 padding = max(wanted - reached, COLUMN_GAP if parts else 0)
                 parts.append(" " * padding + text)
                 reached += padding + width
@@ -180,7 +181,8 @@ def _section_rows(section: Element, context: _Context) -> Iterator[list[_Cell]]:
                 height = _number(cell, "rowspan", 1) or len(section.children)
                 taken_until.update(dict.fromkeys(range(column, column + span), number + height))
             if lines := _block(cell.children, in_cell):
-                cells.append(_Cell(column, span, style.get("text-align") or cell.attributes.get("align", "").lower(), lines))
+                align = style.get("text-align") or cell.attributes.get("align", "").lower()
+                cells.append(_Cell(column, span, align, lines))
             column += span
         yield cells
 

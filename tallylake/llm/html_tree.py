@@ -159,7 +159,8 @@ class _TreeBuilder:
         elif tag == "table" or tag in TABLE_PARTS:
             self.close_from(self.find((tag,), _TABLE_SCOPE))
         elif tag in BLOCKS or tag in _SCOPE:
-            self.close_from(self.find(HEADINGS if tag in HEADINGS else (tag,), _SCOPE | LISTS if tag == "li" else _SCOPE))
+            scope = _SCOPE | LISTS if tag == "li" else _SCOPE
+            self.close_from(self.find(HEADINGS if tag in HEADINGS else (tag,), scope))
         elif depth := self.find((tag,), _SCOPE):
             self.end_inline(depth)
 

@@ -51,7 +51,7 @@ def _blocks(leaves: DataFrame, distinct: DataFrame, forest: Forest, block_texts:
 
 
 def _visits(leaves: DataFrame, blocks: DataFrame, forest: Forest) -> DataFrame:
-    """``id``, ``copies``, ``block`` and ``visits``: each ``other`` block that the text meets, with the tile's ``depth``.
+    """``id``, ``copies``, ``block`` and ``visits``: each ``other`` block that a text meets, at what ``depth``.
 
     A tile's depth is the longest prefix that any of its texts matches across it, so it is verified once and whole.
     """
@@ -61,7 +61,9 @@ def _visits(leaves: DataFrame, blocks: DataFrame, forest: Forest) -> DataFrame:
         .withColumn("depth", F.explode(F.sequence(F.lit(forest.shortest_prefix), "matched")))
         .select("id", "copies", "block", "depth", node_at(F.col("depth")).alias("node"))
     )
-    nodes = members.groupBy("node").agg(F.sort_array(F.collect_set("block")).alias("present"), F.count("*").alias("texts"))
+    nodes = members.groupBy("node").agg(
+        F.sort_array(F.collect_set("block")).alias("present"), F.count("*").alias("texts")
+    )
     met = [F.array_distinct(F.flatten(F.collect_set(F.when(F.col("depth") == d, F.col("present"))))) for d in depths]
     matched = F.coalesce(*(F.when(F.array_contains(f"met_{d}", F.col("other")), d) for d in depths))
     tile = Window.partitionBy(F.least("block", "other"), F.greatest("block", "other"))

@@ -76,7 +76,8 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFrame
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Every row with its kept lines as ``text``, and with ``n_lines`` (before) and ``n_dropped``. Null stays null."""
-    joined, note = attach(docs, bitmaps, {"doc_id": F.col("doc_id"), "text_hash": F.hash("text")}, F.size("keep_bitmap"))
+    keys = {"doc_id": F.col("doc_id"), "text_hash": F.hash("text")}
+    joined, note = attach(docs, bitmaps, keys, F.size("keep_bitmap"))
     lines = unused_name(joined, "lines")
     bitmap = F.col(note)["keep_bitmap"]
 

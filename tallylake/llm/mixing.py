@@ -98,10 +98,11 @@ def _draws(members: DataFrame, seed: int) -> DataFrame:
         return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
     stretch = ["source", "epoch", "stretch"]
+    carried = [before(name, stretch[:1], stretch[1:]).alias(f"{name}_before") for name in ("blocks", "words")]
     offsets = (
         permuted.groupBy(*stretch)
         .agg(F.count("*").alias("blocks"), F.sum("words").alias("words"))
-        .select(*stretch, *(before(name, stretch[:1], stretch[1:]).alias(f"{name}_before") for name in ("blocks", "words")))
+        .select(*stretch, *carried)
     )
     position = F.col("blocks_before") + before(F.lit(1), stretch, ["lot", "block"])
     room = F.col("target") - F.col("words_before") - before("words", stretch, ["lot", "block"])

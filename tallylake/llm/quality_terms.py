@@ -6,8 +6,8 @@ repetition. None needs a word list, so they work for any language that separates
 
 from __future__ import annotations
 
-import string
 from itertools import pairwise
+from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from tallylake.llm.batches import utf8_bytes
 from tallylake.llm.shingles import Words, shingle_hashes
 
 # The classes of ASCII characters. The other ASCII characters are one more class, and all other bytes another.
-CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:", "!?", "'\"()-")
+CHARACTER_CLASSES = (ascii_lowercase, ascii_uppercase, digits, " \t", "\r\n", ".,;:", "!?", "'\"()-")
 CLASSES = len(CHARACTER_CLASSES) + 2
 
 MEASURES = 5
@@ -44,9 +44,8 @@ _BYTE_CLASSES = _byte_classes()
 def _shape_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     classes = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES), np.uint8).astype(np.uint16)
     trigrams = (classes[:-2] * CLASSES + classes[1:-1]) * CLASSES + classes[2:]
-    return np.stack(
-        [np.bincount(trigrams[start : max(start, stop - 2)], minlength=SHAPE_TERMS) for start, stop in pairwise(offsets)]
-    )
+    by_text = (trigrams[start : max(start, stop - 2)] for start, stop in pairwise(offsets))
+    return np.stack([np.bincount(own, minlength=SHAPE_TERMS) for own in by_text])
 
 
 def _bands(shares: np.ndarray) -> np.ndarray:

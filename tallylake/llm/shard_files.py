@@ -10,34 +10,28 @@ Tasks reach the folder through pyarrow, so it must be a mounted folder or on HDF
 from __future__ import annotations
 
 import hashlib
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import suppress
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.sources.listing import arrow_location
 from tallylake.storage import absolute, exists, rename
 
 MANIFEST = "manifest.parquet"
 FILE_COLUMNS = "file string, file_bytes bigint, file_sha256 string"
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", folder), safe=":/@"))
-
-
 class ShardFile:
     """A file that has its name only once the ``with`` block has ended well."""
 
     def __init__(self, folder: str, name: str) -> None:
         self.name = name
         self.size = 0
-        self._files, self._folder = _locate(folder)
+        self._files, self._folder = arrow_location(folder)
         self._temporary = f"{self._folder}/.{name}.{uuid.uuid4().hex}.open"
         self._digest = hashlib.sha256()
 
@@ -66,7 +60,7 @@ class ShardFile:
 
 def open_listed(folder: str, entry: dict) -> pa.NativeFile:
     """Open the file of a manifest row, and refuse it if its size has changed."""
-    files, path = _locate(folder)
+    files, path = arrow_location(folder)
     stream = files.open_input_file(f"{path}/{entry['file']}")
     if stream.size() != entry["file_bytes"]:
         stream.close()

@@ -67,7 +67,8 @@ def _halve(nodes: DataFrame, shards: int, seed: int) -> DataFrame:
         return F.expr(f"{high} * total DIV {shards} - {low} * total DIV {shards}")
 
     def run(quota: Column, skipped: Column, blocks: Column) -> Column:
-        return F.struct(quota["source"].alias("source"), (quota["first"] + skipped).alias("first"), blocks.alias("blocks"))
+        first = quota["first"] + skipped
+        return F.struct(quota["source"].alias("source"), first.alias("first"), blocks.alias("blocks"))
 
     def half(low: str, high: str, quotas: Column) -> Column:
         held = F.filter(quotas, lambda quota: quota["blocks"] > 0)

@@ -91,7 +91,8 @@ class TextEncoder:
         data, offsets = utf8_bytes(pieces)
         apart = ~_safe_cuts(data)[offsets]
         apart[::PIECES_PER_CALL] = apart[-1] = True
-        ids, _ = self._through_library([data[start:stop].tobytes().decode() for start, stop in pairwise(offsets[apart])])
+        joined = [data[start:stop].tobytes().decode() for start, stop in pairwise(offsets[apart])]
+        ids, _ = self._through_library(joined)
         return pa.LargeListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right"), ids)
 
     def _through_library(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ from urllib.parse import quote
 
 VERSION = b"WARC/1.1\r\n"
 BLANK_LINE = b"\r\n\r\n"
+HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_URL = "about:blank"
 
@@ -53,7 +54,7 @@ def info_record(file_name: str, date: str) -> bytes:
 def page_record(page: Mapping, date: str) -> bytes:
     """A response, or a revisit if the page names an ``original``. A revisit keeps only the HTTP header."""
     payload, digest, original = page["payload"], page["digest"].hex(), page["original"]
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = HTTP_HEADER % len(payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(date, page["page_id"], digest, page["copy"]),

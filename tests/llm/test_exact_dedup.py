@@ -4,7 +4,13 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from tallylake.llm.exact_dedup import drop_exact_duplicates, heavy_winners, mark_exact_duplicates, misra_gries, text_digest
+from tallylake.llm.exact_dedup import (
+    drop_exact_duplicates,
+    heavy_winners,
+    mark_exact_duplicates,
+    misra_gries,
+    text_digest,
+)
 from tests.llm.corpus import assert_clashing_columns_kept, documents, sentence, tuples, with_clashing_columns
 
 SKEWED = [(number, "hot" if number % 3 == 1 else f"text {number % 200}") for number in range(600)]
@@ -16,7 +22,7 @@ ODD = [
     (None, "a  b"),
     (4, " a b"),
     (6, "A b"),
-    (7, "a b"),
+    (7, "a\u00a0b"),
     (9, None),
     (8, ""),
     (None, "nameless"),
@@ -46,7 +52,9 @@ def test_the_split_changes_no_result(spark, heavy_ratio):
     wanted = [(number, first[text], sizes[text], number == first[text]) for number, text in SKEWED]
     docs = documents(spark, SKEWED)
     assert tuples(mark_exact_duplicates(docs, heavy_ratio).drop("digest")) == wanted
-    assert tuples(drop_exact_duplicates(docs, heavy_ratio), "doc_id") == [(number,) for number in sorted(first.values())]
+    assert tuples(drop_exact_duplicates(docs, heavy_ratio), "doc_id") == [
+        (number,) for number in sorted(first.values())
+    ]
 
 
 @pytest.mark.parametrize("heavy_ratio", [1, 10_000])

@@ -54,7 +54,10 @@ VISIBILITY = [
     ("<details><summary>a</summary>x</details><details open>b</details><dialog>x</dialog>", "a\nb"),
     ("<input type=hidden value=x><input type=submit value=Go><span aria-hidden=true>a</span>", "Go a"),
     ("<style>.x, b#y {display:none} @media print {i {display:none}}</style><p class='w x'>x</p><b id=y>x</b><i>a", "a"),
-    ("<style>#a {display:block} .x {display:none}</style><p id=a class=x>a<p class=x style='display:block'>b", "a\n\nb"),
+    (
+        "<style>#a {display:block} .x {display:none}</style><p id=a class=x>a<p class=x style='display:block'>b",
+        "a\n\nb",
+    ),
     ("<style>.x {display:none !important}</style><p class=x style='display:block'>x", ""),
 ]
 HOSTILE = {
@@ -103,13 +106,15 @@ def test_tag_soup_loses_no_word(markup):
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, "u", ""), (3, "u", "<p>a"), (3, "u", "<p>a"), (None, "u", "<div>line" * 50_000)]
     found = extract_text(with_clashing_columns(pages(spark, rows)).withColumnRenamed("url", "text"))
-    assert tuples(found, "page_id", "text") == [(1, ""), (2, ""), (3, "a"), (3, "a"), (None, "\n".join(["line"] * 50_000))]
+    assert tuples(found, "page_id", "text") == [
+        (1, ""), (2, ""), (3, "a"), (3, "a"), (None, "\n".join(["line"] * 50_000))
+    ]
     assert_clashing_columns_kept(found)
 
 
 def test_bytes_that_are_no_text(spark):
     found = extract_text(spark.range(1).selectExpr("CAST(X'3C703E61FF' AS STRING) AS html"))
-    assert found.select("text").first().text == "a�" and "Exchange" not in physical_plan(found)
+    assert found.select("text").first().text == "a\ufffd" and "Exchange" not in physical_plan(found)
 
 
 def test_empty_table(spark):

@@ -63,7 +63,9 @@ def test_against_brute_force(spark, block_texts, overrides):
 def test_no_link_right_at_the_threshold_is_lost(spark):
     sizes = {0: 24, 1: 20}
     rows = [(2 * seed + half, " ".join(prose(seed, 24)[:size])) for seed in range(3000) for half, size in sizes.items()]
-    assert tuples(jaccard_classes(documents(spark, rows))) == [(number, number - number % 2, 1) for number in range(6000)]
+    assert tuples(jaccard_classes(documents(spark, rows))) == [
+        (number, number - number % 2, 1) for number in range(6000)
+    ]
 
 
 def test_shared_shingles_are_exact():
@@ -93,7 +95,9 @@ def test_components_of_chains_and_stars(spark):
     order = random.Random(0).sample(range(1000, 1200), 200)
     pairs = [*zip(range(200), range(1, 201)), *zip(order, order[1:]), *((2999, leaf) for leaf in range(2900, 3000))]
     found = tuples(connected_components(local_table(spark, pairs, "a bigint, b bigint")))
-    assert found == [(n, first) for first, size in ((0, 201), (1000, 200), (2900, 100)) for n in range(first + 1, first + size)]
+    assert found == [
+        (n, first) for first, size in ((0, 201), (1000, 200), (2900, 100)) for n in range(first + 1, first + size)
+    ]
 
 
 def test_odd_rows(spark):

@@ -40,7 +40,9 @@ def test_bitmaps_hold_only_words_that_drop_a_line(spark):
     lines = [f"a line of its own {number}" for number in range(200)]
     lines[1] = lines[191] = "a repeated line"
     bitmaps = keep_bitmaps(documents(spark, [(1, "a repeated line"), (2, "\n".join(lines))]))
-    assert [(row.doc_id, row.n_dropped, row.keep_bitmap) for row in bitmaps.collect()] == [(2, 2, {0: ~2, 2: 2**63 - 1})]
+    assert [
+        (row.doc_id, row.n_dropped, row.keep_bitmap) for row in bitmaps.collect()
+    ] == [(2, 2, {0: ~2, 2: 2**63 - 1})]
 
 
 def test_odd_rows(spark):

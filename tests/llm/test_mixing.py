@@ -38,7 +38,9 @@ def test_hypergeometric_frequencies(spark):
     found = Counter(draws(spark, 20, 14, 9, 20_000))
     assert set(found) <= set(range(3, 10))
     for outcome in range(3, 10):
-        assert found[outcome] / 20_000 == pytest.approx(comb(14, outcome) * comb(6, 9 - outcome) / comb(20, 9), abs=0.01)
+        assert found[outcome] / 20_000 == pytest.approx(
+            comb(14, outcome) * comb(6, 9 - outcome) / comb(20, 9), abs=0.01
+        )
 
 
 def test_hypergeometric_moments_in_a_large_urn(spark):
@@ -55,7 +57,9 @@ def test_the_tree_meets_every_quota_and_capacity(spark, shards):
         positions[run.source] += range(run.first, run.first + run.blocks)
         sizes[run.shard] += run.blocks
     assert all(sorted(positions[source]) == list(range(quota)) for source, quota in quotas.items())
-    assert [sizes[shard] for shard in range(shards)] == [(n + 1) * 421 // shards - n * 421 // shards for n in range(shards)]
+    assert [sizes[shard] for shard in range(shards)] == [
+        (n + 1) * 421 // shards - n * 421 // shards for n in range(shards)
+    ]
 
 
 @pytest.mark.parametrize("volume", [0.1, 1.5, 1.99, 3])
@@ -76,7 +80,9 @@ def test_weights_repeat_in_code_point_order(spark):
 
 def test_the_mix_meets_its_targets_in_balanced_shuffled_shards(spark):
     generator = random.Random(3)
-    rows = [(n, "w " * generator.randint(1, 60), generator.choice(["hot", "hot", "hot", "b", None])) for n in range(3000)]
+    rows = [
+        (n, "w " * generator.randint(1, 60), generator.choice(["hot", "hot", "hot", "b", None])) for n in range(3000)
+    ]
     source_weights = weights(spark, [("hot", 1), ("b", 5), (None, 1)])
 
     def mix(partitions, seed=0):
@@ -110,7 +116,9 @@ def test_odd_rows(spark):
         (5, " ", "wordless"),
         (6, "x", "unweighted"),
     ]
-    source_weights = weights(spark, [("a", 1), ("a", 1), (None, 1), ("wordless", 1), ("absent", 1), ("unweighted", None)])
+    source_weights = weights(
+        spark, [("a", 1), ("a", 1), (None, 1), ("wordless", 1), ("absent", 1), ("unweighted", None)]
+    )
     mixture = mix_sources(with_clashing_columns(documents(spark, rows)), source_weights, volume=5)
     assert tuples(mixture.sources, "source", "source_size", "weight", "target") == [
         ("a", 5, 2, 10),

@@ -44,7 +44,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_odd_rows_and_empty_tables(spark, data_dir, name, stage):
-    rows = [*CLEAN[:9], CLEAN[0], (None, sentence(400, 100), None), (401, None), (402, ""), (403, sentence(403, 100_000))]
+    rows = [
+        *CLEAN[:9], CLEAN[0], (None, sentence(400, 100), None), (401, None), (402, ""), (403, sentence(403, 100_000))
+    ]
     docs = with_clashing_columns(documents(spark, rows)).withColumns({"Epoch": F.lit(-1), "shard": F.lit(-1)})
     result = materialize(stage(spark, docs, data_dir))
     assert_clashing_columns_kept(result)

@@ -80,7 +80,9 @@ def test_odd_rows(spark, model):
 
 
 def test_odd_labels(spark):
-    docs = with_clashing_columns(documents(spark, [(1, "tie"), (1, "tie"), (2, "tie"), (3, None), (4, "x"), (None, "y")]))
+    docs = with_clashing_columns(
+        documents(spark, [(1, "tie"), (1, "tie"), (2, "tie"), (3, None), (4, "x"), (None, "y")])
+    )
     odd = labels(spark, [(1, 1), (1, 0), (2, 1), (3, 0), (4, None), (None, 1), (99, 1)])
     model = fit_quality_model(docs, with_clashing_columns(odd), neighbours=1)
     assert model.labels.tolist() == [0.5, 1, 0]

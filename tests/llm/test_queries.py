@@ -44,7 +44,9 @@ def test_against_sql(spark, query, sql):
 
 @pytest.mark.parametrize("query", NATIVE)
 def test_native_queries_start_no_python(spark, query):
-    assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", physical_plan(query(spark, given_data("sf0.001"))))
+    assert not re.search(
+        "Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", physical_plan(query(spark, given_data("sf0.001")))
+    )
 
 
 def test_page_texts_have_the_words_of_the_bodies(spark):
@@ -65,7 +67,9 @@ def test_quality_on_held_out_labels(spark):
     rows = queries.quality_scores(spark, given_data("sf0.01")).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) and 0 <= row.score <= 1 for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        assert np.mean(
+            [row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        ) > 0.9
     learnable = sum(zlib.crc32(b"%d" % doc_id) % 5 > 0 for doc_id in labels)
     assert len(queries.production_quality_model(spark, given_data("sf0.01")).labels) == learnable
 

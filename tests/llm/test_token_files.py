@@ -17,7 +17,9 @@ from tests.llm.corpus import documents, sentence, with_clashing_columns
 
 BYTE_BPE = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
 WORD_BPE = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
-FRAGMENTS = [*" \n\t\r\v\f\x1c\x85\xa0   　\0", *"aé1.'中😀ࠀ", "  ", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\r\v\f\x1c\x85\xa0\u1680\u2003\u2028\u3000\0", *"aé1.'中😀\u0800", "  ", "'s", " the", "<|endoftext|>"
+]
 
 
 def runs(bits):
@@ -106,7 +108,9 @@ def test_files_round_trip_with_odd_rows(spark, library, tmp_path, end):
     ]
     docs = with_clashing_columns(documents(spark, rows[::-1]))
     manifest = write_token_files(docs, str(tmp_path), BYTE_BPE, end[0] if end else None, shards=5).collect()
-    ids = [found.ids + end for found in library.encode_batch([text or "" for _, text in rows], add_special_tokens=False)]
+    ids = [
+        found.ids + end for found in library.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    ]
     starts = accumulate(map(len, ids), initial=0)
     assert len(manifest) > 2
     assert read_back(spark, tmp_path) == [(row[0], start, len(own), own) for row, start, own in zip(rows, starts, ids)]

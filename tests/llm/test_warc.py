@@ -38,7 +38,12 @@ def written(spark, tmp_path_factory):
 def test_round_trip(spark, written):
     found = tuples(read_archives(spark, str(written[0])), "page_id", "url", "refers_to", "payload", "payload_digest")
     assert found == [
-        (n, url, *((1, None) if n % 3 == 1 and n > 1 else (None, html.encode())), hashlib.sha256(html.encode()).hexdigest())
+        (
+            n,
+            url,
+            *((1, None) if n % 3 == 1 and n > 1 else (None, html.encode())),
+            hashlib.sha256(html.encode()).hexdigest(),
+        )
         for n, url, html in ROWS
     ]
 
@@ -48,9 +53,13 @@ def test_files_are_sorted_rolled_and_listed(written):
     files = archives(folder)
     assert len({name.split("-")[1] for name in files}) == 4 < len(files)
     assert max(map(len, files.values())) <= SMALL_FILES.file_bytes
-    assert {row.file: row.file_sha256 for row in manifest} == {n: hashlib.sha256(d).hexdigest() for n, d in files.items()}
+    assert {row.file: row.file_sha256 for row in manifest} == {
+        n: hashlib.sha256(d).hexdigest() for n, d in files.items()
+    }
     assert (sum(row.records for row in manifest), sum(row.revisits for row in manifest)) == (120, 39)
-    assert [int(fields["WARC-Page-ID"]) for data in files.values() for fields, _ in records(data)[1:]] == list(range(120))
+    assert [
+        int(fields["WARC-Page-ID"]) for data in files.values() for fields, _ in records(data)[1:]
+    ] == list(range(120))
     assert not list(folder.glob(".*.open"))
 
 
