@@ -8,12 +8,13 @@
 4. Tiles are verified from the longest matched prefix on. The similarities found so far tell how many links are still
    missing, and the prefix is shortened until the target recall is reached.
 
-A family larger than a block is spread over many tiles, with nothing left out. Counting its links exactly takes work
-that grows with the square of its number of blocks.
+A family larger than a block is spread over many tiles, with nothing left out. Where that would mean very many tiles,
+the shortcuts of ``crowds`` first settle the pairs that are clearly linked or clearly not.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.batches import sorted_groups
 from tallylake.llm.components import connected_components
+from tallylake.llm.crowds import cliques, rarest_shingles, shingle_sets
 from tallylake.llm.frames import attach, broadcast_if_small, stored_result, valid_text
-from tallylake.llm.lsh_forest import Forest, matched_leaves, node_at, sketch
+from tallylake.llm.lsh_forest import Forest, matched_leaves, sketch
 from tallylake.llm.shingles import shared_shingles
 from tallylake.session import task_count
 from tallylake.storage import materialize
@@ -35,44 +37,96 @@ BLOCK_TEXTS = 256
 # A text with more shingles takes the room of several in a block.
 SHINGLES_PER_PLACE = 2048
 
+# A node is a crowd from this many blocks on. Below that, its tiles cost less than counting its shingles.
+CROWD_BLOCKS = 16
+
 RESULT_BATCH_TILES = 1000
 
 
-def _blocks(leaves: DataFrame, distinct: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
-    """``id``, ``copies`` and ``block`` of each text that shares a node with another."""
-    members = leaves.select("id", node_at(F.lit(forest.shortest_prefix)).alias("node"))
-    leaders = members.groupBy("node").agg(F.min("id").alias("leader"), F.count("*").alias("texts")).where("texts > 1")
-    homes = members.join(leaders, "node").groupBy("id").agg(F.min("leader").alias("home"))
+def _with_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add its ``text`` to each row of a table that has one row per ``id``."""
+    carried = [name for name in chosen.columns if name != "id"]
+    found = texts.join(chosen, F.col("doc_id") == F.col("id"))
+    return found.groupBy("id").agg(F.min(F.struct("text", *carried)).alias("first")).select("id", "first.*")
+
+
+def _roots(leaves: DataFrame) -> DataFrame:
+    """The ``leader``, which is the least id, and the number of ``texts`` under each shared shortest prefix."""
+    roots = leaves.groupBy(F.col("path")[0].alias("root")).agg(F.min("id").alias("leader"), F.count("*").alias("texts"))
+    return materialize(roots.where("texts > 1"))
+
+
+def _homes(leaves: DataFrame, roots: DataFrame) -> DataFrame:
+    """The least ``id`` that each text meets, as its ``home``."""
+    led = leaves.join(broadcast_if_small(roots), F.col("path")[0] == F.col("root"))
+    return led.groupBy("id").agg(F.min("leader").alias("home"))
+
+
+def _neighbourhoods(leaves: DataFrame, texts: DataFrame, forest: Forest, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """The leaves, with those of crowded nodes regrouped, and each text's ``home`` and ``clique``, if it is in one."""
+    roots = _roots(leaves)
+    crowds = roots.where(F.col("texts") > crowd)
+    if crowds.isEmpty():
+        return leaves, _homes(leaves, roots).withColumn("clique", F.lit(None).cast("long"))
+    crowds, in_crowd = broadcast_if_small(crowds), F.col("path")[0] == F.col("root")
+    crowded = materialize(leaves.join(crowds, in_crowd, "semi").select("id").distinct())
+    sets = shingle_sets(_with_texts(broadcast_if_small(crowded), texts), forest.shingle_words)
+    path = F.array(*(F.xxhash64("shingle", F.lit(d)) for d in range(forest.shortest_prefix, forest.depth + 1)))
+    regrouped = rarest_shingles(sets, forest.threshold).select("id", path.alias("path"))
+    leaves = materialize(leaves.join(crowds, in_crowd, "anti").union(regrouped))
+    homes = materialize(_homes(leaves, _roots(leaves)))
+    # Going on to the home's own home reunites a family of which an outsider has drawn off a part.
+    families = materialize(homes.join(crowded, "id").join(homes.toDF("home", "family"), "home").select("id", "family"))
+    return leaves, homes.join(cliques(sets, families, forest.threshold), "id", "left")
+
+
+def _blocks(homes: DataFrame, distinct: DataFrame, block_texts: int) -> DataFrame:
+    """``id``, ``copies``, ``clique`` and ``block`` of each text. The blocks of one home have consecutive numbers."""
     places = F.ceil(F.col("shingles") / SHINGLES_PER_PLACE).alias("places")
-    housed = materialize(homes.join(distinct.select("id", "copies", places), "id"))
-    crowded = housed.groupBy("home").agg(F.ceil(F.sum("places") / block_texts).alias("parts")).where("parts > 1")
-    block = F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts"))
-    return housed.join(crowded, "home", "left").select("id", "copies", block.alias("block"))
+    first = F.shiftrightunsigned(F.xxhash64("home", "clique"), 2)
+    housed = materialize(homes.join(distinct.select("id", "copies", places), "id").withColumn("first", first))
+    divided = housed.groupBy("first").agg(F.ceil(F.sum("places") / block_texts).alias("parts")).where("parts > 1")
+    block = F.col("first") + F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
+    return housed.join(divided, "first", "left").select("id", "copies", "clique", block.alias("block"))
+
+
+def _dealt_by_tile(placed: DataFrame) -> DataFrame:
+    """Add the ``tile`` of ``block`` and ``other`` and send it to a ``task``; a family's tiles go round all tasks."""
+    tasks = task_count(placed.sparkSession)
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    task = (low + math.isqrt(tasks) * ((high - low) % tasks)) % tasks
+    tiled = placed.withColumns({"tile": F.concat_ws(" ", low, high), "task": task.cast("int")})
+    return tiled.repartitionById(tasks, "task")
 
 
 def _visits(leaves: DataFrame, blocks: DataFrame, forest: Forest) -> DataFrame:
     """``id``, ``copies``, ``block`` and ``visits``: each ``other`` block that a text meets, at what ``depth``.
 
     A tile's depth is the longest prefix that any of its texts matches across it, so it is verified once and whole.
+    The blocks of one clique do not meet.
     """
     depths = range(forest.depth, forest.shortest_prefix - 1, -1)
     members = (
         leaves.join(broadcast_if_small(blocks), "id")
-        .withColumn("depth", F.explode(F.sequence(F.lit(forest.shortest_prefix), "matched")))
-        .select("id", "copies", "block", "depth", node_at(F.col("depth")).alias("node"))
+        .select("id", "copies", "block", "clique", F.posexplode("path").alias("step", "node"))
+        .withColumn("depth", forest.shortest_prefix + F.col("step"))
     )
-    nodes = members.groupBy("node").agg(
+    nodes = members.groupBy("node", F.col("clique").alias("theirs")).agg(
         F.sort_array(F.collect_set("block")).alias("present"), F.count("*").alias("texts")
     )
     met = [F.array_distinct(F.flatten(F.collect_set(F.when(F.col("depth") == d, F.col("present"))))) for d in depths]
     matched = F.coalesce(*(F.when(F.array_contains(f"met_{d}", F.col("other")), d) for d in depths))
-    tile = Window.partitionBy(F.least("block", "other"), F.greatest("block", "other"))
-    return (
-        members.join(nodes.where("texts > 1"), "node")
+    placed = (
+        members.join(nodes, "node")
+        .where("NOT clique <=> theirs OR clique IS NULL AND texts > 1")
         .groupBy("id", "copies", "block")
         .agg(*(blocks_met.alias(f"met_{d}") for d, blocks_met in zip(depths, met)))
         .withColumn("other", F.explode(f"met_{forest.shortest_prefix}"))
         .select("id", "copies", "block", "other", matched.alias("matched"))
+    )
+    tile = Window.partitionBy("task", "tile")
+    return (
+        _dealt_by_tile(placed)
         .withColumns({"depth": F.max("matched").over(tile), "texts": F.count("*").over(tile)})
         .where("texts > 1")
         .groupBy("id", "copies", "block")
@@ -122,15 +176,12 @@ def _verify_tiles(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _links(visitors: DataFrame, forest: Forest) -> DataFrame:
     """Verify ever shallower tiles until the links found say that the target recall is reached."""
-    placed = visitors.select("id", "copies", "block", "text", F.inline("visits")).withColumn(
-        "tile", F.concat_ws(" ", F.least("block", "other"), F.greatest("block", "other"))
-    )
+    placed = visitors.select("id", "copies", "block", "text", F.inline("visits"))
     present = [depth for (depth,) in placed.select("depth").distinct().collect()]
 
     def verified(shortest: int, longest: int) -> DataFrame:
         return materialize(
-            placed.where(F.col("depth").between(shortest, longest))
-            .repartition(task_count(visitors.sparkSession), "tile")
+            _dealt_by_tile(placed.where(F.col("depth").between(shortest, longest)))
             .sortWithinPartitions("tile", "id")
             .mapInArrow(partial(_verify_tiles, forest), "id bigint, links bigint, weakest double, anchor bigint")
         )
@@ -147,6 +198,12 @@ def _links(visitors: DataFrame, forest: Forest) -> DataFrame:
     return links
 
 
+def _clique_links(blocks: DataFrame) -> DataFrame:
+    inside = blocks.where("clique IS NOT NULL")
+    totals = inside.groupBy("clique").agg(F.sum("copies").alias("documents"), F.min("id").alias("anchor"))
+    return inside.join(totals, "clique").selectExpr("id", "documents - copies AS links", "anchor")
+
+
 def _classes(docs: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     sketches = materialize(sketch(texts, forest))
@@ -158,15 +215,10 @@ def _classes(docs: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
     )
     distinct = members.where("doc_id = id")
     leaves = materialize(matched_leaves(distinct.select("id", "signature"), forest))
-    blocks = materialize(_blocks(leaves, distinct.dropDuplicates(["id"]), forest, block_texts))
-    visits = materialize(_visits(leaves, blocks, forest))
-    visitors = materialize(
-        texts.join(broadcast_if_small(visits, F.size("visits")), F.col("doc_id") == F.col("id"))
-        .groupBy("id")
-        .agg(F.min(F.struct("text", "copies", "block", "visits")).alias("visitor"))
-        .select("id", "visitor.*")
-    )
-    links = _links(visitors, forest)
+    leaves, homes = _neighbourhoods(leaves, texts, forest, CROWD_BLOCKS * block_texts)
+    blocks = materialize(_blocks(homes, distinct.dropDuplicates(["id"]), block_texts))
+    visits = broadcast_if_small(materialize(_visits(leaves, blocks, forest)), F.size("visits"))
+    links = _links(materialize(_with_texts(visits, texts)), forest).drop("weakest").union(_clique_links(blocks))
     linked = materialize(links.groupBy("id").agg(F.sum("links").alias("links"), F.min("anchor").alias("node")))
     linked = broadcast_if_small(linked)
     components = connected_components(links.select("id", "anchor").join(linked, "id").select("anchor", "node"))

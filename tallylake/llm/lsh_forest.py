@@ -98,10 +98,11 @@ def sketch(texts: DataFrame, forest: Forest) -> DataFrame:
 
 
 def matched_leaves(signatures: DataFrame, forest: Forest) -> DataFrame:
-    """Sort the tries and return ``id``, ``label`` and ``matched``, the digits shared with the nearest other leaf.
+    """Sort the tries and return ``id`` and ``path`` of the leaves that share at least the shortest prefix with another.
 
-    Leaves that match less than the shortest prefix are dropped. Equal labels are ordered by id, so a huge node
-    spreads over many tasks. A leaf at the end of a batch has an unseen neighbour and counts as matching in full.
+    ``path`` numbers the nodes above a leaf, from that prefix down to its longest match; should two nodes get one
+    number, more texts are compared. Equal labels are ordered by id, so a huge node spreads over many tasks. A leaf at
+    the end of a batch has an unseen neighbour and counts as matching in full.
     """
     size, shortest = forest.depth * DIGIT.itemsize, forest.shortest_prefix
 
@@ -113,6 +114,9 @@ def matched_leaves(signatures: DataFrame, forest: Forest) -> DataFrame:
             matched = np.maximum(common[1:], common[:-1]).astype(np.int32)
             yield batch.append_column("matched", pa.array(matched)).filter(matched >= shortest)
 
+    def node_at(depth: Column) -> Column:
+        return F.xxhash64(F.substring("label", 1, TREE_BYTES + DIGIT.itemsize * depth))
+
     tree = F.unhex(F.lpad(F.hex("tree"), 2 * TREE_BYTES, "0"))
     return (
         signatures.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1))))
@@ -120,9 +124,5 @@ def matched_leaves(signatures: DataFrame, forest: Forest) -> DataFrame:
         .repartitionByRange("label", "id")
         .sortWithinPartitions("label")
         .mapInArrow(scan, "id bigint, label binary, matched int")
+        .select("id", F.transform(F.sequence(F.lit(shortest), "matched"), node_at).alias("path"))
     )
-
-
-def node_at(depth: Column) -> Column:
-    """A number for the trie node above a leaf at that depth. Should two nodes share one, more texts are compared."""
-    return F.xxhash64(F.substring("label", 1, TREE_BYTES + DIGIT.itemsize * depth))

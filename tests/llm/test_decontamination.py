@@ -38,7 +38,8 @@ def test_against_brute_force(spark, lengths, options):
     def text(seed):
         passage = generator.choice(items)[1].split()[generator.randrange(3) :]
         before = sentence(seed, generator.choice([0, 30, 500, 505, 511, 512, 1020]))
-        return f"{before} {generator.choice([' ', ', ', '_']).join(passage)}. {sentence(-seed, generator.choice([0, 9]))}"
+        quoted = generator.choice([" ", ", ", "_"]).join(passage)
+        return f"{before} {quoted}. {sentence(-seed, generator.choice([0, 9]))}"
 
     rows = [(seed, text(seed).title() if seed % 5 == 0 else text(seed)) for seed in range(100, 170)]
     wanted = list(brute_force(rows, items))

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallylake.llm import jaccard_join
 from tallylake.llm.components import connected_components
 from tallylake.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from tallylake.llm.lsh_forest import DIGIT, Forest, sketch
@@ -52,7 +53,8 @@ def families():
 
 
 @pytest.mark.parametrize(
-    "block_texts, overrides", [(256, {}), (7, TINY_BLOCKS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"})]
+    "block_texts, overrides",
+    [(256, {}), (7, TINY_BLOCKS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}), (1, {})],
 )
 def test_against_brute_force(spark, block_texts, overrides):
     rows = families()
@@ -60,7 +62,23 @@ def test_against_brute_force(spark, block_texts, overrides):
         assert tuples(jaccard_classes(documents(spark, rows), block_texts=block_texts)) == brute_force(rows)
 
 
-def test_no_link_right_at_the_threshold_is_lost(spark):
+def test_crowds_are_settled_without_comparing_their_texts(spark, monkeypatch):
+    def counted(visitors, forest):
+        shipped.append(sum(len(row.visits) for row in visitors.collect()))
+        return verify(visitors, forest)
+
+    shipped, verify = [], jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", counted)
+    near_copies = [(n, f"{sentence(1, 100)} visitor {n}") for n in range(2000)]
+    shared_passage = [(n, f"{sentence(2, 70)} {sentence(n // 2, 30 + n % 2)}") for n in range(2000, 6000)]
+    found = tuples(jaccard_classes(documents(spark, near_copies + shared_passage), block_texts=4))
+    assert found == [(n, 0, 1999) if n < 2000 else (n, n - n % 2, 1) for n in range(6000)]
+    assert shipped[0] < 5 * len(shared_passage)
+
+
+@pytest.mark.parametrize("crowd_blocks", [jaccard_join.CROWD_BLOCKS, 0])
+def test_no_link_right_at_the_threshold_is_lost(spark, monkeypatch, crowd_blocks):
+    monkeypatch.setattr(jaccard_join, "CROWD_BLOCKS", crowd_blocks)
     sizes = {0: 24, 1: 20}
     rows = [(2 * seed + half, " ".join(prose(seed, 24)[:size])) for seed in range(3000) for half, size in sizes.items()]
     assert tuples(jaccard_classes(documents(spark, rows))) == [
