@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.sql import named, once
 from tallylake.llm.frames import uniform
 from tallylake.session import task_count
 
 # Outcomes further from the mean have less probability than a double can tell from none.
 TAIL_DEVIATIONS = 12
 
+BUNDLE_KINDS = 256
+
 # Below this level of the tree there are enough nodes to share among tasks.
 PARALLEL_LEVEL = 8
 
@@ -42,7 +45,7 @@ def hypergeometric(population: Column, marked: Column, draws: Column, seed: Colu
     return F.aggregate(F.sequence(first, last), start, weigh, lambda state: state["choice"])
 
 
-def _multivariate(counts: Column, population: Column, draws: Column, seed: Column) -> Column:
+def _in_turn(counts: Column, population: Column, draws: Column, seed: Column) -> Column:
     """How many of each kind are drawn: each kind in turn against all the later ones."""
 
     def urn(left: Column, to_draw: Column, drawn: Column) -> Column:
@@ -60,6 +63,23 @@ def _multivariate(counts: Column, population: Column, draws: Column, seed: Colum
     return F.aggregate(counts, start, draw, lambda state: state["drawn"])
 
 
+def _multivariate(counts: Column, population: Column, draws: Column, seed: Column) -> Column:
+    """Draw among bundles of kinds first and then within each, because drawing in turn copies its list at every step."""
+
+    def total(bundle: Column) -> Column:
+        return F.aggregate(bundle, F.lit(0).cast("long"), lambda so_far, count: so_far + count)
+
+    def bundle(number: Column) -> Column:
+        return F.slice(counts, number * BUNDLE_KINDS + 1, BUNDLE_KINDS)
+
+    def within(taken: Column, number: Column) -> Column:
+        return _in_turn(bundle(number), total(bundle(number)), taken, F.xxhash64(seed, F.lit("bundle"), number))
+
+    numbers = F.sequence(F.lit(0), (F.size(counts) / BUNDLE_KINDS).cast("int"))
+    by_bundle = _in_turn(F.transform(numbers, lambda number: total(bundle(number))), population, draws, seed)
+    return F.flatten(F.transform(by_bundle, within))
+
+
 def _halve(nodes: DataFrame, shards: int, seed: int) -> DataFrame:
     """Replace each node, the shards from ``low`` to before ``high``, by those of its halves that get blocks."""
 
@@ -75,11 +95,11 @@ def _halve(nodes: DataFrame, shards: int, seed: int) -> DataFrame:
         return F.struct(F.col(low).alias("low"), F.col(high).alias("high"), held.alias("quotas"))
 
     node_seed = F.xxhash64(F.lit(seed), "low", "high")
-    drawn = _multivariate(F.col("quotas.blocks"), capacity("low", "high"), capacity("low", "middle"), node_seed)
+    drawn = _multivariate(F.col("counts"), capacity("low", "high"), capacity("low", "middle"), node_seed)
     left = F.zip_with("quotas", "drawn", lambda quota, taken: run(quota, F.lit(0), taken))
     right = F.zip_with("quotas", "drawn", lambda quota, taken: run(quota, taken, quota["blocks"] - taken))
     return (
-        nodes.withColumn("middle", F.expr("(low + high + 1) DIV 2"))
+        nodes.select("*", *named(middle="(low + high + 1) DIV 2", counts=once("quotas.blocks")))
         .withColumn("drawn", drawn)
         .select("total", F.inline(F.array(half("low", "middle", left), half("middle", "high", right))))
         .where(F.size("quotas") > 0)

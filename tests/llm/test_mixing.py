@@ -48,9 +48,10 @@ def test_hypergeometric_moments_in_a_large_urn(spark):
     assert mean(found) == pytest.approx(4000, abs=6) and pvariance(found) == pytest.approx(2400, rel=0.15)
 
 
-@pytest.mark.parametrize("shards", [1, 7, 600])
-def test_the_tree_meets_every_quota_and_capacity(spark, shards):
-    quotas = {"a": 300, "b": 1, None: 120, "c": 0}
+@pytest.mark.parametrize("shards, small_sources", [(1, 0), (7, 0), (600, 0), (4, 30_000)])
+def test_the_tree_meets_every_quota_and_capacity(spark, shards, small_sources):
+    quotas = {"a": 300, "b": 1, None: 120, "c": 0, **{f"site {number}": 2 for number in range(small_sources)}}
+    total = sum(quotas.values())
     runs = split_quotas(local_table(spark, quotas.items(), "source string, blocks bigint"), shards).collect()
     positions, sizes = defaultdict(list), Counter()
     for run in runs:
@@ -58,10 +59,16 @@ def test_the_tree_meets_every_quota_and_capacity(spark, shards):
         sizes[run.shard] += run.blocks
     assert all(sorted(positions[source]) == list(range(quota)) for source, quota in quotas.items())
     assert [sizes[shard] for shard in range(shards)] == [
-        (n + 1) * 421 // shards - n * 421 // shards for n in range(shards)
+        (n + 1) * total // shards - n * total // shards for n in range(shards)
     ]
 
 
+def test_shards_vary_as_in_a_random_deal(spark):
+    quotas = local_table(spark, [("a", 15_000), ("b", 35_000)], "source string, blocks bigint")
+    found = [run.blocks for run in split_quotas(quotas, 500).where("source = 'a'").collect()]
+    assert (mean(found), pvariance(found)) == (30, pytest.approx(100 * 0.3 * 0.7, rel=0.2))
+
+
 @pytest.mark.parametrize("volume", [0.1, 1.5, 1.99, 3])
 def test_targets_against_repeated_resharing(spark, volume):
     generator = random.Random(2)
