@@ -31,7 +31,7 @@ logger = logging.getLogger(__name__)
 PERSONA_SCHEMA = "customer_id bigint, period_key int, cluster_id int, assigned_at timestamp_ntz, persona string"
 
 # The views that have exactly one row for each row of a raw table.
-_SAME_ROWS_AS = {**STAGED_FROM, "stg_customers": CUSTOMERS}
+_SAME_ROWS_AS = {**STAGED_FROM, "stg_customers": CUSTOMERS, "int_customer_analytics": CUSTOMERS}
 
 
 @dataclass(frozen=True)
