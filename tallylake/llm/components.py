@@ -34,7 +34,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def connected_components(pairs: DataFrame) -> DataFrame:
     """``node`` and ``component`` for a frame of two id columns; a component is named by its least node, left out here.
 
-    Chains take a logarithmic number of rounds. No node's neighbours are ever gathered, and each round is stored.
+    Chains take a logarithmic number of steps. No node's neighbours are ever gathered, and each step is stored.
     """
     ordered = pairs.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     edges = materialize(ordered.distinct())

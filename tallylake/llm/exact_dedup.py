@@ -23,13 +23,10 @@ from tallylake.storage import materialize
 
 HEAVY_RATIO = 10_000
 
-# Runs of white space other than a single space, which is already normal.
-_ABNORMAL_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
-
 
 def text_digest() -> Column:
     """The SHA-256 of the normalised text, as 32 bytes."""
-    return F.unhex(F.sha2(F.regexp_replace(text_or_empty(), _ABNORMAL_SPACE, " "), 256))
+    return F.unhex(F.sha2(F.regexp_replace(text_or_empty(), r"\s+", " "), 256))
 
 
 def misra_gries(batches: Iterable[pa.RecordBatch], counters: int) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """A forgiving HTML tree builder, with the implied tags of the HTML standard that decide where text ends up.
 
 It takes time in proportion to the page, whatever the page holds. Formatting elements that are closed implicitly are
-not reopened, since that changes no text.
+not reopened, so their styles end where they were closed.
 """
 
 from __future__ import annotations

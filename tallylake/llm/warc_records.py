@@ -66,14 +66,14 @@ def page_record(page: Mapping, date: str) -> bytes:
     }
     if not original:
         return _record(fields, http + payload)
-    reference = {
+    revisited = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(date, original["page_id"], digest, 1),
         "WARC-Refers-To-Target-URI": _target(original["url"]),
         "WARC-Refers-To-Date": date,
         REFERS_TO_PAGE_ID: original["page_id"],
     }
-    return _record(fields | reference, http)
+    return _record(fields | revisited, http)
 
 
 def _fields(lines: Iterator[bytes]) -> dict[str, str]:
