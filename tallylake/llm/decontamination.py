@@ -31,7 +31,8 @@ OPENING_WORDS = 4
 # Long documents are scanned in overlapping segments, so that no step carries a whole text for each of its words.
 SEGMENT_WORDS = 512
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one, since Java looks single characters up in a table but tests ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 
 
 def _words() -> Column:
