@@ -52,11 +52,9 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def run_duckdb(sql: str, data_dir: str | Path) -> list[dict]:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
