@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallylake.llm.quality import drop_low_quality, fit_quality_model, score_quality
+from tallylake.llm.quality import SHARPNESS, drop_low_quality, fit_quality_model, score_quality
 from tallylake.session import local_table
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
@@ -52,7 +52,7 @@ def test_votes_against_brute_force(spark):
         cosines = model.examples.astype(float) @ model.embed(pa.array([text]))[0]
         nearest = np.argsort(-cosines)
         if cosines[nearest[4]] - cosines[nearest[5]] > 1e-5:
-            wanted = np.average(model.labels[nearest[:5]], weights=cosines[nearest[:5]])
+            wanted = np.average(model.labels[nearest[:5]], weights=cosines[nearest[:5]] ** SHARPNESS)
             assert scores.pop(seed) == pytest.approx(wanted, abs=1e-5)
     assert len(scores) < 10
 

@@ -7,7 +7,6 @@ from collections import Counter
 from html import unescape
 from itertools import accumulate
 
-import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -16,7 +15,7 @@ from tokenizers import Tokenizer
 from tallylake.llm import crosscheck, queries
 from tests.llm.corpus import physical_plan, tuples
 from tests.llm.test_jaccard_join import brute_force
-from tests.support import assert_same_rows, given_data
+from tests.support import assert_same_rows, given_data, run_duckdb
 
 STATED = [
     (queries.archived_pages, crosscheck.ARCHIVED_PAGES_SQL),
@@ -34,12 +33,7 @@ def stored(scale, table, *columns):
 
 @pytest.mark.parametrize("query, sql", STATED, ids=[query.__name__ for query, _ in STATED])
 def test_against_sql(spark, query, sql):
-    with duckdb.connect() as connection:
-        for table in ("documents", "pages", "benchmark"):
-            connection.execute(f"CREATE VIEW {table} AS FROM '{given_data('sf0.01')}/{table}.parquet'")
-        result = connection.sql(sql)
-        wanted = [dict(zip(result.columns, row)) for row in result.fetchall()]
-    assert_same_rows(query(spark, given_data("sf0.01")), wanted)
+    assert_same_rows(query(spark, given_data("sf0.01")), run_duckdb(sql, given_data("sf0.01")))
 
 
 @pytest.mark.parametrize("query", NATIVE)
