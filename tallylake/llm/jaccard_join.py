@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.batches import sorted_groups
@@ -34,10 +34,11 @@ from tallylake.storage import materialize
 
 BLOCK_TEXTS = 256
 
-# A text with more shingles takes the room of several in a block.
+# A long text takes several of a block's places. In a very large family short ones share a place, which saves tiles.
 SHINGLES_PER_PLACE = 2048
+CROWD_TEXTS_PER_PLACE = 4
 
-# A node is a crowd from this many blocks on. Below that, its tiles cost less than counting its shingles.
+# While no node fills more blocks, tiles cost less than counting shingles. After that, all over a block are crowds.
 CROWD_BLOCKS = 16
 
 RESULT_BATCH_TILES = 1000
@@ -62,13 +63,15 @@ def _homes(leaves: DataFrame, roots: DataFrame) -> DataFrame:
     return led.groupBy("id").agg(F.min("leader").alias("home"))
 
 
-def _neighbourhoods(leaves: DataFrame, texts: DataFrame, forest: Forest, crowd: int) -> tuple[DataFrame, DataFrame]:
+def _neighbourhoods(
+    leaves: DataFrame, texts: DataFrame, forest: Forest, block_texts: int
+) -> tuple[DataFrame, DataFrame]:
     """The leaves, with those of crowded nodes regrouped, and each text's ``home`` and ``clique``, if it is in one."""
     roots = _roots(leaves)
-    crowds = roots.where(F.col("texts") > crowd)
-    if crowds.isEmpty():
+    if roots.where(F.col("texts") > CROWD_BLOCKS * block_texts).isEmpty():
         return leaves, _homes(leaves, roots).withColumn("clique", F.lit(None).cast("long"))
-    crowds, in_crowd = broadcast_if_small(crowds), F.col("path")[0] == F.col("root")
+    crowds = broadcast_if_small(roots.where(F.col("texts") > block_texts))
+    in_crowd = F.col("path")[0] == F.col("root")
     crowded = materialize(leaves.join(crowds, in_crowd, "semi").select("id").distinct())
     sets = shingle_sets(_with_texts(broadcast_if_small(crowded), texts), forest.shingle_words)
     path = F.array(*(F.xxhash64("shingle", F.lit(d)) for d in range(forest.shortest_prefix, forest.depth + 1)))
@@ -82,10 +85,14 @@ def _neighbourhoods(leaves: DataFrame, texts: DataFrame, forest: Forest, crowd:
 
 def _blocks(homes: DataFrame, distinct: DataFrame, block_texts: int) -> DataFrame:
     """``id``, ``copies``, ``clique`` and ``block`` of each text. The blocks of one home have consecutive numbers."""
-    places = F.ceil(F.col("shingles") / SHINGLES_PER_PLACE).alias("places")
     first = F.shiftrightunsigned(F.xxhash64("home", "clique"), 2)
-    housed = materialize(homes.join(distinct.select("id", "copies", places), "id").withColumn("first", first))
-    divided = housed.groupBy("first").agg(F.ceil(F.sum("places") / block_texts).alias("parts")).where("parts > 1")
+    housed = materialize(homes.join(distinct.select("id", "copies", "shingles"), "id").withColumn("first", first))
+
+    def blocks_needed(least_room: float) -> Column:
+        return F.ceil(F.sum(F.greatest(F.col("shingles") / SHINGLES_PER_PLACE, F.lit(least_room))) / block_texts)
+
+    parts = F.greatest(F.least(blocks_needed(1), F.lit(CROWD_BLOCKS)), blocks_needed(1 / CROWD_TEXTS_PER_PLACE))
+    divided = housed.groupBy("first").agg(parts.alias("parts")).where("parts > 1")
     block = F.col("first") + F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
     return housed.join(divided, "first", "left").select("id", "copies", "clique", block.alias("block"))
 
@@ -215,7 +222,7 @@ def _classes(docs: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
     )
     distinct = members.where("doc_id = id")
     leaves = materialize(matched_leaves(distinct.select("id", "signature"), forest))
-    leaves, homes = _neighbourhoods(leaves, texts, forest, CROWD_BLOCKS * block_texts)
+    leaves, homes = _neighbourhoods(leaves, texts, forest, block_texts)
     blocks = materialize(_blocks(homes, distinct.dropDuplicates(["id"]), block_texts))
     visits = broadcast_if_small(materialize(_visits(leaves, blocks, forest)), F.size("visits"))
     links = _links(materialize(_with_texts(visits, texts)), forest).drop("weakest").union(_clique_links(blocks))

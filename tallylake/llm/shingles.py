@@ -82,12 +82,12 @@ def shared_shingles(texts: pa.Array, width: int) -> np.ndarray:
     is_shared = np.bincount(numbers) > 1
     held_twice = is_shared[numbers]
     columns, holders = (np.cumsum(is_shared) - 1)[numbers[held_twice]], holders[held_twice]
-    shared = np.zeros((len(texts), len(texts)), np.int64)
+    shared = np.zeros((len(texts), len(texts)), np.int32)
     total, step = int(is_shared.sum()), max(MATRIX_CELLS // len(texts), 1)
     for first in range(0, total, step):
         low, high = np.searchsorted(columns, [first, first + step])
         incidence = np.zeros((len(texts), min(step, total - first)), np.float32)
         incidence[holders[low:high], columns[low:high] - first] = 1
-        shared += (incidence @ incidence.T).astype(np.int64)
+        shared += (incidence @ incidence.T).astype(np.int32)
     np.fill_diagonal(shared, sizes)
     return shared
