@@ -59,7 +59,7 @@ def _roots(leaves: DataFrame) -> DataFrame:
 
 def _homes(leaves: DataFrame, roots: DataFrame) -> DataFrame:
     """The least ``id`` that each text meets, as its ``home``."""
-    led = leaves.join(broadcast_if_small(roots), F.col("path")[0] == F.col("root"))
+    led = leaves.join(roots, F.col("path")[0] == F.col("root"))
     return led.groupBy("id").agg(F.min("leader").alias("home"))
 
 
