@@ -113,9 +113,11 @@ def _load(warehouse: Warehouse, source: Source, log: RunLog) -> LoadResult:
     if failed:
         return LoadResult(source.name, source.target, "rejected", source_rows)
     with log.data_operation("load", source.target) as load:
+        load["record_count"] = landed_rows = warehouse.read_layout(staged.layout).count()
+        if landed_rows != source_rows:
+            raise IngestionError(f"{landed_rows} of {source_rows} rows have landed")
         warehouse.publish(staged)
-        load["record_count"] = source_rows
-    return LoadResult(source.name, source.target, "loaded", source_rows, source_rows)
+    return LoadResult(source.name, source.target, "loaded", source_rows, landed_rows)
 
 
 def require_loaded(results: Sequence[LoadResult]) -> None:

@@ -105,15 +105,20 @@ class Warehouse:
         side = "b" if self.has(table) and self.location(table).endswith("/a") else "a"
         location = f"{self.root}/{_layer(table)}/{table}/{side}"
         partition_by, wanted = catalog_entry(table).partition_by, named(row_count="count(*)", **(aggregates or {}))
+        layout = _layout(location, rows.schema.toNullable().toDDL(), partition_by)
         if partition_by:
             # What is observed before a shuffle counts twice if an executor is lost, so the files are measured.
             overwrite_parquet(rows, location, partition_by)
-            measures = self.spark.read.schema(rows.schema).parquet(location).agg(*wanted).first().asDict()
+            measures = self.read_layout(layout).agg(*wanted).first().asDict()
         else:
             observation = Observation()
             overwrite_parquet(rows.observe(observation, *wanted), location)
             measures = observation.get
-        return StagedTable(table, _layout(location, rows.schema.toNullable().toDDL(), partition_by), measures)
+        return StagedTable(table, layout, measures)
+
+    def read_layout(self, layout: dict) -> DataFrame:
+        """The rows in the files of a staged table."""
+        return self.spark.read.schema(layout["columns"]).parquet(layout["location"])
 
     def publish(self, staged: StagedTable) -> None:
         """Switch a table over. Spark's catalog cannot do that in one step: for a moment the table is missing."""
