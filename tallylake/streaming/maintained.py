@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.functions.sql import literal
-from tallylake.sources.versioned import AppendLog, DerivedPartition, UpsertTable
+from tallylake.sources.versioned import SNAPSHOT_EVERY, AppendLog, DerivedPartition, UpsertTable
 from tallylake.storage import scratch_space
 from tallylake.streaming.history import History
 
@@ -34,11 +34,14 @@ class MaintainedTable(ABC):
     columns: str
     keys: Sequence[str]
     partition: DerivedPartition
+    snapshot_every = SNAPSHOT_EVERY
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = UpsertTable(spark, f"{folder}/result", self.columns, self.keys, derived=self.partition)
+        self.table = UpsertTable(
+            spark, f"{folder}/result", self.columns, self.keys, (), self.snapshot_every, self.partition
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs in the streaming query itself."""

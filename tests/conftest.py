@@ -51,6 +51,6 @@ def side_by_side(request) -> Callable[[str, Callable[[str], object]], dict[str,
     def run(test: str, case: Callable[[str], object]) -> dict[str, Future]:
         names = [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
         with ThreadPoolExecutor(6) as pool:
-            return {name: pool.submit(case, name) for name in names}
+            return {name: pool.submit(case, name) for name in dict.fromkeys(names)}
 
     return run

@@ -4,16 +4,18 @@ import os
 import time
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallylake.sources.tables import FOC, SALES, stream_table
 from tallylake.streaming import jobs
+from tallylake.streaming.maintained import MaintainedTable
 from tallylake.streaming.sessions import ClientSessions
 from tallylake.streaming.windows import QueueThroughput, RequestMetrics
 from tallylake.streaming.workers import KEPT_HOURS, WorkerHealth
 from tests.awkward_data import awkward_tables
-from tests.support import add_rows, as_dicts, assert_same_rows, at, expected
+from tests.support import add_rows, as_dicts, assert_same_rows, at, expected, given_data
 
 DAY = 86_400
 INPUTS = {
@@ -51,9 +53,12 @@ def assert_current(name, result, data_dir):
     return assert_same_rows(found, wanted)
 
 
-@pytest.fixture(scope="module")
-def resumed_streams(spark, tmp_path_factory, side_by_side):
-    tables, root = awkward_tables(), tmp_path_factory.mktemp("streams")
+@pytest.fixture(scope="module", params=["awkward rows", "a week, with snapshots"])
+def resumed_streams(request, spark, tmp_path_factory, side_by_side):
+    tables, root, patch = awkward_tables(), tmp_path_factory.mktemp("streams"), pytest.MonkeyPatch()
+    if request.param != "awkward rows":
+        tables = {table: pq.read_table(f"{given_data('sf0.001')}/{table}.parquet").to_pylist() for table in tables}
+        patch.setattr(MaintainedTable, "snapshot_every", 2)
 
     def follow(name):
         data_dir = root / f"{name}_data"
@@ -66,7 +71,9 @@ def resumed_streams(spark, tmp_path_factory, side_by_side):
                     os.utime(data_dir / f"{table}.parquet/part-{number}.parquet", (month_ago, month_ago))
             assert_current(name, getattr(jobs, name)(spark, str(data_dir), str(root)), data_dir)
 
-    return side_by_side("test_result_is_exact_after_every_delivery", follow)
+    followed = side_by_side("test_result_is_exact_after_every_delivery", follow)
+    patch.undo()
+    return followed
 
 
 @pytest.mark.parametrize("name", INPUTS)
