@@ -113,5 +113,7 @@ def test_a_retry_counts_in_the_closing_depth_wherever_a_queue_is_split(spark, ti
             "event_id": n, "message_id": n, "queue_name": "q", "event_type": "failed", "ts": at(3600 * n)
         } for n in range(301)
     ]
-    hours = queues.depth_by_hour(frame(spark, "queue_events", events)).orderBy("hour_start").collect()
+    # Blocks must end up in different tasks, as they do in a large table.
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        hours = queues.depth_by_hour(frame(spark, "queue_events", events)).orderBy("hour_start").collect()
     assert [hour.closing_depth for hour in hours] == list(range(1, 302))
