@@ -2,10 +2,14 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder, from which it may read
 the labels or the benchmark. All but the last return the columns of the documents.
+
+    spark-submit corpus_pipeline.py <data folder> <new folder for the shards>
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +19,10 @@ from tallylake.llm.frames import stored_result, unused_name
 from tallylake.llm.jaccard_join import drop_near_duplicates
 from tallylake.llm.quality import drop_low_quality
 from tallylake.llm.queries import SHARDS, production_mixture, production_quality_model
-from tallylake.llm.sharding import assign_shards, grouped_by_shard
+from tallylake.llm.sharding import assign_shards, grouped_by_shard, write_shards
+from tallylake.session import build_session
 from tallylake.sources.tables import read_table
+from tallylake.storage import exists, scratch_space
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,3 +70,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, write its shards and remove everything in between."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into sharded training data.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
+    if exists(spark, args.output):
+        parser.error(f"{args.output} already exists")
+    with scratch_space(spark):
+        write_shards(run(spark, args.data_dir), args.output)
+
+
+if __name__ == "__main__":
+    main()
