@@ -33,13 +33,19 @@ def stage_results(spark, docs, data_dir):
         yield docs
 
 
-def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
+def test_each_stage_removes_what_was_planted_for_it(spark, data_dir, tmp_path):
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     good, distinct, clean, mixed, sharded = stage_results(spark, docs, data_dir)
     assert [tuples(good), tuples(distinct), tuples(clean)] == [CLEAN + COPIES + LEAKS, CLEAN + LEAKS, CLEAN]
     assert Counter(source for _, _, source in tuples(mixed)) == {"a": 60, "b": 50, "c": 25}
     assert tuples(sharded.drop("slot", "shard")) == tuples(mixed)
-    assert tuples(corpus_pipeline.run(spark, data_dir)) == tuples(sharded)
+    corpus_pipeline.main([data_dir, f"{tmp_path}/shards"])
+    assert tuples(spark.read.parquet(f"{tmp_path}/shards")) == tuples(sharded)
+
+
+def test_an_existing_output_is_refused_before_any_work(spark, tmp_path):
+    with pytest.raises(SystemExit, match="2"):
+        corpus_pipeline.main([f"{tmp_path}/no data", str(tmp_path)])
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
