@@ -1,13 +1,16 @@
-"""The part of CSS that decides whether an element's text is seen, and whether it starts a line.
+"""The part of CSS that decides whether an element's text is seen, whether it starts a line, and how lists are marked.
 
-A page's own style sheets count where a selector is one tag, class or id, or a tag with one class or id. Conditional
-rules and linked sheets do not.
+A page's own style sheets count where a selector is made of tags, classes, ids and attributes, joined as descendants or
+children. Selectors with siblings or pseudo-classes, conditional rules and linked sheets do not.
+
+The selectors form a trie that is followed down the page's tree, so no element ever looks at its ancestors.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 from tallylake.llm.html_tree import BLOCKS, Element, tags
 
@@ -19,19 +22,32 @@ UNRENDERED = tags(
 PREFORMATTED = tags("listing plaintext pre textarea xmp")
 LINE_STARTING = BLOCKS | tags("body caption html optgroup option")
 
-_PROPERTY = re.compile(r"(?:^|;)\s*+(display|visibility|opacity|white-space|text-align)\s*+:\s*+([\w.%-]+)\s*+(!?)")
-_SELECTOR = re.compile(r"([a-zA-Z][\w-]*+)?([.#][\w-]+)?")
+DESCENDANT, CHILD, ANY = " ", ">", "*"
+
+_PROPERTY = re.compile(
+    r"(?:^|;)\s*+(display|visibility|opacity|white-space|text-align|list-style)(?:-type)?\s*+:\s*+([^;!]++)(!?)"
+)
+_SELECTOR_PART = re.compile(
+    r"""(?P<combinator>\s*+>\s*+|\s++)|(?P<qualifier>[.#][\w-]++)|(?P<tag>[\w-]++|\*)"""
+    r"""|\[(?P<attribute>[\w-]++)(?:=(?P<value>[\w-]++|"[^"]*+"|'[^']*+'))?]|."""
+)
+_ARGUMENTS = re.compile(r"\([^()]*+\)")
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _UP_TO_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
 
-# Whether a declaration is important, the specificity of its selector, and its place on the page.
-Rank = tuple[bool, int, int]
-_INLINE_SPECIFICITY = 1000
+# Whether it is important, the specificity of its selector, its place on the page, and its value. The greatest wins.
+Declaration = tuple[bool, int, int, str]
+_SPECIFICITY = {"#": 2**32, ".": 2**16, "[": 2**16, DESCENDANT: 0, CHILD: 0, ANY: 0}
+_INLINE_SPECIFICITY = 2**48
+
 
+def _declarations(source: str, specificity: int, place: int) -> dict[str, Declaration]:
+    found = sorted(_PROPERTY.findall(source.lower()), key=lambda parts: parts[2])
+    return {name: (bool(important), specificity, place, value.rstrip()) for name, value, important in found}
 
-def _declarations(source: str, specificity: int, place: int) -> Iterator[tuple[Rank, str, str]]:
-    for name, value, important in _PROPERTY.findall(source.lower()):
-        yield (bool(important), specificity, place), name, value
+
+def _cascade(*declared: dict[str, Declaration]) -> dict[str, Declaration]:
+    return dict(sorted(entry for declarations in declared for entry in declarations.items()))
 
 
 def _top_level_rules(sheets: Iterable[str]) -> Iterator[tuple[str, str]]:
@@ -47,36 +63,88 @@ def _top_level_rules(sheets: Iterable[str]) -> Iterator[tuple[str, str]]:
                     yield selectors, text
 
 
+def _path(selector: str) -> list[str]:
+    """The features and combinators of a selector; none if it uses anything else."""
+    path = []
+    for part in _SELECTOR_PART.finditer(selector.strip()):
+        if part.lastgroup is None:
+            return []
+        if part["attribute"]:
+            value = "=" + part["value"].strip("\"'") if part["value"] else ""
+            path.append(f"[{part['attribute'].lower()}{value}]")
+        else:
+            path.append(part["qualifier"] or part[0].strip().lower() or DESCENDANT)
+    return path
+
+
+def _features(element: Element) -> list[str]:
+    """Everything that a selector may ask of an element, spelled as in ``_path``."""
+    attributes = element.attributes
+    classes = [f".{name}" for name in attributes.get("class", "").split()]
+    tests = [test for name, value in attributes.items() for test in (f"[{name}]", f"[{name}={value}]")]
+    return [ANY, element.tag, f"#{attributes.get('id', '')}", *classes, *tests]
+
+
+@dataclass(slots=True, eq=False)
+class _Step:
+    """A node of the trie, with what the selectors that end here declare."""
+
+    onward: dict[str, _Step] = field(default_factory=dict)
+    declared: dict[str, Declaration] = field(default_factory=dict)
+
+
+@dataclass(slots=True, eq=False)
 class Styles:
-    def __init__(self, sheets: Iterable[str]) -> None:
-        self._rules: dict[str, dict[str, tuple[Rank, str, str]]] = {}
+    """The rules as they stand below some element: the steps that its ``descendants`` and ``children`` may continue."""
+
+    asked: set[str]
+    descendants: set[_Step]
+    children: set[_Step]
+    _matches: dict[frozenset[str], tuple[dict[str, Declaration], Styles | None]] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, sheets: Iterable[str]) -> Styles:
+        root, asked = _Step(), set()
         for place, (selectors, body) in enumerate(_top_level_rules(sheets)):
-            declared = {(rank[0], name): value for rank, name, value in _declarations(body, 0, place)}
-            for selector in selectors.split(",") if declared else ():
-                if simple := _SELECTOR.fullmatch(selector.strip()):
-                    tag, qualifier = simple.groups("")
-                    specificity = bool(tag) + {"#": 100, ".": 10, "": 0}[qualifier[:1]]
-                    winners = self._rules.setdefault(tag.lower() + qualifier, {})
-                    for (important, name), value in declared.items():
-                        entry = ((important, specificity, place), name, value)
-                        winners[name] = max(entry, winners.get(name, entry))
-
-    def of(self, element: Element) -> dict[str, str]:
-        """The element's own properties: the browser's defaults, overridden by the page. ``display`` is always set."""
+            declared = _declarations(body, 0, place)
+            for path in filter(None, map(_path, _ARGUMENTS.sub("()", selectors).split(","))) if declared else ():
+                step, specificity = root, sum(_SPECIFICITY.get(part[0], 1) for part in path)
+                for part in path:
+                    step = step.onward.setdefault(part, _Step())
+                ranked = {name: (entry[0], specificity, *entry[2:]) for name, entry in declared.items()}
+                step.declared = _cascade(step.declared, ranked)
+                asked.update(path)
+        return cls(asked, {root}, set())
+
+    def _match(self, features: frozenset[str]) -> tuple[dict[str, Declaration], Styles | None]:
+        """What is declared for an element with these features, and the rules below it unless they stay the same."""
+        matched, reached = [], self.descendants | self.children
+        while reached := [step.onward[feature] for step in reached for feature in step.onward.keys() & features]:
+            matched += reached
+        descendants, children = ({s.onward[kind] for s in matched if kind in s.onward} for kind in (DESCENDANT, CHILD))
+        is_same = descendants <= self.descendants and children == self.children
+        below = None if is_same else Styles(self.asked, self.descendants | descendants, children)
+        return _cascade(*(step.declared for step in matched)), below
+
+    def enter(self, element: Element) -> tuple[dict[str, str], Styles]:
+        """The element's own properties, of which ``display`` is always set, and the rules for its content."""
         tag, attributes = element.tag, element.attributes
         if tag in UNRENDERED:
-            return {"display": "none"}
+            return {"display": "none"}, self
         is_hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
         style = {"display": "none" if is_hidden else "block" if tag in LINE_STARTING else "inline"}
         if tag in PREFORMATTED:
             style["white-space"] = "pre"
-        declared = list(_declarations(attributes["style"], _INLINE_SPECIFICITY, 0)) if "style" in attributes else []
-        if self._rules:
-            qualifiers = [f"#{attributes.get('id', '')}", *(f".{name}" for name in attributes.get("class", "").split())]
-            for selector in (tag, *qualifiers, *(tag + qualifier for qualifier in qualifiers)):
-                declared.extend(self._rules.get(selector, {}).values())
-        for _, name, value in sorted(declared, key=lambda entry: entry[0]):
+        declared, below = {}, None
+        if self.asked:
+            features = frozenset(self.asked.intersection(_features(element)))
+            if features not in self._matches:
+                self._matches[features] = self._match(features)
+            declared, below = self._matches[features]
+        if "style" in attributes:
+            declared = _cascade(declared, _declarations(attributes["style"], _INLINE_SPECIFICITY, 0))
+        for name, (*_, value) in declared.items():
             style[name] = value
         if not style.get("opacity", "1").strip("0.%"):
             style["display"] = "none"
-        return style
+        return style, below or self

@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import accumulate
+from string import ascii_lowercase
 from unicodedata import combining, east_asian_width
 
 import pyarrow as pa
@@ -34,8 +35,19 @@ MAX_SPANNED_COLUMNS = 100
 SPACED = HEADINGS | LISTS | tags("blockquote dl figure hr p pre table")
 INDENTED = tags("blockquote dd")
 
+# The types of input that do not show their value as text.
+TEXTLESS_INPUTS = tags("checkbox color file hidden image password radio range")
+
+# The list styles that the attribute "type" stands for, and the Roman numerals.
+LIST_TYPES = {"1": "decimal", "a": "lower-alpha", "A": "upper-alpha", "i": "lower-roman", "I": "upper-roman"}
+ROMAN = {
+    "m": 1000, "cm": 900, "d": 500, "cd": 400, "c": 100, "xc": 90, "l": 50, "xl": 40, "x": 10, "ix": 9, "v": 5, "iv": 4,
+    "i": 1,
+}
+
 _COLLAPSIBLE = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _NUMBER = re.compile(r"\s*([-+]?[0-9]{1,9})")
+_MARKER_STYLE = re.compile(r"\b(?:decimal|(lower|upper)-(alpha|latin|roman)|(circle|disc|square))\b")
 _SECTION_ORDER = {"caption": 0, "thead": 1, "tbody": 2, "tfoot": 3}
 
 
@@ -90,19 +102,40 @@ class _Lines:
         return self._lines[filled[0] : filled[-1] + 1] if filled else []
 
 
+def _numeral(number: int, system: str | None) -> str:
+    """A number that letters or Roman numerals cannot express is written in digits."""
+    written = ""
+    if system == "roman" and 0 < number < 4000:
+        for letters, value in ROMAN.items():
+            times, number = divmod(number, value)
+            written += letters * times
+    while system in ("alpha", "latin") and number > 0:
+        number, letter = divmod(number - 1, len(ascii_lowercase))
+        written = ascii_lowercase[letter] + written
+    return written or str(number)
+
+
+def _list_style(element: Element, style: dict[str, str], default: str) -> str:
+    return style.get("list-style") or LIST_TYPES.get(element.attributes.get("type"), default)
+
+
 @dataclass
 class _List:
-    """The number of the next item; None in a list of bullets."""
+    """How a list marks its items, and the number of the next."""
 
-    number: int | None = None
+    style: str = "disc"
+    number: int = 1
     step: int = 1
 
-    def marker(self, item: Element) -> str:
-        if self.number is None:
-            return BULLET
-        number = _number(item, "value", self.number)
+    def marker(self, item: Element, style: dict[str, str]) -> str:
+        number, wanted = _number(item, "value", self.number), _list_style(item, style, self.style)
         self.number = number + self.step
-        return f"{number}. "
+        known = _MARKER_STYLE.search(wanted)
+        if not known:
+            return "" if "none" in wanted.split() else BULLET
+        case, system, is_bullet = known.groups()
+        marker = BULLET if is_bullet else f"{_numeral(number, system)}. "
+        return marker.upper() if case == "upper" else marker
 
 
 @dataclass(frozen=True)
@@ -114,11 +147,14 @@ class _Context:
     white_space: str = "normal"
     within: _List | None = None
 
-    def under(self, style: dict[str, str]) -> _Context:
-        if len(style) == 1:
-            return self
+    def enter(self, element: Element) -> tuple[dict[str, str], _Context]:
+        """The element's own properties, and the context of its content."""
+        style, below = self.styles.enter(element)
+        if len(style) == 1 and below is self.styles:
+            return style, self
         own = {name.replace("-", "_"): style.get(name, "inherit") for name in ("visibility", "white-space")}
-        return replace(self, **{name: value for name, value in own.items() if value not in ("inherit", "unset")})
+        changed = {name: value for name, value in own.items() if value not in ("inherit", "unset")}
+        return style, replace(self, styles=below, **changed)
 
 
 @dataclass(frozen=True)
@@ -164,9 +200,9 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
 
 def _shown(parts: Iterable[Element], context: _Context) -> Iterator[tuple[Element, dict[str, str], _Context]]:
     for part in parts:
-        style = context.styles.of(part)
+        style, inner = context.enter(part)
         if style["display"] != "none":
-            yield part, style, context.under(style)
+            yield part, style, inner
 
 
 def _section_rows(section: Element, context: _Context) -> Iterator[list[_Cell]]:
@@ -198,31 +234,32 @@ def _table(table: Element, context: _Context, out: _Lines) -> None:
     out.add_block(_aligned(rows))
 
 
-def _list_of(element: Element) -> _List:
+def _list_of(element: Element, style: dict[str, str]) -> _List:
     if element.tag != "ol":
-        return _List()
+        return _List(_list_style(element, style, "disc"))
+    marked = _list_style(element, style, "decimal")
     if "reversed" not in element.attributes:
-        return _List(_number(element, "start", 1))
+        return _List(marked, _number(element, "start", 1))
     items = sum(isinstance(child, Element) and child.tag == "li" for child in element.children)
-    return _List(_number(element, "start", items), -1)
+    return _List(marked, _number(element, "start", items), -1)
 
 
-def _content(element: Element, is_block: bool, context: _Context, out: _Lines) -> None:
+def _content(element: Element, style: dict[str, str], is_block: bool, context: _Context, out: _Lines) -> None:
     tag, attributes, children = element.tag, element.attributes, element.children
     if tag == "br":
         out.break_line()
     elif tag == "table":
         _table(element, context, out)
     elif tag in LISTS:
-        _flow(children, replace(context, within=_list_of(element)), out)
+        _flow(children, replace(context, within=_list_of(element, style)), out)
     elif tag == "li" and is_block:
-        marker = (context.within or _List()).marker(element)
+        marker = (context.within or _List()).marker(element, style)
         out.add_block(_block(children, context), marker)
     elif tag in INDENTED and is_block:
         out.add_block(_block(children, context), INDENT)
     elif tag == "details" and "open" not in attributes:
         _flow([child for child in children if isinstance(child, Element) and child.tag == "summary"][:1], context, out)
-    elif tag == "input" and attributes.get("type", "text").lower() in ("button", "reset", "search", "submit", "text"):
+    elif tag == "input" and attributes.get("type", "").lower() not in TEXTLESS_INPUTS:
         _flow([f" {attributes.get('value', '')} "], context, out)
     else:
         _flow(children, context, out)
@@ -235,13 +272,13 @@ def _flow(nodes: Iterable[Element | str], context: _Context, out: _Lines) -> Non
             continue
         if node.strays:
             _flow(node.strays, context, out)
-        style = context.styles.of(node)
+        style, inner = context.enter(node)
         if style["display"].startswith(("inline", "contents")):
-            _content(node, False, context.under(style), out)
+            _content(node, style, False, inner, out)
         elif style["display"] != "none":
             blank = node.tag in SPACED and not (node.tag in LISTS and context.within)
             out.separate(blank)
-            _content(node, True, context.under(style), out)
+            _content(node, style, True, inner, out)
             out.separate(blank)
 
 
@@ -253,7 +290,7 @@ def _block(nodes: Iterable[Element | str], context: _Context) -> list[str]:
 
 def visible_text(html: str) -> str:
     root, sheets = parse(html)
-    return "\n".join(_block([root], _Context(Styles(sheets))))
+    return "\n".join(_block([root], _Context(Styles.of(sheets))))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

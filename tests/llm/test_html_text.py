@@ -60,7 +60,34 @@ VISIBILITY = [
     ),
     ("<style>.x {display:none !important}</style><p class=x style='display:block'>x", ""),
 ]
+# A style sheet, a page in which it hides every x, and the words that are left.
+SELECTORS = [
+    (".tab {display:none} .tab.open {display:block}", "<p class=tab>x<p class='open tab'>a<p class=open>b", "a b"),
+    (".t {display:none} #on .t {display:block}", "<div id=on><div><p class=t>a</div></div><p class=t>x", "a"),
+    ("nav>p {display:none}", "<nav><p>x</p><div><p>a</div></nav><p>b", "a b"),
+    ("div div {display:none}", "<div>a<b><div>x</div></b></div><div>b", "a b"),
+    (".m > b i {display:none}", "<p class=m><b><u><i>x</i></u></b> <u><b><i>a", "a"),
+    (".m * {display:none} .m b {display:inline}", "<p class=m>a <i>x</i><b>b", "a b"),
+    (".m p {display:block} p {display:none}", "<div class=m><p>a</div><p>x", "a"),
+    ("[data-off], p[role='x y'], [k=v] {display:none}", "<p data-off>x<p role='x y'>x<p k=v>x<p k=w>a", "a"),
+    (".t td.n, .t > tr {display:none}", "<table class=t><td>a<td class=n>x</table>", "a"),
+    ("p:hover, b + p, :is(i, p, b), > p, p >, p > > b {display:none}", "<p>a <b>b", "a b"),
+    (f"#a {{display:block}} {'.c' * 11} {{display:none}}", "<p id=a class=c>a<p class=c>x", "a"),
+    ("p {display:none !important} p {display:block}", "<p>x</p>a", "a"),
+]
+MARKERS = [
+    ("<ol type=a start=26><li>x<li>y</ol><ol type=I start=1994><li>z</ol>", "z. x\naa. y\n\nMCMXCIV. z"),
+    ("<ol type=i start=0><li>x<li>y<li type=A>z<li value=4000>w</ol>", "0. x\ni. y\nB. z\n4000. w"),
+    ("<ol type=A style='list-style: inside lower-roman'><li>x<ol><li>y</ol></ol>", "i. x\n   1. y"),
+    ("<style>nav ul {list-style:none}</style><nav><ul><li>x<li>y</ul></nav><ul><li>z", "x\ny\n\n* z"),
+    ("<ul style='list-style-type:decimal'><li>x<li style='list-style:square none'>y<li>z", "1. x\n* y\n3. z"),
+]
+FIELDS = [("<input type=number value=3><input type=password value=x><input type=odd value=a>", "3 a")]
 HOSTILE = {
+    "selectors": f"<style>{''.join(f'.c{n} p {{display:block}}' for n in range(5000))}</style>"
+    + f"<div class='{' '.join(f'c{n}' for n in range(5000))}'>"
+    + "".join(f"<p id=p{n}>" for n in range(5000)),
+    "ancestors": f"<style>{'div ' * 100} p {{display:none}}</style>" + "<div>" * 20_000,
     "deep": "<div><span>" * 20_000,
     "deep lists": "<ul><li>" * 10_000,
     "deep tables": "<table><td>" * 10_000,
@@ -75,11 +102,16 @@ HOSTILE = {
 }
 
 
-@pytest.mark.parametrize("html, text", [*LAYOUT, *TABLES, *IMPLIED_TAGS, *VISIBILITY])
+@pytest.mark.parametrize("html, text", [*LAYOUT, *TABLES, *IMPLIED_TAGS, *VISIBILITY, *MARKERS, *FIELDS])
 def test_rendering(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize("sheet, html, words", SELECTORS)
+def test_selectors(sheet, html, words):
+    assert visible_text(f"<style>{sheet}</style>{html}").split() == words.split()
+
+
 @pytest.mark.parametrize("name", HOSTILE)
 def test_hostile_pages_take_bounded_time_and_room(name):
     started = time.process_time()
