@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.llm.frames import text_or_empty, unused_name
+from tallylake.llm.sieve import sift
 from tallylake.storage import materialize
 
 HEAVY_RATIO = 10_000
@@ -71,6 +72,16 @@ def _stored_digests(docs: DataFrame) -> DataFrame:
     return materialize(docs.select("doc_id", text_digest().alias("digest")))
 
 
+def _marked(digests: DataFrame, heavy: DataFrame) -> DataFrame:
+    winners = F.broadcast(heavy)
+    group = Window.partitionBy("digest")
+    light = digests.join(winners, "digest", "anti").withColumns(
+        {"keep_id": F.min("doc_id").over(group), "group_size": F.count("*").over(group)}
+    )
+    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
+    return digests.join(winners, "digest").unionByName(light).select("doc_id", "keep_id", "group_size", kept, "digest")
+
+
 def mark_exact_duplicates(docs: DataFrame, heavy_ratio: int = HEAVY_RATIO) -> DataFrame:
     """``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest`` of every row; other columns are ignored.
 
@@ -78,25 +89,27 @@ def mark_exact_duplicates(docs: DataFrame, heavy_ratio: int = HEAVY_RATIO) -> Da
     gives no rows.
     """
     digests = _stored_digests(docs)
-    winners = F.broadcast(heavy_winners(digests, heavy_ratio))
-    group = Window.partitionBy("digest")
-    light = digests.join(winners, "digest", "anti").withColumns(
-        {"keep_id": F.min("doc_id").over(group), "group_size": F.count("*").over(group)}
-    )
-    kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    return digests.join(winners, "digest").unionByName(light).select("doc_id", "keep_id", "group_size", kept, "digest")
+    return _marked(digests, heavy_winners(digests, heavy_ratio))
 
 
 def drop_exact_duplicates(docs: DataFrame, heavy_ratio: int = HEAVY_RATIO) -> DataFrame:
-    """Exactly one row of each text, with all its columns, even where the winning row is repeated."""
+    """Exactly one row of each text, with all its columns, even where the winning row is repeated.
+
+    A sieve of the ids that have copies lets the other texts pass without being hashed again or shuffled.
+    """
     digest, winner, rank = (unused_name(docs, stem) for stem in ("digest", "winner", "rank"))
-    winners = heavy_winners(_stored_digests(docs), heavy_ratio).select(F.struct("*").alias(winner))
+    digests = _stored_digests(docs)
+    heavy = heavy_winners(digests, heavy_ratio)
+    copied = materialize(_marked(digests, heavy).where("group_size > 1").select("doc_id"))
+    suspects, unique = sift(docs, copied, {"doc_id": F.col("doc_id")}, unused_name(docs, "sieve"))
+    winners = F.broadcast(heavy.select(F.struct("*").alias(winner)))
     first = F.row_number().over(Window.partitionBy(digest).orderBy(F.asc_nulls_last("doc_id")))
     return (
-        docs.withColumn(digest, text_digest())
-        .join(F.broadcast(winners), F.col(digest) == F.col(winner)["digest"], "left")
+        suspects.withColumn(digest, text_digest())
+        .join(winners, F.col(digest) == F.col(winner)["digest"], "left")
         .where(F.col(winner).isNull() | F.col("doc_id").eqNullSafe(F.col(winner)["keep_id"]))
         .withColumn(rank, first)
         .where(F.col(rank) == 1)
         .drop(digest, winner, rank)
+        .union(unique)
     )

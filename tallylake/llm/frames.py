@@ -10,6 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.llm.sieve import sift
 from tallylake.operators.skew import broadcast_rows
 from tallylake.storage import new_folder, scratch_space
 
@@ -50,14 +51,17 @@ def unused_name(frame: DataFrame, stem: str) -> str:
     return name
 
 
-def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataFrame:
-    """Measure a stored table and mark it for broadcast if it is within the library's limit.
+def fits_broadcast(table: DataFrame, entries: Column | None = None) -> bool:
+    """Measure a stored table against the library's limit.
 
     ``entries`` is the length of a row's arrays and maps; each entry counts like a further row.
     """
     cells = F.lit(1) if entries is None else 1 + F.greatest(entries, F.lit(0))
-    size = table.agg(F.sum(cells)).first()[0] or 0
-    return F.broadcast(table) if size <= broadcast_rows(table.sparkSession) else table
+    return (table.agg(F.sum(cells)).first()[0] or 0) <= broadcast_rows(table.sparkSession)
+
+
+def broadcast_if_small(table: DataFrame, entries: Column | None = None) -> DataFrame:
+    return F.broadcast(table) if fits_broadcast(table, entries) else table
 
 
 def attach(
@@ -66,17 +70,21 @@ def attach(
     """Give each row its rows of the stored table ``notes`` as one struct, null if it has none.
 
     ``keys`` maps columns of ``notes`` to expressions over ``rows``; null equals null. Returns the joined frame and
-    the struct's name, which is none of the caller's. Adaptive execution splits the hot keys of a shuffled join.
+    the struct's name, which is none of the caller's. Notes too many to broadcast are joined by a shuffle, from which
+    a sieve spares the rows without one; adaptive execution splits its hot keys.
     """
     name = unused_name(rows, "note")
-    packed = broadcast_if_small(notes, entries).select(F.struct("*").alias(name))
+    packed = notes.select(F.struct("*").alias(name))
     matches = reduce(and_, (value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()))
-    return rows.join(packed, matches, "left"), name
+    if fits_broadcast(notes, entries):
+        return rows.join(F.broadcast(packed), matches, "left"), name
+    suspects, others = sift(rows, notes, keys, name)
+    return suspects.join(packed, matches, "left").union(others.withColumn(name, F.lit(None))), name
 
 
-def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Store what a job of many steps returns, and remove the steps."""
-    path = new_folder(spark, "result")
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame], path: str | None = None) -> DataFrame:
+    """Store what a job of many steps returns in a new folder, and remove the steps."""
+    path = path or new_folder(spark, "result")
     with scratch_space(spark):
         result = compute()
         result.write.parquet(path)

@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from tallylake.llm.batches import sorted_groups
 from tallylake.llm.components import connected_components
 from tallylake.llm.crowds import cliques, rarest_shingles, shingle_sets
-from tallylake.llm.frames import attach, broadcast_if_small, stored_result, valid_text
+from tallylake.llm.frames import attach, broadcast_if_small, fits_broadcast, stored_result, valid_text
 from tallylake.llm.lsh_forest import Forest, matched_leaves, sketch
 from tallylake.llm.shingles import shared_shingles
+from tallylake.llm.sieve import sift
 from tallylake.session import task_count
 from tallylake.storage import materialize
 
@@ -44,8 +45,12 @@ CROWD_BLOCKS = 16
 RESULT_BATCH_TILES = 1000
 
 
-def _with_texts(chosen: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add its ``text`` to each row of a table that has one row per ``id``."""
+def _with_texts(chosen: DataFrame, texts: DataFrame, entries: Column | None = None) -> DataFrame:
+    """Add its ``text`` to each row of a stored table that has one row per ``id``."""
+    if fits_broadcast(chosen, entries):
+        chosen = F.broadcast(chosen)
+    else:
+        texts, _ = sift(texts, chosen, {"id": F.col("doc_id")}, "sieve")
     carried = [name for name in chosen.columns if name != "id"]
     found = texts.join(chosen, F.col("doc_id") == F.col("id"))
     return found.groupBy("id").agg(F.min(F.struct("text", *carried)).alias("first")).select("id", "first.*")
@@ -73,7 +78,7 @@ def _neighbourhoods(
     crowds = broadcast_if_small(roots.where(F.col("texts") > block_texts))
     in_crowd = F.col("path")[0] == F.col("root")
     crowded = materialize(leaves.join(crowds, in_crowd, "semi").select("id").distinct())
-    sets = shingle_sets(_with_texts(broadcast_if_small(crowded), texts), forest.shingle_words)
+    sets = shingle_sets(_with_texts(crowded, texts), forest.shingle_words)
     path = F.array(*(F.xxhash64("shingle", F.lit(d)) for d in range(forest.shortest_prefix, forest.depth + 1)))
     regrouped = rarest_shingles(sets, forest.threshold).select("id", path.alias("path"))
     leaves = materialize(leaves.join(crowds, in_crowd, "anti").union(regrouped))
@@ -224,8 +229,8 @@ def _classes(docs: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
     leaves = materialize(matched_leaves(distinct.select("id", "signature"), forest))
     leaves, homes = _neighbourhoods(leaves, texts, forest, block_texts)
     blocks = materialize(_blocks(homes, distinct.dropDuplicates(["id"]), block_texts))
-    visits = broadcast_if_small(materialize(_visits(leaves, blocks, forest)), F.size("visits"))
-    links = _links(materialize(_with_texts(visits, texts)), forest).drop("weakest").union(_clique_links(blocks))
+    visitors = materialize(_with_texts(materialize(_visits(leaves, blocks, forest)), texts, F.size("visits")))
+    links = _links(visitors, forest).drop("weakest").union(_clique_links(blocks))
     linked = materialize(links.groupBy("id").agg(F.sum("links").alias("links"), F.min("anchor").alias("node")))
     linked = broadcast_if_small(linked)
     components = connected_components(links.select("id", "anchor").join(linked, "id").select("anchor", "node"))
