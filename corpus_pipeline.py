@@ -3,12 +3,13 @@
 Every stage takes a session, the documents that the stage before it kept, and the data folder, from which it may read
 the labels or the benchmark. All but the last return the columns of the documents.
 
-    spark-submit corpus_pipeline.py <data folder> <new folder for the shards>
+    spark-submit corpus_pipeline.py <data folder> <new folder for the shards> [--work-dir <folder>]
 """
 
 from __future__ import annotations
 
 import argparse
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
@@ -19,10 +20,10 @@ from tallylake.llm.frames import stored_result, unused_name
 from tallylake.llm.jaccard_join import drop_near_duplicates
 from tallylake.llm.quality import drop_low_quality
 from tallylake.llm.queries import SHARDS, production_mixture, production_quality_model
-from tallylake.llm.sharding import assign_shards, grouped_by_shard, write_shards
+from tallylake.llm.sharding import assign_shards, grouped_by_shard
 from tallylake.session import build_session
 from tallylake.sources.tables import read_table
-from tallylake.storage import exists, scratch_space
+from tallylake.storage import absolute, add_note, exists, latest_note, scratch_space
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,17 +73,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like ``run``, but each stage's result stays in ``work_dir``, and a later call goes on after the last whole one.
+
+    A stage counts as whole once its folder and number of rows are noted under ``progress``; what a failed attempt
+    wrote is never read. The input must not change in between, and the work on another data folder is refused.
+    """
+    notes, source = f"{work_dir}/progress", absolute(spark, sf_dir)
+    progress = latest_note(spark, notes) or {"data_dir": source, "stages": {}}
+    if progress["data_dir"] != source:
+        raise ValueError(f"{work_dir} holds the work on {progress['data_dir']}")
+    docs, finished = read_table(spark, sf_dir, "documents"), progress["stages"]
+    for name, stage in STAGES:
+        if name not in finished:
+            folder = f"{name}-{uuid.uuid4().hex}"
+            result = stored_result(spark, partial(stage, spark, docs, sf_dir), f"{work_dir}/{folder}")
+            finished[name] = {"folder": folder, "rows": result.count()}
+            add_note(spark, notes, progress)
+        docs = spark.read.parquet(f"{work_dir}/{finished[name]['folder']}")
+    return docs
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the pipeline, write its shards and remove everything in between."""
+    """Run the pipeline, write its shards and remove everything in between that is not in the work folder."""
     parser = argparse.ArgumentParser(description="Turn raw documents into sharded training data.")
     parser.add_argument("data_dir", help="the folder with documents, labels and benchmark as Parquet")
     parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--work-dir", help="a shared folder that keeps each stage's result; name it again to resume")
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session("corpus pipeline")
     if exists(spark, args.output):
         parser.error(f"{args.output} already exists")
     with scratch_space(spark):
-        write_shards(run(spark, args.data_dir), args.output)
+        placed = run_resumably(spark, args.data_dir, args.work_dir) if args.work_dir else run(spark, args.data_dir)
+        # The last stage has brought each shard together, so the texts need no further shuffle.
+        placed.write.partitionBy("shard").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallylake.storage import materialize
+from tallylake.storage import latest_note, materialize
 from tests.llm.corpus import assert_clashing_columns_kept, documents, prose, sentence, tuples, with_clashing_columns
 
 PASSAGE = sentence(5000, 30)
@@ -48,6 +48,31 @@ def test_an_existing_output_is_refused_before_any_work(spark, tmp_path):
         corpus_pipeline.main([f"{tmp_path}/no data", str(tmp_path)])
 
 
+def test_a_failed_run_is_resumed_after_its_last_whole_stage(spark, data_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def first_ten(spark, docs, sf_dir):
+        calls.append("first_ten")
+        return docs.where("doc_id < 10")
+
+    def fails_once(spark, docs, sf_dir):
+        calls.append("fails_once")
+        if len(calls) == 2:
+            raise OSError("made-up outage")
+        return docs.withColumn("shard", F.col("doc_id") % 2)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first_ten", first_ten), ("fails_once", fails_once)])
+    arguments = [data_dir, f"{tmp_path}/shards", "--work-dir", f"{tmp_path}/work"]
+    with pytest.raises(OSError, match="outage"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert calls == ["first_ten", "fails_once", "fails_once"]
+    assert tuples(spark.read.parquet(f"{tmp_path}/shards").drop("shard")) == CLEAN[:10]
+    assert [stage["rows"] for stage in latest_note(spark, f"{tmp_path}/work/progress")["stages"].values()] == [10, 10]
+    with pytest.raises(ValueError, match="holds the work on"):
+        corpus_pipeline.run_resumably(spark, f"{tmp_path}/other data", f"{tmp_path}/work")
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_odd_rows_and_empty_tables(spark, data_dir, name, stage):
     rows = [
