@@ -13,6 +13,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.functions.times import EPOCH, MICROSECOND
 from tallylake.operators.relational import union_all
@@ -21,6 +22,10 @@ from tallylake.storage import absolute, exists, materialize
 
 _ENTRIES = "path string, is_folder boolean, size_bytes bigint, micros bigint"
 
+# The parts of a glob pattern, and its wildcards as regular expressions.
+_GLOB_PART = re.compile(r"\\.|\[[^\]]+]|.", re.DOTALL)
+_WILDCARDS = {"*": "[^/]*", "?": "[^/]", "{": "(?:", "}": ")"}
+
 
 def arrow_location(location: str) -> tuple[FileSystem, str]:
     """The file system of a fully qualified Hadoop path, and the path within it."""
@@ -31,10 +36,11 @@ def below(root: str, relative: str) -> str:
     return f"{root}/{relative}" if relative else root
 
 
-def list_files(spark: SparkSession, location: str) -> DataFrame:
+def list_files(spark: SparkSession, location: str, depth: int | None = None) -> DataFrame:
     """``path``, ``size_bytes`` and ``modified_at`` of the files below a folder, one level of subfolders at a time.
 
-    Paths are relative to ``location``. If that is itself a file, it is listed with the empty path.
+    Paths are relative to ``location``. If that is itself a file, it is listed with the empty path. With a ``depth``,
+    only paths of at most that many names are listed.
     """
     if not exists(spark, location):
         raise FileNotFoundError(f"{location} does not exist")
@@ -58,10 +64,32 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(entries)
 
     levels, folders, count = [], local_table(spark, [("",)], "path string"), 1
-    while count:
+    while count and len(levels) != depth:
         dealt = folders.repartition(min(count, task_count(spark)), "path") if levels else folders
         levels.append(materialize(dealt.mapInArrow(list_level, _ENTRIES)))
         folders = levels[-1].where("is_folder").select("path")
         count = folders.count()
     modified_at = f"{EPOCH} + {MICROSECOND} * micros AS modified_at"
     return union_all(levels).where("NOT is_folder").selectExpr("path", "size_bytes", modified_at)
+
+
+def _glob_regex(glob: str) -> str:
+    parts, open_braces = [], 0
+    for part in _GLOB_PART.findall(glob):
+        open_braces += (part == "{") - (part == "}")
+        if len(part) > 2:
+            parts.append(part.replace("[!", "[^", 1))
+        else:
+            parts.append("|" if part == "," and open_braces else _WILDCARDS.get(part, re.escape(part[-1])))
+    return rf"\A{''.join(parts)}\z"
+
+
+def matching_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The fully qualified ``path`` of every file that a Hadoop glob pattern matches, which may be none."""
+    qualified = absolute(spark, pattern)
+    root = re.split(r"[*?\[{\\]", qualified)[0].rpartition("/")[0]
+    glob = qualified[len(root) + 1 :]
+    if not exists(spark, root):
+        return local_table(spark, [], "path string")
+    matches = list_files(spark, root, glob.count("/") + 1).where(F.col("path").rlike(_glob_regex(glob)))
+    return matches.select(F.concat(F.lit(f"{root}/"), "path").alias("path"))

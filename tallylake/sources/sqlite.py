@@ -17,8 +17,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallylake.functions.sql import quoted
-from tallylake.session import local_table
-from tallylake.storage import matching_paths, materialize
+from tallylake.session import task_count
+from tallylake.sources.listing import matching_files
+from tallylake.storage import absolute, matches_any, materialize
 
 ROWS_PER_TASK = 1_000_000
 ROWS_PER_FETCH = 20_000
@@ -50,17 +51,18 @@ def read_sqlite(spark: SparkSession, pattern: str, table: str, rows_per_task: in
 
     Raises ``FileNotFoundError`` if no file matches or one lacks the table.
     """
-    paths = matching_paths(spark, pattern)
-    if not paths:
-        raise FileNotFoundError(f"No SQLite file matches {pattern}")
-    mounted = all(path.startswith("file:") for path in paths)
+    mounted = absolute(spark, pattern).startswith("file:")
     if mounted:
-        files = local_table(spark, [(path,) for path in paths], "path string")
+        files = matching_files(spark, pattern).repartition(task_count(spark), "path")
+    elif not matches_any(spark, pattern):
+        raise FileNotFoundError(f"No SQLite file matches {pattern}")
     else:
         files = spark.read.format("binaryFile").load(pattern).select("path", "content")
 
     ranges = materialize(_plan_ranges(files, table, rows_per_task))
     layouts = ranges.groupBy("declared").agg({"path": "min", "*": "count"}).orderBy("declared").take(2)
+    if not layouts:
+        raise FileNotFoundError(f"No SQLite file matches {pattern}")
     if layouts[0].declared is None:
         raise FileNotFoundError(f"No table {table} in {layouts[0]['min(path)']}")
     if len(layouts) > 1:

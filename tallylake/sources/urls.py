@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.sources.formats import FormatOptions, format_of, read_data
 from tallylake.sources.sqlite import read_sqlite
-from tallylake.storage import matching_paths
+from tallylake.storage import matches_any
 
 FILE_SCHEMES = {"", "file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss", "wasb", "wasbs"}
 JDBC_SCHEMES = {"postgresql", "mysql"}
@@ -27,7 +27,7 @@ def source_exists(spark: SparkSession, url: str) -> bool:
         return True
     if parts.scheme != "sqlite" and parts.scheme not in FILE_SCHEMES:
         raise ValueError(f"Unsupported source scheme {parts.scheme!r}")
-    return bool(matching_paths(spark, unquote(parts.path) if parts.scheme == "sqlite" else url))
+    return matches_any(spark, unquote(parts.path) if parts.scheme == "sqlite" else url)
 
 
 def open_source(

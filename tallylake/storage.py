@@ -135,6 +135,11 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    files, path = _locate(spark, pattern)
+    return bool(files.globStatus(path))
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The fully qualified paths that a glob pattern matches, sorted."""
     files, path = _locate(spark, pattern)

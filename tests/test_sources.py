@@ -14,6 +14,7 @@ from tallylake.sources.folders import inventory, read_folder
 from tallylake.sources.footers import column_layout
 from tallylake.sources.formats import FormatOptions, format_of, read_data, write_data
 from tallylake.sources.listing import list_files
+from tallylake.sources.listing import matching_files
 from tallylake.sources.sqlite import read_sqlite
 from tallylake.sources.urls import jdbc_options, open_source
 from tallylake.sources.versioned import UpsertTable, id_range
@@ -47,6 +48,17 @@ def test_sqlite_rows_arrive_unchanged_however_they_are_divided(spark, tmp_path,
     assert_same_rows(found, [dict(zip(found.columns, row)) for row in SQLITE_ROWS + SQLITE_ROWS[:1]])
 
 
+def test_executors_match_the_files_of_a_glob(spark, tmp_path):
+    wanted = ["2024/a1,x.db", "2024/b 2,y.db", "2025/_a3,z.db"]
+    for name in [*wanted, "2023/a1,x.db", "2024/c1,x.db", "2024/a1,xydb", "2024/a1,x.db.d/a1,x.db", "a1,x.db"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).touch()
+    found = matching_files(spark, f"{tmp_path}/202[!0-3]/{{*a,b*}}[0-9],?.db")
+    assert sorted(path for (path,) in found.collect()) == [f"file:{tmp_path}/{name}" for name in wanted]
+    with pytest.raises(FileNotFoundError, match="No SQLite file"):
+        read_sqlite(spark, f"{tmp_path}/absent/*.db", "sales")
+
+
 def test_sqlite_files_on_unmounted_storage_are_fetched(spark, tmp_path):
     write_database(tmp_path / "a.db", SQLITE_ROWS)
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./files", tmp_path.as_uri())
