@@ -7,12 +7,12 @@ own sources, they hide no name and skip no empty file.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.times import EPOCH, MICROSECOND
@@ -24,7 +24,8 @@ _ENTRIES = "path string, is_folder boolean, size_bytes bigint, micros bigint"
 
 # The parts of a glob pattern, and its wildcards as regular expressions.
 _GLOB_PART = re.compile(r"\\.|\[[^\]]+]|.", re.DOTALL)
-_WILDCARDS = {"*": "[^/]*", "?": "[^/]", "{": "(?:", "}": ")"}
+_WILDCARDS = {"*": "[^/]*", "?": "[^/]"}
+_CHOICES = re.compile(r"(?<!\\)\{([^{}]*)}")
 
 
 def arrow_location(location: str) -> tuple[FileSystem, str]:
@@ -36,11 +37,11 @@ def below(root: str, relative: str) -> str:
     return f"{root}/{relative}" if relative else root
 
 
-def list_files(spark: SparkSession, location: str, depth: int | None = None) -> DataFrame:
+def list_files(spark: SparkSession, location: str, entered: Column | None = None) -> DataFrame:
     """``path``, ``size_bytes`` and ``modified_at`` of the files below a folder, one level of subfolders at a time.
 
-    Paths are relative to ``location``. If that is itself a file, it is listed with the empty path. With a ``depth``,
-    only paths of at most that many names are listed.
+    Paths are relative to ``location``. If that is itself a file, it is listed with the empty path. ``entered`` is a
+    condition on the ``path`` of the subfolders to look into; by default all are.
     """
     if not exists(spark, location):
         raise FileNotFoundError(f"{location} does not exist")
@@ -52,7 +53,7 @@ def list_files(spark: SparkSession, location: str, depth: int | None = None) ->
             found = files.get_file_info(path)
             entries = [
                 {
-                    "path": entry.path[len(root) + 1 :],
+                    "path": entry.path[len(root) :].lstrip("/"),
                     "is_folder": not entry.is_file,
                     "size_bytes": entry.size or 0,
                     "micros": (entry.mtime_ns or 0) // 1000,
@@ -64,32 +65,38 @@ def list_files(spark: SparkSession, location: str, depth: int | None = None) ->
                 yield pa.RecordBatch.from_pylist(entries)
 
     levels, folders, count = [], local_table(spark, [("",)], "path string"), 1
-    while count and len(levels) != depth:
+    while count:
         dealt = folders.repartition(min(count, task_count(spark)), "path") if levels else folders
         levels.append(materialize(dealt.mapInArrow(list_level, _ENTRIES)))
-        folders = levels[-1].where("is_folder").select("path")
+        folders = levels[-1].where("is_folder").where("true" if entered is None else entered).select("path")
         count = folders.count()
     modified_at = f"{EPOCH} + {MICROSECOND} * micros AS modified_at"
     return union_all(levels).where("NOT is_folder").selectExpr("path", "size_bytes", modified_at)
 
 
-def _glob_regex(glob: str) -> str:
-    parts, open_braces = [], 0
-    for part in _GLOB_PART.findall(glob):
-        open_braces += (part == "{") - (part == "}")
-        if len(part) > 2:
-            parts.append(part.replace("[!", "[^", 1))
-        else:
-            parts.append("|" if part == "," and open_braces else _WILDCARDS.get(part, re.escape(part[-1])))
-    return rf"\A{''.join(parts)}\z"
+def _without_braces(glob: str) -> set[str]:
+    found = _CHOICES.search(glob)
+    if not found:
+        return {glob}
+    spelled = (glob[: found.start()] + choice + glob[found.end() :] for choice in found[1].split(","))
+    return set().union(*map(_without_braces, spelled))
+
+
+def _path_matches(globs: Iterable[str]) -> Column:
+    def translated(part: str) -> str:
+        return part.replace("[!", "[^", 1) if len(part) > 2 else _WILDCARDS.get(part, re.escape(part[-1]))
+
+    choices = "|".join("".join(map(translated, _GLOB_PART.findall(glob))) for glob in sorted(globs))
+    return F.col("path").rlike(rf"\A(?:{choices})\z")
 
 
 def matching_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The fully qualified ``path`` of every file that a Hadoop glob pattern matches, which may be none."""
     qualified = absolute(spark, pattern)
-    root = re.split(r"[*?\[{\\]", qualified)[0].rpartition("/")[0]
-    glob = qualified[len(root) + 1 :]
+    root = re.match(r"[^*?\[{\\]*/", qualified)[0]
     if not exists(spark, root):
         return local_table(spark, [], "path string")
-    matches = list_files(spark, root, glob.count("/") + 1).where(F.col("path").rlike(_glob_regex(glob)))
-    return matches.select(F.concat(F.lit(f"{root}/"), "path").alias("path"))
+    globs = _without_braces(qualified.removeprefix(root))
+    folders = {glob[: slash.start()] for glob in globs for slash in re.finditer("/", glob)}
+    matches = list_files(spark, root, _path_matches(folders)).where(_path_matches(globs))
+    return matches.select(F.concat(F.lit(root), "path").alias("path"))

@@ -55,6 +55,8 @@ def test_executors_match_the_files_of_a_glob(spark, tmp_path):
         (tmp_path / name).touch()
     found = matching_files(spark, f"{tmp_path}/202[!0-3]/{{*a,b*}}[0-9],?.db")
     assert sorted(path for (path,) in found.collect()) == [f"file:{tmp_path}/{name}" for name in wanted]
+    from_the_root = matching_files(spark, f"/?{str(tmp_path)[2:]}/{{2023/a*,a*}}")
+    assert {path for (path,) in from_the_root.collect()} == {f"file:{tmp_path}/{top}a1,x.db" for top in ("2023/", "")}
     with pytest.raises(FileNotFoundError, match="No SQLite file"):
         read_sqlite(spark, f"{tmp_path}/absent/*.db", "sales")
 
