@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallylake.functions.sql import literal, quoted
+from tallylake.operators.distinct import distinct_counts
 from tallylake.profiling.tables import per_column
 
 CATEGORY = "category"
@@ -19,7 +20,7 @@ INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
 _FLOAT_MAX = float(np.finfo(np.float32).max)
 
 
-def _candidates(column: str, data_type: T.DataType) -> dict[str, str]:
+def _candidates(column: str, data_type: T.DataType, distinct: Mapping[str, int]) -> dict[str, str]:
     """The narrower types for a column, each with the aggregate condition under which it fits."""
     if isinstance(data_type, T.IntegralType):
         return {
@@ -30,16 +31,18 @@ def _candidates(column: str, data_type: T.DataType) -> dict[str, str]:
     if isinstance(data_type, T.DoubleType):
         return {"float": f"max(abs(nanvl({column}, 0D))) <= {literal(_FLOAT_MAX)}"}
     if isinstance(data_type, T.StringType):
-        repeats = f"count(DISTINCT {column}) < {CATEGORY_MAX_DISTINCT_SHARE} * count(*)"
+        repeats = f"{distinct[column]}L < {CATEGORY_MAX_DISTINCT_SHARE} * count(*)"
         return {CATEGORY: f"count({column}) > 0 AND {repeats}"}
     return {}
 
 
 def advise_types(rows: DataFrame) -> dict[str, str]:
     """The advised type of each column, assessed on all rows. ``category`` marks text that a dictionary would shrink."""
+    distinct = distinct_counts(rows, [quoted(f.name) for f in rows.schema if isinstance(f.dataType, T.StringType)])
 
     def advice(column: str, data_type: T.DataType) -> dict[str, str]:
-        fits = [f"if({holds}, {literal(name)}, NULL)" for name, holds in _candidates(column, data_type).items()]
+        candidates = _candidates(column, data_type, distinct)
+        fits = [f"if({holds}, {literal(name)}, NULL)" for name, holds in candidates.items()]
         return {"advised_type": f"coalesce({', '.join([*fits, literal(data_type.simpleString())])})"}
 
     return {row.column_name: row.advised_type for row in per_column(rows, advice).collect()}

@@ -1,4 +1,4 @@
-"""Table and column profiles. Each reads its table once, whatever the number of columns."""
+"""Table and column profiles. Each reads its table once, apart from the exact counts of distinct values."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from tallylake.functions.numbers import percent
 from tallylake.functions.sql import literal, named, quoted, record
+from tallylake.operators.distinct import distinct_counts
 from tallylake.operators.quantiles import QUARTILES
 from tallylake.operators.relational import distinct_with_copies
 
@@ -72,7 +73,11 @@ def profile_table(rows: DataFrame) -> DataFrame:
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Each column's type, nulls, exact number of distinct values and share of the table's bytes."""
+    """Each column's type, nulls, exact number of distinct values and share of the table's bytes.
+
+    Every column is read several times, so pass a stored table or a cheap view of one.
+    """
+    distinct = distinct_counts(rows, [_comparable(quoted(f.name), f.dataType) for f in rows.schema])
 
     def aggregates(column: str, data_type: T.DataType) -> dict[str, str]:
         value = _comparable(column, data_type)
@@ -80,7 +85,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         return {
             "data_type": literal(portable_type(data_type)),
             "null_count": f"count_if({column} IS NULL)",
-            "distinct_values": f"count(DISTINCT {value})",
+            "distinct_values": f"{distinct[value]}L",
             "size_bytes": f"coalesce(sum(octet_length({value})), 0)" if is_text else f"{BYTES_PER_CELL} * count(*)",
         }
 

@@ -125,6 +125,9 @@ def describe_table(warehouse: Warehouse, table: str, example_rows: int = EXAMPLE
         return [row.asDict(recursive=True) for row in rows.collect()]
 
     rows = warehouse.table(table)
+    if warehouse.spark.catalog.getTable(warehouse.qualified(table)).tableType == "VIEW":
+        # The profile reads column by column, and would work the view out again for each.
+        rows = materialize(rows)
     size, columns = profile_table(rows).first(), materialize(profile_columns(rows))
     report = {
         "catalog": asdict(catalog_entry(table)),

@@ -1,14 +1,32 @@
+import uuid
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from tallylake.operators.skew import BLOCK_ROWS_SETTING
 from tallylake.profiling import jobs
 from tallylake.profiling.exploration import explore
 from tallylake.profiling.storage_advice import advise_types
 from tallylake.profiling.tables import profile_columns, profile_table, sketch_columns
 from tallylake.session import local_table
 from tallylake.sources.tables import SALES, read_table
-from tests.support import assert_same_rows, expected, frame, given_data, run_duckdb
+from tests.support import assert_same_rows, expected, frame, given_data, run_duckdb, settings
+
+
+def widest_stage(spark, action):
+    """The most tasks that a stage of the action had, with blocks of 100 rows."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with settings(spark, {BLOCK_ROWS_SETTING: "100"}):
+            action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
 
 
 def test_estimates_are_within_their_bounds(spark):
@@ -43,6 +61,17 @@ def test_empty_and_nested_tables_can_be_profiled(spark, awkward_dir):
     assert [row.data_type for row in profile_columns(spans).orderBy("ordinal").tail(2)] == ["OBJECT", "ARRAY"]
 
 
+@pytest.mark.parametrize("count", [lambda rows: profile_columns(rows).first(), advise_types], ids=["profile", "types"])
+def test_more_and_longer_values_are_counted_by_more_tasks(spark, count):
+    def tasks(values, length):
+        rows = spark.range(0, values, 1, 1).selectExpr(f"lpad(STRING(id), {length}, '0') AS code")
+        return widest_stage(spark, lambda: count(rows))
+
+    assert tasks(50, 8) == 1
+    assert tasks(3000, 8) >= 30
+    assert tasks(50, 4000) >= 20
+
+
 def test_type_advice_at_the_limits(spark):
     cases = [
         ("bigint", [-127, 126], "tinyint"),
